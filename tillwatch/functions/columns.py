@@ -23,16 +23,6 @@ def non_empty(*names: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} <> ''" for name in names))
 
 
-def count_at_most(ordered: Column, value: Column, longest: int) -> Column:
-    """How many elements of a sorted array of up to `longest` elements are at most `value`, by binary search."""
-    strides = ", ".join(str(1 << power) for power in reversed(range(max(1, longest.bit_length()))))
-    return F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ordered, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
-
-
 def json_object(*fields: ColumnOrName) -> Column:
     """One JSON object holding the columns in order, with nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

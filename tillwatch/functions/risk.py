@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, column
-from tillwatch.functions.times import local_hour
+from tillwatch.functions.times import has_local_hour
 
 PARTS = ("merchant_part", "unverified_part", "country_part", "amount_part", "channel_part", "night_part")
 
@@ -41,7 +41,7 @@ def risk_parts(merchant: Column, country_multiplier: Column) -> dict[str, Column
         (country_multiplier - 1.0) * COUNTRY_WEIGHT,
         F.coalesce(*(F.when(amount > step, weight) for step, weight in WEIGHT_ABOVE_AMOUNT.items())),
         F.when(F.col("channel") == "ONLINE", ONLINE_WEIGHT),
-        F.when(local_hour("txn_timestamp").isin(*NIGHT_HOURS), NIGHT_WEIGHT),
+        F.when(has_local_hour("txn_timestamp", NIGHT_HOURS), NIGHT_WEIGHT),
     )
     return {name: F.coalesce(part, F.lit(0.0)) for name, part in zip(PARTS, parts, strict=True)}
 

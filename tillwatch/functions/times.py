@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}?\z"), zoned.try_cast("timestamp"))
 
 
-def local_hour(text: ColumnOrName) -> Column:
-    """The hour as written in a well-formed time text, which is the buyer's own; otherwise null."""
-    return F.when(parse_time(text).isNotNull(), F.substring(text, 12, 2).try_cast("int"))
+def has_local_hour(text: ColumnOrName, hours: Iterable[int]) -> Column:
+    """Whether a time text is well-formed and its hour as written, which is the buyer's own, is one of `hours`."""
+    return F.substring(text, 12, 2).isin([f"{hour:02d}" for hour in hours]) & parse_time(text).isNotNull()
 
 
 def purchase_time(text: ColumnOrName = "txn_timestamp", arrival: ColumnOrName = "received_at") -> Column:

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.storage.files import Files
+from tillwatch.models.saved import SavedModel
 
 # Added to every variance, so that a feature that never varies cannot make the covariance singular.
 _VARIANCE_FLOOR = 1e-6
 
 
 @dataclass(frozen=True)
-class UsualBehaviour:
+class UsualBehaviour(SavedModel):
     """A normal distribution over feature columns. A row's score is its Mahalanobis distance from the centre.
 
     Multiplying by `whitening` makes the centred features uncorrelated, each of variance 1.
@@ -29,28 +28,27 @@ class UsualBehaviour:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> UsualBehaviour:
-        """Fit in one pass, which yields the means and covariances as a single row."""
-        pairs = combinations_with_replacement(features, 2)
-        means, covariances = rows.agg(
-            F.array(*map(F.avg, features)), F.array(*(F.covar_pop(first, second) for first, second in pairs))
-        ).first()
-        upper = np.diag(np.full(len(features), _VARIANCE_FLOOR))
-        upper[np.triu_indices_from(upper)] += [value or 0.0 for value in covariances]
-        whitening = np.linalg.inv(np.linalg.cholesky(upper + np.triu(upper, 1).T))
-        return cls(list(features), [mean or 0.0 for mean in means], whitening.tolist())
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> UsualBehaviour:
-        return cls(**Files(spark, path).read_json(f"{path}/model.json"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        Files(spark, path).write_json(f"{path}/model.json", asdict(self))
+        """Fit in one pass, which yields one row for each feature: its mean and its mean product with the others."""
+        moments = (
+            rows.select(*features, F.posexplode(F.array(*features)).alias("number", "value"))
+            .groupBy("number")
+            .agg(F.avg("value"), *(F.avg(F.col("value") * F.col(other)) for other in features))
+        )
+        means, products = np.zeros(len(features)), np.zeros((len(features), len(features)))
+        for number, mean, *mean_products in moments.collect():
+            means[number], products[number] = mean, mean_products
+        covariance = products - np.outer(means, means) + _VARIANCE_FLOOR * np.eye(len(features))
+        return cls(list(features), means.tolist(), np.linalg.inv(np.linalg.cholesky(covariance)).tolist())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `anomaly_score`: 0 for a row that is average in every way, and greater the more unusual it is."""
-        centred = [f"({name} - ({mean!r}D))" for name, mean in zip(self.features, self.means, strict=True)]
+        offsets = (
+            f"coalesce({name} - ({mean!r}D), 0D) AS _offset_{number}"
+            for number, (name, mean) in enumerate(zip(self.features, self.means, strict=True))
+        )
         axes = (
-            " + ".join(f"{weight!r}D * {value}" for weight, value in zip(weights, centred, strict=True))
+            " + ".join(f"{weight!r}D * _offset_{number}" for number, weight in enumerate(weights) if weight)
             for weights in self.whitening
         )
-        return rows.withColumn("anomaly_score", F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes))))
+        distance = F.sqrt(F.expr(" + ".join(f"({axis}) * ({axis})" for axis in axes)))
+        return rows.selectExpr("*", *offsets).select(*rows.columns, distance.alias("anomaly_score"))

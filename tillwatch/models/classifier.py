@@ -6,15 +6,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import PARTS
+from tillwatch.models.saved import SavedModel
 from tillwatch.operators.summaries import without_copies
 from tillwatch.operators.tuning import labelled
 from tillwatch.storage.scratch import materialize
@@ -23,35 +22,32 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class FraudClassifier:
-    """A logistic regression over feature columns. It scores tables and streams alike."""
+class FraudClassifier(SavedModel):
+    """A logistic regression over feature columns. It scores tables and streams alike, as a plain expression."""
 
-    model: PipelineModel
+    intercept: float
+    weights: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], path: str, penalty: float = 1e-4) -> FraudClassifier:
-        """Fit to rows that have a `label` of 0 or 1, and save the model at `path`.
+    def fit(cls, examples: DataFrame, features: Sequence[str], penalty: float = 1e-4) -> FraudClassifier:
+        """Fit to rows that have a `label` of 0 or 1.
 
         One blank example of each label acts as a faint prior, so that history without any fraud, or without any
         labels at all, still gives a model.
         """
         prior = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            LogisticRegression(regParam=penalty, tol=1e-5),
-        ]
-        Pipeline(stages=stages).fit(examples.select("label", *features).union(prior)).save(path)
-        # A model fresh from fitting holds on to its session, which cannot always be sent to executors.
-        return cls.load(path)
-
-    @classmethod
-    def load(cls, path: str) -> FraudClassifier:
-        return cls(PipelineModel.load(path))
+        vectors = _as_vectors(examples.select("label", *features).union(prior), features)
+        model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors)
+        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `fraud_probability`."""
-        probability = vector_to_array("probability")[1].alias("fraud_probability")
-        return self.model.transform(rows).select(*rows.columns, probability)
+        log_odds = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def _as_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def area_under_roc(rows: DataFrame, score: str) -> float:
@@ -75,7 +71,7 @@ def fit_risk_weights(scored: DataFrame, penalty: float = 1e-6) -> DataFrame:
     weights: dict[str, float | None] = dict.fromkeys(["intercept", *PARTS])
     transactions, positives = totals.first()
     if 0 < positives < transactions:
-        vectors = VectorAssembler(inputCols=list(PARTS), outputCol="features").transform(cases)
+        vectors = _as_vectors(cases, PARTS)
         # Spark's own penalty is half of `regParam` times the squared weights.
         model = LogisticRegression(weightCol="count", regParam=2 * penalty, standardization=False).fit(vectors)
         weights = dict(zip(weights, [model.intercept, *model.coefficients.toArray().tolist()], strict=True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import present
 from tillwatch.functions.money import to_cents, total
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, MINUTE_MS, day_of_ms, floor_to, is_late
-from tillwatch.operators.enrichment import UNKNOWN, with_blocked
+from tillwatch.operators.enrichment import UNKNOWN, processed
 from tillwatch.operators.summaries import last_per_key
 from tillwatch.operators.windows import live_window, tumbling_window, with_window_bounds
 from tillwatch.schemas import ARRIVAL, BLOCKED_TOPIC
@@ -80,9 +80,8 @@ def corrected_country_totals(
 
 def segment_windows(transactions: DataFrame, blocklist: DataFrame, window_ms: int = COUNTRY_WINDOW_MS) -> DataFrame:
     """Volume, average amount and decline rate per window for each country, merchant category and card type."""
-    checked = with_blocked(transactions.where(present("card_number", "event_time")), blocklist)
-    processed = checked.where(F.col("blocked") | present("amount"))
-    by_segment = processed.withColumn("window_start", floor_to("event_time", window_ms)).unpivot(
+    rows = processed(transactions.where(present("event_time")), blocklist)
+    by_segment = rows.withColumn("window_start", floor_to("event_time", window_ms)).unpivot(
         ["window_start", "amount", "blocked"], list(SEGMENT_DIMENSIONS), "dimension", "segment"
     )
     return by_segment.groupBy("window_start", "dimension", F.coalesce("segment", F.lit(UNKNOWN)).alias("segment")).agg(

@@ -9,7 +9,7 @@ from tillwatch.functions.columns import present
 from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, MINUTE_MS, floor_to, seconds_between
 from tillwatch.operators.aggregates import COUNTRY_WINDOW_MS
-from tillwatch.operators.enrichment import with_blocked
+from tillwatch.operators.enrichment import processed
 from tillwatch.operators.ordering import Sequences
 from tillwatch.operators.summaries import overall
 from tillwatch.operators.trailing import trailing_sums
@@ -55,7 +55,7 @@ def _closed_windows(size_ms: int, slide_ms: int) -> Column:
 
 def throughput_log(transactions: DataFrame, blocklist: DataFrame, every: int = 50) -> DataFrame:
     """Screening's running `processed` and `blocked` counts and its rate per second, at every `every`-th row."""
-    handled = with_blocked(transactions, blocklist).where(F.col("blocked") | present("card_number", "amount"))
+    handled = processed(transactions, blocklist)
     distinct = handled.groupBy("received_at", "transaction_id", "blocked").agg(F.count("*").alias("copies"))
     in_order = Sequences.of(distinct, [], ["received_at", "transaction_id"])
     weight = F.col("blocked").cast("int")

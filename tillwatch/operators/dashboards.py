@@ -21,7 +21,7 @@ from tillwatch.functions.times import (
     seconds_between,
     utc_hour,
 )
-from tillwatch.operators.enrichment import Lookups, with_blocked, with_decision
+from tillwatch.operators.enrichment import Lookups, processed, with_blocked, with_decision
 from tillwatch.operators.summaries import activity, count_by, overall, top_rows
 from tillwatch.schemas import BLOCKED_TOPIC
 from tillwatch.storage.scratch import materialize
@@ -137,8 +137,8 @@ def alerts_by_type(alerts: DataFrame) -> DataFrame:
 def latest_transactions(transactions: DataFrame, lookups: Lookups, count: int = 50) -> DataFrame:
     """The `count` transactions that arrived last and were not rejected, with their risk and outcome."""
     shown = ("transaction_id", "received_at", "masked_card", "amount", "merchant_name", "country", "channel")
-    decided = with_decision(transactions, lookups).where("status <> 'REJECTED'").select(*shown, "risk", "status")
-    return top_rows(decided, [F.desc("received_at"), F.asc("transaction_id")], count)
+    latest = top_rows(processed(transactions, lookups.blocklist), [F.desc("received_at"), F.asc("transaction_id")], count)
+    return with_decision(latest, lookups.risk).select("position", *shown, "risk", "status")
 
 
 def latest_alerts(alerts: DataFrame, count: int = 20) -> DataFrame:

@@ -1,7 +1,8 @@
 """Strict decoding of JSON payloads against declared fields.
 
 `from_json` quietly reads a number into a text field and cannot tell a null field from an absent one. Payloads are
-therefore parsed into Spark's variant type, which keeps the JSON type of every value.
+therefore judged as Spark's variant type, which keeps the JSON type of every value. The values still come from
+`from_json`, which reads all fields in less time than casting a handful out of the variant takes.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import present
+from tillwatch.operators.projections import computed_once
+from tillwatch.operators.sizing import spread
 from tillwatch.schemas import (
     AGGREGATE_PAYLOAD,
     AGGREGATE_TOPIC,
@@ -51,26 +53,22 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
     - `is_object`: whether the payload is exactly one JSON object;
     - `valid`: whether, besides, each of `fields` is absent, null or of its declared type;
     - `body`: a record of the fields, null where one is absent, null or mistyped;
-    - `kinds`: what `has_field`, `is_mistyped` and `violations` read.
+    - `kinds`: what `has_field`, `has_value` and `violations` read.
     """
     kept = messages.columns
     listed = list(field_paths(fields))
-    kinds = ", ".join(f"'{path}', {_kind(_variant(path))}" for path, _ in listed)
     nested = {name: members for name, members in fields.items() if not isinstance(members, str)}
-    unpacked = [f"`_in_{name}`" for name in nested]
-    split = (
+    members = (
         _with_object(messages)
         .selectExpr(*kept, f"{_members('_object', fields)} AS _top")
-        .selectExpr("*", *(f"{_members(_variant(name), members)} AS `_in_{name}`" for name, members in nested.items()))
+        .selectExpr("*", *(f"{_members(_variant(name), inner)} AS `_in_{name}`" for name, inner in nested.items()))
     )
-    parsed = _computed_once(split, kept, "_top", *unpacked, f"named_struct({kinds}) AS kinds")
+    kinds = ", ".join(f"'{path}', {_kind(_variant(path))}" for path, _ in listed)
+    judged = computed_once(members, kept, "_top IS NOT NULL AS is_object", f"named_struct({kinds}) AS kinds")
+    parsed = judged.withColumn("_values", F.from_json("payload", ddl(fields)))
     any_violation = " OR ".join(_violates(path, declared) for path, declared in listed)
     return parsed.selectExpr(
-        *kept,
-        "_top IS NOT NULL AS is_object",
-        f"_top IS NOT NULL AND NOT ({any_violation}) AS valid",
-        f"{_typed_record(fields)} AS body",
-        "kinds",
+        *kept, "is_object", f"is_object AND NOT ({any_violation}) AS valid", f"{_typed_record(fields)} AS body", "kinds"
     )
 
 
@@ -79,9 +77,14 @@ def has_field(name: str) -> Column:
     return F.expr(f"kinds.`{name}` IS NOT NULL")
 
 
-def is_mistyped(name: str) -> Column:
-    """Whether a decoded payload has the field without a usable value: as JSON null or with another type."""
-    return has_field(name) & F.col("body")[name].isNull()
+def has_value(name: str, fields: Fields) -> Column:
+    """Whether a payload decoded with `fields` has the field with a value of its declared type."""
+    return F.expr(f"coalesce(kinds.`{name}` IN ({KINDS_OF_TYPE[fields[name]]}), false)")
+
+
+def has_alert_id() -> Column:
+    """Whether a decoded alert says what it is and when it was raised."""
+    return has_value("detected_at", ALERT_PAYLOAD) & has_value("alert_type", ALERT_PAYLOAD)
 
 
 def violations(fields: Fields) -> Column:
@@ -100,7 +103,7 @@ def top_level_fields(messages: DataFrame) -> DataFrame:
     `field_number` counts a payload's fields from 0. An empty object gives one row in which all of these are null.
     """
     kept = [name for name in messages.columns if name != "payload"]
-    objects = _computed_once(_with_object(messages), kept, "try_cast(_object AS map<string, variant>) AS _members")
+    objects = computed_once(_with_object(messages), kept, "try_cast(_object AS map<string, variant>) AS _members")
     members = objects.where("_members IS NOT NULL").selectExpr(
         *kept, "posexplode_outer(_members) AS (field_number, field, _value)"
     )
@@ -113,11 +116,6 @@ def valid_bodies(decoded: DataFrame) -> DataFrame:
     return decoded.where("valid").select(*POSITION, "received_at", "body.*")
 
 
-def has_alert_id(prefix: str = "") -> Column:
-    """Whether an alert says what it is and when it was raised. `prefix` leads to its fields."""
-    return present(f"{prefix}detected_at", f"{prefix}alert_type")
-
-
 def published_transactions(messages: DataFrame) -> DataFrame:
     """The valid enriched and blocked transactions among `messages`."""
     return valid_bodies(decode(of_topics(messages, ENRICHED_TOPIC, BLOCKED_TOPIC), SCREENED_PAYLOAD))
@@ -125,7 +123,7 @@ def published_transactions(messages: DataFrame) -> DataFrame:
 
 def published_alerts(messages: DataFrame) -> DataFrame:
     """The valid alerts among `messages` that have a type and a detection time."""
-    return valid_bodies(decode(of_topics(messages, ALERT_TOPIC), ALERT_PAYLOAD)).where(has_alert_id())
+    return valid_bodies(decode(of_topics(messages, ALERT_TOPIC), ALERT_PAYLOAD).where(has_alert_id()))
 
 
 def published_aggregates(messages: DataFrame) -> DataFrame:
@@ -147,15 +145,10 @@ def _with_object(messages: DataFrame) -> DataFrame:
     """
     sealed = "try_cast(try_parse_json(concat('[', payload, ',', xxhash64(payload), ']')) AS array<variant>)"
     intact = "size(_sealed) = 2 AND try_cast(get(_sealed, 1) AS bigint) = xxhash64(payload)"
-    parsed = messages.selectExpr("*", f"{sealed} AS _sealed")
+    parsed = spread(messages).selectExpr("*", f"{sealed} AS _sealed")
     return parsed.selectExpr(*messages.columns, f"IF({intact}, get(_sealed, 0), NULL) AS _object")
 
 
-def _computed_once(rows: DataFrame, kept: list[str], *expressions: str) -> DataFrame:
-    """Add columns through a generator, so that a later filter reads them instead of parsing again for each test."""
-    return rows.selectExpr(*kept, f"inline_outer(array(struct({', '.join(expressions)})))")
-
-
 def _members(variant: str, fields: Fields) -> str:
     return f"try_cast({variant} AS struct<{ddl(dict.fromkeys(fields, 'variant'))}>)"
 
@@ -186,7 +179,7 @@ def _typed_record(fields: Fields, prefix: str = "") -> str:
     for name, declared in fields.items():
         path = prefix + name
         if isinstance(declared, str):
-            kinds, value = KINDS_OF_TYPE[declared], f"try_cast({_variant(path)} AS {declared})"
+            kinds, value = KINDS_OF_TYPE[declared], f"_values.{path}"
         else:
             kinds, value = KINDS_OF_TYPE["object"], _typed_record(declared, f"{path}.")
         members.append(f"'{name}', IF(kinds.`{path}` IN ({kinds}), {value}, NULL)")

@@ -78,6 +78,11 @@ def with_block_entry(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     return lookup(rows, entries, ["card_number"])
 
 
+def processed(transactions: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """The transactions that screening does not reject, with `blocked`: those that are, and those that pass."""
+    return with_blocked(transactions, blocklist).where(F.col("blocked") | present("card_number", "amount"))
+
+
 def passed(transactions: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The transactions that go on to be scored: they have a card and an amount, and the card is not blocked."""
     return not_blocked(transactions.where(present("card_number", "amount")), blocklist)
@@ -193,9 +198,12 @@ def _masked_card() -> Column:
     return mask_4_4("card_number").alias("masked_card")
 
 
-def with_decision(transactions: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add `masked_card`, `risk` (BLOCKED, a level or null) and `status` (APPROVED, FLAGGED, DECLINED, REJECTED)."""
-    scored = with_risk(with_blocked(transactions, lookups.blocklist), lookups.risk)
+def with_decision(transactions: DataFrame, tables: RiskTables) -> DataFrame:
+    """Add `masked_card`, `risk` and `status` to transactions that say whether they are `blocked`.
+
+    `risk` is BLOCKED, a risk level or null; `status` is APPROVED, FLAGGED, DECLINED or REJECTED.
+    """
+    scored = with_risk(transactions, tables)
     blocked, complete = F.col("blocked"), present("card_number", "amount")
     risk = F.when(blocked, "BLOCKED").when(complete, F.col("risk_level"))
     status = (

@@ -7,22 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.sizing import fits_broadcast
+
 # At most this many keys are treated as hot; every other key then holds about a thousandth of the rows or less.
 MAX_HOT_KEYS = 1000
 MAX_HOT_LOOKUP_ROWS = 100_000
 STREAM_SALTS = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a DataFrame's size: close for tables and their summaries, far too high for joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a lookup table on equal `keys`; `how` is left, inner, left_semi or left_anti.
 

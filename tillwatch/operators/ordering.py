@@ -15,8 +15,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import ColumnOrName, count_at_most
-from tillwatch.operators.joins import fits_broadcast, lookup
+from tillwatch.functions.columns import ColumnOrName
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.projections import with_place_in
+from tillwatch.operators.sizing import fits_broadcast
 from tillwatch.session import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
@@ -42,13 +44,14 @@ class Sequences:
         place = F.struct(F.expr(key_hash).alias("key_hash"), *order)
         places = rows.select(place.alias("place"))
         cuts = _cuts_in_busy_keys(places)
-        is_cut, piece = F.lit(False), F.lit(0)
         if cuts:
             busy = ", ".join(sorted({f"{cut['key_hash']}L" for cut in cuts}))
             cut_list = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{places.dtypes[0][1]}>"))
-            is_cut = F.expr(f"{key_hash} IN ({busy})")
-            piece = F.when(is_cut, count_at_most(cut_list, place, len(cuts))).otherwise(0)
-        return cls(rows.withColumns({"_is_cut": is_cut, "_piece": piece}), tuple(keys), tuple(order), bool(cuts))
+            marked = rows.withColumn("_is_cut", F.expr(f"{key_hash} IN ({busy})"))
+            pieces = with_place_in(marked, "_piece", cut_list, F.when(F.col("_is_cut"), place), len(cuts))
+        else:
+            pieces = rows.withColumns({"_is_cut": F.lit(False), "_piece": F.lit(0)})
+        return cls(pieces, tuple(keys), tuple(order), bool(cuts))
 
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
@@ -139,9 +142,10 @@ def _search_timelines(facts: DataFrame, history: DataFrame, key: str, at: str, n
     in_force = history.withColumn(name, F.max(name).over(Window.partitionBy(key).orderBy(at)))
     steps = F.sort_array(F.collect_list(F.struct(at, name)))
     timelines = in_force.groupBy(key).agg(steps[at].alias("_times"), steps[name].alias("_records"))
-    writes_seen = count_at_most(F.col("_times"), F.col(at), history.count())
+    longest = history.groupBy(key).count().agg(F.max("count")).first()[0] or 0
     joined = facts.join(F.broadcast(timelines), key, "left")
-    return joined.withColumn(name, F.get("_records", writes_seen - 1)).drop("_times", "_records")
+    placed = with_place_in(joined, "_writes_seen", F.col("_times"), F.col(at), longest)
+    return placed.select(*facts.columns, F.get("_records", F.col("_writes_seen") - 1).alias(name))
 
 
 def _interleave(facts: DataFrame, history: DataFrame, key: str, at: str, name: str) -> DataFrame:

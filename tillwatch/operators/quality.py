@@ -13,15 +13,15 @@ from tillwatch.operators.decoding import decode, of_topics, top_level_fields, vi
 from tillwatch.operators.enrichment import RiskTables
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.summaries import activity, count_by
-from tillwatch.schemas import DOWNSTREAM_PAYLOADS, DOWNSTREAM_TOPICS, POSITION
+from tillwatch.schemas import PAYLOADS, POSITION
 from tillwatch.storage.scratch import materialize
 
 
 def schema_violations(messages: DataFrame) -> DataFrame:
     """One row for each field of a downstream message that breaks its topic's schema."""
-    checks = [(of_topics(messages, *topics), fields) for topics, fields in DOWNSTREAM_PAYLOADS.items()]
+    checks = [(of_topics(messages, topic), fields) for topic, fields in PAYLOADS.items()]
     # A topic without a schema must still carry objects.
-    checks.append((messages.where(~F.col("topic").isin(*DOWNSTREAM_TOPICS)), {"anything": "variant"}))
+    checks.append((messages.where(~F.col("topic").isin(*PAYLOADS)), {"anything": "variant"}))
     reports = (
         decode(rows, fields).where("NOT valid").select(*POSITION, F.inline(violations(fields))) for rows, fields in checks
     )

@@ -9,7 +9,7 @@ from tillwatch.functions.cards import mask_4_4
 from tillwatch.functions.columns import present
 from tillwatch.functions.geo import DEFAULT_COUNTRY
 from tillwatch.operators import enrichment
-from tillwatch.operators.decoding import decode, has_field, is_mistyped, valid_bodies
+from tillwatch.operators.decoding import decode, has_field, has_value, valid_bodies
 from tillwatch.schemas import MESSAGE, RAW_PAYLOAD
 
 ENRICHED, BLOCKED, DEAD = "ENRICHED", "BLOCKED", "DEAD"
@@ -32,7 +32,7 @@ def typed_transactions(decoded: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The messages that screening drops or the detection rules cannot use, with the `stage` and the `reason`."""
-    missing = [F.when(F.col("body")[name].isNull(), reason) for name, reason in _MISSING_FIELD_REASONS.items()]
+    missing = [F.when(~has_value(name, RAW_PAYLOAD), reason) for name, reason in _MISSING_FIELD_REASONS.items()]
     unusable = F.when(F.col("block_entry").isNull(), F.coalesce(F.when(~F.col("valid"), "BAD_FIELD"), *missing))
     judged = _checked(messages, blocklist).select(
         *MESSAGE,
@@ -82,14 +82,19 @@ def _checked(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     carded = decoded.withColumn("card_number", F.coalesce("body.card_number", F.lit("")))
     failure = (
         F.when(~F.col("is_object"), "NOT_AN_OBJECT")
-        .when(is_mistyped("card_number"), "BAD_CARD")
+        .when(_is_spoiled("card_number"), "BAD_CARD")
         .when(present("block_entry"), None)
-        .when(is_mistyped("amount"), "BAD_AMOUNT")
-        .when(is_mistyped("timestamp"), "BAD_TIMESTAMP")
+        .when(_is_spoiled("amount"), "BAD_AMOUNT")
+        .when(_is_spoiled("timestamp"), "BAD_TIMESTAMP")
     )
     return enrichment.with_block_entry(carded, blocklist).withColumn("failure", failure)
 
 
+def _is_spoiled(name: str) -> Column:
+    """Whether a field is there but holds JSON null or another type. An absent field has a default instead."""
+    return has_field(name) & ~has_value(name, RAW_PAYLOAD)
+
+
 def _without_added_fields(payload: str) -> Column:
     members = F.try_parse_json(payload).try_cast("map<string, variant>")
     return F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*ADDED_FIELDS)))

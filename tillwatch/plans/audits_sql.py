@@ -1,7 +1,7 @@
 """The results of the audits, in DuckDB SQL."""
 
 from tillwatch.plans import shared_sql as sql
-from tillwatch.schemas import DOWNSTREAM_PAYLOADS, field_paths
+from tillwatch.schemas import PAYLOADS, field_paths
 
 
 def _json_type(kind: str) -> str:
@@ -19,8 +19,8 @@ def _members(messages: str) -> str:
 
 _FIELD_CHECKS = " UNION ALL ".join(
     f"""SELECT topic, partition_id, msg_offset, '{path}', '{declared}', json_type(doc, '$.{path}')
-        FROM sent WHERE list_contains({list(topics)}, topic) AND {sql.breaks(path, declared)}"""
-    for topics, fields in DOWNSTREAM_PAYLOADS.items()
+        FROM sent WHERE topic = '{topic}' AND {sql.breaks(path, declared)}"""
+    for topic, fields in PAYLOADS.items()
     for path, declared in field_paths(fields)
 )
 

@@ -50,7 +50,8 @@ def fraud_classifier(spark: SparkSession, data_dir: str, held_out: timedelta = t
     data = Dataset(spark, data_dir)
     rows = _described(data.transactions(), data.risk_tables(), fraud_label().alias("label"))
     is_test = F.col("received_at") > F.lit(last_arrival(rows) - held_out)
-    model = FraudClassifier.fit(rows.where(~is_test & present("label")), _ALL_FEATURES, scratch_path(spark, "model"))
+    model = FraudClassifier.fit(rows.where(~is_test & present("label")), _ALL_FEATURES)
+    model.save(spark, scratch_path(spark, "classifier"))
     scored = model.score(rows)
     learned, fixed = side_by_side(
         spark,
@@ -65,9 +66,10 @@ def fraud_classifier(spark: SparkSession, data_dir: str, held_out: timedelta = t
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw message stream with a saved model that needs only a transaction's own fields."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "scoring")
-    examples = with_own_features(labelled(data.transactions()), data.risk_tables())
-    model = FraudClassifier.fit(materialize(examples.select("label", *OWN_FEATURES)), OWN_FEATURES, f"{folder}/model")
+    examples = with_own_features(labelled(data.transactions()), data.risk_tables()).select("label", *OWN_FEATURES)
+    FraudClassifier.fit(materialize(examples, "examples"), OWN_FEATURES).save(spark, f"{folder}/model")
 
+    model = FraudClassifier.load(spark, f"{folder}/model")
     live = typed_transactions(decode(data.stream("raw_messages"), RAW_PAYLOAD))
     scored = model.score(with_own_features(live, data.risk_tables()))
     scores = scored.select("partition_id", "msg_offset", "transaction_id", "fraud_probability")

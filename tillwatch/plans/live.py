@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.cards import mask_4_4
+from tillwatch.functions.times import MINUTE_MS
 from tillwatch.operators.aggregates import country_windows, status_windows
 from tillwatch.operators.decoding import of_topics, published_transactions
 from tillwatch.operators.enrichment import EVENT_COLUMNS, LOOKUPS_AT_ARRIVAL, lookups_at_arrival, not_blocked, with_risk
@@ -42,7 +43,8 @@ def stream_geo_hop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-hop alerts from the live stream, with each card's events put in order of event time first."""
 
     def hops(events: DataFrame) -> DataFrame:
-        return GeoHopRule().detect(events).select(
+        # Nobody waits on the alerts of a replay, so they are released in long periods, which takes less state.
+        return GeoHopRule(report_ms=10 * MINUTE_MS).detect(events).select(
             "second_transaction_id",
             "first_transaction_id",
             "alert_type",

@@ -72,7 +72,7 @@ def index_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "shipper")
     store = DocumentStore(spark, f"{folder}/store")
     messages = Dataset(spark, data_dir).stream("topic_messages")
-    StreamJob(f"{folder}/checkpoints", [[Stage("indexing", messages, store.index)]]).drain()
+    StreamJob(f"{folder}/checkpoints", [[Stage("indexing", messages, store.index_micro_batch)]]).drain()
 
     overwritten = store.alerts.history().join(store.alerts.read(), list(POSITION), "left_anti")
     shown = (*POSITION, "status", "doc_time", "index_name", "document_id", "card_number")

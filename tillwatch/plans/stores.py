@@ -20,16 +20,16 @@ from tillwatch.storage.keyed import KeyedTable
 from tillwatch.storage.scratch import materialize, scratch_path
 from tillwatch.storage.table import Table
 from tillwatch.storage.upkeep import Lifecycle, MessageArchive, last_arrival
-from tillwatch.streaming.replay import period_number
+from tillwatch.streaming.replay import with_period
 
 _LOADS = 2
 
 
 def _load(table: KeyedTable, writes: DataFrame, written_at: str) -> DataFrame:
     """Put all `writes` into `table` in successive loads, and read it back with its key first."""
-    load = period_number(writes, written_at, _LOADS)
+    numbered = with_period(writes, written_at, _LOADS)
     for number in range(_LOADS):
-        table.upsert(writes.where(load == number))
+        table.upsert(numbered.where(F.col("period") == number))
     stored = table.read()
     return stored.select(table.key, *(name for name in stored.columns if name != table.key))
 

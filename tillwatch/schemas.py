@@ -29,7 +29,6 @@ ENRICHED_TOPIC = "transactions.enriched"
 BLOCKED_TOPIC = "transactions.blocked"
 ALERT_TOPIC = "transactions.alerts"
 AGGREGATE_TOPIC = "transactions.aggregated"
-DOWNSTREAM_TOPICS = (ENRICHED_TOPIC, BLOCKED_TOPIC, ALERT_TOPIC, AGGREGATE_TOPIC)
 
 MESSAGE = {
     "topic": "string",
@@ -132,11 +131,12 @@ AGGREGATE_PAYLOAD = {
     "generated_at": "bigint",
 }
 
-# The topics downstream of screening, grouped by the payload they carry.
-DOWNSTREAM_PAYLOADS: Mapping[tuple[str, ...], Fields] = {
-    (ENRICHED_TOPIC, BLOCKED_TOPIC): SCREENED_PAYLOAD,
-    (ALERT_TOPIC,): ALERT_PAYLOAD,
-    (AGGREGATE_TOPIC,): AGGREGATE_PAYLOAD,
+# What each topic downstream of screening carries.
+PAYLOADS: Mapping[str, Fields] = {
+    ENRICHED_TOPIC: SCREENED_PAYLOAD,
+    BLOCKED_TOPIC: SCREENED_PAYLOAD,
+    ALERT_TOPIC: ALERT_PAYLOAD,
+    AGGREGATE_TOPIC: AGGREGATE_PAYLOAD,
 }
 
 TABLES: Mapping[str, Fields] = {

@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY_MS, floor_to, purchase_time, utc_day
 from tillwatch.operators import documents
 from tillwatch.operators.decoding import decode, has_alert_id, of_topics, valid_bodies
-from tillwatch.schemas import (
-    AGGREGATE_TOPIC,
-    ALERT_TOPIC,
-    BLOCKED_TOPIC,
-    DOWNSTREAM_PAYLOADS,
-    ENRICHED_TOPIC,
-    ddl,
-)
-from tillwatch.session import side_by_side
+from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PAYLOADS, ddl
+from tillwatch.session import cached, side_by_side
 from tillwatch.storage.keyed import KeyedTable
 from tillwatch.storage.table import BatchId, Table
 
@@ -73,22 +66,18 @@ class DocumentStore:
 
     def index(self, messages: DataFrame, batch: BatchId | None = None) -> None:
         """Store each message in its topic's table, or in the quarantine. Repeating a `batch` changes nothing."""
-        decoded = {
-            topics: decode(of_topics(messages, *topics), fields).persist()
-            for topics, fields in DOWNSTREAM_PAYLOADS.items()
-        }
-        unknown_topic = F.when(~F.col("topic").isin(*self._shapes), "UNKNOWN_TOPIC")
+        unknown_topic = F.when(~F.col("topic").isin(*PAYLOADS), "UNKNOWN_TOPIC")
         rejected, writes = [documents.rejected_messages(messages, unknown_topic)], []
-        for topics, rows in decoded.items():
-            for topic in topics:
-                own, objection = of_topics(rows, topic), self._objection(topic)
-                rejected.append(documents.rejected_messages(own, objection))
-                writes.append(partial(self._store, topic, valid_bodies(own.where(objection.isNull())), batch))
-        try:
-            side_by_side(self.spark, *writes, partial(self.quarantine.append, reduce(DataFrame.union, rejected), batch))
-        finally:
-            for rows in decoded.values():
-                rows.unpersist()
+        for (topic,) in of_topics(messages, *PAYLOADS).select("topic").distinct().collect():
+            decoded, objection = decode(of_topics(messages, topic), PAYLOADS[topic]), self._objection(topic)
+            rejected.append(documents.rejected_messages(decoded, objection))
+            writes.append(partial(self._store, topic, valid_bodies(decoded.where(objection.isNull())), batch))
+        side_by_side(self.spark, *writes, partial(self.quarantine.append, reduce(DataFrame.union, rejected), batch))
+
+    def index_micro_batch(self, messages: DataFrame, batch: BatchId) -> None:
+        """`index` as the sink of a stream: the messages are fetched once for all the tables."""
+        with cached(messages):
+            self.index(messages, batch)
 
     def view(self, pattern: str) -> DataFrame:
         """The documents of every index whose name fits `pattern`, with their `index_name`.
@@ -135,7 +124,7 @@ class DocumentStore:
         """Why a decoded message of `topic` cannot be stored; null if it can."""
         invalid = F.when(~F.col("is_object"), "NOT_AN_OBJECT").when(~F.col("valid"), "BAD_FIELD")
         if topic == ALERT_TOPIC:
-            return invalid.when(~has_alert_id("body."), "NO_DOCUMENT_ID")
+            return invalid.when(~has_alert_id(), "NO_DOCUMENT_ID")
         doc_time = F.col("received_at") if topic == AGGREGATE_TOPIC else purchase_time("body.timestamp")
         closed_days = [day for (day,) in self.daily[topic].closed_partitions()]
         return invalid.when(utc_day(doc_time).cast("string").isin(closed_days), "DAY_CLOSED")

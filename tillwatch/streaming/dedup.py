@@ -11,6 +11,7 @@ from tillwatch.functions.times import DAY_MS, floor_to, parse_time
 from tillwatch.operators.decoding import published_alerts
 from tillwatch.operators.summaries import first_per_key
 from tillwatch.schemas import ALERT_PAYLOAD, ARRIVAL, MESSAGE, ddl
+from tillwatch.session import cached
 from tillwatch.storage.table import BatchId, Table
 from tillwatch.streaming.clock import with_arrival_clock
 
@@ -43,10 +44,7 @@ class UniqueAlerts:
         alerts = published_alerts(messages).withColumns(
             {"identity": F.sha2(json_object(*ALERT_IDENTITY), 256), "period": floor_to(about, self.PERIOD_MS)}
         )
-        firsts = first_per_key(alerts, ["identity"], ARRIVAL).persist()
-        try:
+        with cached(first_per_key(alerts, ["identity"], ARRIVAL)) as firsts:
             periods = [(str(row.period),) for row in firsts.select("period").distinct().collect()]
             unseen = firsts.join(self.table.read(periods).select("identity"), "identity", "left_anti")
             self.table.append(unseen.withColumn("card_number", mask_6_4("card_number")), batch)
-        finally:
-            firsts.unpersist()

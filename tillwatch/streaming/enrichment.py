@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.enrichment import Lookups
 from tillwatch.operators.screening import BLOCKED, DEAD, ENRICHED, routed_messages
 from tillwatch.schemas import BLOCKED_TOPIC, ENRICHED_TOPIC, MESSAGE, ddl
-from tillwatch.session import side_by_side
+from tillwatch.session import cached, side_by_side
 from tillwatch.sources.topics import FolderLog, Topic
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.job import Stage
@@ -46,13 +46,11 @@ class EnrichmentService:
         return [[Stage("screening", self.raw, self._screen)]]
 
     def _screen(self, messages: DataFrame, batch: BatchId) -> None:
-        routed = routed_messages(messages, self.lookups()).persist()
-
         def publish(route: str, output: Topic, topic: str | None) -> None:
             rows = routed.where(F.col("route") == route).drop("route")
             output.publish(rows.withColumn("topic", F.lit(topic)) if topic else rows, batch)
 
-        try:
+        with cached(routed_messages(messages, self.lookups())) as routed:
             self.counts.update(dict(routed.groupBy("route").count().collect()))
             side_by_side(
                 messages.sparkSession,
@@ -60,7 +58,5 @@ class EnrichmentService:
                 partial(publish, BLOCKED, self.blocked, BLOCKED_TOPIC),
                 partial(publish, DEAD, self.dead, None),
             )
-        finally:
-            routed.unpersist()
         processed = self.counts[ENRICHED] + self.counts[BLOCKED]
         log.info("processed %d, blocked %d, dead %d", processed, self.counts[BLOCKED], self.counts[DEAD])

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import default_settings
+from tillwatch.session import temporary_settings
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.clock import ArrivalLog
 
 log = logging.getLogger(__name__)
 
-# State lives on the executors' disks and only its changes are checkpointed, unless the session chooses otherwise.
+# State lives on the executors' disks and only its changes are checkpointed, unless the session names a provider.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -43,10 +43,13 @@ class Stage:
     clock: ArrivalLog | None = None
     output_mode: str = "append"
 
-    def start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
+    def start(self, checkpoint: str, settings: Mapping[str, str], **trigger: object) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        state_settings = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{checkpoint}/{self.name}")
-        with default_settings(self.rows.sparkSession, STATE_SETTINGS):
+        # A query takes its own copy of the settings when it starts.
+        with temporary_settings(spark, {**state_settings, **settings}):
             if isinstance(self.sink, str):
                 return writer.format("parquet").start(self.sink)
             return writer.foreachBatch(self._store).start()
@@ -66,6 +69,7 @@ class StreamJob:
     interval_seconds: float = 30
     retries: int = 10
     retry_pause_seconds: float = 15
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def drain(self, final: bool = False) -> None:
         """Process all the input there is and stop. With `final`, no more will come and every window is closed."""
@@ -97,7 +101,7 @@ class StreamJob:
         queries = []
         try:
             for stage in stages:
-                queries.append(stage.start(self.checkpoint, **trigger))
+                queries.append(stage.start(self.checkpoint, self.settings, **trigger))
             yield queries
         finally:
             for query in queries:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import count_at_most
-from tillwatch.operators.joins import estimated_bytes
+from tillwatch.operators.projections import with_place_in
+from tillwatch.operators.sizing import estimated_bytes, spread
 from tillwatch.schemas import ddl
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.dataset import MICRO_BATCH_BYTES
 from tillwatch.storage.files import Files
 from tillwatch.storage.scratch import scratch_path
@@ -19,39 +21,49 @@ from tillwatch.streaming.clock import ArrivalLog
 from tillwatch.streaming.job import Stage, StreamJob
 
 MAX_PERIODS = 10_000
+_MIN_BYTES_PER_TASK = 256 * 2**10
 
 
-def period_number(rows: DataFrame, time: str, periods: int) -> Column:
-    """Numbers from 0 that cut `rows` into successive periods of `time` with about equally many rows in each."""
+def with_period(rows: DataFrame, time: str, periods: int) -> DataFrame:
+    """Add `period`: numbers from 0 that cut `rows` into successive stretches of `time` of about equally many rows."""
     micros = F.unix_micros(time)
     fractions = [number / periods for number in range(1, periods)]
-    starts = rows.agg(F.percentile_approx(micros, fractions)).first()[0] if fractions else None
-    return count_at_most(F.lit(starts), micros, len(starts)) if starts else F.lit(0)
+    starts = (fractions and rows.agg(F.percentile_approx(micros, fractions)).first()[0]) or []
+    return with_place_in(rows, "period", F.lit(starts), micros, len(starts))
 
 
 class Replay:
     """Stored rows as a stream. They come in `periods` micro-batches; by default enough to bound each one's size."""
 
     def __init__(self, rows: DataFrame, periods: int | None = None):
+        spark, size = rows.sparkSession, estimated_bytes(rows)
         self._rows = rows
-        self._periods = periods or min(max(2, math.ceil(estimated_bytes(rows) / MICRO_BATCH_BYTES)), MAX_PERIODS)
-        self.folder = scratch_path(rows.sparkSession, "replay")
-        self.log = ArrivalLog(rows.sparkSession, f"{self.folder}/arrivals", rows.schema)
+        self._periods = periods or min(max(2, math.ceil(size / MICRO_BATCH_BYTES)), MAX_PERIODS)
+        self._settings = {
+            # Adaptive execution leaves stateful queries alone, so their tasks are fitted to the history here.
+            "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
+            # A second file beside each checkpoint file guards against decay that a replay does not live to see.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        }
+        self.folder = scratch_path(spark, "replay")
+        self.log = ArrivalLog(spark, f"{self.folder}/arrivals", rows.schema)
 
     def stream(self) -> DataFrame:
         return self.log.stream()
 
     def play(self, tiers: list[list[Stage]]) -> None:
         """Release one period after the other. The job stops after each and resumes from its checkpoint."""
-        job = StreamJob(f"{self.folder}/checkpoints", tiers)
+        job = StreamJob(f"{self.folder}/checkpoints", tiers, settings=self._settings)
+        # Windows that a period closes are written along with the next one, not in a batch of their own.
+        midway = replace(job, settings={**self._settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
         held = f"{self.folder}/held"
-        numbered = self._rows.withColumn("period", period_number(self._rows, "received_at", self._periods))
-        numbered.hint("rebalance", "period").write.partitionBy("period").parquet(held)
+        numbered = with_period(self._rows, "received_at", self._periods)
+        spread(numbered.hint("rebalance", "period")).write.partitionBy("period").parquet(held)
         numbers = sorted(int(name.removeprefix("period=")) for name in Files(self.log.spark, held).names_in(held))
         for number in numbers:
             self.log.adopt(f"{held}/period={number}", BatchId("period", number))
             if number != numbers[-1]:
-                job.drain()
+                midway.drain()
         job.drain(final=True)
 
 

@@ -13,7 +13,7 @@ from tillwatch.functions.times import day_of_ms, utc_day
 from tillwatch.operators.documents import rejected_messages
 from tillwatch.operators.enrichment import Lookups
 from tillwatch.rules import STANDARD_RULES, Rule
-from tillwatch.schemas import AGGREGATE_TOPIC, BLOCKED_TOPIC, DOWNSTREAM_TOPICS, ENRICHED_TOPIC
+from tillwatch.schemas import AGGREGATE_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PAYLOADS
 from tillwatch.sources.topics import FolderTopic
 from tillwatch.storage.documents import DocumentStore
 from tillwatch.storage.table import BatchId
@@ -29,7 +29,7 @@ class FraudSystem:
         self, raw: DataFrame, lookups: Callable[[], Lookups], folder: str, rules: Sequence[Rule] = STANDARD_RULES
     ):
         spark = raw.sparkSession
-        self.topics = [FolderTopic(spark, f"{folder}/topics/{name}") for name in DOWNSTREAM_TOPICS]
+        self.topics = [FolderTopic(spark, f"{folder}/topics/{name}") for name in PAYLOADS]
         enriched, blocked, alerts, aggregates = self.topics
         dead = dead_letter_log(spark, f"{folder}/topics/dead")
         self.enrichment = EnrichmentService(raw, lookups, enriched, blocked, dead)
@@ -39,7 +39,7 @@ class FraudSystem:
     def tiers(self) -> list[list[Stage]]:
         published = reduce(DataFrame.union, (topic.stream() for topic in self.topics))
         storing = [
-            Stage("indexing", published, self.store.index),
+            Stage("indexing", published, self.store.index_micro_batch),
             Stage("quarantining", self.enrichment.dead.stream(), self._quarantine),
         ]
         return [*self.enrichment.tiers(), *self.detection.tiers(), storing]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables, write_tables
 from tillwatch.session import build_session
 
 
@@ -30,6 +31,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A folder of small input tables full of edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup table count as too large to broadcast."""

@@ -4,13 +4,38 @@ from __future__ import annotations
 
 import pytest
 
+from tests.awkward import write_tables
 from tests.compare import assert_matches_sql
 from tillwatch.plans import AREAS, all_plans, statements_of
 
 STATEMENTS = {name: statement for area in AREAS for name, statement in statements_of(area).items()}
 
 
+def check(spark, folder, name):
+    assert_matches_sql(all_plans()[name](spark, str(folder)), folder, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(all_plans()[name](spark, str(folder)), folder, STATEMENTS[name])
+    check(spark, data_root / "sf0.01", name)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(spark, awkward, name):
+    check(spark, awkward, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["enriched_transactions", "stream_country_window_stats", "stream_live_lookups", "atm_radius_search", "card_masks"],
+)
+def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward, no_broadcast, name):
+    check(spark, awkward, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["headline_totals", "index_document_counts", "rule_backtest", "velocity_threshold_sweep", "stream_velocity_alerts"],
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, write_tables(tmp_path, {}), name)

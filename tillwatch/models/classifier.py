@@ -20,6 +20,8 @@ from tillwatch.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_WEIGHT_DECIMALS = 4
+
 
 @dataclass(frozen=True)
 class FraudClassifier(SavedModel):
@@ -38,7 +40,9 @@ class FraudClassifier(SavedModel):
         prior = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
         vectors = _as_vectors(examples.select("label", *features).union(prior), features)
         model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors)
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))
+        # Further digits only reflect the order in which tasks finished.
+        weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
+        return cls(round(model.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `fraud_probability`."""

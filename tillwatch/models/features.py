@@ -36,6 +36,11 @@ def _number(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(0.0))
 
 
+def _summable(value: str) -> Column:
+    """A multiple of a power of two. Doubles add those exactly, so a sum does not depend on where it was split."""
+    return F.rint(F.col(value) * 1024) / 1024
+
+
 def with_own_features(transactions: DataFrame, tables: RiskTables) -> DataFrame:
     """Add the risk score and `OWN_FEATURES`, which need nothing but the row and the lookup tables."""
     amount, rate = F.greatest("amount", F.lit(0.0)), F.col("merchant_record.fraud_rate")
@@ -70,7 +75,9 @@ def with_history_features(described: DataFrame) -> DataFrame:
     habits = (
         linked.with_columns(steps)
         .with_previous("haste")
-        .with_running_sum(seen=F.lit(1), all_haste="haste", all_moves="moved", all_amounts="log_amount")
+        .with_running_sum(
+            seen=F.lit(1), all_haste=_summable("haste"), all_moves="moved", all_amounts=_summable("log_amount")
+        )
     )
     seen = F.col("seen")
     return habits.rows().select(

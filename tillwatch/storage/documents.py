@@ -15,6 +15,7 @@ from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRIC
 from tillwatch.session import cached, side_by_side
 from tillwatch.storage.keyed import KeyedTable
 from tillwatch.storage.table import BatchId, Table
+from tillwatch.storage.upkeep import Lifecycle
 
 # Each day of a daily table is an index, named by this prefix and the date. All alerts form one index.
 INDEX_PREFIXES = {
@@ -120,6 +121,18 @@ class DocumentStore:
 
         return reduce(DataFrame.union, map(counts, VIEWS.values()))
 
+    def tables(self) -> list[Table]:
+        """Every table of the store."""
+        return [*self.daily.values(), *self.alerts.tables(), self.quarantine]
+
+    def maintain(self, lifecycle: Lifecycle, today: date) -> None:
+        """Age the daily tables. Alerts and quarantined messages are kept for good, so they are only compacted."""
+        for table in self.daily.values():
+            lifecycle.apply(table, today)
+        for table in (*self.alerts.tables(), self.quarantine):
+            table.compact(table.partitions(), lifecycle.max_file_bytes)
+            table.purge()
+
     def _objection(self, topic: str) -> Column:
         """Why a decoded message of `topic` cannot be stored; null if it can."""
         invalid = F.when(~F.col("is_object"), "NOT_AN_OBJECT").when(~F.col("valid"), "BAD_FIELD")

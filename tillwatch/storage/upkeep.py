@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_day
 from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, MESSAGE, RAW_TOPIC, ddl
-from tillwatch.storage.table import Table
+from tillwatch.storage.table import BatchId, Table
 
 RETENTION = {
     RAW_TOPIC: timedelta(hours=24),
@@ -66,8 +66,8 @@ class MessageArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, ["topic", "day"], ddl({**MESSAGE, "day": "date"}))
 
-    def append(self, messages: DataFrame) -> None:
-        self.table.append(messages.withColumn("day", utc_day("received_at")))
+    def append(self, messages: DataFrame, batch: BatchId | None = None) -> None:
+        self.table.append(messages.withColumn("day", utc_day("received_at")), batch)
 
     def read(self) -> DataFrame:
         # An empty partition value reads back as null.

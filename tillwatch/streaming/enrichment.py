@@ -51,12 +51,13 @@ class EnrichmentService:
             output.publish(rows.withColumn("topic", F.lit(topic)) if topic else rows, batch)
 
         with cached(routed_messages(messages, self.lookups())) as routed:
-            self.counts.update(dict(routed.groupBy("route").count().collect()))
+            per_route = dict(routed.groupBy("route").count().collect())
             side_by_side(
                 messages.sparkSession,
                 partial(publish, ENRICHED, self.enriched, ENRICHED_TOPIC),
                 partial(publish, BLOCKED, self.blocked, BLOCKED_TOPIC),
                 partial(publish, DEAD, self.dead, None),
             )
+        self.counts.update(per_route)
         processed = self.counts[ENRICHED] + self.counts[BLOCKED]
         log.info("processed %d, blocked %d, dead %d", processed, self.counts[BLOCKED], self.counts[DEAD])

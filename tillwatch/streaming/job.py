@@ -19,6 +19,8 @@ from tillwatch.streaming.clock import ArrivalLog
 
 log = logging.getLogger(__name__)
 
+Watcher = Callable[[Mapping[str, StreamingQuery]], None]
+
 # State lives on the executors' disks and only its changes are checkpointed, unless the session names a provider.
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
@@ -78,33 +80,38 @@ class StreamJob:
                 clock.close()
             self._with_retries(lambda stages=tier: self._run_available(stages))
 
-    def run(self, stop: threading.Event) -> None:
-        """Process input as it comes, saving progress every interval, until `stop` is set; then finish what came."""
-        self._with_retries(lambda: self._run_until(stop))
+    def run(self, stop: threading.Event, watcher: Watcher | None = None) -> None:
+        """Process input as it comes, saving progress every interval, until `stop` is set; then finish what came.
+
+        `watcher` is shown the queries about once a second.
+        """
+        self._with_retries(lambda: self._run_until(stop, watcher))
         self.drain()
 
     def _run_available(self, stages: Sequence[Stage]) -> None:
         with self._started(stages, availableNow=True) as queries:
-            for query in queries:
+            for query in queries.values():
                 query.awaitTermination()
 
-    def _run_until(self, stop: threading.Event) -> None:
+    def _run_until(self, stop: threading.Event, watcher: Watcher | None) -> None:
         stages = [stage for tier in self.tiers for stage in tier]
         with self._started(stages, processingTime=f"{self.interval_seconds} seconds") as queries:
             while not stop.wait(min(1.0, self.interval_seconds)):
-                for query in queries:
-                    if failure := query.exception():
-                        raise failure
+                failures = [failure for query in queries.values() if (failure := query.exception())]
+                if watcher:
+                    watcher(queries)
+                if failures:
+                    raise failures[0]
 
     @contextmanager
-    def _started(self, stages: Sequence[Stage], **trigger: object) -> Iterator[list[StreamingQuery]]:
-        queries = []
+    def _started(self, stages: Sequence[Stage], **trigger: object) -> Iterator[dict[str, StreamingQuery]]:
+        queries = {}
         try:
             for stage in stages:
-                queries.append(stage.start(self.checkpoint, self.settings, **trigger))
+                queries[stage.name] = stage.start(self.checkpoint, self.settings, **trigger)
             yield queries
         finally:
-            for query in queries:
+            for query in queries.values():
                 query.stop()
 
     def _with_retries(self, attempt: Callable[[], None]) -> None:

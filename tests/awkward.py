@@ -38,7 +38,7 @@ TIMES = [
 ]
 GAPS = [0, 0, 1, 50, 999, 1000, 4000, 4000, 9000, 30_000, 60_000]
 DELAYS = [0, 0, 100, 100, 1000, 2500.5, 4999, 5000, 5000, -1000, 5000.001, 5001, 400_000, 2 * DAY]
-BROKEN = [None, "", "null", "[]", '[{"amount": 1}]', "timed out", '{"amount": 1', '{"amount": 1} {}', "{}", " { } ", "7"]
+BROKEN = [None, "", "null", "[]", "[{}]", "timed out", '{"amount": 1', '{"amount": 1} {}', "{}", " { } ", "7"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
@@ -73,7 +73,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"country": code, "tier": "LOW", "risk_multiplier": factor, "region": "WEST", "timezone": "UTC"}
             for code, factor in rated.items()
         ],
-        "country_coords": [{"country": code, "lat": 30 * factor, "lon": -60 * factor} for code, factor in rated.items()],
+        "country_coords": [{"country": code, "lat": 30 * risk, "lon": -60 * risk} for code, risk in rated.items()],
         "metric_samples": _samples(chance),
     }
 
@@ -128,13 +128,15 @@ def _spoiled(chance: Random, fields: dict) -> dict:
 
 
 def _sent(chance: Random, fields: dict, transaction: dict, topic: str) -> dict:
-    text = json.dumps(_spoiled(chance, fields), ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, None, 1]))
+    style = {"ensure_ascii": chance.random() < 0.5, "indent": chance.choice([None, None, 1])}
+    text = json.dumps(_spoiled(chance, fields), **style)
     payload = chance.choice(BROKEN) if chance.random() < 0.05 else text
     return message(payload, topic=topic, partition_id=chance.randrange(3), received_at=transaction["received_at"])
 
 
 def _downstream(chance: Random, row: dict) -> dict:
-    topic = chance.choices([ENRICHED_TOPIC, BLOCKED_TOPIC, ALERT_TOPIC, AGGREGATE_TOPIC, "a/b", ""], [60, 8, 20, 10, 1, 1])[0]
+    weights = {ENRICHED_TOPIC: 60, BLOCKED_TOPIC: 8, ALERT_TOPIC: 20, AGGREGATE_TOPIC: 10, "a/b": 1, "": 1}
+    (topic,) = chance.choices(list(weights), list(weights.values()))
     window = T0 + chance.randrange(3) * 300_000 + chance.randrange(2) * 9 * DAY
     if topic == ALERT_TOPIC:
         fields = {
@@ -162,13 +164,14 @@ def _block(chance: Random, number: int) -> dict:
 
 
 def _version(chance: Random, number: int) -> dict:
-    details = {"fraud_rate": chance.choice([0, 0.005, 0.03, 0.0999]), "verified": chance.random() < 0.6, "risk_score": 0.4}
+    rate = chance.choice([0, 0.005, 0.03, 0.0999])
+    details = {"fraud_rate": rate, "verified": chance.random() < 0.6, "risk_score": 0.4}
     name = chance.choice([*MERCHANTS[:14], "", "idle"])
     return merchant(name, number, chance.randrange(1, 40) * DAY, **_with_nulls(chance, details, 0.2))
 
 
 def _samples(chance: Random) -> list[dict]:
-    levels = {"up": [0, 1], "job_uptime_ms": [0, 1500], "heap_used_bytes": [90, 91, 99], "heap_max_bytes": [0, 100, 100]}
+    levels = {"up": [0, 1], "job_uptime_ms": [0, 15], "heap_used_bytes": [90, 91, 99], "heap_max_bytes": [0, 100, 100]}
     rows = []
     for metric in sorted({*PANEL_METRICS, *COUNTERS, "Up"}):
         for host, length in (("", 400), ("b", 40)):
@@ -180,5 +183,6 @@ def _samples(chance: Random) -> list[dict]:
                 elif chance.random() < 0.06:
                     reading = float(chance.choice(levels.get(metric, [0.1, 0.7])))
                 shown = chance.choices([reading, None, float("nan")], [94, 3, 3])[0]
-                rows.append({"metric": metric, "job": "j", "host": host, "task": "", "ts": instant(ms), "reading": shown})
+                series = {"metric": metric, "job": "j", "host": host, "task": ""}
+                rows.append(series | {"ts": instant(ms), "reading": shown})
     return rows + chance.choices(rows, k=200)

@@ -34,7 +34,10 @@ def test_the_services_chain_from_raw_messages_to_a_query(spark, tmp_path, capsys
         "enrich --input @raw_messages.parquet --data @ --blocklist @blocklist --work @enrich --until caught-up"
         " --enriched @enriched --blocked @blocked --dead @dead"
     )
-    run("detect --input @enriched --alerts @alerts --aggregates @totals --work @detect --until end --velocity-threshold 2")
+    run(
+        "detect --input @enriched --alerts @alerts --aggregates @totals --work @detect --until end"
+        " --velocity-threshold 2"
+    )
     run("index --input @enriched @blocked @alerts @totals --store @store --work @index --until caught-up")
     run("archive --input @enriched --archive @archive --work @archiving --until caught-up")
     counts = "(SELECT count(*) FROM transactions) AS seen, (SELECT count(*) FROM blocked_transactions) AS blocked"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import message, messages
 from tests.compare import assert_rows
-from tillwatch.operators.decoding import decode, has_field, has_value, violations
+from tillwatch.operators.decoding import decode, has_field, has_value, value_of, violations
 from tillwatch.schemas import RAW_PAYLOAD, SCREENED_PAYLOAD
 
 
@@ -38,7 +38,8 @@ def test_numbers_must_fit_their_declared_type(spark):
         ('{"amount": [1, [2]], "event_time": 1}', False, None, 1),
     ]
     rows = decoded(spark, [payload for payload, *_ in cases])
-    assert_rows(rows.select("payload", "valid", "body.amount", "body.event_time"), cases)
+    values = value_of("amount", RAW_PAYLOAD), value_of("event_time", RAW_PAYLOAD)
+    assert_rows(rows.select("payload", "valid", *values), cases)
 
 
 def test_absent_null_and_mistyped_fields_are_told_apart(spark):
@@ -49,7 +50,8 @@ def test_absent_null_and_mistyped_fields_are_told_apart(spark):
         ('{"\\u0063ity": " \\u00c5\\ud83d\\ude00 "}', True, True, " Å😀 "),
     ]
     rows = decoded(spark, [payload for payload, *_ in cases])
-    assert_rows(rows.select("payload", has_field("city"), has_value("city", RAW_PAYLOAD), "body.city"), cases)
+    city = has_field("city"), has_value("city", RAW_PAYLOAD), value_of("city", RAW_PAYLOAD)
+    assert_rows(rows.select("payload", *city), cases)
 
 
 def test_violations_name_nested_fields_only_inside_an_object(spark):

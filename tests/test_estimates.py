@@ -70,10 +70,11 @@ def test_heavy_hitters_miss_nothing_large_and_show_nothing_small(spark, folder):
 
 def test_heavy_hitters_add_up_across_restarts_among_more_values_than_are_tracked(spark, tmp_path):
     log, boards = FolderLog(spark, f"{tmp_path}/input", "card_number string, merchant_id string"), []
-    stage = Stage("leaders", heavy_hitters(log.stream()), lambda rows, _: boards.append(rows.collect()), None, "complete")
+    leaders = heavy_hitters(log.stream())
+    stage = Stage("leaders", leaders, lambda rows, _: boards.append(rows.collect()), output_mode="complete")
     for number in range(3):
         ids = spark.range(number * 100_000, (number + 1) * 100_000)
-        merchants = ids.selectExpr("string(NULL) AS card_number", "IF(id % 100 = 0, 'steady', string(id)) AS merchant_id")
+        merchants = ids.selectExpr("string(NULL) card_number", "IF(id % 100 = 0, 'steady', string(id)) merchant_id")
         log.publish(merchants, BatchId("test", number))
         StreamJob(f"{tmp_path}/checkpoints", [[stage]]).drain()
     (leader,) = boards[-1]

@@ -41,10 +41,11 @@ def test_sequences_equal_a_plain_window(rows, keys):
         .rows()
     )
     plain = Window.partitionBy(*keys).orderBy("time", "id")
+    before = plain.rowsBetween(Window.unboundedPreceding, -1)
     expected = (
         rows.withColumn("previous", F.lag(F.struct("time", "id", "value")).over(plain))
         .withColumn("total", F.sum("value").over(plain))
-        .withColumn("best", F.max(F.col("value") * F.col("previous.value")).over(plain.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("best", F.max(F.col("value") * F.col("previous.value")).over(before))
     )
     assert_rows(result.select(*expected.columns), expected)
 
@@ -54,6 +55,13 @@ def test_no_piece_is_large_even_where_times_tie(rows):
     assert pieces.agg(F.max("count")).first()[0] < len(ROWS) / 8
 
 
+def test_a_storm_of_copies_is_merged_before_the_window(spark, rows):
+    storm = spark.createDataFrame([ROWS[1]] * 2000 + ROWS[:50], rows.schema)
+    ordered = Sequences.of(rows.union(storm), ["key"], ["time", "id"])
+    assert ordered.pieces.groupBy("key", "_piece").count().agg(F.max("count")).first()[0] < len(ROWS) / 8
+    assert_rows(ordered.with_previous().rows().select(*rows.columns), ROWS)
+
+
 def test_trailing_sums_equal_a_scan_of_all_rows(rows):
     expected = {
         (key, time, sum(value for other, then, _, value in ROWS if other == key and time - 10 < then <= time))
@@ -63,7 +71,7 @@ def test_trailing_sums_equal_a_scan_of_all_rows(rows):
 
 
 def test_a_huge_value_outside_the_span_leaves_no_trace(spark):
-    rows = spark.createDataFrame([("a", 1, 1e300), ("a", 9, 0.01), ("a", 12, 0.02)], "key string, time int, value double")
+    rows = spark.createDataFrame([("a", 1, 1e300), ("a", 9, 0.01), ("a", 12, 0.02)], ["key", "time", "value"])
     sums = trailing_sums(rows, ["key"], "time", 10, {"total": F.col("value")})
     assert_rows(sums.where("time = 12").select("total"), [(0.03,)])
 

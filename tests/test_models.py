@@ -32,7 +32,8 @@ def area_under_roc(rows: pd.DataFrame, score: str) -> float:
 
 
 def labels(folder) -> pd.DataFrame:
-    return run_sql(folder, f"SELECT DISTINCT transaction_id, {sql.LABEL} AS label, received_at FROM card_transactions").to_pandas()
+    statement = f"SELECT DISTINCT transaction_id, {sql.LABEL} AS label, received_at FROM card_transactions"
+    return run_sql(folder, statement).to_pandas()
 
 
 def scores_by_id(plan, spark, folder) -> pd.Series:
@@ -62,7 +63,8 @@ def test_the_classifier_sees_neither_held_out_labels_nor_later_rows(spark, awkwa
 
 
 def test_the_stream_model_ranks_messages_it_has_not_seen_well(spark, sample):
-    known = run_sql(sample, f"SELECT partition_id, msg_offset, payload, {sql.LABEL} AS label FROM {sql.RAW} WHERE valid")
+    statement = f"SELECT partition_id, msg_offset, payload, {sql.LABEL} AS label FROM {sql.RAW} WHERE valid"
+    known = run_sql(sample, statement)
     scored = learning.stream_model_scoring(spark, str(sample)).toPandas()
     both = scored.merge(known.to_pandas(), validate="1:1")
     assert len(both) == len(scored) == len(known)
@@ -81,7 +83,8 @@ def test_erasing_the_labels_changes_no_anomaly_score(spark, awkward, tmp_path):
     tables = awkward_tables()
     for row in tables["card_transactions"]:
         row["risk_flag"] = None
-    complete = {row["transaction_id"] for row in tables["card_transactions"] if None not in (row["card_number"], row["amount"])}
+    rows = tables["card_transactions"]
+    complete = {row["transaction_id"] for row in rows if None not in (row["card_number"], row["amount"])}
     before = scores_by_id(learning.unlabelled_anomaly_scores, spark, awkward)
     after = scores_by_id(learning.unlabelled_anomaly_scores, spark, write_tables(tmp_path, tables))
     assert list(before.index) == sorted(complete)
@@ -121,7 +124,8 @@ def test_card_segments_are_tight(spark, data_root, scale):
     statement = """
         SELECT card_number, count(*) AS transactions, avg(amount) AS mean_amount,
             count(*) FILTER (channel = 'ONLINE') / count(*) AS online_share
-        FROM (SELECT DISTINCT * FROM card_transactions) WHERE card_number IS NOT NULL AND amount > 0 GROUP BY 1 ORDER BY 1
+        FROM (SELECT DISTINCT * FROM card_transactions) WHERE card_number IS NOT NULL AND amount > 0
+        GROUP BY 1 ORDER BY 1
     """
     cards = learning.card_segments(spark, str(data_root / scale)).orderBy("card_number").toPandas()
     pd.testing.assert_frame_equal(cards.drop(columns="segment"), run_sql(data_root / scale, statement).to_pandas())

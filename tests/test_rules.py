@@ -41,7 +41,8 @@ def test_velocity(run):
     )
 
 
-def test_geo_hops(run):
+@pytest.mark.parametrize("report_ms", [60_000, 600_000])
+def test_geo_hops(run, report_ms):
     journeys = {
         "just in": [("US", 59_999), ("FR", 659_998)],
         "just out": [("US", 0), ("FR", 600_000)],
@@ -54,8 +55,9 @@ def test_geo_hops(run):
         txn(28_000, card_number="overtaken", country="BR", received_at=instant(33_000)),
         *[txn(30_000, card_number="overtaken", country="JP")] * 3,
     ]
+    hops = run(GeoHopRule(report_ms=report_ms).detect, rows)
     assert_rows(
-        run(GeoHopRule().detect, rows).select("full_card", "first_country", "second_country", "time_between_ms"),
+        hops.select("full_card", "first_country", "second_country", "time_between_ms"),
         [
             ("just in", "US", "FR", 599_999),
             ("adjacent", "US", "JP", 1000),
@@ -67,7 +69,8 @@ def test_geo_hops(run):
     )
 
 
-def test_amount_anomalies(run):
+@pytest.mark.parametrize("slides_per_report", [1, 12])
+def test_amount_anomalies(run, slides_per_report):
     spending = {
         "three can never alert": [10, 10, 100_000],
         "four": [10] * 3 + [10_000],
@@ -79,8 +82,9 @@ def test_amount_anomalies(run):
     rows = [txn(card_number=card, amount=amount) for card, amounts in spending.items() for amount in amounts]
     # The small purchases share just one window with the large one, across midnight.
     rows += [txn(-3_300_000, card_number="apart")] * 3 + [txn(299_999, card_number="apart", amount=10_000)]
+    alerts = run(AmountAnomalyRule(slides_per_report=slides_per_report).detect, rows)
     assert_rows(
-        run(AmountAnomalyRule().detect, rows).groupBy("full_card", "severity", "rolling_average", "anomaly_factor").count(),
+        alerts.groupBy("full_card", "severity", "rolling_average", "anomaly_factor").count(),
         [
             ("four", "HIGH", 2507.5, 3.99, 12),
             ("six", "CRITICAL", 1675.0, 5.97, 12),
@@ -100,7 +104,8 @@ def test_country_windows(run):
 def test_the_feed_holds_each_alert_with_exactly_its_own_fields(spark, awkward):
     statements = (detection_sql.VELOCITY_ALERTS, detection_sql.GEO_HOP_ALERTS, detection_sql.AMOUNT_ANOMALY_ALERTS)
     expected = Counter(tuple(alert.items()) for sql in statements for alert in run_sql(awkward, sql).to_pylist())
-    event_times = dict(zip(*run_sql(awkward, "SELECT transaction_id, event_time FROM card_transactions").to_pydict().values()))
+    stored = run_sql(awkward, "FROM card_transactions").to_pylist()
+    event_times = {row["transaction_id"]: row["event_time"] for row in stored}
     published = Counter()
     for row in detection.alert_feed(spark, str(awkward)).collect():
         alert = json.loads(row.payload)
@@ -119,7 +124,8 @@ class CashRule(Rule):
 
     def find(self, events):
         moment = dict.fromkeys(["window_start", "window_end"], F.col("event_time"))
-        return events.where("channel = 'ATM'").withColumns(moment | {"is_critical": F.lit(False), "must_block": F.lit(False)})
+        mild = dict.fromkeys(["is_critical", "must_block"], F.lit(False))
+        return events.where("channel = 'ATM'").withColumns(moment | mild)
 
 
 def test_a_further_rule_joins_the_feed(spark):

@@ -155,16 +155,19 @@ def test_blocking_on_the_same_alerts_twice_changes_nothing(spark, tmp_path):
     alerts = GeoHopRule().detect(transactions(spark, rows))
     for _ in range(2):
         lookups.block_alerted_cards(stored, alerts)
-        assert_rows(stored.read().select("card_number", "reason"), [("listed", "LOST"), ("new", "FRAUD_PATTERN_DETECTED")])
+        reasons = stored.read().select("card_number", "reason")
+        assert_rows(reasons, [("listed", "LOST"), ("new", "FRAUD_PATTERN_DETECTED")])
 
 
 def test_refreshing_rates_keeps_the_other_fields_and_can_be_repeated(spark, tmp_path):
     stored = lookups.stored_registry(spark, str(tmp_path))
     stored.upsert(frame(spark, "merchant_registry", [merchant("shop", 1, fraud_rate=0.5, verified=True)]))
-    counts = spark.createDataFrame([("shop", 20, 1), ("new", 20, 2), ("rare", 19, 9)], ["merchant_id", "labelled", "positives"])
+    observed = [("shop", 20, 1), ("new", 20, 2), ("rare", 19, 9)]
+    counts = spark.createDataFrame(observed, ["merchant_id", "labelled", "positives"])
     for _ in range(2):
         lookups.refresh_fraud_rates(stored, counts)
-        assert_rows(stored.read().select("merchant_id", "fraud_rate", "verified"), [("shop", 0.05, True), ("new", 0.1, None)])
+        rates = stored.read().select("merchant_id", "fraud_rate", "verified")
+        assert_rows(rates, [("shop", 0.05, True), ("new", 0.1, None)])
 
 
 def test_the_document_store_takes_a_batch_once_and_holds_no_full_card(spark, tmp_path):

@@ -61,7 +61,8 @@ class Feed:
         return self.spark.read.parquet(f"{self.folder}/results")
 
     def state_rows(self, operator=0, stage="query"):
-        return self.spark.read.format("statestore").load(f"{self.folder}/checkpoints/{stage}", operatorId=operator).count()
+        reader = self.spark.read.format("statestore")
+        return reader.load(f"{self.folder}/checkpoints/{stage}", operatorId=operator).count()
 
 
 class FailsOnce(FolderTopic):
@@ -100,8 +101,9 @@ def test_copies_on_both_sides_of_a_restart_give_one_row_and_ids_expire(feed):
     for batch in ([resent, resent], [resent, txn(0)], [txn(60_000)]):
         feed.send(*batch)
         job.drain()
-    assert feed.results().count() == 3
     assert feed.state_rows() == 1
+    job.drain(final=True)
+    assert feed.results().count() == 3
 
 
 def test_hops_do_not_depend_on_where_batches_are_cut(spark, awkward):
@@ -109,7 +111,8 @@ def test_hops_do_not_depend_on_where_batches_are_cut(spark, awkward):
     rows = spark.read.parquet(f"{awkward}/card_transactions.parquet")
     hops = replay_through(rows, lambda stream: GeoHopRule().detect(not_blocked(on_time_events(stream), blocklist)), 7)
     ends = "first_transaction_id, second_transaction_id"
-    assert_matches_sql(hops.select(*ends.split(", ")), awkward, f"SELECT {ends} FROM ({live_sql.STREAM_GEO_HOP_ALERTS})")
+    statement = f"SELECT {ends} FROM ({live_sql.STREAM_GEO_HOP_ALERTS})"
+    assert_matches_sql(hops.select(*ends.split(", ")), awkward, statement)
 
 
 def test_an_anomaly_is_written_as_each_of_its_windows_closes(feed):
@@ -198,12 +201,13 @@ def test_a_running_job_records_its_health_and_finishes_its_input_when_stopped(sp
             stop.set()
 
     feed.send(txn(0))
-    feed.job(unique_transactions).run(stop, watch)
+    feed.job(lambda stream: stream).run(stop, watch)
     assert feed.results().count() == 2
     assert not spark.streams.active
     assert spark.conf.getAll == settings
     samples = spark.read.parquet(recorder.path)
-    panels = gauges_per_minute(samples, ["up", "records_in", "job_restarts"]).groupBy("job", "metric").max("max_reading")
+    minutes = gauges_per_minute(samples, ["up", "records_in", "job_restarts"])
+    panels = minutes.groupBy("job", "metric").max("max_reading")
     assert_rows(panels, [("query", "up", 1.0), ("query", "records_in", 1.0), ("query", "job_restarts", 0.0)])
 
 

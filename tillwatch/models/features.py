@@ -9,9 +9,6 @@ from tillwatch.functions.times import seconds_between
 from tillwatch.operators.enrichment import RiskTables, with_risk
 from tillwatch.operators.ordering import Sequences
 
-# The columns that the features are made from, apart from the card and the arrival time.
-INPUT_COLUMNS = ("amount", "merchant_id", "country", "channel", "txn_timestamp")
-
 OWN_FEATURES = (
     "log_amount",
     "log_excess",
@@ -23,6 +20,7 @@ OWN_FEATURES = (
     "night_part",
 )
 HISTORY_FEATURES = ("haste", "prior_haste", "unusual_haste", "quick_move", "amount_above_habit")
+HISTORY_INPUTS = ("transaction_id", "card_number", "received_at", "country", "risk_score")
 
 # Stands in for the fraud rate of a merchant that has none, and keeps the logarithm of a zero rate finite.
 _TYPICAL_FRAUD_RATE = 0.003
@@ -55,16 +53,19 @@ def with_own_features(transactions: DataFrame, tables: RiskTables) -> DataFrame:
 
 
 def with_history_features(described: DataFrame) -> DataFrame:
-    """Add `HISTORY_FEATURES` to distinct transactions that have their own, from rows of the card received no later.
+    """Each transaction once, with `HISTORY_FEATURES` from the rows of its card that were received no later.
+
+    `described` needs `HISTORY_INPUTS` and `OWN_FEATURES`.
 
-    - `haste`: how far under ten minutes, on a log scale, the row came after the one before; `prior_haste` is that row's;
-    - `unusual_haste`: by how much that exceeds the card's mean so far, since a pooled card is always in haste;
-    - `quick_move`: whether the country changed in that short time, less the share of the card's rows in which it did;
+    - `haste`: how far under ten minutes, on a log scale, the row came after the one before;
+    - `prior_haste`: the haste of the row before;
+    - `unusual_haste`: the haste less the card's mean so far, since a pooled card is always in haste;
+    - `quick_move`: whether the country changed within those ten minutes, less the card's mean so far;
     - `amount_above_habit`: the log amount less the card's mean so far.
     """
     # A row without a card has no history and forms a sequence of its own.
     owner = F.coalesce(F.concat(F.lit("card "), "card_number"), F.concat(F.lit("row "), "transaction_id"))
-    order = ["received_at", "log_amount", "country", "transaction_id"]
+    order = ["received_at", "log_amount", "country", "risk_score", "transaction_id"]
     linked = Sequences.of(described.withColumn("owner", owner), ["owner"], order).with_previous()
 
     gap = seconds_between("previous.received_at", "received_at")

@@ -57,4 +57,5 @@ class CardSegments:
 
 
 def _with_point(habits: DataFrame) -> DataFrame:
-    return habits.withColumn("point", array_to_vector(F.array(F.log("transactions"), F.log("mean_amount"), "online_share")))
+    point = F.array(F.log("transactions"), F.log("mean_amount"), "online_share")
+    return habits.withColumn("point", array_to_vector(point))

@@ -9,6 +9,7 @@ from tillwatch.functions.columns import present
 from tillwatch.functions.money import to_cents, total
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, MINUTE_MS, day_of_ms, floor_to, is_late
 from tillwatch.operators.enrichment import UNKNOWN, processed
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.summaries import last_per_key
 from tillwatch.operators.windows import live_window, tumbling_window, with_window_bounds
 from tillwatch.schemas import ARRIVAL, BLOCKED_TOPIC
@@ -75,7 +76,7 @@ def corrected_country_totals(
     """
     windowed = events.withColumn("window_start", floor_to("event_time", window_ms))
     affected = windowed.where(is_late(lateness_ms)).select("country", "window_start").distinct()
-    return country_totals(windowed.join(affected, ["country", "window_start"], "left_semi"), window_ms, lateness_ms)
+    return country_totals(lookup(windowed, affected, affected.columns, "left_semi"), window_ms, lateness_ms)
 
 
 def segment_windows(transactions: DataFrame, blocklist: DataFrame, window_ms: int = COUNTRY_WINDOW_MS) -> DataFrame:

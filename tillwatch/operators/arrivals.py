@@ -10,6 +10,7 @@ from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, MINUTE_MS, floor_to, seconds_between
 from tillwatch.operators.aggregates import COUNTRY_WINDOW_MS
 from tillwatch.operators.enrichment import processed
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import Sequences
 from tillwatch.operators.summaries import overall
 from tillwatch.operators.trailing import trailing_sums
@@ -22,6 +23,7 @@ def with_trailing_activity(transactions: DataFrame, span_ms: int = 5 * MINUTE_MS
     rows = transactions.where(present(*keys))
     values = {"trailing_count": F.lit(1), "trailing_amount": F.col("amount")}
     sums = trailing_sums(rows, ["card_number"], "event_time", span_ms + 1, values)
+    # Only rows of one card and one millisecond share a join key. Should they be many, adaptive execution splits them.
     return rows.join(sums, keys).withColumn("trailing_amount", to_cents("trailing_amount"))
 
 
@@ -31,12 +33,14 @@ def behind_watermark(transactions: DataFrame, lateness_ms: int = ALLOWED_LATENES
     A row meets the greatest event time that arrived strictly before it, less `lateness_ms`.
     """
     timed = transactions.where(present("event_time")).select("transaction_id", "event_time", "received_at")
-    instants = timed.groupBy("received_at").agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+    instants = timed.groupBy("received_at").agg(
+        F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")
+    )
     seen = Sequences.of(instants, [], ["received_at"]).with_running_max(include_own=False, seen="newest").rows()
     watermarks = seen.withColumn("watermark_ms", F.col("seen") - lateness_ms).where("oldest < watermark_ms")
-    late = timed.join(watermarks, "received_at").where("event_time < watermark_ms")
+    suspects = lookup(timed, watermarks.select("received_at", "watermark_ms"), ["received_at"], "inner")
     velocity, anomaly = VelocityRule(), AmountAnomalyRule()
-    return late.select(
+    return suspects.where("event_time < watermark_ms").select(
         "transaction_id",
         "event_time",
         "watermark_ms",

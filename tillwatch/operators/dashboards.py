@@ -137,7 +137,8 @@ def alerts_by_type(alerts: DataFrame) -> DataFrame:
 def latest_transactions(transactions: DataFrame, lookups: Lookups, count: int = 50) -> DataFrame:
     """The `count` transactions that arrived last and were not rejected, with their risk and outcome."""
     shown = ("transaction_id", "received_at", "masked_card", "amount", "merchant_name", "country", "channel")
-    latest = top_rows(processed(transactions, lookups.blocklist), [F.desc("received_at"), F.asc("transaction_id")], count)
+    newest_first = [F.desc("received_at"), F.asc("transaction_id")]
+    latest = top_rows(processed(transactions, lookups.blocklist), newest_first, count)
     return with_decision(latest, lookups.risk).select("position", *shown, "risk", "status")
 
 

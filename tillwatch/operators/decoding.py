@@ -38,13 +38,14 @@ JSON_TYPE_OF_KIND = {
     "VOI": "null",
 }
 KINDS_OF_TYPE = {
-    "string": "'STR'",
-    "bigint": "'BIG'",
-    "double": "'BIG', 'DEC', 'DOU'",
-    "boolean": "'BOO'",
-    "object": "'OBJ'",
-    "variant": ", ".join(map(repr, JSON_TYPE_OF_KIND)),
+    "string": ["STR"],
+    "bigint": ["BIG"],
+    "double": ["DEC", "BIG", "DOU"],
+    "boolean": ["BOO"],
+    "object": ["OBJ"],
+    "variant": list(JSON_TYPE_OF_KIND),
 }
+_ABSENT, _NULL = "---", "VOI"
 
 
 def decode(messages: DataFrame, fields: Fields) -> DataFrame:
@@ -52,8 +53,8 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
 
     - `is_object`: whether the payload is exactly one JSON object;
     - `valid`: whether, besides, each of `fields` is absent, null or of its declared type;
-    - `body`: a record of the fields, null where one is absent, null or mistyped;
-    - `kinds`: what `has_field`, `has_value` and `violations` read.
+    - `body`: a record of the fields, to be trusted where the payload is valid;
+    - `kinds`: what `has_field`, `has_value`, `value_of` and `violations` read.
     """
     kept = messages.columns
     listed = list(field_paths(fields))
@@ -63,23 +64,33 @@ def decode(messages: DataFrame, fields: Fields) -> DataFrame:
         .selectExpr(*kept, f"{_members('_object', fields)} AS _top")
         .selectExpr("*", *(f"{_members(_variant(name), inner)} AS `_in_{name}`" for name, inner in nested.items()))
     )
-    kinds = ", ".join(f"'{path}', {_kind(_variant(path))}" for path, _ in listed)
-    judged = computed_once(members, kept, "_top IS NOT NULL AS is_object", f"named_struct({kinds}) AS kinds")
-    parsed = judged.withColumn("_values", F.from_json("payload", ddl(fields)))
-    any_violation = " OR ".join(_violates(path, declared) for path, declared in listed)
-    return parsed.selectExpr(
-        *kept, "is_object", f"is_object AND NOT ({any_violation}) AS valid", f"{_typed_record(fields)} AS body", "kinds"
+    # All kinds go into one text and are judged by one pattern. A test for each field would make the generated
+    # method too long for the JVM to compile.
+    signature = ", ".join(_field_kind(path, declared) for path, declared in listed)
+    allowed = "".join(f"(?:{'|'.join([*KINDS_OF_TYPE[declared], _ABSENT, _NULL])})" for _, declared in listed)
+    kinds = ", ".join(f"'{path}', substr(_kinds, {3 * place + 1}, 3)" for place, (path, _) in enumerate(listed))
+    return computed_once(members, kept, "_top IS NOT NULL AS is_object", f"concat({signature}) AS _kinds").selectExpr(
+        *kept,
+        "is_object",
+        f"is_object AND _kinds RLIKE '^{allowed}' AS valid",
+        f"from_json(payload, '{ddl(fields)}') AS body",
+        f"named_struct({kinds}) AS kinds",
     )
 
 
 def has_field(name: str) -> Column:
     """Whether a decoded payload has the field at all, be it as JSON null."""
-    return F.expr(f"kinds.`{name}` IS NOT NULL")
+    return F.col("kinds")[name] != _ABSENT
 
 
 def has_value(name: str, fields: Fields) -> Column:
     """Whether a payload decoded with `fields` has the field with a value of its declared type."""
-    return F.expr(f"coalesce(kinds.`{name}` IN ({KINDS_OF_TYPE[fields[name]]}), false)")
+    return F.col("kinds")[name].isin(KINDS_OF_TYPE[fields[name]])
+
+
+def value_of(name: str, fields: Fields) -> Column:
+    """A field of a payload that need not be valid: null where it is absent, null or of another type."""
+    return F.when(has_value(name, fields), F.col("body")[name])
 
 
 def has_alert_id() -> Column:
@@ -98,17 +109,16 @@ def violations(fields: Fields) -> Column:
 
 
 def top_level_fields(messages: DataFrame) -> DataFrame:
-    """One row for each top-level `field` of each object payload, with its `json_type` and, for strings, its `text`.
+    """One row for each top-level `field` of each object payload, with its variant `value` and its `json_type`.
 
     `field_number` counts a payload's fields from 0. An empty object gives one row in which all of these are null.
     """
     kept = [name for name in messages.columns if name != "payload"]
     objects = computed_once(_with_object(messages), kept, "try_cast(_object AS map<string, variant>) AS _members")
     members = objects.where("_members IS NOT NULL").selectExpr(
-        *kept, "posexplode_outer(_members) AS (field_number, field, _value)"
+        *kept, "posexplode_outer(_members) AS (field_number, field, value)"
     )
-    typed = members.withColumn("json_type", F.expr(_json_type(_kind("_value"))))
-    return typed.withColumn("text", F.expr("IF(json_type = 'string', CAST(_value AS string), NULL)")).drop("_value")
+    return members.withColumn("json_type", F.expr(_json_type(_kind("value"))))
 
 
 def valid_bodies(decoded: DataFrame) -> DataFrame:
@@ -166,21 +176,15 @@ def _json_type(kind: str) -> str:
     return f"CASE {kind} {' '.join(f'WHEN {code!r} THEN {name!r}' for code, name in JSON_TYPE_OF_KIND.items())} END"
 
 
+def _field_kind(path: str, declared: str) -> str:
+    kind = f"coalesce({_kind(_variant(path))}, '{_ABSENT}')"
+    # Spelling out the type of a whole object is slow, and needless once it has been unpacked.
+    return f"IF(`_in_{path}` IS NULL, {kind}, 'OBJ')" if declared == "object" else kind
+
+
 def _violates(path: str, declared: str) -> str:
-    return f"coalesce(kinds.`{path}`, 'VOI') NOT IN ('VOI', {KINDS_OF_TYPE[declared]})"
+    return f"kinds.`{path}` NOT IN {(_ABSENT, _NULL, *KINDS_OF_TYPE[declared])}"
 
 
 def _violation(path: str, declared: str, found: str) -> str:
     return f"named_struct('field', '{path}', 'expected', '{declared}', 'found', {found})"
-
-
-def _typed_record(fields: Fields, prefix: str = "") -> str:
-    members = []
-    for name, declared in fields.items():
-        path = prefix + name
-        if isinstance(declared, str):
-            kinds, value = KINDS_OF_TYPE[declared], f"_values.{path}"
-        else:
-            kinds, value = KINDS_OF_TYPE["object"], _typed_record(declared, f"{path}.")
-        members.append(f"'{name}', IF(kinds.`{path}` IN ({kinds}), {value}, NULL)")
-    return f"named_struct({', '.join(members)})"

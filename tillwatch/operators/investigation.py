@@ -30,7 +30,9 @@ def case_files(alerts: DataFrame, transactions: DataFrame, profiles: DataFrame)
         F.max("window_end").alias("last_alert_ms"),
         worst_severity().alias("severity"),
     )
-    spending = transactions.groupBy("card_number").agg(F.count("*").alias("transactions"), total().alias("total_amount"))
+    spending = transactions.groupBy("card_number").agg(
+        F.count("*").alias("transactions"), total().alias("total_amount")
+    )
     files = cases.join(spending, "card_number").join(profiles, "card_number", "left")
     masked = mask_4_4("card_number").alias("masked_card")
     return files.select(masked, "home_country", *cases.columns[1:], *spending.columns[1:])

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.sizing import fits_broadcast
+from tillwatch.storage.scratch import rereadable
 
 # At most this many keys are treated as hot; every other key then holds about a thousandth of the rows or less.
 MAX_HOT_KEYS = 1000
 MAX_HOT_LOOKUP_ROWS = 100_000
-STREAM_SALTS = 32
+SALTS = 32
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,10 +24,32 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     frequent keys, so there every key is salted.
     """
     keys = list(keys)
+    if not fits_broadcast(table):
+        # The estimate of a computed table is a guess. Once written, its size is known.
+        table = rereadable(table, "lookup")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
     if facts.isStreaming:
         return _salted_join(facts, table, keys, how)
+    return _split_join(facts, table, keys, how)
+
+
+def salt(*columns: str) -> Column:
+    """A number below `SALTS` that spreads rows by `columns`, and copies of a row by the task that reads them."""
+    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(SALTS))
+
+
+def every_salt() -> Column:
+    """Generator: repeats a row once for each value of `salt`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+
+
+def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salted = facts.withColumn("_salt", salt(*facts.columns))
+    return salted.join(table.withColumn("_salt", every_salt()), [*keys, "_salt"], how).drop("_salt")
+
+
+def _split_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     hashes = _hot_key_hashes(facts, keys)
     if not hashes:
         return facts.join(table, keys, how)
@@ -42,9 +65,3 @@ def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     frequent = F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
     counts, row_count = facts.agg(frequent, F.count("*")).first()
     return [value for value, count in counts if count * MAX_HOT_KEYS > row_count]
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(STREAM_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,16 +11,18 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.projections import with_place_in
 from tillwatch.operators.sizing import fits_broadcast
 from tillwatch.session import shuffle_partitions
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import materialize, rereadable
 
 PIECES_PER_TASK = 4
 MAX_PIECES = 20_000
@@ -38,17 +40,23 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Order `rows`. Keys must not be null, and `order` must tell a key's rows apart. No keys is one sequence."""
-        rows = materialize(rows, "sequences")
+        """Order `rows`. Keys must not be null; without keys all rows form one sequence.
+
+        Rows that tie in keys and order must be copies of each other. `with_previous` leaves one of them.
+        """
         key_hash = f"xxhash64({', '.join(['0', *keys])})"
         place = F.struct(F.expr(key_hash).alias("key_hash"), *order)
-        places = rows.select(place.alias("place"))
-        cuts = _cuts_in_busy_keys(places)
+        rows = rereadable(rows, "sequences")
+        cuts = _cuts_in_busy_keys(rows, place)
+        if any(cut == following for cut, following in pairwise(cuts)):
+            # No cut can part copies. Where they alone would fill a piece, they are merged map-side beforehand.
+            rows = materialize(rows.distinct(), "sequences")
+            cuts = _cuts_in_busy_keys(rows, place)
         if cuts:
             busy = ", ".join(sorted({f"{cut['key_hash']}L" for cut in cuts}))
-            cut_list = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{places.dtypes[0][1]}>"))
+            cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.select(place).schema[0].dataType))
             marked = rows.withColumn("_is_cut", F.expr(f"{key_hash} IN ({busy})"))
-            pieces = with_place_in(marked, "_piece", cut_list, F.when(F.col("_is_cut"), place), len(cuts))
+            pieces = with_place_in(marked, "_piece", F.sort_array(cut_list), F.when(F.col("_is_cut"), place), len(cuts))
         else:
             pieces = rows.withColumns({"_is_cut": F.lit(False), "_piece": F.lit(0)})
         return cls(pieces, tuple(keys), tuple(order), bool(cuts))
@@ -62,9 +70,11 @@ class Sequences:
         return replace(self, pieces=self.pieces.withColumns(columns))
 
     def with_previous(self, *columns: str) -> Sequences:
-        """Add `previous`: the order columns and `columns` of the row before, null for a key's first row."""
+        """Drop copies, and add `previous`: the order columns and `columns` of the row before, if there is one."""
         record = F.struct(*self.order, *columns)
-        return self._extend({"previous": (F.lag(record).over(self._in_piece()), record)}, F.max, F.coalesce)
+        linked = self._extend({"previous": (F.lag(record).over(self._in_piece()), record)}, F.max, F.coalesce)
+        is_copy = " AND ".join(["previous IS NOT NULL", *(f"previous.{name} <=> {name}" for name in self.order)])
+        return replace(linked, pieces=linked.pieces.where(f"NOT ({is_copy})"))
 
     def with_running_sum(self, **values: ColumnOrName) -> Sequences:
         """Add, under each name, the sum of that non-null value over the key's rows up to and including this one."""
@@ -93,11 +103,12 @@ class Sequences:
             return replace(self, pieces=pieces)
         piece_key = [*self.keys, "_piece"]
         earlier = Window.partitionBy(*self.keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        before_piece = F.struct(*(summarise(name).over(earlier).alias(name) for name in added))
         carried = (
             self.pieces.where("_is_cut")
             .groupBy(*piece_key)
             .agg(*(summarise(value).alias(name) for name, (_, value) in added.items()))
-            .select(*piece_key, F.struct(*(summarise(name).over(earlier).alias(name) for name in added)).alias("_carry"))
+            .select(*piece_key, before_piece.alias("_carry"))
         )
         # One row for each piece of a cut key, so the broadcast is bounded by MAX_PIECES and not by the data.
         joined = pieces.join(F.broadcast(carried), piece_key, "left")
@@ -105,13 +116,16 @@ class Sequences:
         return replace(self, pieces=joined.withColumns(combined).drop("_carry"))
 
 
-def _cuts_in_busy_keys(places: DataFrame) -> list[dict]:
-    """Evenly spaced places in the order of all rows, kept for the keys that are long enough to hold several."""
-    piece_count = min(PIECES_PER_TASK * shuffle_partitions(places.sparkSession), MAX_PIECES)
-    share = min(1.0, piece_count * PROBES_PER_PIECE / max(1, places.count()))
-    probes = F.sort_array(F.collect_list("place"))
+def _cuts_in_busy_keys(rows: DataFrame, place: Column) -> list[dict]:
+    """Evenly spaced places in the order of all rows, kept for the keys that are long enough to hold several.
+
+    They come from a random probe whose size depends on the number of pieces alone. They only balance the work.
+    """
+    piece_count = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    share = min(1.0, piece_count * PROBES_PER_PIECE / max(1, rows.count()))
+    probes = F.sort_array(F.collect_list(place))
     spaced = F.filter(probes, lambda _, index: (index + 1) % PROBES_PER_PIECE == 0)
-    cuts = json.loads(places.sample(share, seed=0).agg(F.to_json(spaced)).first()[0])
+    cuts = json.loads(rows.sample(share, seed=0).agg(F.to_json(spaced)).first()[0])
     cuts_in = Counter(cut["key_hash"] for cut in cuts)
     return [cut for cut in cuts if cuts_in[cut["key_hash"]] > 1]
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cards import count_card_numbers, mask_4_4, mask_6_4, redact_card_numbers
+from tillwatch.functions.cards import SHORTEST_CARD, count_card_numbers, mask_4_4, mask_6_4, redact_card_numbers
 from tillwatch.functions.columns import present
 from tillwatch.operators.decoding import decode, of_topics, top_level_fields, violations
 from tillwatch.operators.enrichment import RiskTables
@@ -23,7 +23,8 @@ def schema_violations(messages: DataFrame) -> DataFrame:
     # A topic without a schema must still carry objects.
     checks.append((messages.where(~F.col("topic").isin(*PAYLOADS)), {"anything": "variant"}))
     reports = (
-        decode(rows, fields).where("NOT valid").select(*POSITION, F.inline(violations(fields))) for rows, fields in checks
+        decode(rows, fields).where("NOT valid").select(*POSITION, F.inline(violations(fields)))
+        for rows, fields in checks
     )
     return reduce(DataFrame.unionByName, reports)
 
@@ -45,7 +46,11 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 def stray_card_numbers(messages: DataFrame) -> DataFrame:
     """The top-level text fields, other than the card's own, that hold something like a full card number."""
-    texts = top_level_fields(messages.select(*POSITION, "payload")).where("field <> 'card_number'")
+    fields = top_level_fields(messages.select(*POSITION, "payload"))
+    # Printing a variant is much cheaper than casting it, so only values that print a long run of digits are cast.
+    may_hold_one = (F.col("field") != "card_number") & F.to_json("value").rlike(f"[0-9]{{{SHORTEST_CARD}}}")
+    text = F.when(may_hold_one & (F.col("json_type") == "string"), F.col("value").cast("string"))
+    texts = fields.withColumn("text", text)
     hits = texts.withColumn("hits", count_card_numbers("text")).where("hits > 0")
     return hits.select(*POSITION, "field", "hits", redact_card_numbers("text").alias("redacted"))
 

@@ -9,7 +9,7 @@ from tillwatch.functions.cards import mask_4_4
 from tillwatch.functions.columns import present
 from tillwatch.functions.geo import DEFAULT_COUNTRY
 from tillwatch.operators import enrichment
-from tillwatch.operators.decoding import decode, has_field, has_value, valid_bodies
+from tillwatch.operators.decoding import decode, has_field, has_value, valid_bodies, value_of
 from tillwatch.schemas import MESSAGE, RAW_PAYLOAD
 
 ENRICHED, BLOCKED, DEAD = "ENRICHED", "BLOCKED", "DEAD"
@@ -53,12 +53,10 @@ def routed_messages(messages: DataFrame, lookups: enrichment.Lookups) -> DataFra
         "card_number",
         "block_entry",
         "failure",
-        "body.amount",
-        "body.merchant_id",
-        "body.channel",
-        F.col("body.timestamp").alias("txn_timestamp"),
+        *(value_of(name, RAW_PAYLOAD).alias(name) for name in ("amount", "merchant_id", "channel")),
+        value_of("timestamp", RAW_PAYLOAD).alias("txn_timestamp"),
         # A sender that leaves the country out means the default one; a null country is an unknown one.
-        F.when(has_field("country"), F.col("body.country")).otherwise(DEFAULT_COUNTRY).alias("country"),
+        F.when(has_field("country"), value_of("country", RAW_PAYLOAD)).otherwise(DEFAULT_COUNTRY).alias("country"),
         F.greatest(*map(has_field, ADDED_FIELDS)).alias("has_added_fields"),
     )
     dead, blocked = present("failure"), present("block_entry")
@@ -79,7 +77,7 @@ def _checked(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     The blocklist is checked as soon as the card can be read, so a blocked card is declined whatever else is wrong.
     """
     decoded = decode(messages.select(*MESSAGE), {**RAW_PAYLOAD, **dict.fromkeys(ADDED_FIELDS, "variant")})
-    carded = decoded.withColumn("card_number", F.coalesce("body.card_number", F.lit("")))
+    carded = decoded.withColumn("card_number", F.coalesce(value_of("card_number", RAW_PAYLOAD), F.lit("")))
     failure = (
         F.when(~F.col("is_object"), "NOT_AN_OBJECT")
         .when(_is_spoiled("card_number"), "BAD_CARD")

@@ -1,7 +1,9 @@
-"""Choices that depend on how large a DataFrame is, made from Spark's estimate without running a job."""
+"""Choices that depend on how large or costly a DataFrame is, made from its plan without running a job."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 # Input below this much for each core may lie in too few Parquet row groups to keep every core busy.
@@ -18,6 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether computing `rows` takes more than scans and broadcast joins."""
+    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. Large inputs and streams are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

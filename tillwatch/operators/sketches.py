@@ -67,7 +67,8 @@ def heavy_hitters(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     One frequent-items sketch of fixed size is kept for each kind. It is off by less than a tenth of `share`, so
     reporting from three quarters of `share` misses nothing above it and shows nothing below half of it.
     """
-    values = transactions.selectExpr("card_number AS card", "merchant_id AS merchant").unpivot([], None, "kind", "value")
+    parties = transactions.selectExpr("card_number AS card", "merchant_id AS merchant")
+    values = parties.unpivot([], parties.columns, "kind", "value")
     frequent = F.expr(f"approx_top_k(value, {math.ceil(2 / share)}, {math.ceil(40 / share)})")
     kinds = values.where(present("value")).groupBy("kind").agg(frequent.alias("top"), F.count("*").alias("total"))
     counted = kinds.select("kind", "total", F.inline("top").alias("value", "approx_count"))

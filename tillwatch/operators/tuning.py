@@ -12,6 +12,7 @@ from tillwatch.functions.money import total
 from tillwatch.functions.risk import fraud_label, risk_points
 from tillwatch.functions.times import MINUTE_MS, floor_to
 from tillwatch.operators.enrichment import RiskTables, with_merchant_at_arrival, with_risk, with_score
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.summaries import without_copies
 from tillwatch.operators.trailing import trailing_sums
 from tillwatch.rules import AmountAnomalyRule, GeoHopRule, VelocityRule
@@ -34,8 +35,9 @@ def backtest(
     The rules see all events; each labelled transaction is then counted once.
     """
     bursts = velocity.find(events).select("card_number", "window_start", F.lit(True).alias(velocity.alert_type))
-    windowed = with_risk(labelled(events), tables).withColumn("window_start", floor_to("event_time", velocity.window_ms))
-    marks = windowed.join(bursts, ["card_number", "window_start"], "left").select(
+    scored = with_risk(labelled(events), tables)
+    windowed = scored.withColumn("window_start", floor_to("event_time", velocity.window_ms))
+    marks = lookup(windowed, bursts, ["card_number", "window_start"]).select(
         "transaction_id", "label", velocity.alert_type, (F.col("risk_level") == "HIGH").alias("HIGH_RISK")
     )
     for rule in (geo_hop, anomaly):
@@ -69,7 +71,9 @@ def _confusion(rule: str) -> Column:
     )
 
 
-def velocity_sweep(events: DataFrame, thresholds: Sequence[int] = range(2, 11), window_ms: int = MINUTE_MS) -> DataFrame:
+def velocity_sweep(
+    events: DataFrame, thresholds: Sequence[int] = range(2, 11), window_ms: int = MINUTE_MS
+) -> DataFrame:
     """The velocity alerts and alerted cards at each threshold, beside the cards that a rolling window would catch."""
     clock = events.groupBy("card_number", floor_to("event_time", window_ms)).agg(F.count("*").alias("on_the_clock"))
     rolling = trailing_sums(events, ["card_number"], "event_time", window_ms, {"rolling": F.lit(1)})

@@ -32,7 +32,8 @@ VOLUME_PER_MINUTE = f"""
         SELECT midnight + to_minutes(unnest(range(1440))) AS minute_start
         FROM (SELECT DISTINCT filed_in::DATE::TIMESTAMP AS midnight FROM filed)
     )
-    SELECT minute_start, count(filed_in) AS transactions FROM clock LEFT JOIN filed ON filed_in = minute_start GROUP BY 1
+    SELECT minute_start, count(filed_in) AS transactions
+    FROM clock LEFT JOIN filed ON filed_in = minute_start GROUP BY 1
 """
 
 RISK_LEVEL_SHARES = f"SELECT risk_level, {_SHARE} FROM {sql.PASSED} GROUP BY 1"

@@ -54,7 +54,8 @@ FRAUD_RINGS = """
         SELECT origin, onward.merchant_id
         FROM reach JOIN links here ON here.merchant_id = reached JOIN links onward USING (card_number)
     ), named AS (
-        SELECT card_number, merchant_id, (SELECT min(reached) FROM reach WHERE origin = merchant_id) AS ring_id FROM links
+        SELECT card_number, merchant_id, (SELECT min(reached) FROM reach WHERE origin = merchant_id) AS ring_id
+        FROM links
     )
     SELECT *, count(*) FILTER (kind = 'card') OVER (PARTITION BY ring_id) AS ring_cards,
         count(*) FILTER (kind = 'merchant') OVER (PARTITION BY ring_id) AS ring_merchants
@@ -73,7 +74,8 @@ BLOCKLIST_RISK_SPREAD = f"""
         UNION ALL
         SELECT 'merchant', merchant_id, false, card_number FROM pairs
     ), scores AS (
-        SELECT 0 AS step, kind, member, count(*) AS neighbours, listed, listed::DOUBLE AS score FROM edges GROUP BY 2, 3, 5
+        SELECT 0 AS step, kind, member, count(*) AS neighbours, listed, listed::DOUBLE AS score
+        FROM edges GROUP BY 2, 3, 5
         UNION ALL
         SELECT step + 1, e.kind, e.member, count(*), e.listed, 0.15 * e.listed::DOUBLE + 0.85 * avg(score)
         FROM edges e JOIN scores s ON s.member = e.other AND s.kind <> e.kind

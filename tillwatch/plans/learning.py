@@ -15,7 +15,7 @@ from tillwatch.models.anomaly import UsualBehaviour
 from tillwatch.models.classifier import FraudClassifier, area_under_roc, fit_risk_weights
 from tillwatch.models.features import (
     HISTORY_FEATURES,
-    INPUT_COLUMNS,
+    HISTORY_INPUTS,
     OWN_FEATURES,
     with_history_features,
     with_own_features,
@@ -24,7 +24,6 @@ from tillwatch.models.segments import CardSegments, card_habits
 from tillwatch.operators.decoding import decode
 from tillwatch.operators.enrichment import RiskTables, with_risk
 from tillwatch.operators.screening import typed_transactions
-from tillwatch.operators.summaries import without_copies
 from tillwatch.operators.tuning import labelled
 from tillwatch.schemas import RAW_PAYLOAD
 from tillwatch.session import side_by_side
@@ -40,9 +39,8 @@ _ALL_FEATURES = (*OWN_FEATURES, *HISTORY_FEATURES)
 
 def _described(transactions: DataFrame, tables: RiskTables, *extra: Column) -> DataFrame:
     """Each transaction once, with all features and the `extra` columns."""
-    distinct = without_copies(transactions, "card_number", "received_at", *INPUT_COLUMNS, *extra)
-    own = with_own_features(distinct, tables).select(*distinct.columns, "risk_score", *OWN_FEATURES)
-    return materialize(with_history_features(own.drop("merchant_id", "channel", "txn_timestamp")), "features")
+    own = with_own_features(transactions, tables).select(*HISTORY_INPUTS, *OWN_FEATURES, *extra)
+    return materialize(with_history_features(materialize(own, "features")), "features")
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str, held_out: timedelta = timedelta(days=7)) -> DataFrame:

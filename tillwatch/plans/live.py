@@ -14,6 +14,7 @@ from tillwatch.functions.times import MINUTE_MS
 from tillwatch.operators.aggregates import country_windows, status_windows
 from tillwatch.operators.decoding import of_topics, published_transactions
 from tillwatch.operators.enrichment import EVENT_COLUMNS, LOOKUPS_AT_ARRIVAL, lookups_at_arrival, not_blocked, with_risk
+from tillwatch.operators.sizing import estimated_bytes
 from tillwatch.rules import AmountAnomalyRule, GeoHopRule, VelocityRule
 from tillwatch.schemas import ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, ddl
 from tillwatch.sources.dataset import Dataset
@@ -26,6 +27,13 @@ from tillwatch.streaming.follow_up import spending_after_alerts
 from tillwatch.streaming.job import Stage, StreamJob
 from tillwatch.streaming.replay import Replay, replay_through
 
+_BACKFILL_BYTES = 16 * 2**20
+
+
+def _is_backfill(data: Dataset) -> bool:
+    """Whether the history is so large that it pays to release the same alerts in longer periods, with less state."""
+    return estimated_bytes(data.transactions()) > _BACKFILL_BYTES
+
 
 def _replay_events(data: Dataset, columns: Sequence[str], query: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Play the transactions through `query`, which sees those that are on time, complete and not blocked."""
@@ -41,27 +49,22 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_geo_hop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-hop alerts from the live stream, with each card's events put in order of event time first."""
-
-    def hops(events: DataFrame) -> DataFrame:
-        # Nobody waits on the alerts of a replay, so they are released in long periods, which takes less state.
-        return GeoHopRule(report_ms=10 * MINUTE_MS).detect(events).select(
-            "second_transaction_id",
-            "first_transaction_id",
-            "alert_type",
-            "severity",
-            "card_number",
-            "first_country",
-            "second_country",
-            "time_between_ms",
-            "recommended_action",
-        )
-
-    return _replay_events(Dataset(spark, data_dir), ["transaction_id", "city", "txn_timestamp"], hops)
+    data = Dataset(spark, data_dir)
+    rule = GeoHopRule(report_ms=10 * MINUTE_MS) if _is_backfill(data) else GeoHopRule()
+    pair = ("second_transaction_id", "first_transaction_id")
+    alert = ("alert_type", "severity", "card_number", "first_country", "second_country", "time_between_ms")
+    return _replay_events(
+        data,
+        ["transaction_id", "city", "txn_timestamp"],
+        lambda events: rule.detect(events).select(*pair, *alert, "recommended_action"),
+    )
 
 
 def stream_amount_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount-anomaly alerts from the live stream, as each sliding hour closes."""
-    alerts = _replay_events(Dataset(spark, data_dir), ["transaction_id", "merchant_name"], AmountAnomalyRule().alerts)
+    data = Dataset(spark, data_dir)
+    rule = AmountAnomalyRule(slides_per_report=12) if _is_backfill(data) else AmountAnomalyRule()
+    alerts = _replay_events(data, ["transaction_id", "merchant_name"], rule.alerts)
     return alerts.drop("threshold_factor", "merchant", "country", "recommended_action")
 
 

@@ -51,7 +51,8 @@ STREAM_CARD_COUNTER = f"""
     ), moments AS (
         SELECT *, sum(wakes) OVER (PARTITION BY card_number ORDER BY micros) AS spell
         FROM (
-            SELECT *, if(micros - lag(micros) OVER (PARTITION BY card_number ORDER BY micros) < 120000000, 0, 1) AS wakes
+            SELECT *, if(micros - lag(micros) OVER (PARTITION BY card_number ORDER BY micros) < 120000000, 0, 1)
+                AS wakes
             FROM (SELECT DISTINCT card_number, micros FROM uses)
         )
     ), openings AS (
@@ -89,7 +90,8 @@ STREAM_LIVE_LOOKUPS = """
             (SELECT max(entry_id) FROM card_blocklist b
              WHERE b.card_number = t.card_number AND blocked_at <= t.received_at) AS last_entry,
             (SELECT max(version_id) FROM merchant_registry m
-             WHERE m.merchant_id = t.merchant_id AND m.merchant_id <> '' AND updated_at <= t.received_at) AS last_version
+             WHERE m.merchant_id = t.merchant_id AND m.merchant_id <> ''
+                 AND updated_at <= t.received_at) AS last_version
         FROM card_transactions t WHERE card_number IS NOT NULL
     )
     SELECT transaction_id, entry_id IS NOT NULL AS blocked, entry_id,

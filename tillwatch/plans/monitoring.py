@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import arrivals, metrics
+from tillwatch.operators import arrivals, delivery, metrics
 from tillwatch.sources.dataset import Dataset
 
 
@@ -32,3 +32,14 @@ def throughput_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening's running processed and blocked counts and its rate, at every fiftieth transaction."""
     data = Dataset(spark, data_dir)
     return arrivals.throughput_log(data.transactions(), data.blocklist())
+
+
+def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long screening, each rule and the aggregation took to publish, against a target of two seconds."""
+    return delivery.stage_delays(Dataset(spark, data_dir).topic_messages())
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load on every partition of every topic, with its busiest key's part and its missing offsets."""
+    data = Dataset(spark, data_dir)
+    return delivery.partition_loads(data.raw_messages().union(data.topic_messages()))

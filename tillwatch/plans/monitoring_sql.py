@@ -18,7 +18,8 @@ OPERATIONS_DASHBOARD = f"""
 
 COUNTER_INCREASE = f"""
     SELECT metric, job, host, task, ts, len(span) AS samples,
-        coalesce(list_sum([if(span[i + 1] < span[i], span[i + 1], span[i + 1] - span[i]) FOR i IN range(1, len(span))]), 0)
+        coalesce(list_sum([if(span[i + 1] < span[i], span[i + 1], span[i + 1] - span[i])
+            FOR i IN range(1, len(span))]), 0)
             AS increase,
         len([i FOR i IN range(1, len(span)) IF span[i + 1] < span[i]]) AS resets
     FROM (
@@ -40,7 +41,8 @@ TASK_THROUGHPUT = f"""
                 / nullif((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6, 0) AS rate
         FROM steps GROUP BY metric, job, host, task, minute_start
     )
-    SELECT metric, minute_start, sum(rate) AS per_second, sum(latest) AS total, count(*) AS series FROM rates GROUP BY 1, 2
+    SELECT metric, minute_start, sum(rate) AS per_second, sum(latest) AS total, count(*) AS series
+    FROM rates GROUP BY 1, 2
 """
 
 HEALTH_ALERT_RULES = f"""
@@ -51,7 +53,8 @@ HEALTH_ALERT_RULES = f"""
         UNION ALL
         SELECT 'job_down', 'critical', 2, job, host, task, ts, reading = 0 FROM readings WHERE metric = 'job_uptime_ms'
         UNION ALL
-        SELECT 'job_restarted', 'warning', 1, job, host, task, ts, reading > 0 FROM readings WHERE metric = 'job_restarts'
+        SELECT 'job_restarted', 'warning', 1, job, host, task, ts, reading > 0
+        FROM readings WHERE metric = 'job_restarts'
         UNION ALL
         SELECT 'checkpoints_failing', 'warning', 5, job, host, task, ts, increase > 3
         FROM ({COUNTER_INCREASE}) WHERE metric = 'failed_checkpoints'
@@ -80,3 +83,30 @@ THROUGHPUT_COUNTERS = f"""
         coalesce(processed / nullif((micros - min(micros) OVER ()) / 1e6, 0), 0) AS rate
     FROM numbered QUALIFY processed % 50 = 0
 """
+
+STAGE_LATENCY = f"""
+    SELECT stage, count(*) AS messages, count(*) FILTER (delay <= 2000) AS within_target, max(delay) AS max_delay_ms,
+        quantile_disc(delay, 0.5) AS median_delay_ms
+    FROM (
+        SELECT 'SCREENING' AS stage, {sql.aligned(1000, f"epoch_us({sql.parsed_time('enriched_at')})")} // 1000
+            - event_time AS delay
+        FROM {sql.PUBLISHED}
+        UNION ALL
+        SELECT alert_type, detected_at
+            - coalesce(window_end, {sql.aligned(1000, f"epoch_us({sql.parsed_time('second_time')})")} // 1000)
+        FROM {sql.ALERTS}
+        UNION ALL
+        SELECT 'AGGREGATION', generated_at - window_end FROM {sql.AGGREGATES}
+    ) WHERE delay IS NOT NULL GROUP BY 1
+"""
+
+PARTITION_BALANCE = """
+    SELECT topic, partition_id, count(*) AS messages, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
+        count(DISTINCT msg_key) AS keys, max(of_key) AS busiest_key_messages,
+        max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+        100 * count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share_pct
+    FROM (
+        SELECT *, count(msg_key) OVER (PARTITION BY topic, partition_id, msg_key) AS of_key
+        FROM (FROM raw_messages UNION ALL BY NAME FROM topic_messages)
+    ) GROUP BY 1, 2
+"""

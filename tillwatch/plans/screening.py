@@ -81,7 +81,8 @@ def blocked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's outcome: approved, flagged as high risk, declined as blocked, or rejected as incomplete."""
     data = Dataset(spark, data_dir)
-    decided = enrichment.with_decision(enrichment.with_blocked(data.transactions(), data.blocklist()), data.risk_tables())
+    checked = enrichment.with_blocked(data.transactions(), data.blocklist())
+    decided = enrichment.with_decision(checked, data.risk_tables())
     return decided.select("transaction_id", "masked_card", "risk", "status")
 
 

@@ -3,7 +3,8 @@
 from tillwatch.plans import shared_sql as sql
 
 DECODE_TRANSACTIONS = f"""
-    SELECT partition_id, msg_offset, * EXCLUDE (partition_id, msg_offset, topic, msg_key, payload, received_at, doc, valid)
+    SELECT partition_id, msg_offset,
+        * EXCLUDE (partition_id, msg_offset, topic, msg_key, payload, received_at, doc, valid)
     FROM {sql.RAW} WHERE valid
 """
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.decoding import decode, of_topics, published_aggregates, published_alerts
+from tillwatch.operators.decoding import decode, of_topics, published_aggregates, published_alerts, value_of
 from tillwatch.operators.screening import BLOCKED, DEAD, ENRICHED
-from tillwatch.schemas import BLOCKED_TOPIC, ENRICHED_TOPIC, POSITION, SCREENED_PAYLOAD
+from tillwatch.schemas import BLOCKED_TOPIC, ENRICHED_TOPIC, ENRICHMENT, POSITION
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.topics import FolderTopic
 from tillwatch.storage.documents import ALERT_INDEX, DocumentStore
@@ -28,13 +28,15 @@ def enrichment_service(spark: SparkSession, data_dir: str) -> DataFrame:
     StreamJob(f"{folder}/checkpoints", service.tiers()).drain()
 
     details = ("block_reason", "block_severity", "risk_score", "risk_level", "country_risk_tier")
-    published = decode(enriched.read().union(blocked.read()), SCREENED_PAYLOAD).select(
+    record = {name: ENRICHMENT[name] for name in details}
+    shown = {"transaction_id": "string", "masked_card": "string", "enrichment": record}
+    published = decode(enriched.read().union(blocked.read()), shown).select(
         "partition_id",
         "msg_offset",
         F.when(F.col("topic") == BLOCKED_TOPIC, BLOCKED).otherwise(ENRICHED).alias("route"),
-        "body.transaction_id",
+        value_of("transaction_id", shown).alias("transaction_id"),
         "body.masked_card",
-        *(f"body.enrichment.{name}" for name in details),
+        "body.enrichment.*",
     )
     dropped = dead.read().select("partition_id", "msg_offset", F.lit(DEAD).alias("route"))
     return published.unionByName(dropped, allowMissingColumns=True)
@@ -43,7 +45,8 @@ def enrichment_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three rules and the country totals together on the enriched stream; list all that they published."""
     replay = Replay(of_topics(Dataset(spark, data_dir).topic_messages(), ENRICHED_TOPIC))
-    alerts, aggregates = FolderTopic(spark, f"{replay.folder}/alerts"), FolderTopic(spark, f"{replay.folder}/aggregates")
+    alerts = FolderTopic(spark, f"{replay.folder}/alerts")
+    aggregates = FolderTopic(spark, f"{replay.folder}/aggregates")
     replay.play(DetectionService(replay.stream(), alerts, aggregates, replay.folder).tiers())
 
     raised = published_alerts(alerts.read()).selectExpr(

@@ -89,7 +89,8 @@ def decoded(messages: str, fields: Fields) -> str:
 def scored(rows: str, country: str = "coalesce(t.country, 'US')", version: str = "true") -> str:
     """`rows` with their lookups, the six parts, `risk_score` and `risk_level`. `version` limits the registry."""
     return f"""(
-        SELECT *, CASE WHEN risk_score > 0.5 THEN 'HIGH' WHEN risk_score > 0.2 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+        SELECT *,
+            CASE WHEN risk_score > 0.5 THEN 'HIGH' WHEN risk_score > 0.2 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
         FROM (
             SELECT t.*, m.version_id, m.fraud_rate, m.verified, m.risk_score AS registry_score,
                 coalesce(c.tier, 'UNKNOWN') AS country_risk_tier,
@@ -103,7 +104,8 @@ def scored(rows: str, country: str = "coalesce(t.country, 'US')", version: str =
                 if(channel = 'ONLINE', 0.05, 0)::DOUBLE AS channel_part,
                 if({parsed_time("txn_timestamp")} IS NOT NULL AND txn_timestamp[12:13] BETWEEN '01' AND '05', 0.05, 0)
                     ::DOUBLE AS night_part,
-                least(round(merchant_part + unverified_part + country_part + amount_part + channel_part + night_part, 4),
+                least(round(merchant_part + unverified_part + country_part + amount_part + channel_part
+                    + night_part, 4),
                     1) + 0 AS risk_score
             FROM (
                 SELECT *, (SELECT max(version_id) FROM merchant_registry r
@@ -137,7 +139,8 @@ def hops(events: str, ties: str = "") -> str:
             'GEO_HOPPING' AS alert_type, 'CRITICAL' AS severity, 'BLOCK_CARD_IMMEDIATELY' AS recommended_action
         FROM {events}
         WINDOW w AS (PARTITION BY card_number ORDER BY event_time, transaction_id NULLS FIRST {ties})
-        QUALIFY first_country <> second_country AND '' NOT IN (first_country, second_country) AND time_between_ms < 600000
+        QUALIFY first_country <> second_country AND '' NOT IN (first_country, second_country)
+            AND time_between_ms < 600000
     )"""
 
 
@@ -179,7 +182,8 @@ PASSED = scored(f"(FROM card_transactions WHERE card_number IS NOT NULL AND amou
 SCORED = scored("(FROM card_transactions WHERE amount IS NOT NULL)")
 DECIDED = f"""(
     SELECT *, {mask_4_4()} AS masked_card,
-        CASE WHEN {LISTED} THEN 'BLOCKED' WHEN card_number IS NOT NULL AND amount IS NOT NULL THEN risk_level END AS risk,
+        CASE WHEN {LISTED} THEN 'BLOCKED'
+             WHEN card_number IS NOT NULL AND amount IS NOT NULL THEN risk_level END AS risk,
         CASE WHEN {LISTED} THEN 'DECLINED' WHEN card_number IS NULL OR amount IS NULL THEN 'REJECTED'
              WHEN risk_level = 'HIGH' THEN 'FLAGGED' ELSE 'APPROVED' END AS status
     FROM {scored("card_transactions")}

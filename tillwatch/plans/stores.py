@@ -16,7 +16,6 @@ from tillwatch.schemas import ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, POSITI
 from tillwatch.sources.dataset import Dataset
 from tillwatch.storage import lookups
 from tillwatch.storage.documents import VIEWS, DocumentStore
-from tillwatch.storage.keyed import KeyedTable
 from tillwatch.storage.scratch import materialize, scratch_path
 from tillwatch.storage.table import Table
 from tillwatch.storage.upkeep import Lifecycle, MessageArchive, last_arrival
@@ -25,25 +24,26 @@ from tillwatch.streaming.replay import with_period
 _LOADS = 2
 
 
-def _load(table: KeyedTable, writes: DataFrame, written_at: str) -> DataFrame:
-    """Put all `writes` into `table` in successive loads, and read it back with its key first."""
-    numbered = with_period(writes, written_at, _LOADS)
-    for number in range(_LOADS):
-        table.upsert(numbered.where(F.col("period") == number))
-    stored = table.read()
-    return stored.select(table.key, *(name for name in stored.columns if name != table.key))
+def _in_loads(rows: DataFrame, time: str) -> list[DataFrame]:
+    """All of `rows`, cut into successive loads."""
+    numbered = with_period(rows, time, _LOADS)
+    return [numbered.where(F.col("period") == number).drop("period") for number in range(_LOADS)]
 
 
 def blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the writes to the blocklist into a table of stopped cards; a card's last write wins whole."""
     table = lookups.stored_blocklist(spark, scratch_path(spark, "blocklist"))
-    return _load(table, Dataset(spark, data_dir).blocklist(), "blocked_at")
+    for writes in _in_loads(Dataset(spark, data_dir).blocklist(), "blocked_at"):
+        table.upsert(writes)
+    return table.read()
 
 
 def merchant_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the merchant updates into the current registry; a merchant's last version wins whole."""
     table = lookups.stored_registry(spark, scratch_path(spark, "registry"))
-    return _load(table, Dataset(spark, data_dir).merchant_registry(), "updated_at")
+    for writes in _in_loads(Dataset(spark, data_dir).merchant_registry(), "updated_at"):
+        table.upsert(writes)
+    return table.read()
 
 
 def auto_block_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def transaction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert alerts by document id; `cards` above 1 shows where different cards' alerts replaced each other."""
     store = DocumentStore(spark, scratch_path(spark, "documents"))
-    store.index(of_topics(Dataset(spark, data_dir).topic_messages(), ALERT_TOPIC))
+    for messages in _in_loads(of_topics(Dataset(spark, data_dir).topic_messages(), ALERT_TOPIC), "received_at"):
+        store.index(messages)
     alert = ("alert_type", "detected_at", "severity", "recommended_action", "card_number")
     return store.alerts.read().select("document_id", *alert, "alert_status", "investigated", "writes", "cards")
 

@@ -43,7 +43,8 @@ MERCHANT_FRAUD_RATE_REFRESH = f"""
 """
 
 TRANSACTION_DOCUMENTS = f"""
-    SELECT topic, partition_id, msg_offset, transaction_id, {sql.mask_6_4()} AS card_number, amount, risk_level, blocked,
+    SELECT topic, partition_id, msg_offset, transaction_id, {sql.mask_6_4()} AS card_number, amount,
+        risk_level, blocked,
         {sql.doc_time("txn_timestamp")} AS doc_time, hour(doc_time)::INT AS hour_of_day,
         if(longitude IS NULL, NULL, latitude::FLOAT) AS location_lat,
         if(latitude IS NULL, NULL, longitude::FLOAT) AS location_lon,

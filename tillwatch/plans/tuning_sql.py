@@ -55,7 +55,8 @@ RISK_CUTOFF_CURVE = f"""
 
 RESCORE_HISTORY = f"""
     SELECT past.risk_level AS level_then, today.risk_level AS level_now, count(*) AS transactions,
-        count(*) FILTER (past.risk_score <> today.risk_score) AS score_changed, {sql.total("today.amount")} AS total_amount
+        count(*) FILTER (past.risk_score <> today.risk_score) AS score_changed,
+        {sql.total("today.amount")} AS total_amount
     FROM {sql.SCORED} today
     JOIN {sql.scored("(SELECT DISTINCT * FROM card_transactions)", version="r.updated_at <= t.received_at")} past
         USING (transaction_id)

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from tillwatch.operators.joins import every_salt, salt
 from tillwatch.operators.windows import live_window
 from tillwatch.rules.base import Rule, worst_severity
 
 _CANDIDATE_COLUMNS = ("card_number", "transaction_id", "amount", "merchant_name", "country")
 
-# Stored history is read in blocks of this many windows; on a stream a card's candidates spread over this many keys.
+# A card's panes are cut into blocks this many windows long, which bounds what one task sorts.
 _WINDOWS_PER_BLOCK = 48
-_SALTS = 64
 
 
 @dataclass(frozen=True)
 class AmountAnomalyRule(Rule):
     """Alerts on an amount above both `min_amount` and `factor` times its card's mean in a sliding window.
 
-    The amount is part of its own mean, and it alerts once in every window in which it stands out.
+    The amount is part of its own mean, and it alerts once in every window in which it stands out. A stream
+    releases `slides_per_report` windows at a time: more than one finds the same alerts later and with less state.
     """
 
     factor: float = 3.0
@@ -31,6 +32,7 @@ class AmountAnomalyRule(Rule):
     min_amount: float = 500.0
     window_ms: int = HOUR_MS
     slide_ms: int = 5 * MINUTE_MS
+    slides_per_report: int = 1
 
     alert_type = "AMOUNT_ANOMALY"
     fields = (
@@ -118,23 +120,31 @@ class AmountAnomalyRule(Rule):
     def _live_candidates(self, events: DataFrame) -> DataFrame:
         """Hold back the large amounts until their windows close and their totals are known.
 
-        A window's state is a few numbers, never its events. Held amounts are salted, and a window's totals are
-        sent only to the salts that hold any.
+        A window's state is three numbers, never its events. The held amounts are salted, and only the rare window
+        that alerts is sent to every salt.
         """
-        salt = F.when(F.col("amount") > self.min_amount, F.pmod(F.hash("transaction_id", "event_time"), F.lit(_SALTS)))
-        windowed = events.select(
-            *_CANDIDATE_COLUMNS, salt.alias("salt"), live_window("event_ts", self.window_ms, self.slide_ms)
+        reach = self.window_ms - self.slide_ms
+        report_ms = self.slide_ms * self.slides_per_report
+        rows = events.select(*_CANDIDATE_COLUMNS, "event_time", live_window("event_ts", reach + report_ms, report_ms))
+        starts = [F.unix_millis("window.start") + offset for offset in range(0, report_ms, self.slide_ms)]
+        reports = rows.groupBy("card_number", "window").agg(F.array(*map(self._totals_from, starts)).alias("totals"))
+        windows = self._alerting(reports.select("card_number", "window", F.inline("totals")))
+        held = rows.where(F.col("amount") > self.min_amount).withColumn("salt", salt("transaction_id"))
+        joined = held.join(windows.withColumn("salt", every_salt()), ["card_number", "window", "salt"])
+        return joined.where(self._is_in_window(F.col("window_start"))).drop("window")
+
+    def _is_in_window(self, start: Column) -> Column:
+        return F.col("event_time").between(start, start + (self.window_ms - 1))
+
+    def _totals_from(self, start: Column) -> Column:
+        """Aggregate: the totals of the window that begins at `start`."""
+        amount = F.when(self._is_in_window(start), F.col("amount"))
+        return F.struct(
+            start.alias("window_start"),
+            F.count(amount).alias("transactions_in_window"),
+            F.sum(amount).alias("spent"),
+            F.max(amount).alias("largest"),
         )
-        totals = windowed.groupBy("card_number", "window").agg(
-            F.count("*").alias("transactions_in_window"),
-            F.sum("amount").alias("spent"),
-            F.max("amount").alias("largest"),
-            F.expr("bit_or(shiftleft(1L, salt))").alias("salt_bits"),
-        )
-        salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), bit -> getbit(salt_bits, bit) = 1)")
-        windows = self._alerting(totals).withColumn("salt", F.explode(salts))
-        joined = windowed.where(F.col("salt").isNotNull()).join(windows, ["card_number", "window", "salt"])
-        return joined.withColumn("window_start", F.unix_millis("window.start")).drop("window")
 
 
 def _array_sum(values: Column, kind: str) -> Column:

@@ -79,8 +79,8 @@ class GeoHopRule(Rule):
         return moved & (second.event_time - first.event_time < self.within_ms)
 
     def _stored_hops(self, events: DataFrame, order: list[str]) -> DataFrame:
-        distinct = events.select("card_number", *order, *_DETAILS).distinct()
-        linked = Sequences.of(distinct, ["card_number"], order).with_previous(*_DETAILS).rows()
+        stops = events.select("card_number", *order, *_DETAILS)
+        linked = Sequences.of(stops, ["card_number"], order).with_previous(*_DETAILS).rows()
         pairs = linked.withColumns({"first": F.col("previous"), "second": F.struct(*order, *_DETAILS)})
         return pairs.where(self._is_hop(F.col("first"), F.col("second")))
 
@@ -129,11 +129,12 @@ class GeoHopRule(Rule):
 
     def _hops(self, firsts: Column, seconds: Column) -> Column:
         """Pair two arrays of events by position and keep the pairs that are hops."""
-        pairs = F.zip_with(firsts, seconds, lambda first, second: F.struct(first.alias("first"), second.alias("second")))
+        pairs = F.zip_with(firsts, seconds, lambda one, other: F.struct(one.alias("first"), other.alias("second")))
         return F.filter(pairs, lambda pair: self._is_hop(pair["first"], pair["second"]))
 
 
 def _side(side: str) -> list[Column]:
     """The published columns of one event of a hop."""
-    details = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("transaction_id", "country", "city", "amount")]
+    names = ("transaction_id", "country", "city", "amount")
+    details = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in names]
     return [*details, F.col(f"{side}.txn_timestamp").alias(f"{side}_time")]

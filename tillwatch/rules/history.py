@@ -19,8 +19,9 @@ IN_PERSON_CHANNELS = ("POS", "ATM")
 
 
 def _by_card(transactions: DataFrame, *columns: str) -> Sequences:
-    distinct = without_copies(transactions, "card_number", "event_time", *columns)
-    return Sequences.of(distinct, ["card_number"], ["event_time", "transaction_id"]).with_previous(*columns)
+    order = ["event_time", "transaction_id"]
+    uses = transactions.select("card_number", *order, *columns)
+    return Sequences.of(uses, ["card_number"], order).with_previous(*columns)
 
 
 def escalating_runs(

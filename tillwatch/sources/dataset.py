@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.enrichment import Lookups, RiskTables, detectable
 from tillwatch.schemas import TABLES, ddl
-from tillwatch.sources.topics import FolderLog
 
 # The most stored data that a stream takes on in one micro-batch.
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -29,7 +28,8 @@ class Dataset:
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream in no particular order. `streaming.replay` gives the order of arrival."""
-        return FolderLog(self.spark, self.path(table), ddl(TABLES[table])).stream(MICRO_BATCH_BYTES)
+        reader = self.spark.readStream.schema(ddl(TABLES[table])).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return reader.parquet(self.path(table), recursiveFileLookup=True)
 
     def transactions(self) -> DataFrame:
         return self.read("card_transactions")

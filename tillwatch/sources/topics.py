@@ -48,12 +48,9 @@ class FolderLog:
         """Everything published so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """The rows as they arrive. `batch_bytes` bounds a micro-batch, which may then split a published batch."""
-        reader = self.spark.readStream.schema(self.schema)
-        if batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def stream(self) -> DataFrame:
+        """The rows as they arrive, in whole batches."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame, batch: BatchId) -> None:
         """Add a batch, unless it is already there."""

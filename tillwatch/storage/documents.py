@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY_MS, floor_to, purchase_time, utc_day
+from tillwatch.functions.times import purchase_time, utc_day, week_bucket
 from tillwatch.operators import documents
 from tillwatch.operators.decoding import decode, has_alert_id, of_topics, valid_bodies
 from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PAYLOADS, ddl
@@ -55,7 +56,7 @@ class DocumentStore:
             {**documents.ALERT_DOCUMENT, "card_digest": "string"},
             key="document_id",
             order=["doc_time", "partition_id", "msg_offset"],
-            bucket=floor_to("detected_at", 7 * DAY_MS),
+            bucket=week_bucket("detected_at"),
             tallies={"writes": F.count("*"), "cards": F.count_distinct("card_digest")},
         )
         self._shapes = {

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.summaries import last_per_key
@@ -36,7 +35,7 @@ class KeyedTable:
         self._order = order
         self._bucket = bucket.cast("bigint")
         self._tallies = tallies
-        stored = {**fields, "bucket": "bigint"}
+        stored = {key: fields[key], **fields, "bucket": "bigint"}
         self._history = Table(spark, f"{path}/history", ["bucket"], ddl(stored))
         self._current = Table(spark, f"{path}/current", ["bucket"], ddl(stored | dict.fromkeys(tallies, "bigint")))
 

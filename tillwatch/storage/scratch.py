@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.storage.files import Files
+from tillwatch.operators.sizing import needs_shuffle
+from tillwatch.storage.files import Files, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,15 +29,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the cluster's shared folder. What is written there lasts until the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in the cluster's shared one. Unless removed earlier, it lasts until the application ends."""
     shared = _shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
+    files, application = Files(spark, shared), (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        folder = Files(spark, shared).new_folder(f"{shared}/tillwatch-")
+        folder = files.new_folder(f"{shared}/tillwatch-")
         folder.remove_at_exit()
         _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return files.new_folder(f"{_application_folders[application]}/{purpose}-")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark, purpose).path
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -49,3 +54,8 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute `rows` once and cut their lineage. The result has a measured size and can be pruned like any table."""
     return save(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def rereadable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """`rows` in a form that is cheap to read several times: as they are if a scan gives them, else materialized."""
+    return materialize(rows, purpose) if needs_shuffle(rows) else rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.cards import mask_6_4
 from tillwatch.functions.columns import json_object
-from tillwatch.functions.times import DAY_MS, floor_to, parse_time
+from tillwatch.functions.times import parse_time, week_bucket
 from tillwatch.operators.decoding import published_alerts
 from tillwatch.operators.summaries import first_per_key
 from tillwatch.schemas import ALERT_PAYLOAD, ARRIVAL, MESSAGE, ddl
@@ -20,9 +20,13 @@ ALERT_IDENTITY = ("alert_type", "card_number", "window_start", "first_time", "se
 
 
 def unique_transactions(arrivals: DataFrame) -> DataFrame:
-    """Each transaction of a stream once. Copies share their first arrival, so an id is soon safe to forget."""
+    """Each transaction of a stream once, written and forgotten as soon as the clock has passed its arrival.
+
+    Copies are equal in all columns, their first arrival included, so none can come after that. An aggregate merges
+    them before the shuffle, whereas `dropDuplicates` on a stream would send a storm of copies to a single task.
+    """
     clocked = with_arrival_clock(arrivals).where(F.col("transaction_id").isNotNull())
-    return clocked.dropDuplicatesWithinWatermark(["transaction_id"])
+    return clocked.groupBy(*arrivals.columns).count().drop("count")
 
 
 class UniqueAlerts:
@@ -32,17 +36,16 @@ class UniqueAlerts:
     that an alert is about, and a micro-batch is compared only with the periods that its own alerts are about.
     """
 
-    PERIOD_MS = 7 * DAY_MS
-
     def __init__(self, spark: SparkSession, path: str):
-        fields = {**{name: MESSAGE[name] for name in ARRIVAL}, **ALERT_PAYLOAD, "identity": "string", "period": "bigint"}
+        arrival = {name: MESSAGE[name] for name in ARRIVAL}
+        fields = {**arrival, **ALERT_PAYLOAD, "identity": "string", "period": "bigint"}
         self.table = Table(spark, path, ["period"], ddl(fields))
 
     def add(self, messages: DataFrame, batch: BatchId) -> None:
         """Store the alerts not seen before. Batches must come in order of arrival."""
         about = F.coalesce("window_start", F.unix_millis(parse_time("second_time")), F.lit(0))
         alerts = published_alerts(messages).withColumns(
-            {"identity": F.sha2(json_object(*ALERT_IDENTITY), 256), "period": floor_to(about, self.PERIOD_MS)}
+            {"identity": F.sha2(json_object(*ALERT_IDENTITY), 256), "period": week_bucket(about)}
         )
         with cached(first_per_key(alerts, ["identity"], ARRIVAL)) as firsts:
             periods = [(str(row.period),) for row in firsts.select("period").distinct().collect()]

@@ -15,7 +15,7 @@ from tillwatch.schemas import ddl
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.dataset import MICRO_BATCH_BYTES
 from tillwatch.storage.files import Files
-from tillwatch.storage.scratch import scratch_path
+from tillwatch.storage.scratch import scratch_folder, scratch_path
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.clock import ArrivalLog
 from tillwatch.streaming.job import Stage, StreamJob
@@ -45,8 +45,9 @@ class Replay:
             # A second file beside each checkpoint file guards against decay that a replay does not live to see.
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
+        self._copy = scratch_folder(spark, "replay-input")
+        self.log = ArrivalLog(spark, f"{self._copy.path}/released", rows.schema)
         self.folder = scratch_path(spark, "replay")
-        self.log = ArrivalLog(spark, f"{self.folder}/arrivals", rows.schema)
 
     def stream(self) -> DataFrame:
         return self.log.stream()
@@ -56,15 +57,19 @@ class Replay:
         job = StreamJob(f"{self.folder}/checkpoints", tiers, settings=self._settings)
         # Windows that a period closes are written along with the next one, not in a batch of their own.
         midway = replace(job, settings={**self._settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-        held = f"{self.folder}/held"
+        held = f"{self._copy.path}/held"
         numbered = with_period(self._rows, "received_at", self._periods)
-        spread(numbered.hint("rebalance", "period")).write.partitionBy("period").parquet(held)
+        lane = F.spark_partition_id() % self.log.spark.sparkContext.defaultParallelism
+        # About one file for each core and period, however the stored rows are laid out.
+        gathered = numbered.withColumn("lane", lane).hint("rebalance", "period", "lane").drop("lane")
+        spread(gathered).write.partitionBy("period").parquet(held)
         numbers = sorted(int(name.removeprefix("period=")) for name in Files(self.log.spark, held).names_in(held))
         for number in numbers:
             self.log.adopt(f"{held}/period={number}", BatchId("period", number))
             if number != numbers[-1]:
                 midway.drain()
         job.drain(final=True)
+        self._copy.remove()
 
 
 def replay_through(rows: DataFrame, query: Callable[[DataFrame], DataFrame], periods: int | None = None) -> DataFrame:

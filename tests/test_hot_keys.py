@@ -89,6 +89,13 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, no_bro
     assert_rows(lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+def test_a_lookup_too_large_to_broadcast_does_not_gather_the_hot_key(spark, no_broadcast):
+    facts = spark.range(90_000, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = lookup(facts, spark.range(90_000).toDF("key"), ["key"], "inner")
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    assert [row["count"] for row in tasks.collect()] == [5000] * 6
+
+
 def test_as_of_picks_the_greatest_version_written_by_then(spark, rows, no_broadcast):
     writes = [("hot", _chance.randrange(-20, 60), version) for version in range(200)] + [("cold 2", 25, 200)]
     history = spark.createDataFrame(writes, "key string, written bigint, version bigint")

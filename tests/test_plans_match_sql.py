@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import write_tables
@@ -15,21 +17,30 @@ def check(spark, folder, name):
     assert_matches_sql(all_plans()[name](spark, str(folder)), folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, data_root / "sf0.01", name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward):
+    """The selected comparisons, started ahead of their tests. One small plan alone leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(check, spark.newSession(), folders[case["tables"]], case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, awkward, name)
+def test_result(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize(
     "name",
     ["enriched_transactions", "stream_country_window_stats", "stream_live_lookups", "atm_radius_search", "card_masks"],
 )
-def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward, no_broadcast, name):
+def test_result_when_no_lookup_is_small_enough_to_broadcast(spark, awkward, no_broadcast, name):
     check(spark, awkward, name)
 
 
@@ -37,5 +48,5 @@ def test_when_no_lookup_is_small_enough_to_broadcast(spark, awkward, no_broadcas
     "name",
     ["headline_totals", "index_document_counts", "rule_backtest", "velocity_threshold_sweep", "stream_velocity_alerts"],
 )
-def test_on_empty_tables(spark, tmp_path, name):
+def test_result_on_empty_tables(spark, tmp_path, name):
     check(spark, write_tables(tmp_path, {}), name)

@@ -124,6 +124,13 @@ def test_an_anomaly_is_written_as_each_of_its_windows_closes(feed):
     assert feed.results().count() == 12
 
 
+def test_a_closed_log_refuses_rows_instead_of_dropping_them(feed):
+    feed.log.close()
+    feed.log.close()
+    with pytest.raises(RuntimeError, match="declared complete"):
+        feed.send(txn())
+
+
 def test_counters_expire_by_age_and_by_idleness(feed):
     counters = CardCounters(feed.log.stream(), str(feed.folder), shards=2)
     job = StreamJob(f"{feed.folder}/checkpoints", counters.tiers())

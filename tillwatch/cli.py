@@ -75,7 +75,7 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the downstream topics as documents."""
-    store = DocumentStore(spark, args.store, args.keep_all_alerts)
+    store = DocumentStore(spark, args.store, keep_all_alerts=not args.replace_alerts)
     _serve(spark, args, [[Stage("indexing", _input(spark, args), store.index_micro_batch)]])
 
 
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command(_index, _service_options)
     index.add_argument("--store", required=True, help="the folder of the document store")
-    index.add_argument("--keep-all-alerts", action="store_true", help="let no alert replace another")
+    index.add_argument("--replace-alerts", action="store_true", help="keep one alert per type and detection time")
 
     command(_run, _service_options, _lookup_options, _rule_options)
     command(_archive, _service_options).add_argument("--archive", required=True, help="the folder of the archive")

@@ -14,6 +14,7 @@ from tillwatch.storage.scratch import rereadable
 MAX_HOT_KEYS = 1000
 MAX_HOT_LOOKUP_ROWS = 100_000
 SALTS = 32
+_SKETCH_LANES = 1024
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,7 +62,13 @@ def _split_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold an outsized share of `facts`, from one pass with a fixed-size sketch."""
-    frequent = F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    counts, row_count = facts.agg(frequent, F.count("*")).first()
-    return [value for value, count in counts if count * MAX_HOT_KEYS > row_count]
+    """The hashes of the keys that hold an outsized share of `facts`, from one pass with sketches of fixed size.
+
+    The tasks' sketches are merged in many lanes, since one task could not take in those of a very large scan.
+    """
+    frequent = F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
+    lanes = facts.withColumn("_lane", F.spark_partition_id() % _SKETCH_LANES).groupBy("_lane")
+    counts = lanes.agg(frequent.alias("top"), F.count("*").alias("lane_rows")).select("lane_rows", F.inline("top"))
+    outsized = counts.where(F.col("count") * MAX_HOT_KEYS > F.col("lane_rows"))
+    hottest = outsized.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))
+    return [row.item for row in hottest.take(MAX_HOT_KEYS)]

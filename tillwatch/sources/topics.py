@@ -64,7 +64,14 @@ class FolderLog:
 
     def adopt(self, folder: str, batch: BatchId) -> None:
         """Add a batch that is already written to `folder` on the same file system."""
-        self._files.move(folder, f"{self.path}/{batch.stream}-{batch.number:012d}")
+        self._files.move(folder, self._folder_of(batch))
+
+    def holds(self, batch: BatchId) -> bool:
+        """Whether a batch has been added."""
+        return self._files.exists(self._folder_of(batch))
+
+    def _folder_of(self, batch: BatchId) -> str:
+        return f"{self.path}/{batch.stream}-{batch.number:012d}"
 
 
 class FolderTopic(FolderLog):

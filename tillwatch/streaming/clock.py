@@ -26,13 +26,20 @@ END_OF_TIME_MS = 9 * 10**15
 class ArrivalLog(FolderLog):
     """A log whose batches follow each other in order of `received_at`."""
 
+    _END = BatchId("end", 0)
+
+    def adopt(self, folder: str, batch: BatchId) -> None:
+        if self.holds(self._END) and not self.holds(batch):
+            raise RuntimeError(f"{self.path} was declared complete; further rows would all be too late")
+        super().adopt(folder, batch)
+
     def close(self) -> None:
         """Declare the log complete with an empty row at the end of time, which closes every window that reads it."""
         blank = self.read().where(F.lit(False))
         last_tick = self.spark.range(1, numPartitions=1).select(
             F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias("received_at")
         )
-        self.publish(blank.unionByName(last_tick, allowMissingColumns=True), BatchId("end", 0))
+        self.publish(blank.unionByName(last_tick, allowMissingColumns=True), self._END)
 
 
 def with_arrival_clock(arrivals: DataFrame, delay_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:

@@ -26,9 +26,9 @@ _MIN_BYTES_PER_TASK = 256 * 2**10
 
 def with_period(rows: DataFrame, time: str, periods: int) -> DataFrame:
     """Add `period`: numbers from 0 that cut `rows` into successive stretches of `time` of about equally many rows."""
-    micros = F.unix_micros(time)
+    micros = F.unix_micros(time).cast("double").alias("micros")
     fractions = [number / periods for number in range(1, periods)]
-    starts = (fractions and rows.agg(F.percentile_approx(micros, fractions)).first()[0]) or []
+    starts = rows.select(micros).approxQuantile("micros", fractions, 0.1 / periods)
     return with_place_in(rows, "period", F.lit(starts), micros, len(starts))
 
 

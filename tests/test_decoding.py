@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from random import Random
+
 from pyspark.sql import functions as F
 
-from tests.builders import message, messages
+from tests.builders import lookups, message, messages
 from tests.compare import assert_rows
 from tillwatch.operators.decoding import decode, has_field, has_value, value_of, violations
+from tillwatch.operators.quality import field_profile, stray_card_numbers
+from tillwatch.operators.screening import routed_messages
 from tillwatch.schemas import RAW_PAYLOAD, SCREENED_PAYLOAD
 
 
@@ -73,3 +78,58 @@ def test_filtering_on_validity_does_not_parse_again(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("parseJson") == 1
     assert plan.count("from_json(") == 1
+
+
+def hostile_payloads(count: int) -> list[str]:
+    """Objects with extreme values, a third of them damaged by one character."""
+    chance = Random(3)
+    values = [
+        *("0", "-0", "-0.0", "12.50", "1E+2", "1e-400", "1e308", "0.1" + "3" * 60, "9" * 38, "9" * 39, "9" * 300),
+        *("9223372036854775807", "-9223372036854775809", "null", "true", '""', '"NaN"', '"12"', '"\\u0000\\"\\\\"'),
+        *('"😀"', '"' + "x" * 3000 + '"', "[]", "{}", '{"": {"`": 1}}', '[1, "a", {"b": [2.5]}, null]'),
+        *(f"[{'9' * 38}, 0.{'1' * 37}]", "[" * 200 + "]" * 200, '[{"a": 1}, {"A": "x"}, {"a": [], "b": 1}]'),
+    ]
+    names = ["amount", "event_time", "city", "mcc", "latitude", "enrichment", "Amount", "", "a.b", "😀", "￮"]
+    payloads = []
+    for _ in range(count):
+        chosen = chance.sample(names, chance.randrange(5)) + [f"extra {n} {n}" for n in range(chance.choice([0, 0, 40]))]
+        text = "{" + ", ".join(f'"{name}": {"1" if " " in name else chance.choice(values)}' for name in chosen) + "}"
+        if chance.random() < 0.33:
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice('{}[]",:\\ \n\x00\x0c﻿/') + text[place + chance.randrange(2) :]
+        payloads.append(text)
+    return payloads
+
+
+def strict_object(payload: str) -> dict | None:
+    try:
+        parsed = json.loads(payload, parse_constant=int)
+    except ValueError:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def fits(value: object, declared: str) -> bool:
+    if declared == "bigint":
+        return type(value) is int and -(2**63) <= value < 2**63
+    return type(value) in ((int, float) if declared == "double" else (str,))
+
+
+def test_hostile_payloads_are_judged_as_a_strict_parser_judges_them(spark):
+    payloads, shown = hostile_payloads(4000), ("amount", "event_time", "city")
+    rows = decoded(spark, payloads).select("payload", "is_object", "valid", *(value_of(n, RAW_PAYLOAD) for n in shown))
+    for payload, is_object, valid, *values in rows.collect():
+        parsed = strict_object(payload)
+        given = {name: value for name, value in (parsed or {}).items() if name in RAW_PAYLOAD and value is not None}
+        usable = {name: value for name, value in given.items() if fits(value, RAW_PAYLOAD[name])}
+        usable |= {"amount": float(usable["amount"])} if "amount" in usable else {}
+        assert (is_object, valid) == (parsed is not None, parsed is not None and len(usable) == len(given)), payload
+        assert values == [usable.get(name) for name in shown], payload
+
+
+def test_no_hostile_payload_stops_screening_or_an_audit(spark):
+    sent = messages(spark, map(message, hostile_payloads(4000)))
+    for row in routed_messages(sent, lookups(spark)).where("route <> 'DEAD'").collect():
+        assert strict_object(row.payload)["enrichment"]["risk_level"], row.payload
+    assert field_profile(sent).collect()
+    assert stray_card_numbers(sent).count() < 10

@@ -9,11 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.builders import transactions, txn
 from tests.compare import assert_rows
+from tillwatch.operators.arrivals import with_trailing_activity
 from tillwatch.operators.graphs import connected_components
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import Sequences, as_of, lower_median
 from tillwatch.operators.trailing import trailing_sums
+from tillwatch.rules import AmountAnomalyRule
+from tillwatch.session import temporary_settings
+from tillwatch.storage.scratch import materialize
 
 _chance = Random(5)
 
@@ -96,6 +101,22 @@ def test_a_lookup_too_large_to_broadcast_does_not_gather_the_hot_key(spark, no_b
     assert [row["count"] for row in tasks.collect()] == [5000] * 6
 
 
+@pytest.mark.parametrize("query", [with_trailing_activity, AmountAnomalyRule().alerts])
+def test_the_joins_left_to_adaptive_execution_are_split(spark, no_broadcast, capsys, query):
+    distinct = [txn(amount=900.0), *(txn(card_number="quiet", amount=amount) for amount in (1.0, 1.0, 1.0, 800.0))]
+    copies = F.explode(F.sequence(F.lit(1), F.when(F.col("amount") == 900, 20_000).otherwise(1)))
+    storm = materialize(transactions(spark, distinct).withColumn("copy", copies).drop("copy").repartition(8))
+    in_small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, in_small):
+        result = query(storm)
+        result.collect()
+        result.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_as_of_picks_the_greatest_version_written_by_then(spark, rows, no_broadcast):
     writes = [("hot", _chance.randrange(-20, 60), version) for version in range(200)] + [("cold 2", 25, 200)]
     history = spark.createDataFrame(writes, "key string, written bigint, version bigint")

@@ -49,7 +49,7 @@ _ABSENT, _NULL = "---", "VOI"
 
 
 def decode(messages: DataFrame, fields: Fields) -> DataFrame:
-    """Parse each `payload` once, keep every message, and add:
+    """Decode each `payload` against `fields`, whose records nest one level at most. Keep every message and add:
 
     - `is_object`: whether the payload is exactly one JSON object;
     - `valid`: whether, besides, each of `fields` is absent, null or of its declared type;

@@ -167,4 +167,4 @@ def _interleave(facts: DataFrame, history: DataFrame, key: str, at: str, name: s
     asked = facts.where(F.col(key).isNotNull()).select(key, at)
     moments = history.unionByName(asked, allowMissingColumns=True).groupBy(key, at).agg(F.max(name).alias("_written"))
     answers = Sequences.of(moments, [key], [at]).with_running_max(**{name: "_written"}).rows()
-    return facts.join(answers.drop("_written"), [key, at], "left")
+    return lookup(facts, answers.where(F.col(name).isNotNull()).drop("_written"), [key, at])

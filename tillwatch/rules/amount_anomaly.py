@@ -93,6 +93,7 @@ class AmountAnomalyRule(Rule):
         )
         windows = self._alerting(self._windows_around(panes))
         candidates = paned.where(F.col("amount") > self.min_amount).select(*_CANDIDATE_COLUMNS, "pane")
+        # A large amount meets its own few windows. Adaptive execution splits a pane that has very many of them.
         return candidates.join(windows, ["card_number", "pane"])
 
     def _windows_around(self, panes: DataFrame) -> DataFrame:

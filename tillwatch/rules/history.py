@@ -13,7 +13,6 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import Sequences, lower_median
 from tillwatch.operators.summaries import without_copies
 from tillwatch.rules.base import severity
-from tillwatch.storage.scratch import materialize
 
 IN_PERSON_CHANNELS = ("POS", "ATM")
 
@@ -79,7 +78,7 @@ def category_outliers(
     amount, median = F.col("amount"), F.col("category_median")
     spending = transactions.where((amount > 0) & present("merchant_category"))
     purchases = without_copies(spending, "merchant_category", "amount")
-    medians = materialize(lower_median(purchases, ["merchant_category"], "amount", "category_median"), "medians")
+    medians = lower_median(purchases, ["merchant_category"], "amount", "category_median")
     large = lookup(purchases.where(amount > min_amount), medians, ["merchant_category"], "inner")
     return large.where(amount > median * factor).select(
         *purchases.columns,

@@ -51,7 +51,8 @@ class KeyedTable:
         """Take in a batch of writes."""
         added = self._history.append(writes.withColumn("bucket", self._bucket))
         if added.partitions:
-            touched = lookup(self._history.read(added.partitions), added.rows.select(self.key), [self.key], "left_semi")
+            keys = added.read().select(self.key)
+            touched = lookup(self._history.read(added.partitions), keys, [self.key], "left_semi")
             self.amend(last_per_key(touched.distinct(), [self.key], self._order, self._tallies))
 
     def amend(self, rows: DataFrame) -> None:

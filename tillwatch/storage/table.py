@@ -8,7 +8,7 @@ one writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -32,10 +32,10 @@ class BatchId(NamedTuple):
 
 
 class Appended(NamedTuple):
-    """The rows of one append as read back, and the partitions they went to."""
+    """The partitions that one append went to, and a way to read back just its rows."""
 
-    rows: DataFrame
     partitions: list[Partition]
+    read: Callable[[], DataFrame]
 
 
 class ClosedPartitionError(RuntimeError):
@@ -65,8 +65,9 @@ class Table:
         self.partition_by = list(partition_by)
         self._files = Files(spark, path)
         self._own: dict[str, OwnFolder] = {}
-        self._unwritten = _Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
-        self._known_number = len(self._files.names_in(f"{path}/versions"))
+        self._version = _Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
+        if versions := self._files.names_in(f"{path}/versions"):
+            self._version = _Version(**self._files.read_json(f"{path}/versions/{versions[-1]}"))
 
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows."""
@@ -90,7 +91,7 @@ class Table:
         if batch is None or self._latest().last_batches.get(batch.stream, -1) < batch.number:
             added = self._write_open(rows)
             self._commit(add=added, batch=batch)
-        return Appended(self._scan(added).drop("write"), sorted(set(map(_partition_of, added))))
+        return Appended(sorted(set(map(_partition_of, added))), lambda: self._scan(added).drop("write"))
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of the stored rows with the same `keys`, which must determine the partition.
@@ -153,11 +154,9 @@ class Table:
         return f"{self.path}/versions/{number:012d}.json"
 
     def _latest(self) -> _Version:
-        while self._files.exists(self._version_path(self._known_number + 1)):
-            self._known_number += 1
-        if not self._known_number:
-            return self._unwritten
-        return _Version(**self._files.read_json(self._version_path(self._known_number)))
+        while self._files.exists(newer := self._version_path(self._version.number + 1)):
+            self._version = _Version(**self._files.read_json(newer))
+        return self._version
 
     def _commit(
         self,
@@ -175,6 +174,7 @@ class Table:
             last_batches=before.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
         self._files.write_json(self._version_path(after.number), asdict(after))
+        self._version = after
 
     def _folders(self, partitions: Iterable[Partition] | None) -> list[str]:
         wanted = None if partitions is None else set(partitions)
@@ -209,7 +209,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         if self._latest().schema is None:
-            self._unwritten.schema = rows.schema.toNullable().jsonValue()
+            self._version.schema = rows.schema.toNullable().jsonValue()
         schema = self._schema()
         rows = rows.select(*schema.names)
         if rows.schema.simpleString() != schema.simpleString():

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.projections import with_place_in
@@ -32,6 +32,15 @@ def with_period(rows: DataFrame, time: str, periods: int) -> DataFrame:
     return with_place_in(rows, "period", F.lit(starts), micros, len(starts))
 
 
+def _replay_settings(spark: SparkSession, size: int) -> dict[str, str]:
+    return {
+        # Adaptive execution leaves stateful queries alone, so their tasks are fitted to the history here.
+        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
+        # A second file beside each checkpoint file guards against decay that a replay does not live to see.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+
+
 class Replay:
     """Stored rows as a stream. They come in `periods` micro-batches; by default enough to bound each one's size."""
 
@@ -39,12 +48,7 @@ class Replay:
         spark, size = rows.sparkSession, estimated_bytes(rows)
         self._rows = rows
         self._periods = periods or min(max(2, math.ceil(size / MICRO_BATCH_BYTES)), MAX_PERIODS)
-        self._settings = {
-            # Adaptive execution leaves stateful queries alone, so their tasks are fitted to the history here.
-            "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
-            # A second file beside each checkpoint file guards against decay that a replay does not live to see.
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        }
+        self._settings = _replay_settings(spark, size)
         self._copy = scratch_folder(spark, "replay-input")
         self.log = ArrivalLog(spark, f"{self._copy.path}/released", rows.schema)
         self.folder = scratch_path(spark, "replay")
@@ -57,19 +61,24 @@ class Replay:
         job = StreamJob(f"{self.folder}/checkpoints", tiers, settings=self._settings)
         # Windows that a period closes are written along with the next one, not in a batch of their own.
         midway = replace(job, settings={**self._settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-        held = f"{self._copy.path}/held"
+        folders = self._write_periods()
+        for number, folder in enumerate(folders, start=1):
+            self.log.adopt(folder, BatchId("period", number))
+            if number < len(folders):
+                midway.drain()
+        job.drain(final=True)
+        self._copy.remove()
+
+    def _write_periods(self) -> list[str]:
+        """Copy the rows into one folder for each period, and return the folders in order."""
+        spark, held = self.log.spark, f"{self._copy.path}/held"
         numbered = with_period(self._rows, "received_at", self._periods)
-        lane = F.spark_partition_id() % self.log.spark.sparkContext.defaultParallelism
         # About one file for each core and period, however the stored rows are laid out.
+        lane = F.spark_partition_id() % spark.sparkContext.defaultParallelism
         gathered = numbered.withColumn("lane", lane).hint("rebalance", "period", "lane").drop("lane")
         spread(gathered).write.partitionBy("period").parquet(held)
-        numbers = sorted(int(name.removeprefix("period=")) for name in Files(self.log.spark, held).names_in(held))
-        for number in numbers:
-            self.log.adopt(f"{held}/period={number}", BatchId("period", number))
-            if number != numbers[-1]:
-                midway.drain()
-        job.drain(final=True)
-        self._copy.remove()
+        names = sorted(Files(spark, held).names_in(held), key=lambda name: int(name.removeprefix("period=")))
+        return [f"{held}/{name}" for name in names]
 
 
 def replay_through(rows: DataFrame, query: Callable[[DataFrame], DataFrame], periods: int | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def hostile_payloads(count: int) -> list[str]:
     names = ["amount", "event_time", "city", "mcc", "latitude", "enrichment", "Amount", "", "a.b", "😀", "￮"]
     payloads = []
     for _ in range(count):
-        chosen = chance.sample(names, chance.randrange(5)) + [f"extra {n} {n}" for n in range(chance.choice([0, 0, 40]))]
+        chosen = chance.sample(names, chance.randrange(5)) + [f"extra {n}" for n in range(chance.choice([0, 0, 40]))]
         text = "{" + ", ".join(f'"{name}": {"1" if " " in name else chance.choice(values)}' for name in chosen) + "}"
         if chance.random() < 0.33:
             place = chance.randrange(len(text) + 1)

@@ -15,6 +15,7 @@ from tillwatch.operators.arrivals import with_trailing_activity
 from tillwatch.operators.graphs import connected_components
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import Sequences, as_of, lower_median
+from tillwatch.operators.projections import explode_range
 from tillwatch.operators.trailing import trailing_sums
 from tillwatch.rules import AmountAnomalyRule
 from tillwatch.session import temporary_settings
@@ -81,6 +82,12 @@ def test_a_huge_value_outside_the_span_leaves_no_trace(spark):
     assert_rows(sums.where("time = 12").select("total"), [(0.03,)])
 
 
+def test_a_long_range_is_exploded_without_gaps_or_repeats(spark):
+    ranges = spark.createDataFrame([(3, 75_004), (-9, -9)], "first bigint, last bigint")
+    numbers = explode_range(ranges, "number", "first", "last", 3).select("number")
+    assert_rows(numbers, [(number,) for number in [-9, *range(3, 75_005, 3)]])
+
+
 def test_the_median_is_the_lower_middle_value(rows):
     keys = {key for key, *_ in ROWS}
     expected = [(key, statistics.median_low(value for other, *_, value in ROWS if other == key)) for key in keys]

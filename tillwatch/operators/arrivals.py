@@ -12,6 +12,7 @@ from tillwatch.operators.aggregates import COUNTRY_WINDOW_MS
 from tillwatch.operators.enrichment import processed
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.ordering import Sequences
+from tillwatch.operators.projections import explode_range
 from tillwatch.operators.summaries import overall
 from tillwatch.operators.trailing import trailing_sums
 from tillwatch.rules import AmountAnomalyRule, VelocityRule
@@ -66,9 +67,8 @@ def throughput_log(transactions: DataFrame, blocklist: DataFrame, every: int = 5
     numbered = in_order.with_running_sum(last_number="copies", blocked_by_last=F.col("copies") * weight).rows()
     # The copies of a transaction take consecutive numbers, among which there may be several multiples.
     first_mark = floor_to(F.col("last_number") - F.col("copies"), every) + every
-    marks = numbered.where(first_mark <= F.col("last_number")).withColumn(
-        "processed", F.explode(F.sequence(first_mark, "last_number", F.lit(every)))
-    )
+    marked = numbered.withColumn("first_mark", first_mark).where("first_mark <= last_number")
+    marks = explode_range(marked, "processed", "first_mark", "last_number", every)
     elapsed = seconds_between(overall(in_order.rows(), F.min("received_at")), "received_at")
     return marks.select(
         "processed",

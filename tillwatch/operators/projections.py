@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NUMBERS_PER_STRETCH = 10_000
+
 
 def computed_once(rows: DataFrame, kept: Sequence[str], *expressions: str) -> DataFrame:
     """The `kept` columns and some costly SQL `expressions`, each with an alias.
@@ -28,3 +30,14 @@ def with_place_in(rows: DataFrame, name: str, ordered: Column, value: Column, lo
         found = f"_found + IF(get(_ordered, _found + {stride - 1}) <= _value, {stride}, 0)"
         search = search.withColumn("_found", F.expr(found))
     return computed_once(search, rows.columns, f"_found AS {name}")
+
+
+def explode_range(rows: DataFrame, name: str, first: str, last: str, step: int) -> DataFrame:
+    """Repeat each row with `name` going from its `first` to its `last` by `step`.
+
+    A range is first cut into stretches that are dealt out to all tasks, so it may be longer than an array can be.
+    """
+    stretch = step * _NUMBERS_PER_STRETCH
+    stretches = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(stretch)))).repartition(name)
+    stretch_end = F.least(F.col(name) + (stretch - 1), last)
+    return stretches.withColumn(name, F.explode(F.sequence(name, stretch_end, F.lit(step))))

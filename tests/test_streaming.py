@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,9 +15,11 @@ from tests.builders import (
     MASKED,
     STOLEN,
     T0,
+    arrow_table,
     block,
     instant,
     lookups,
+    merchant,
     message,
     messages,
     payload_of,
@@ -26,7 +30,7 @@ from tests.builders import (
 from tests.compare import assert_matches_sql, assert_rows
 from tillwatch.operators.enrichment import not_blocked
 from tillwatch.operators.metrics import gauges_per_minute
-from tillwatch.plans import live_sql
+from tillwatch.plans import estimates, learning, live, live_sql
 from tillwatch.rules import AmountAnomalyRule, GeoHopRule, VelocityRule
 from tillwatch.schemas import ENRICHED_TOPIC, TABLES, ddl
 from tillwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
@@ -186,6 +190,39 @@ def test_detection_survives_a_failure_and_counts_what_it_skips(spark, tmp_path,
     assert totals["transaction_count"] == 4 and totals["generated_at"] > T0
 
 
+def add_file(folder, table, rows):
+    """Let one of the input tables in `folder` grow by a file."""
+    (folder / f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet")
+
+
+def test_resumed_lookups_see_new_writes_and_leave_earlier_rows_alone(spark, tmp_path):
+    add_file(tmp_path, "merchant_registry", [merchant("shop", 1)])
+    for blocks, ms in (([], 10), ([block(CARD, 7, ms=20)], 20)):
+        add_file(tmp_path, "card_blocklist", blocks)
+        add_file(tmp_path, "card_transactions", [txn(ms - 1), txn(ms)])
+        checked = live.stream_live_lookups(spark, str(tmp_path), f"{tmp_path}/work")
+    assert_rows(checked.select("entry_id", "version_id"), [(None, 1)] * 3 + [(7, None)])
+
+
+def test_resumed_heavy_hitters_count_no_row_twice(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "card_transactions", [txn(card_number=None)] * 5)
+        board = estimates.stream_heavy_hitters(spark, str(tmp_path), f"{tmp_path}/work")
+    assert_rows(board, [("merchant", "shop", 10, 10)])
+
+
+def test_resumed_scoring_keeps_its_model(spark, tmp_path):
+    add_file(tmp_path, "merchant_registry", [])
+    add_file(tmp_path, "country_risk", [])
+    for flag in ("NORMAL", "SUSPICIOUS_VELOCITY"):
+        add_file(tmp_path, "card_transactions", [txn(risk_flag=flag)] * 9)
+        add_file(tmp_path, "raw_messages", [message({"amount": 10})])
+        scores = learning.stream_model_scoring(spark, str(tmp_path), f"{tmp_path}/work")
+    first, second = (row.fraud_probability for row in scores.collect())
+    assert first == second
+
+
 def test_a_job_gives_up_after_ten_retries(feed, retry_pauses):
     def refuse(rows, batch):
         raise ConnectionError("made up for the test")

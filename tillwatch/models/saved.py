@@ -20,3 +20,7 @@ class SavedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(**Files(spark, folder).read_json(f"{folder}/model.json"))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return Files(spark, folder).exists(f"{folder}/model.json")

@@ -29,9 +29,12 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.amount_percentiles(Dataset(spark, data_dir).transactions())
 
 
-def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards and merchants that hold a hundredth of the stream or more, tracked in state of fixed size."""
-    folder = scratch_path(spark, "heavy-hitters")
+def stream_heavy_hitters(spark: SparkSession, data_dir: str, work_folder: str | None = None) -> DataFrame:
+    """The cards and merchants that hold a hundredth of the stream or more, tracked in state of fixed size.
+
+    A further run with the same `work_folder` resumes with the files added since.
+    """
+    folder = work_folder or scratch_path(spark, "heavy-hitters")
     leaders = sketches.heavy_hitters(Dataset(spark, data_dir).stream("card_transactions"))
     board = Table(spark, f"{folder}/board", [], ddl(dict(leaders.dtypes)))
     stage = Stage("leaders", leaders, lambda rows, _: board.rewrite(board.partitions(), rows), output_mode="complete")

@@ -61,11 +61,15 @@ def fraud_classifier(spark: SparkSession, data_dir: str, held_out: timedelta = t
     return scored.select("transaction_id", split, "label", "fraud_probability")
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the raw message stream with a saved model that needs only a transaction's own fields."""
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "scoring")
-    examples = with_own_features(labelled(data.transactions()), data.risk_tables()).select("label", *OWN_FEATURES)
-    FraudClassifier.fit(materialize(examples, "examples"), OWN_FEATURES).save(spark, f"{folder}/model")
+def stream_model_scoring(spark: SparkSession, data_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Score the raw message stream with a saved model that needs only a transaction's own fields.
+
+    A further run with the same `work_folder` keeps the model and resumes with the files added since.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder or scratch_path(spark, "scoring")
+    if not FraudClassifier.is_saved(spark, f"{folder}/model"):
+        examples = with_own_features(labelled(data.transactions()), data.risk_tables()).select("label", *OWN_FEATURES)
+        FraudClassifier.fit(materialize(examples, "examples"), OWN_FEATURES).save(spark, f"{folder}/model")
 
     model = FraudClassifier.load(spark, f"{folder}/model")
     live = typed_transactions(decode(data.stream("raw_messages"), RAW_PAYLOAD))

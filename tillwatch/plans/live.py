@@ -112,9 +112,12 @@ def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique.table.read().select("partition_id", "msg_offset", *fields)
 
 
-def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stream against a blocklist and a registry that keep changing, each row as of its own arrival."""
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "live-lookups")
+def stream_live_lookups(spark: SparkSession, data_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Check the stream against a blocklist and a registry that keep changing, each row as of its own arrival.
+
+    A further run with the same `work_folder` resumes with the files added since.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder or scratch_path(spark, "live-lookups")
     output = Table(spark, f"{folder}/checked", [], ddl(LOOKUPS_AT_ARRIVAL))
 
     def check(transactions: DataFrame, batch: BatchId) -> None:

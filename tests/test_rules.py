@@ -136,5 +136,7 @@ def test_a_further_rule_joins_the_feed(spark):
 def test_settings_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="multiple of slide_ms"):
         AmountAnomalyRule(slide_ms=7 * 60_000)
+    with pytest.raises(ValueError, match="slides_per_report"):
+        AmountAnomalyRule(slides_per_report=0)
     with pytest.raises(ValueError, match="report_ms"):
         GeoHopRule(report_ms=150)

@@ -55,6 +55,8 @@ class AmountAnomalyRule(Rule):
     def __post_init__(self) -> None:
         if self.slide_ms <= 0 or self.window_ms % self.slide_ms:
             raise ValueError("window_ms must be a multiple of slide_ms")
+        if self.slides_per_report < 1:
+            raise ValueError("slides_per_report must be at least 1")
 
     def find(self, events: DataFrame) -> DataFrame:
         candidates = self._live_candidates(events) if events.isStreaming else self._stored_candidates(events)

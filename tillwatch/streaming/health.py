@@ -18,6 +18,8 @@ class HealthRecorder:
     """Appends a set of readings for each query to the Parquet folder `path`, at most every `every_seconds`.
 
     A query that is down is recorded at once. Counters start from 0 with each recorder, which reads as a reset.
+    Every micro-batch ends in a checkpoint, so the checkpoint gauges hold the last batch's duration and state size.
+    Heap, processor, output and failed-checkpoint readings are not taken; they must come from cluster monitoring.
     """
 
     def __init__(self, spark: SparkSession, path: str, every_seconds: float = 15):

@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass shuffles the nodes by a fresh hash and merges every node into the least one in its neighbourhood.
     That removes a constant share of them whatever the graph's shape, so even a long chain is done in a
-    logarithmic number of ever smaller passes.
+    logarithmic number of ever smaller passes. The first pass goes by the nodes' own order, which at once settles
+    every star around a least node, the form in which callers link the members of a group.
     """
     merges = []
     edges = materialize(_simple(edges), "edges")
@@ -44,7 +45,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def shuffled(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(shuffled("a"), shuffled("b")).alias("to"))
     return offers.groupBy("node").agg(F.min("to")["node"].alias("component"))

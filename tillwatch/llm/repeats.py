@@ -15,7 +15,7 @@ Hashes only choose what is compared. Every repeat is confirmed on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 
@@ -74,14 +74,23 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_rows: int =
     return joined.withColumn("repeats", F.coalesce(runs, F.array().cast(_SPANS))).drop(key, runs)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The rows with their repeats cut out of `text`. A character that is only partly repeated stays, as does a null."""
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, only: Callable[[Column], Column] = lambda _: F.lit(True)
+) -> DataFrame:
+    """The rows with their repeats cut out of `text`, or `only` those whose text meets a condition.
+
+    A character that is only partly repeated stays, as does a null text.
+    """
     rows = find_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), min_bytes)
 
     def on_characters(span: Column) -> Column:
         return F.struct(_boundary(span["begin"], 1).alias("begin"), _boundary(span["end"], -1).alias("end"))
 
-    spans = F.filter(F.transform("repeats", on_characters), lambda span: span["begin"] < span["end"])
+    def is_cut(span: Column) -> Column:
+        begin, end = span["begin"], span["end"]
+        return (begin < end) & only(_between(F.col("bytes"), begin, end).cast("string"))
+
+    spans = F.filter(F.transform("repeats", on_characters), is_cut)
     text = F.when(F.col("text").isNotNull(), bytes_outside(F.col("bytes"), F.col("spans")).cast("string"))
     rows = rows.withColumn("bytes", text_bytes()).withColumn("spans", spans)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables, write_tables
 from tests.builders import lookups, transactions, txn
 from tests.compare import run_sql
 from tillwatch.functions.risk import PARTS
-from tillwatch.models.classifier import fit_risk_weights
+from tillwatch.models.classifier import FraudClassifier, fit_risk_weights
 from tillwatch.operators.enrichment import with_risk
 from tillwatch.plans import learning
 from tillwatch.plans import shared_sql as sql
@@ -62,6 +62,13 @@ def test_the_classifier_sees_neither_held_out_labels_nor_later_rows(spark, awkwa
     assert list(before.index[~np.isclose(before, after, rtol=0, atol=1e-12)]) == [last["transaction_id"]]
 
 
+@pytest.mark.parametrize(("labels", "probability"), [([0] * 8, 0.1), ([1] * 8, 0.9), ([], 0.5), ([0, 0, 0, 1], 0.25)])
+def test_the_classifier_learns_from_its_rows_alone_and_is_constant_if_a_label_is_absent(spark, labels, probability):
+    examples = spark.createDataFrame([(label, 0.0) for label in labels], "label int, feature double")
+    scored = FraudClassifier.fit(examples, ["feature"]).score(spark.range(1).selectExpr("5.0D AS feature"))
+    assert scored.first().fraud_probability == pytest.approx(probability, abs=1e-4)
+
+
 def test_the_stream_model_ranks_messages_it_has_not_seen_well(spark, sample):
     statement = f"SELECT partition_id, msg_offset, payload, {sql.LABEL} AS label FROM {sql.RAW} WHERE valid"
     known = run_sql(sample, statement)

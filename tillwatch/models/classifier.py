@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,11 +35,13 @@ class FraudClassifier(SavedModel):
     def fit(cls, examples: DataFrame, features: Sequence[str], penalty: float = 1e-4) -> FraudClassifier:
         """Fit to rows that have a `label` of 0 or 1.
 
-        One blank example of each label acts as a faint prior, so that history without any fraud, or without any
-        labels at all, still gives a model.
+        History that lacks one of the labels says nothing about any feature. It gives a constant model, with the
+        share of fraud by Laplace's rule of succession.
         """
-        prior = examples.sparkSession.range(2, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
-        vectors = _as_vectors(examples.select("label", *features).union(prior), features)
+        rows, frauds = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if frauds in (0, rows):
+            return cls(math.log((frauds + 1) / (rows - frauds + 1)), dict.fromkeys(features, 0.0))
+        vectors = _as_vectors(examples.select("label", *features), features)
         model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors)
         # Further digits only reflect the order in which tasks finished.
         weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()

@@ -7,7 +7,15 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, sample_rows, with_clashing_columns
+from tests.llm.texts import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tillwatch.llm.boosting import fit_trees
 from tillwatch.llm.dom import Forest
 from tillwatch.llm.layouts import example_page
@@ -33,6 +41,8 @@ PAGES = {
         <form><label>Your address</label><input></form></article>""",
     "framed by a form": f"""<form id="aspnetForm"><div id="topMenu">{MENU}</div><div id="mainContent">{STORY}</div>
         <div id="footer">Contact us</div></form>""",
+    "long thread": f"""<div class="main-nav">{MENU}</div><article class="post tag-social">{STORY}</article>
+        <div class="post-comments">{f"<div><p>{OTHER}</p></div>" * 30}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Imprint</a> <a href='/'>Privacy</a></table>",
     "no names": f"<div><div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div><div>© Site</div>",
 }
@@ -72,6 +82,7 @@ def test_generated_layouts_that_the_model_never_saw(spark):
         ("<div>a<p>b</p>c<hr>d</div>", ["a", "b", "c", "d"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><svg><g>x</g></svg>a", ["a"]),
         ("<div hidden><div>x</div>y</div><p style='display: none'>z<p>a<ul><li hidden>z</ul>b", ["a", "b"]),
+        ("<div>a<button>x</div><ul><li hidden><ul><li>y</ul><li>b</ul>", ["a", "b"]),
         ("<p><b>a<p>b</i></div>c<![odd]><p", ["a", "b", "c"]),
     ],
 )
@@ -83,7 +94,8 @@ def test_decoding_finds_the_best_choice_without_contradictions():
     forest = Forest(["<div><p>a<p>b</div><div><div><p>c<p>d</div><p>e</div>"])
     children = [np.flatnonzero((forest.parents == node) & (forest.depths > 0)) for node in range(len(forest.texts))]
     choices = map(np.array, product([False, True], repeat=len(children)))
-    consistent = [kept for kept in choices if all(kept[n] == kept[own].any() for n, own in enumerate(children) if len(own))]
+    containers = [(node, own) for node, own in enumerate(children) if len(own)]
+    consistent = [kept for kept in choices if all(kept[node] == kept[own].any() for node, own in containers)]
     for log_odds in np.random.default_rng(0).normal(size=(100, len(children))):
         assert (decode(forest, log_odds) == max(consistent, key=log_odds.dot)).all()
 
@@ -95,7 +107,7 @@ def test_boosted_trees_learn_an_interaction():
 
 
 def test_a_model_can_be_fitted_to_a_site_that_defies_convention(spark):
-    examples = [(f"<article>{prose(n)}</article><aside>{prose(-n - 1, 9)}</aside>", prose(-n - 1, 9)) for n in range(40)]
+    examples = [(f"<article>{prose(n)}</article><aside>{prose(n, 9)}</aside>", prose(n, 9)) for n in range(40)]
     model = fit_extractor(spark.createDataFrame([*examples[1:], (None, "")], "html string, text string"), max_pages=30)
     assert extracted(spark, [examples[0][0]], model) == [examples[0][1]]
 

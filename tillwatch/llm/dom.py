@@ -78,13 +78,13 @@ class _Node:
 class _Outliner(HTMLParser):
     """Appends one page's nodes in document order: a root, the blocks that hold text, and the runs of text in them.
 
-    A block with nothing but one run is that run. Inline elements end with their block, as stray ones should.
+    A block with nothing but one run is that run. Inline and unseen elements that are left open end with their block.
     """
 
     def __init__(self, nodes: list[_Node]):
         super().__init__()
         self._nodes, self._blocks, self._open = nodes, [("", len(nodes))], Counter()
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._unseen_tag, self._open_unseen = "", Counter()
         self._parts, self._link_chars, self._inline_tags, self._in_link = [], 0, 0, False
         self._wrapper, self._wrapped = ("", 0), 0
         nodes.append(_Node(len(nodes), 0, 0))
@@ -97,18 +97,19 @@ class _Outliner(HTMLParser):
             self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            if not (self._unseen_tag in _ENDS.get(tag, ()) or self._unseen_tag == "p" and tag in _BLOCKS):
-                self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag:
+            is_ended = self._unseen_tag in _ENDS.get(tag, ()) or self._unseen_tag == "p" and tag in _BLOCKS
+            if not is_ended or any(self._open_unseen[inner] for inner in ("dl", "ol", "table", "ul")):
+                self._open_unseen[tag] += 1
                 return
-            self._unseen_depth = 0
+            self._unseen_tag = ""
         if tag in _VOID:
             if tag == "br":
                 self._parts.append(" ")
             elif tag == "hr":
                 self._end_run()
         elif tag in _UNSEEN or attrs and tag not in ("html", "body") and _is_hidden(dict(attrs)):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         else:
             names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
             if tag in _BLOCKS:
@@ -117,11 +118,12 @@ class _Outliner(HTMLParser):
                 self._start_inline(tag, names)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
-            if tag != self._blocks[-1][0] or self._unseen_tag not in ("p", "span", *_ENDS) or tag == self._unseen_tag:
-                return
-            self._unseen_depth = 0
+        if self._unseen_tag and (self._open_unseen[tag] or not self._open[tag]):
+            self._open_unseen[tag] = max(0, self._open_unseen[tag] - 1)
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
+            return
+        self._unseen_tag = ""
         if self._open[tag]:
             while self._end_block() != tag:
                 pass
@@ -132,7 +134,7 @@ class _Outliner(HTMLParser):
             self._wrapper = ("", 0)
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth and (self._parts or not data.isspace()):
+        if not self._unseen_tag and (self._parts or not data.isspace()):
             if not data.isspace():
                 self._wrapped = self._wrapper[1] & (self._wrapped if self._parts else -1)
             self._parts.append(data)
@@ -216,9 +218,10 @@ class Forest:
         prose_share = self.in_subtree(marks["prose"] * self.chars) / chars
         articles, titles = self.in_subtree(marks["article"]), self.in_subtree(marks["title"])
 
-        # A form or a "has-sidebar" wrapper around the page's own title frames the page, and is not furniture.
-        suspect = marks["furniture"] | marks["furniture_word"]
-        frames = (titles + self.in_subtree(marks["main"]) > 0) & (2 * chars > chars[root])
+        # A form, a "has-sidebar" wrapper or an article tagged "social" is no furniture if the page is built around it.
+        suspect, anchors = marks["furniture"] | marks["furniture_word"], titles + self.in_subtree(marks["main"])
+        is_centre = (anchors > 0) | (articles > 0) & (articles == articles[root]) & (anchors[root] == 0)
+        frames = is_centre & (2 * chars > chars[root]) | (anchors > 0) & (marks["article"] + marks["main"] > 0)
         in_furniture = self.on_path(suspect * ~frames) > 0
         in_article = self.on_path(marks["article"] * ~in_furniture) > 0
         in_header = self.on_path(marks["header"] * ~frames) > 0

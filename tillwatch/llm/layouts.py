@@ -121,7 +121,8 @@ class _Layout:
             return f"<div>{inner}</div>"
         if self._style == "semantic" and tag != "div" and self._chance(0.85):
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{self._random.choice(sorted(names))}">{inner}</div>'
+        prefix = self._some(lambda: f"{self._random.choice(sorted(CONTENT_WORDS))}-", chance=0.15)
+        return f'<div class="{prefix}{self._random.choice(sorted(names))}">{inner}</div>'
 
     def _wrapped(self, inner: str) -> str:
         depth = self._random.choice([0, 0, 0, 1, 2, 4])

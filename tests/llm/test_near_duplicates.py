@@ -64,8 +64,10 @@ def test_pruning_drops_distant_pairs_and_no_pair_at_the_threshold():
 
 def test_one_row_of_each_class_stays_in_odd_tables(spark):
     texts = [prose(1), prose(1), prose(1, 99), prose(1, 98), prose(2), prose(3), None, None]
-    rows = drop_near_duplicates(with_clashing_columns(documents(spark, texts, [1, 1, 2, None, 2, None, 3, 4]))).collect()
-    assert Counter(row[:2] for row in rows) == Counter([(1, prose(1)), (2, prose(2)), (None, prose(3)), (3, None), (4, None)])
+    docs = with_clashing_columns(documents(spark, texts, [1, 1, 2, None, 2, None, 3, 4]))
+    rows = drop_near_duplicates(docs).collect()
+    wanted = [(1, prose(1)), (2, prose(2)), (None, prose(3)), (3, None), (4, None)]
+    assert Counter(row[:2] for row in rows) == Counter(wanted)
     assert keeps_clashing_columns(rows)
 
 

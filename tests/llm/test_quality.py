@@ -34,11 +34,12 @@ def plain_figures(text: str | None) -> tuple:
 
 def test_report_agrees_with_plain_counting(spark, tmp_path):
     random = Random(0)
-    jumbles = ["".join(random.choices(["a", "é", "#", " ", " ", "\n", "\r", "\x1f"], k=k)) for k in range(300)]
+    jumbles = ["".join(random.choices(["a", "é", "#", "!", " ", " ", "\n", "\r", "\x1f"], k=k)) for k in range(300)]
     half, over_half = (f"{prose(1, 15)} {prose(2, fresh)} {prose(1, 15)}" for fresh in (30, 29))
     texts = [*ODD_TEXTS, *jumbles, prose(3, 60_000), prose(4, 49), prose(4, 50), half, over_half]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, None), (None, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    unusable = spark.createDataFrame([(1, None), (None, 0)], "doc_id long, quality int")
+    unusable.write.parquet(f"{tmp_path}/labels.parquet")
     rows = by_id(quality_report(spark, str(tmp_path)))
     assert [tuple(row[1:7]) for row in rows] == [plain_figures(text) for text in texts]
     assert [row.kept for row in rows[-4:]] == [False, True, True, False]
@@ -77,7 +78,7 @@ def test_odd_tables(spark):
     docs = with_clashing_columns(documents(spark, [prose(1), prose(1), prose(2), None], [1, 1, None, 2]))
     docs = docs.selectExpr("*", "'mine' AS kept", "'mine' AS n_words")
     kept = by_id(drop_low_quality(docs, DecisionList()))
-    assert [(row.doc_id, row.kept, row.n_words) for row in kept] == [(doc_id, "mine", "mine") for doc_id in (1, 1, None)]
+    assert [(row.doc_id, row.kept, row.n_words) for row in kept] == [(n, "mine", "mine") for n in (1, 1, None)]
     assert keeps_clashing_columns(kept)
     empty = documents(spark, [])
     assert judge_quality(empty, fit_quality_rules(empty, empty.selectExpr("doc_id", "0 AS quality"))).collect() == []

@@ -44,7 +44,8 @@ def test_multikey_quicksort_orders_strings_and_measures_common_prefixes():
 @pytest.mark.parametrize(("letters", "length"), [("ab", 14), ("aaaaab", 32)])
 def test_dense_chance_repeats_across_bucket_boundaries(spark, letters, length):
     random = Random(length)
-    assert_exact(spark, ["".join(random.choices(letters, k=random.randint(0, 4 * length))) for _ in range(150)], length, 60)
+    texts = ["".join(random.choices(letters, k=random.randint(0, 4 * length))) for _ in range(150)]
+    assert_exact(spark, texts, length, 60)
 
 
 def test_a_passage_in_most_documents_fills_several_buckets(spark):

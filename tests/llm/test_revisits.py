@@ -26,7 +26,8 @@ def response(name, page, second, headers=TAG, **changes):
 
 
 def revisit(name, page, second, headers=TAG, **changes):
-    return response(name, page, second, headers, warc_type="revisit", profile=PROFILE, status=None, payload=None) | changes
+    bodiless = {"warc_type": "revisit", "profile": PROFILE, "status": None, "payload": None}
+    return response(name, page, second, headers) | bodiless | changes
 
 
 def resolved(spark, records, **settings):
@@ -104,11 +105,12 @@ def test_files_are_read_and_permitted_headers_merged(spark, tmp_path):
     body = b"\xff\r\n\r\nWARC/1.1\r\n" * 100_000
     stored = b'HTTP/1.1 200 OK\r\nETag: "1"\r\nContent-Length: 7\r\nLink: a\r\nLink: b\r\nVary: x,\r\n y\r\n\r\n' + body
     fresh = b'HTTP/1.1 304 Same\r\netag: "1"\r\nContent-Length: 0\r\nLINK: c\r\nConnection: Hop\r\nHop: 1\r\n\r\n'
-    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(record("warcinfo", 1, b"")) + gzip.compress(record("response", 2, stored)))
+    members = record("warcinfo", 1, b""), record("response", 2, stored)
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     # This file is deliberately cut short.
     (tmp_path / "two.warc").write_bytes(record("revisit", 3, fresh) + record("response", 4, stored)[:400])
     records = read_warc(spark, str(tmp_path))
-    assert sorted(row[0] for row in records.select("warc_type").collect()) == ["damaged", "response", "revisit", "warcinfo"]
+    assert sorted(row.warc_type for row in records.collect()) == ["damaged", "response", "revisit", "warcinfo"]
     (row,) = resolve_revisits(records).collect()
     assert (row.record_id, row.original_id, row.payload) == ("<urn:3>", "<urn:2>", body)
     assert row.headers == [("Content-Length", "7"), ("Vary", "x, y"), ("etag", '"1"'), ("LINK", "c")]

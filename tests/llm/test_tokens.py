@@ -14,7 +14,8 @@ from tillwatch.llm.token_counts import count_tokens
 from tillwatch.llm.vocabulary import load_vocabulary, read_tokenizer, tokenizer_path
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\xad  　́▁", *"  aesİΣßé'1²;!-日🙂", "'ll", "<|endoftext|>", "</s>", "the"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\xad\u180e\u2003\u2028\u3000\u0301\u2581", *"  aesİΣßé'1²;!-”。の日🙂"]
+PARTS += ["'ll", "<|endoftext|>", "</s>", "the"]
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -55,7 +56,8 @@ def test_counts_in_small_batches_with_odd_and_long_texts(spark, name):
 
 def test_report_marks_texts_beyond_a_window(spark, tmp_path):
     documents(spark, ["a " * 2048, "a " * 2049, None]).write.parquet(f"{tmp_path}/documents.parquet")
-    assert by_id(token_report(spark, str(tmp_path))) == [(0, 4096, 2048, False), (1, 4098, 2049, True), (2, 0, 0, False)]
+    rows = by_id(token_report(spark, str(tmp_path)))
+    assert rows == [(0, 4096, 2048, False), (1, 4098, 2049, True), (2, 0, 0, False)]
 
 
 def test_odd_tables(spark):

@@ -81,8 +81,8 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Train on `text` and `lang`. Rows without a language or a letter are ignored; if all are, there is no model.
 
-    The driver sees one excerpt of 1,024 characters from each of at most `max_examples` documents, shared equally
-    among the languages. Raise `filters_per_width` and `steps` to tell many languages apart.
+    The driver sees one excerpt of 1,024 characters from each of at most `max_examples` distinct texts, shared
+    equally among the languages. Raise `filters_per_width` and `steps` to tell many languages apart.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = dict(labelled.select("lang").groupBy("lang").count().take(max_examples + 1))
@@ -91,11 +91,11 @@ def fit_language_model(
     if not sizes:
         return None
     shares = ((F.lit(lang), F.lit(max_examples / len(sizes) / size)) for lang, size in sizes.items())
-    drawn = labelled.select("lang", "text", (lottery_number("text") / F.create_map(*chain(*shares))[F.col("lang")]))
-    drawn = drawn.toDF("lang", "text", "ticket").where((F.col("ticket") < 1) & _has_letter())
+    ticket = lottery_number("text") / F.create_map(*chain(*shares))[F.col("lang")]
+    drawn = labelled.select("lang", "text", ticket.alias("ticket")).where((F.col("ticket") < 1) & _has_letter())
     begin = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1) + 1
     excerpts = drawn.withColumn("text", F.substring(valid_text(), begin, _EXCERPT_CHARS))
-    sample = excerpts.orderBy("ticket", "lang").limit(max_examples).toArrow()
+    sample = excerpts.distinct().orderBy("ticket", "lang").limit(max_examples).toArrow()
     if not sample.num_rows:
         return None
     return _train(sample["text"].combine_chunks(), sample["lang"].to_pylist(), filters_per_width, steps)

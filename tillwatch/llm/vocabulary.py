@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -29,6 +30,8 @@ MAX_FILE_BYTES = 2**26
 _CALL_BYTES = 2**16
 # Awkward text on which every shortcut must agree with the plain use of the tokenizer.
 _PROBE = "It's of the  12345 Größe,\tΟΔΟΣ é ́x;\r\n\n  if (a) {\n}\n'll 日本語 <|endoftext|> </s> a  b. \n"
+# As numbers, the UTF-8 of white space beyond ASCII, of what older Unicode counted as such, and of SentencePiece's own.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c in "\u180e\u2581"]
 # How byte-level vocabularies split text before merging.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A short Latin word after one separator. All versions of Unicode agree on its characters, and such words can be joined.
@@ -62,13 +65,13 @@ def safe_boundaries(data: bytes | memoryview) -> np.ndarray:
     last = values[places + 2]
     safe = (last > 0x20) & (last < 0x7F)
     wide = np.flatnonzero(last >= 0x80)
-    # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    second_last, third_last = values[places[wide] + 1], values[places[wide]]
-    safe[wide] = (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    last_two = values[places[wide] + 1].astype(np.int64) << 8 | last[wide]
+    last_three = values[places[wide]].astype(np.int64) << 16 | last_two
+    safe[wide] = ~np.isin(last_two, _WIDE_SPACES) & ~np.isin(last_three, _WIDE_SPACES)
     return places[safe]
 
 
-class Vocabulary:
+class Vocabulary(ABC):
     """A tokenizer without begin, end or added tokens, truncation or padding."""
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -116,8 +119,9 @@ class Vocabulary:
     def _lengths(self, pieces: list[str]) -> Iterator[int]:
         return map(len, self._ids(pieces))
 
+    @abstractmethod
     def _ids(self, pieces: list[str]) -> Sequence[list[int]]:
-        raise NotImplementedError
+        """What the tokenizer makes of each piece."""
 
 
 def _calls(pieces: pa.Array) -> Iterator[list[str]]:

@@ -16,6 +16,7 @@ from tests.llm.texts import (
     with_clashing_columns,
     words,
 )
+from tillwatch.llm import near_duplicates
 from tillwatch.llm.minhash import Similarity
 from tillwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tillwatch.llm.plans import near_duplicate_report
@@ -29,8 +30,9 @@ def classes_of_all_pairs(texts: list[str | None]) -> list[tuple]:
         for before, other in enumerate(sets[:at]):
             if 4 * len(one) <= 5 * len(other) and (both := len(one & other)) and 5 * both >= 4 * len(one | other):
                 links.update([at, before])
-                for member in (merged := classes[at] | classes[before]):
-                    classes[member] = merged
+                if classes[at] is not classes[before]:
+                    for member in (merged := classes[at] | classes[before]):
+                        classes[member] = merged
     return [(at, min(members), len(members), links[at]) for at, members in enumerate(classes)]
 
 
@@ -53,6 +55,21 @@ def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark):
     assert by_id(near_duplicate_classes(documents(spark, texts), block_nodes=16)) == classes_of_all_pairs(texts)
 
 
+def test_dropping_finds_every_class_without_pairing_all_blocks_of_a_large_group(spark, monkeypatch):
+    random, tile_counts, make_tiles = Random(1), [], near_duplicates._tiles
+
+    def counting_tiles(members):
+        tile_counts.append(make_tiles(members.where("band = 0")).count())
+        return make_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    outsiders = [edited(words(1, 200), random, 6) for _ in range(10)]
+    texts = [*(edited(words(1, 200), random, 1) for _ in range(400)), *outsiders, *(f"{text} x" for text in outsiders)]
+    kept = drop_near_duplicates(documents(spark, texts), block_nodes=8).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({leader for _, leader, _, _ in classes_of_all_pairs(texts)})
+    assert len(kept) > 1 and sum(tile_counts) < 4 * 400 / 8
+
+
 def test_pruning_drops_distant_pairs_and_no_pair_at_the_threshold():
     def share_left(shared_words: int) -> float:
         texts = pa.array(text for seed in range(200) for text in (prose(seed, 104), prose(seed, shared_words)))

@@ -6,11 +6,13 @@
 3. Each tile drops its implausible pairs on signatures alone. Only the nodes that are left fetch their texts.
 4. The tile verifies those pairs and returns one row for each node, never one for each pair: its links there and
    one node that it is connected to. Connected components join the tiles' classes.
+
+Counting links takes every tile of a bucket. Classes alone do not, and cost a group of near copies linear work.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from tillwatch.operators.joins import lookup
 BLOCK_NODES = 2048
 # A text counts as one node for every so many of its shingles, so that a block is bounded in bytes as well.
 _SHINGLES_PER_NODE = 512
+_BUCKET = ("value", "band")
 
 
 def near_duplicate_classes(
@@ -36,42 +39,95 @@ def near_duplicate_classes(
     `n_links` counts the other rows that are similar enough, copies and repeated rows included. A class is all that
     chains of links connect, and is named by its least `doc_id`. A text without words is linked to nothing.
     """
-    return _classes(docs, similarity, block_nodes).select("doc_id", "class_id", "class_size", "n_links")
+    join = _SelfJoin(docs, similarity, block_nodes)
+    links = join.all_links()
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    rows = join.classes(_components(links).join(totals, "node"))
+    return rows.selectExpr("doc_id", "class_id", "class_size", "nvl(copies - 1, 0) + nvl(links, 0) AS n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """The row of least `doc_id` of each class, unchanged. Of rows equal in id and text, one stays."""
-    leaders = _classes(docs, similarity, BLOCK_NODES).where("is_leader").select("key")
+    join = _SelfJoin(docs, similarity, block_nodes)
+    leaders = join.classes(join.components()).where("is_leader").select("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
     return once.join(leaders.distinct(), "key", "left_semi").select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), "doc_id", valid_text().alias("text"))
-    sketched = texts.select("key", "doc_id", over_texts(similarity.sketch, F.col("text"), SKETCH).alias("sketch"))
-    sketches = checkpointed(sketched.select("key", "doc_id", "sketch.*"), "sketches")
-    nodes = checkpointed(_nodes(sketches), "nodes")
-    tiles = _pruned(_candidate_tiles(nodes, block_nodes), nodes, similarity)
-    links = checkpointed(_verified(tiles, texts, similarity), "links")
-
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = nodes.join(totals, "node", "left").join(components, "node", "left")
-    placed = placed.selectExpr(
-        "digest", "first", "copies", "coalesce(component, node) AS component", "copies - 1 + nvl(links, 0) AS links"
-    )
-    placed = checkpointed(placed, "placed")
-    classes = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("members"))
-    rows = lookup(sketches.select("key", "doc_id", "digest"), lookup(placed, classes, ["component"]), ["digest"])
-    return rows.selectExpr(
-        "key",
-        "doc_id",
-        "nvl(leader.key, key) = key AS is_leader",
-        "nvl(leader.doc_id, doc_id) AS class_id",
-        "nvl(members, 1) AS class_size",
-        "nvl(links, 0) AS n_links",
-    )
+class _SelfJoin:
+    """The nodes of some documents, the buckets in which they meet, and ways to search those."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_nodes: int):
+        self._similarity, self._block_nodes = similarity, block_nodes
+        self._texts = docs.select(document_key().alias("key"), "doc_id", valid_text().alias("text"))
+        sketched = self._texts.withColumn("sketch", over_texts(similarity.sketch, F.col("text"), SKETCH))
+        self._sketches = checkpointed(sketched.select("key", "doc_id", "sketch.*"), "sketches")
+        self._nodes = checkpointed(_nodes(self._sketches), "nodes")
+        load = F.ceil(F.col("size") / _SHINGLES_PER_NODE).alias("load")
+        self._entries = self._nodes.select("node", load, F.posexplode("signature").alias("band", "value"))
+
+    def all_links(self) -> DataFrame:
+        """Every block of a bucket against every other."""
+        return self._links(self._members_of(self._buckets).withColumn("partners", F.col("blocks")))
+
+    def components(self) -> DataFrame:
+        """The components that `all_links` would give, without comparing nodes already known to be connected.
+
+        Each block first meets only block 0 of its bucket, which connects nearly all of a group of near copies. The
+        nodes outside a bucket's largest component then meet all the others.
+        """
+        links = self._links(self._members_of(self._buckets).selectExpr("*", "IF(block = 0, blocks, 1) AS partners"))
+        components, large = _components(links), self._buckets.where("blocks > 1")
+        if large.isEmpty():
+            return components
+        members = self._members_of(large).join(components, "node", "left")
+        members = checkpointed(members.withColumn("component", F.coalesce("component", "node")), "members")
+        parts = members.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
+        cores = parts.groupBy(*_BUCKET).agg(
+            F.max(F.struct("load", "component"))["component"].alias("core"),
+            F.ceil((F.sum("load") - F.max("load")) / self._block_nodes).alias("outer_blocks"),
+        )
+        dealt = lookup(members, cores.where("outer_blocks > 0"), _BUCKET, "inner").selectExpr(
+            *_BUCKET,
+            "node",
+            "IF(component = core, outer_blocks + block, pmod(xxhash64(node), outer_blocks)) AS block",
+            "IF(component = core, outer_blocks, outer_blocks + blocks) AS partners",
+        )
+        return _components(links.union(self._links(dealt)))
+
+    def classes(self, components: DataFrame) -> DataFrame:
+        """Each row's `key` and `doc_id` with its class, its node's `copies`, and what else `components` holds."""
+        placed = self._nodes.select("node", "digest", "first", "copies").join(components, "node", "left")
+        placed = checkpointed(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+        classes = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("members"))
+        described = lookup(placed.drop("node", "first"), classes, ["component"])
+        return lookup(self._sketches.select("key", "doc_id", "digest"), described, ["digest"]).selectExpr(
+            "*",
+            "nvl(leader.key, key) = key AS is_leader",
+            "nvl(leader.doc_id, doc_id) AS class_id",
+            "nvl(members, 1) AS class_size",
+        )
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        """The buckets of two nodes or more, with the number of `blocks` that each is cut into."""
+        sizes = self._entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), F.sum("load").alias("load"))
+        blocks = F.least("nodes", F.ceil(F.col("load") / self._block_nodes)).alias("blocks")
+        return checkpointed(sizes.where("nodes > 1").select(*_BUCKET, blocks), "buckets")
+
+    def _members_of(self, buckets: DataFrame) -> DataFrame:
+        return lookup(self._entries, buckets, _BUCKET, "inner").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        tiles = _pruned(_tiles(members), self._nodes, self._similarity)
+        return checkpointed(_verified(tiles, self._texts, self._similarity), "links")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -85,17 +141,14 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     ).withColumn("node", F.monotonically_increasing_id())
 
 
-def _candidate_tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles of `members` that share a `band`. In a tile of two blocks, `split` is the size of the first."""
-    entries = nodes.select("node", "size", F.posexplode("signature").alias("band", "value"))
-    load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_NODE))
-    buckets = entries.groupBy("value", "band").agg(F.count("*").alias("nodes"), load.alias("load")).where("nodes > 1")
-    buckets = buckets.select("value", "band", F.least("nodes", F.ceil(F.col("load") / block_nodes)).alias("blocks"))
-    met = lookup(entries.drop("size"), checkpointed(buckets, "buckets"), ["value", "band"], "inner").selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner"
-    )
+def _tiles(members: DataFrame) -> DataFrame:
+    """The tiles in which each node's `block` meets the first so many `partners` of its bucket.
+
+    In a tile of two blocks, `split` is the number of its `members` that are in the first.
+    """
+    met = members.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     sides = F.sort_array(F.collect_list(F.struct("block", "node")))
-    tiles = met.groupBy("value", "band", F.least("block", "partner"), F.greatest("block", "partner")).agg(
+    tiles = met.groupBy(*_BUCKET, F.least("block", "partner"), F.greatest("block", "partner")).agg(
         sides["node"].alias("members"),
         F.count_if(F.col("block") < F.col("partner")).alias("split"),
         F.count_if(F.col("block") > F.col("partner")).alias("beyond"),

@@ -49,9 +49,9 @@ def floor_to(value: ColumnOrName, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def week_bucket(epoch_ms: ColumnOrName) -> Column:
-    """A number that nearby times share. It repeats every ten years, so no data can make more than 520 buckets."""
-    return F.pmod(F.floor(column(epoch_ms) / (7 * DAY_MS)), F.lit(520))
+def day_bucket(epoch_ms: ColumnOrName) -> Column:
+    """A number that the times of one day share. It repeats, so that no data can make more than 1,000 buckets."""
+    return F.pmod(F.floor(column(epoch_ms) / DAY_MS), F.lit(1000))
 
 
 def day_of_ms(epoch_ms: ColumnOrName) -> Column:

@@ -60,25 +60,23 @@ def aggregate_documents(aggregates: DataFrame) -> DataFrame:
     return shaped.select(*AGGREGATE_DOCUMENT)
 
 
-def alert_documents(alerts: DataFrame, keep_all: bool = False, secret: str = "") -> DataFrame:
-    """Published alerts as open cases, each with a `card_digest` that tells cards apart once they are masked.
+def alert_documents(alerts: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Published alerts as open cases. Nothing of a card is kept but its mask.
 
     The document id is the detection time and the alert type, so alerts of one type raised in the same millisecond
-    replace each other. With `keep_all` the message's position joins the id and none does. Without a `secret`, the
-    digest of a card that was sent unmasked can be reversed by trying its hidden digits.
+    replace each other. With `keep_all` the message's position joins the id and none does.
     """
     identity = ["detected_at", "alert_type", *(["partition_id", "msg_offset"] if keep_all else [])]
     shaped = alerts.withColumns(
         {
             "document_id": F.concat_ws("-", *identity),
-            "card_digest": F.sha2(F.concat(F.lit(secret), "card_number"), 256),
             "card_number": mask_6_4("card_number"),
             "alert_status": F.lit("OPEN"),
             "investigated": F.lit(False),
             "doc_time": F.col("received_at"),
         }
     )
-    return shaped.select(*ALERT_DOCUMENT, "card_digest")
+    return shaped.select(*ALERT_DOCUMENT)
 
 
 def rejected_messages(messages: DataFrame, reason: Column) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import purchase_time, utc_day, week_bucket
+from tillwatch.functions.times import day_bucket, purchase_time, utc_day
 from tillwatch.operators import documents
-from tillwatch.operators.decoding import decode, has_alert_id, of_topics, valid_bodies
-from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PAYLOADS, ddl
+from tillwatch.operators.decoding import decode, has_alert_id, of_topics
+from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PAYLOADS, POSITION, ddl
 from tillwatch.session import cached, side_by_side
 from tillwatch.storage.keyed import KeyedTable
 from tillwatch.storage.table import BatchId, Table
@@ -38,11 +39,12 @@ VIEWS = {
 class DocumentStore:
     """Three daily tables, one alert table and a quarantine under `path`. No card number is stored unmasked.
 
-    `keep_all_alerts` and `secret` are those of `documents.alert_documents`.
+    With `keep_all_alerts`, no alert replaces another; see `documents.alert_documents`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_all_alerts: bool = False, secret: str = ""):
+    def __init__(self, spark: SparkSession, path: str, keep_all_alerts: bool = False):
         self.spark = spark
+        self._keep_all_alerts = keep_all_alerts
         self.daily = {
             ENRICHED_TOPIC: Table(spark, f"{path}/enriched", ["day"], ddl(documents.TRANSACTION_DOCUMENT)),
             BLOCKED_TOPIC: Table(spark, f"{path}/blocked", ["day"], ddl(documents.TRANSACTION_DOCUMENT)),
@@ -53,28 +55,32 @@ class DocumentStore:
         self.alerts = KeyedTable(
             spark,
             f"{path}/alerts",
-            {**documents.ALERT_DOCUMENT, "card_digest": "string"},
+            documents.ALERT_DOCUMENT,
             key="document_id",
             order=["doc_time", "partition_id", "msg_offset"],
-            bucket=week_bucket("detected_at"),
-            tallies={"writes": F.count("*"), "cards": F.count_distinct("card_digest")},
+            bucket=day_bucket("detected_at"),
+            tallies={"writes": F.count("*"), "cards": F.count_distinct("card_number")},
         )
         self._shapes = {
             ENRICHED_TOPIC: documents.transaction_documents,
             BLOCKED_TOPIC: documents.transaction_documents,
             AGGREGATE_TOPIC: documents.aggregate_documents,
-            ALERT_TOPIC: partial(documents.alert_documents, keep_all=keep_all_alerts, secret=secret),
+            ALERT_TOPIC: partial(documents.alert_documents, keep_all=keep_all_alerts),
         }
 
     def index(self, messages: DataFrame, batch: BatchId | None = None) -> None:
-        """Store each message in its topic's table, or in the quarantine. Repeating a `batch` changes nothing."""
+        """Store each message in its topic's table, or in the quarantine. Repeating a `batch` changes nothing.
+
+        Each topic is decoded once, for both.
+        """
         unknown_topic = F.when(~F.col("topic").isin(*PAYLOADS), "UNKNOWN_TOPIC")
         rejected, writes = [documents.rejected_messages(messages, unknown_topic)], []
-        for (topic,) in of_topics(messages, *PAYLOADS).select("topic").distinct().collect():
-            decoded, objection = decode(of_topics(messages, topic), PAYLOADS[topic]), self._objection(topic)
-            rejected.append(documents.rejected_messages(decoded, objection))
-            writes.append(partial(self._store, topic, valid_bodies(decoded.where(objection.isNull())), batch))
-        side_by_side(self.spark, *writes, partial(self.quarantine.append, reduce(DataFrame.union, rejected), batch))
+        with ExitStack() as kept:
+            for (topic,) in of_topics(messages, *PAYLOADS).select("topic").distinct().collect():
+                judged = kept.enter_context(cached(self._judged(of_topics(messages, topic), topic)))
+                rejected.append(documents.rejected_messages(judged, F.col("objection")))
+                writes.append(partial(self._store, topic, judged.where("objection IS NULL"), batch))
+            side_by_side(self.spark, *writes, partial(self.quarantine.append, reduce(DataFrame.union, rejected), batch))
 
     def index_micro_batch(self, messages: DataFrame, batch: BatchId) -> None:
         """`index` as the sink of a stream: the messages are fetched once for all the tables."""
@@ -95,7 +101,7 @@ class DocumentStore:
                 name = F.concat(F.lit(prefix), F.translate(F.col("day").cast("string"), "-", "."))
                 parts.append(table.read(days).withColumn("index_name", name))
         if fits(ALERT_INDEX) or not parts:
-            alerts = self.alerts.read().drop("card_digest").withColumn("index_name", F.lit(ALERT_INDEX))
+            alerts = self.alerts.read().withColumn("index_name", F.lit(ALERT_INDEX))
             parts.append(alerts.where(F.lit(bool(fits(ALERT_INDEX)))))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -134,6 +140,12 @@ class DocumentStore:
             table.compact(table.partitions(), lifecycle.max_file_bytes)
             table.purge()
 
+    def _judged(self, messages: DataFrame, topic: str) -> DataFrame:
+        """The messages of one topic with their fields and `objection`. Only those that have one keep their payload."""
+        decoded = decode(messages, PAYLOADS[topic]).withColumn("objection", self._objection(topic))
+        payload = F.when(F.isnotnull("objection"), F.col("payload")).alias("payload")
+        return decoded.select(*POSITION, "received_at", "objection", payload, "body.*")
+
     def _objection(self, topic: str) -> Column:
         """Why a decoded message of `topic` cannot be stored; null if it can."""
         invalid = F.when(~F.col("is_object"), "NOT_AN_OBJECT").when(~F.col("valid"), "BAD_FIELD")
@@ -145,7 +157,9 @@ class DocumentStore:
 
     def _store(self, topic: str, bodies: DataFrame, batch: BatchId | None) -> None:
         shaped = self._shapes[topic](bodies)
-        if topic == ALERT_TOPIC:
-            self.alerts.upsert(shaped)
-        else:
+        if topic != ALERT_TOPIC:
             self.daily[topic].append(shaped, batch)
+        elif self._keep_all_alerts and batch:
+            self.alerts.insert(shaped, batch)
+        else:
+            self.alerts.upsert(shaped)

@@ -34,6 +34,13 @@ class Files:
         statuses = self._system.listStatus(self._path(folder))
         return [status.getLen() for status in statuses if status.getPath().getName().endswith(".parquet")]
 
+    def bytes_in(self, folder: str) -> int:
+        """The size of all files in a folder and below it; 0 if there is no such folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength() if self.exists(folder) else 0
+
+    def set_time(self, path: str, modified_ms: int) -> None:
+        self._system.setTimes(self._path(path), modified_ms, -1)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(target):

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup
 from tillwatch.operators.summaries import last_per_key
 from tillwatch.schemas import Fields, ddl
-from tillwatch.storage.table import Table
+from tillwatch.storage.table import BatchId, Table, rows_with_keys
 
 
 class KeyedTable:
@@ -17,7 +17,7 @@ class KeyedTable:
 
     Writes are first added to a history, and the keys they touch are then worked out afresh from it. Batches may
     therefore come in any order, overlap, repeat, or be sent again after a failure. `bucket` is a whole number
-    that depends on the key alone; a batch reads only the buckets it touches.
+    that depends on the key alone; a batch reads only the buckets it touches, and in them only its range of keys.
     """
 
     def __init__(
@@ -48,15 +48,28 @@ class KeyedTable:
         return self._history.read().drop("bucket").distinct()
 
     def upsert(self, writes: DataFrame) -> None:
-        """Take in a batch of writes."""
+        """Take in a batch of writes. A key whose last write stays the same keeps its row and only updates tallies."""
         added = self._history.append(writes.withColumn("bucket", self._bucket))
-        if added.partitions:
-            keys = added.read().select(self.key)
-            touched = lookup(self._history.read(added.partitions), keys, [self.key], "left_semi")
-            self.amend(last_per_key(touched.distinct(), [self.key], self._order, self._tallies))
+        if not added.partitions:
+            return
+        keys = added.read().select(self.key)
+        history = rows_with_keys(self._history.read(added.partitions), keys)
+        latest = last_per_key(history.distinct(), [self.key], self._order, self._tallies)
+        if filled := set(added.partitions).intersection(self._current.partitions()):
+            row = F.struct(*history.columns)
+            stored = rows_with_keys(self._current.read(filled), keys).select(self.key, row.alias("stored"))
+            is_same = F.expr(" AND ".join(["stored IS NOT NULL", *(f"stored.{by} <=> {by}" for by in self._order)]))
+            chosen = F.when(is_same, F.col("stored")).otherwise(row)
+            latest = latest.join(stored, self.key, "left").withColumn("row", chosen).select("row.*", *self._tallies)
+        self.amend(latest)
+
+    def insert(self, writes: DataFrame, batch: BatchId) -> None:
+        """Take in a micro-batch whose keys occur in no other. Nothing stored is read, and no history is kept."""
+        rows = last_per_key(writes.distinct(), [self.key], self._order, self._tallies)
+        self._current.append(rows.withColumn("bucket", self._bucket), batch)
 
     def amend(self, rows: DataFrame) -> None:
-        """Set the stored rows of some keys directly. They stand until the key's next write."""
+        """Set the stored rows of some keys directly. They stand until the key gets a later write."""
         self._current.merge(rows.withColumn("bucket", self._bucket), [self.key])
 
     def tables(self) -> list[Table]:

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from tillwatch.rules.base import BLOCK_CARD
 from tillwatch.schemas import TABLES
+from tillwatch.storage.files import Files
 from tillwatch.storage.keyed import KeyedTable
 
 BUCKETS = 8
 MIN_LABELLED = 20
 
 
-def _hash_bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+def _hash_bucket(spark: SparkSession, path: str, key: str, buckets: int) -> Column:
+    """A key's bucket. A table keeps the number that it was made with; allow one for every million keys or so."""
+    files, settings = Files(spark, path), f"{path}/settings.json"
+    if not files.exists(settings):
+        files.write_json(settings, {"buckets": buckets})
+    return F.pmod(F.xxhash64(key), F.lit(files.read_json(settings)["buckets"]))
 
 
-def stored_blocklist(spark: SparkSession, path: str) -> KeyedTable:
+def stored_blocklist(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
     """Each stopped card's latest entry, with the number of `writes` it has had. Entries never expire."""
     return KeyedTable(
         spark,
@@ -25,12 +30,12 @@ def stored_blocklist(spark: SparkSession, path: str) -> KeyedTable:
         TABLES["card_blocklist"],
         key="card_number",
         order=["entry_id"],
-        bucket=_hash_bucket("card_number"),
+        bucket=_hash_bucket(spark, path, "card_number", buckets),
         tallies={"writes": F.count("*")},
     )
 
 
-def stored_registry(spark: SparkSession, path: str) -> KeyedTable:
+def stored_registry(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
     """Each merchant's latest version, with the number of `versions` it has had."""
     return KeyedTable(
         spark,
@@ -38,7 +43,7 @@ def stored_registry(spark: SparkSession, path: str) -> KeyedTable:
         TABLES["merchant_registry"],
         key="merchant_id",
         order=["version_id"],
-        bucket=_hash_bucket("merchant_id"),
+        bucket=_hash_bucket(spark, path, "merchant_id", buckets),
         tallies={"versions": F.count("*")},
     )
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from tillwatch.storage.files import Files, OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_made_in_block: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_block", default=None)
 
 
 @cache
@@ -37,7 +41,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
         folder = files.new_folder(f"{shared}/tillwatch-")
         folder.remove_at_exit()
         _application_folders[application] = folder.path
-    return files.new_folder(f"{_application_folders[application]}/{purpose}-")
+    folder = files.new_folder(f"{_application_folders[application]}/{purpose}-")
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, so that a service's micro-batches leave none."""
+    made: list[OwnFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,8 @@
 """A partitioned Parquet table that an interrupted job cannot leave half changed.
 
-Spark writes every change to a new folder, and a small JSON version file then names the folders that make up the
-table. Nothing is overwritten, so the table is always as it was either before or after a change. A table takes
-one writer at a time.
+Spark writes every change to a new folder, and a small JSON version file then names the folders that came and went.
+Nothing is overwritten, so the table is always as it was either before or after a change. A table takes one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from tillwatch.storage.files import Files, OwnFolder
 # The values of the partition columns, as text.
 Partition = tuple[str, ...]
 
+# Every so many versions, one describes the whole table, so that opening it need not read them all.
+_VERSIONS_PER_SUMMARY = 250
+
 
 class BatchId(NamedTuple):
     """Names a micro-batch across restarts: the stream it belongs to and its number there."""
@@ -49,6 +52,19 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     closed: list[Partition] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    # None in a version that describes the whole table and not just a change.
+    removed: list[str] | None = None
+
+    def followed_by(self, change: _Version) -> _Version:
+        if change.removed is None:
+            return change
+        return _Version(
+            number=change.number,
+            schema=change.schema,
+            folders=sorted(set(self.folders).difference(change.removed).union(change.folders)),
+            closed=sorted(set(map(tuple, [*self.closed, *change.closed]))),
+            last_batches=self.last_batches | change.last_batches,
+        )
 
 
 def _partition_of(folder: str) -> Partition:
@@ -56,6 +72,13 @@ def _partition_of(folder: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of `keys`. The range of the first column is pushed down to the files."""
+    first = keys.columns[0]
+    least, greatest = keys.agg(F.min(first), F.max(first)).first()
+    return lookup(stored.where(F.col(first).between(least, greatest)), keys, keys.columns, "left_semi")
+
+
 class Table:
     """The table at `path`, split by the `partition_by` columns. Without `schema`, the first write fixes it."""
 
@@ -67,7 +90,8 @@ class Table:
         self._own: dict[str, OwnFolder] = {}
         self._version = _Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
         if versions := self._files.names_in(f"{path}/versions"):
-            self._version = _Version(**self._files.read_json(f"{path}/versions/{versions[-1]}"))
+            newest = int(versions[-1].removesuffix(".json"))
+            self._version.number = max(0, newest - newest % _VERSIONS_PER_SUMMARY - 1)
 
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows."""
@@ -85,29 +109,38 @@ class Table:
         """The rows stored now, in all partitions or the given ones. Filters on partition columns prune folders."""
         return self._scan(self._folders(partitions)).drop("write")
 
+    def holds(self, batch: BatchId) -> bool:
+        """Whether a batch, or a later one of its stream, has been taken in."""
+        return self._latest().last_batches.get(batch.stream, -1) >= batch.number
+
+    def note(self, batch: BatchId) -> None:
+        """Count a batch as taken in, without any rows."""
+        self._commit(batches=[batch])
+
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Appended:
         """Add rows. A micro-batch that is already in adds nothing."""
         added = []
-        if batch is None or self._latest().last_batches.get(batch.stream, -1) < batch.number:
+        if batch is None or not self.holds(batch):
             added = self._write_open(rows)
-            self._commit(add=added, batch=batch)
+            self._commit(add=added, batches=[batch] if batch else [])
         return Appended(sorted(set(map(_partition_of, added))), lambda: self._scan(added).drop("write"))
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], batches: Iterable[BatchId] = ()) -> None:
         """Add rows in place of the stored rows with the same `keys`, which must determine the partition.
 
-        Only the folders that hold a replaced row are rewritten.
+        The search skips the files outside the range of the first key, and only the folders that hold a replaced row
+        are rewritten. `batches` count as taken in with the same change.
         """
         added = self._write_open(rows)
         stale = self._folders(map(_partition_of, added))
         if stale:
             new_keys = self._scan(added).select(*keys)
-            replaced = lookup(self._scan(stale), new_keys, keys, "left_semi")
+            replaced = rows_with_keys(self._scan(stale), new_keys)
             writes = {f"write={row.write}" for row in replaced.select("write").distinct().collect()}
             stale = [folder for folder in stale if folder.partition("/")[0] in writes]
         if stale:
             added += self._write(self._balanced(lookup(self._scan(stale), new_keys, keys, "left_anti")))
-        self._commit(add=added, remove=stale)
+        self._commit(add=added, remove=stale, batches=batches)
 
     def rewrite(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
         """Put `rows` in place of everything in `partitions`."""
@@ -155,7 +188,7 @@ class Table:
 
     def _latest(self) -> _Version:
         while self._files.exists(newer := self._version_path(self._version.number + 1)):
-            self._version = _Version(**self._files.read_json(newer))
+            self._version = self._version.followed_by(_Version(**self._files.read_json(newer)))
         return self._version
 
     def _commit(
@@ -163,17 +196,13 @@ class Table:
         add: Iterable[str] = (),
         remove: Iterable[str] = (),
         close: Iterable[Partition] = (),
-        batch: BatchId | None = None,
+        batches: Iterable[BatchId] = (),
     ) -> None:
         before = self._latest()
-        after = _Version(
-            number=before.number + 1,
-            schema=before.schema,
-            folders=sorted(set(before.folders).difference(remove).union(add)),
-            closed=sorted({*map(tuple, before.closed), *close}),
-            last_batches=before.last_batches | ({batch.stream: batch.number} if batch else {}),
-        )
-        self._files.write_json(self._version_path(after.number), asdict(after))
+        change = _Version(before.number + 1, before.schema, list(add), list(close), dict(batches), list(remove))
+        after = before.followed_by(change)
+        written = change if change.number % _VERSIONS_PER_SUMMARY else after
+        self._files.write_json(self._version_path(after.number), asdict(written))
         self._version = after
 
     def _folders(self, partitions: Iterable[Partition] | None) -> list[str]:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.cards import mask_6_4
 from tillwatch.functions.columns import json_object
-from tillwatch.functions.times import parse_time, week_bucket
+from tillwatch.functions.times import day_bucket, parse_time
 from tillwatch.operators.decoding import published_alerts
 from tillwatch.operators.summaries import first_per_key
 from tillwatch.schemas import ALERT_PAYLOAD, ARRIVAL, MESSAGE, ddl
 from tillwatch.session import cached
-from tillwatch.storage.table import BatchId, Table
+from tillwatch.storage.table import BatchId, Table, rows_with_keys
 from tillwatch.streaming.clock import with_arrival_clock
 
 # Two alerts are the same if they agree in these fields, whenever each was raised.
@@ -33,10 +33,17 @@ class UniqueAlerts:
     """A table of the first message of each alert.
 
     An alert may come again after any length of time, so the table itself is the memory. It is split by the time
-    that an alert is about, and a micro-batch is compared only with the periods that its own alerts are about.
+    that an alert is about, and a micro-batch is compared only with the days that its own alerts are about. An
+    identity begins with that time, so within a day the files about other times are skipped as well.
+
+    Cards count as they were sent, so identities are digests under `key`. Keep it outside the table and the same for
+    the table's life: with it, the hidden digits of a masked card could be found by trying them all.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        if not key:
+            raise ValueError("a key is needed to keep card numbers from being recovered")
+        self._key = key
         arrival = {name: MESSAGE[name] for name in ARRIVAL}
         fields = {**arrival, **ALERT_PAYLOAD, "identity": "string", "period": "bigint"}
         self.table = Table(spark, path, ["period"], ddl(fields))
@@ -44,10 +51,10 @@ class UniqueAlerts:
     def add(self, messages: DataFrame, batch: BatchId) -> None:
         """Store the alerts not seen before. Batches must come in order of arrival."""
         about = F.coalesce("window_start", F.unix_millis(parse_time("second_time")), F.lit(0))
-        alerts = published_alerts(messages).withColumns(
-            {"identity": F.sha2(json_object(*ALERT_IDENTITY), 256), "period": week_bucket(about)}
-        )
+        identity = F.concat_ws("-", about, F.sha2(F.concat(F.lit(self._key), json_object(*ALERT_IDENTITY)), 256))
+        alerts = published_alerts(messages).withColumns({"identity": identity, "period": day_bucket(about)})
         with cached(first_per_key(alerts, ["identity"], ARRIVAL)) as firsts:
             periods = [(str(row.period),) for row in firsts.select("period").distinct().collect()]
-            unseen = firsts.join(self.table.read(periods).select("identity"), "identity", "left_anti")
+            seen = rows_with_keys(self.table.read(periods).select("identity"), firsts.select("identity"))
+            unseen = firsts.join(seen, "identity", "left_anti")
             self.table.append(unseen.withColumn("card_number", mask_6_4("card_number")), batch)

@@ -19,6 +19,7 @@ from tillwatch.functions.times import (
     minute_label,
     purchase_time,
     seconds_between,
+    utc_day,
     utc_hour,
 )
 from tillwatch.operators.enrichment import Lookups, processed, with_blocked, with_decision
@@ -26,17 +27,24 @@ from tillwatch.operators.summaries import activity, count_by, overall, top_rows
 from tillwatch.schemas import BLOCKED_TOPIC
 from tillwatch.storage.scratch import materialize
 
+_OVERVIEW_COLUMNS = ("enrichment.risk_level", "country")
 
-def overview(published: DataFrame, span: timedelta = timedelta(hours=1), now: datetime | None = None) -> DataFrame:
-    """Documents per minute, risk level and country in the `span` up to `now`, by default the last arrival."""
-    documents = published.select(
-        purchase_time("timestamp").alias("doc_time"), "enrichment.risk_level", "country", "received_at"
-    )
-    if now is None:
-        documents = materialize(documents, "overview")
-        end = F.timestamp_micros(F.lit(documents.agg(F.unix_micros(F.max("received_at"))).first()[0]).cast("bigint"))
-    else:
-        end = F.lit(now)
+
+def overview(published: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Published transactions per minute, risk level and country in the `span` up to the last arrival."""
+    documents = published.select(purchase_time("timestamp").alias("doc_time"), *_OVERVIEW_COLUMNS, "received_at")
+    documents = materialize(documents, "overview")
+    last_arrival = documents.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    return _panels(documents, span, F.timestamp_micros(F.lit(last_arrival).cast("bigint")))
+
+
+def stored_overview(documents: DataFrame, now: datetime, span: timedelta = timedelta(hours=1)) -> DataFrame:
+    """`overview` up to `now` from the document store. Nothing is decoded, and only the days shown are opened."""
+    days = documents.where(F.col("day").between(utc_day(F.lit(now - span)), utc_day(F.lit(now))))
+    return _panels(days.select("doc_time", *_OVERVIEW_COLUMNS), span, F.lit(now))
+
+
+def _panels(documents: DataFrame, span: timedelta, end: Column) -> DataFrame:
     recent = documents.where(F.col("doc_time").between(end - F.lit(span), end))
     panels = recent.withColumn("volume", minute_label("doc_time")).unpivot(
         [], ["volume", "risk_level", "country"], "panel", "bucket"

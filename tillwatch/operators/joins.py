@@ -32,7 +32,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         return facts.join(F.broadcast(table), keys, how)
     if facts.isStreaming:
         return _salted_join(facts, table, keys, how)
-    return _split_join(facts, table, keys, how)
+    # The facts are read three times. Unless a scan gives them, a chain of lookups would multiply that.
+    return _split_join(rereadable(facts, "facts"), table, keys, how)
 
 
 def salt(*columns: str) -> Column:

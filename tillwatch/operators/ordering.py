@@ -37,6 +37,7 @@ class Sequences:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_cuts: bool
+    has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -110,10 +111,13 @@ class Sequences:
             .agg(*(summarise(value).alias(name) for name, (_, value) in added.items()))
             .select(*piece_key, before_piece.alias("_carry"))
         )
+        if self.has_windows:
+            # Otherwise each further step would hold two copies of the plan of all steps before it.
+            carried = materialize(carried, "carried")
         # One row for each piece of a cut key, so the broadcast is bounded by MAX_PIECES and not by the data.
         joined = pieces.join(F.broadcast(carried), piece_key, "left")
         combined = {name: combine(F.col(name), F.col("_carry")[name]) for name in added}
-        return replace(self, pieces=joined.withColumns(combined).drop("_carry"))
+        return replace(self, pieces=joined.withColumns(combined).drop("_carry"), has_windows=True)
 
 
 def _cuts_in_busy_keys(rows: DataFrame, place: Column) -> list[dict]:

@@ -38,7 +38,7 @@ def amount_anomaly_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the alerts of all three rules into one feed of JSON messages."""
-    feed = rules.alert_feed(Dataset(spark, data_dir).events(), rules.STANDARD_RULES)
+    feed = rules.alert_feed(Dataset(spark, data_dir).shared_events(), rules.STANDARD_RULES)
     return save(as_messages(feed, ALERT_TOPIC), scratch_path(spark, "alert-feed")).select(
         "alert_type",
         "severity",

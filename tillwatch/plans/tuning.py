@@ -13,7 +13,7 @@ from tillwatch.sources.dataset import Dataset
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule, and all of them together, measured against the fraud labels."""
     data = Dataset(spark, data_dir)
-    return tuning.backtest(data.events(), data.risk_tables())
+    return tuning.backtest(data.shared_events("channel", "risk_flag"), data.risk_tables())
 
 
 def velocity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators.enrichment import Lookups, RiskTables, detectable
+from tillwatch.operators.enrichment import EVENT_COLUMNS, Lookups, RiskTables, detectable
 from tillwatch.schemas import TABLES, ddl
+from tillwatch.storage.scratch import materialize
 
 # The most stored data that a stream takes on in one micro-batch.
 MICRO_BATCH_BYTES = 32 * 2**30
@@ -38,6 +39,11 @@ class Dataset:
         """The transactions that the fraud rules see: complete, and not of a blocked card."""
         return detectable(self.transactions(), self.blocklist())
 
+    def shared_events(self, *columns: str) -> DataFrame:
+        """`events`, screened once for several rules, with the columns that the standard ones read and `columns`."""
+        shown = ("transaction_id", "merchant_id", "merchant_name", "city", "txn_timestamp")
+        return materialize(self.events().select(*EVENT_COLUMNS, *shown, *columns), "events")
+
     def raw_messages(self) -> DataFrame:
         return self.read("raw_messages")
 

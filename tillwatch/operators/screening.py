@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ _MISSING_FIELD_REASONS = {
     "event_time": "NO_EVENT_TIME",
 }
 
+# Adds `block_entry` from a blocklist to rows that have a `card_number`.
+BlockCheck = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def typed_transactions(decoded: DataFrame) -> DataFrame:
     """The valid ones of decoded raw messages, with their position and the columns of the transaction table."""
@@ -32,27 +37,30 @@ def typed_transactions(decoded: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The messages that screening drops or the detection rules cannot use, with the `stage` and the `reason`."""
-    missing = [F.when(~has_value(name, RAW_PAYLOAD), reason) for name, reason in _MISSING_FIELD_REASONS.items()]
-    unusable = F.when(F.col("block_entry").isNull(), F.coalesce(F.when(~F.col("valid"), "BAD_FIELD"), *missing))
-    judged = _checked(messages, blocklist).select(
+    judged = _checked(messages, blocklist, enrichment.with_block_entry).select(
         *MESSAGE,
         F.when(present("failure"), "enrichment").otherwise("detection").alias("stage"),
-        F.coalesce("failure", unusable).alias("reason"),
+        F.coalesce("failure", _unusable()).alias("reason"),
     )
     return judged.where(present("reason"))
 
 
-def routed_messages(messages: DataFrame, lookups: enrichment.Lookups) -> DataFrame:
+def routed_messages(
+    messages: DataFrame,
+    lookups: enrichment.Lookups,
+    check: BlockCheck = enrichment.with_block_entry,
+    only_usable: bool = False,
+) -> DataFrame:
     """Every message with its `route`.
 
     ENRICHED and BLOCKED payloads gain `masked_card` and `enrichment` and keep all else. DEAD ones stay as they
-    came and have a `reason`.
+    came and have a `reason`. With `only_usable`, those that the detection rules could not use are DEAD as well.
     """
-    facts = _checked(messages, lookups.blocklist).select(
+    facts = _checked(messages, lookups.blocklist, check).select(
         *MESSAGE,
         "card_number",
         "block_entry",
-        "failure",
+        F.coalesce("failure", _unusable()).alias("failure") if only_usable else "failure",
         *(value_of(name, RAW_PAYLOAD).alias(name) for name in ("amount", "merchant_id", "channel")),
         value_of("timestamp", RAW_PAYLOAD).alias("txn_timestamp"),
         # A sender that leaves the country out means the default one; a null country is an unknown one.
@@ -65,13 +73,13 @@ def routed_messages(messages: DataFrame, lookups: enrichment.Lookups) -> DataFra
     original = F.when(F.col("has_added_fields"), _without_added_fields("payload")).otherwise(F.col("payload"))
     return enrichment.with_risk(facts, lookups.risk, F.col("country")).select(
         *(name for name in MESSAGE if name != "payload"),
-        F.when(dead, F.col("payload")).otherwise(_join_objects(original, additions)).alias("payload"),
+        F.when(dead, F.col("payload")).otherwise(join_objects(original, additions)).alias("payload"),
         F.when(dead, DEAD).when(blocked, BLOCKED).otherwise(ENRICHED).alias("route"),
         F.col("failure").alias("reason"),
     )
 
 
-def _checked(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
+def _checked(messages: DataFrame, blocklist: DataFrame, check: BlockCheck) -> DataFrame:
     """Decode messages and add `card_number`, `block_entry` and `failure`, the reason why screening must drop one.
 
     The blocklist is checked as soon as the card can be read, so a blocked card is declined whatever else is wrong.
@@ -85,7 +93,13 @@ def _checked(messages: DataFrame, blocklist: DataFrame) -> DataFrame:
         .when(_is_spoiled("amount"), "BAD_AMOUNT")
         .when(_is_spoiled("timestamp"), "BAD_TIMESTAMP")
     )
-    return enrichment.with_block_entry(carded, blocklist).withColumn("failure", failure)
+    return check(carded, blocklist).withColumn("failure", failure)
+
+
+def _unusable() -> Column:
+    """Why the detection rules cannot use a checked message; null if they can, or need not."""
+    missing = [F.when(~has_value(name, RAW_PAYLOAD), reason) for name, reason in _MISSING_FIELD_REASONS.items()]
+    return F.when(F.col("block_entry").isNull(), F.coalesce(F.when(~F.col("valid"), "BAD_FIELD"), *missing))
 
 
 def _is_spoiled(name: str) -> Column:
@@ -98,7 +112,7 @@ def _without_added_fields(payload: str) -> Column:
     return F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*ADDED_FIELDS)))
 
 
-def _join_objects(first: Column, second: Column) -> Column:
+def join_objects(first: Column, second: Column) -> Column:
     """Join two JSON objects as text, which keeps every value of the first exactly as its sender wrote it."""
     members = F.regexp_extract(first, r"(?s)\{\s*(.*)\}", 1)
     return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), F.substr(second, F.lit(2))))

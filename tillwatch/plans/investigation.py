@@ -4,18 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import graphs, investigation
+from tillwatch.operators import graphs, incidents, investigation
 from tillwatch.rules import STANDARD_RULES, GeoHopRule, all_alerts
 from tillwatch.sources.dataset import Dataset
+from tillwatch.storage.scratch import save, scratch_path
 
 
 def card_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line for each alerted card: its alerts of each type beside its spending and its home country."""
     data = Dataset(spark, data_dir)
-    alerts = all_alerts(data.events(), STANDARD_RULES)
+    alerts = all_alerts(data.shared_events(), STANDARD_RULES)
     return investigation.case_files(alerts, data.transactions(), data.read("card_profiles"))
 
 
+def incident_timelines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fold each card's overlapping alerts into incidents, and list the transactions behind each in order.
+
+    The open cases go to `output`/incidents and their transactions to `output`/transactions, with cards masked.
+    """
+    data, folder = Dataset(spark, data_dir), output or scratch_path(spark, "incidents")
+    spans = incidents.incidents(data.shared_events(), STANDARD_RULES)
+    stored = save(incidents.timelines(spans, data.transactions()), f"{folder}/transactions")
+    cases = stored.where("position = 1").selectExpr(*incidents.INCIDENT, "'OPEN' AS status", "false AS investigated")
+    save(cases, f"{folder}/incidents")
+    return stored
+
+
 def geo_hop_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Between which countries cards hop, how often, how quickly and how far."""
     data = Dataset(spark, data_dir)

@@ -83,3 +83,28 @@ BLOCKLIST_RISK_SPREAD = f"""
     )
     SELECT * EXCLUDE (step) FROM scores WHERE step = 10
 """
+
+INCIDENT_TIMELINES = f"""
+    WITH spans AS (
+        SELECT card, window_start, window_end - 1 AS last_ms, severity FROM {sql.bursts(sql.EVENTS)}
+        UNION ALL
+        SELECT card, window_start, window_end, severity FROM {sql.hops(sql.EVENTS)}
+        UNION ALL
+        SELECT card, window_start, window_end - 1, severity FROM {sql.anomalies(sql.EVENTS)}
+    ),
+    openings AS (
+        SELECT DISTINCT card, window_start AS start_ms FROM spans s
+        WHERE NOT EXISTS (
+            FROM spans o WHERE o.card = s.card AND o.window_start < s.window_start AND o.last_ms >= s.window_start
+        )
+    ),
+    incidents AS (
+        SELECT s.card, start_ms, max(last_ms) AS end_ms, count(*) AS alerts, min(severity) AS severity
+        FROM spans s ASOF JOIN openings o ON s.card = o.card AND s.window_start >= o.start_ms GROUP BY 1, 2
+    )
+    SELECT transaction_id, first(transaction_id) OVER w AS incident_id, row_number() OVER w AS position,
+        {sql.mask_4_4()} AS masked_card, event_time, amount, merchant_id, country, start_ms, end_ms, alerts, severity
+    FROM (SELECT DISTINCT * FROM card_transactions)
+    JOIN incidents ON card = card_number AND event_time BETWEEN start_ms AND end_ms
+    WINDOW w AS (PARTITION BY card, start_ms ORDER BY event_time, transaction_id)
+"""

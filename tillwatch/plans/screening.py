@@ -11,10 +11,12 @@ from tillwatch.functions.columns import present
 from tillwatch.functions.geo import country_or_default, is_international
 from tillwatch.functions.risk import PARTS
 from tillwatch.operators import enrichment, screening
-from tillwatch.operators.decoding import decode
+from tillwatch.operators.decoding import decode, value_of
 from tillwatch.schemas import RAW_PAYLOAD
 from tillwatch.session import side_by_side
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.topics import FolderTopic
+from tillwatch.storage.quarantine import Quarantine
 from tillwatch.storage.scratch import save, scratch_path
 
 log = logging.getLogger(__name__)
@@ -38,6 +40,21 @@ def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("partition_id", "msg_offset", "stage", "reason", "received_at", size)
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined messages from what they carry, screen them again, and publish those recovered."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "dead-letters")
+    quarantine = Quarantine(spark, f"{folder}/quarantine")
+    quarantine.add(screening.dead_letters(data.raw_messages(), data.blocklist()))
+    quarantine.replay(data.lookups(), *(FolderTopic(spark, f"{folder}/{name}") for name in ("enriched", "blocked")))
+
+    own = {name: RAW_PAYLOAD[name] for name in ("transaction_id", "amount", "event_time")}
+    shown = own | {"masked_card": "string", "enrichment": {"risk_score": "double"}}
+    name, *figures = (value_of(field, shown).alias(field) for field in own)
+    outcomes = decode(quarantine.table.read().withColumn("payload", F.col("recovered")), shown)
+    verdict = ("partition_id", "msg_offset", "reason", "remaining_reason", "outcome")
+    return outcomes.select(*verdict, name, "body.masked_card", "body.enrichment.risk_score", *figures)
+
+
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's risk score and level, with the six contributions that explain it."""
     data = Dataset(spark, data_dir)

@@ -16,18 +16,17 @@ from tillwatch.schemas import ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, POSITI
 from tillwatch.sources.dataset import Dataset
 from tillwatch.storage import lookups
 from tillwatch.storage.documents import VIEWS, DocumentStore
+from tillwatch.storage.profiles import CardProfiles
 from tillwatch.storage.scratch import materialize, scratch_path
 from tillwatch.storage.table import Table
 from tillwatch.storage.upkeep import Lifecycle, MessageArchive, last_arrival
-from tillwatch.streaming.replay import with_period
-
-_LOADS = 2
 
 
 def _in_loads(rows: DataFrame, time: str) -> list[DataFrame]:
-    """All of `rows`, cut into successive loads."""
-    numbered = with_period(rows, time, _LOADS)
-    return [numbered.where(F.col("period") == number).drop("period") for number in range(_LOADS)]
+    """All of `rows` as two successive loads of whole UTC days."""
+    day = F.unix_date(utc_day(time))
+    is_early = F.coalesce(day <= rows.agg(F.percentile_approx(day, 0.5, 100)).first()[0], F.lit(True))
+    return [rows.where(is_early), rows.where(~is_early)]
 
 
 def blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +64,15 @@ def merchant_fraud_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return lookups.refresh_fraud_rates(table, materialize(merchant_label_counts(data.transactions()), "labels"))
 
 
+def card_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each card's normal spending and usual country up to date from daily loads, and fill in missing homes."""
+    data, profiles = Dataset(spark, data_dir), CardProfiles(spark, scratch_path(spark, "card-profiles"))
+    for transactions in _in_loads(data.transactions(), "received_at"):
+        profiles.load_days(transactions)
+    profiles.load_homes(data.read("card_profiles"))
+    return profiles.read()
+
+
 def transaction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store enriched and blocked messages as documents: masked card, parsed time, map point and dashboard fields."""
     store = DocumentStore(spark, scratch_path(spark, "documents"))

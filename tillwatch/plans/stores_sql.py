@@ -55,7 +55,7 @@ TRANSACTION_DOCUMENTS = f"""
 ALERT_INDEX_UPSERT = f"""
     SELECT document_id, alert_type, detected_at, severity, recommended_action, {sql.mask_6_4()} AS card_number,
         'OPEN' AS alert_status, false AS investigated, count(*) OVER (PARTITION BY document_id) AS writes,
-        count(DISTINCT a.card_number) OVER (PARTITION BY document_id) AS cards
+        count(DISTINCT {sql.mask_6_4("a.card_number")}) OVER (PARTITION BY document_id) AS cards
     FROM {sql.ALERTS} a QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY {sql.LAST_SENT}) = 1
 """
 
@@ -103,3 +103,25 @@ TOPIC_RETENTION = """
         coalesce(sum(strlen(payload)) FILTER (stays), 0)::BIGINT AS kept_bytes
     FROM aged GROUP BY 1, 2
 """
+
+CARD_PROFILE_REFRESH = f"""
+    WITH bought AS (
+        SELECT DISTINCT transaction_id, card_number, amount, country, {sql.utc("received_at")} AS seen
+        FROM card_transactions WHERE card_number <> '' AND amount > 0
+    ),
+    spending AS (
+        SELECT card_number, count(*) AS purchases, avg(amount) AS mean_amount,
+            if(min(amount) = max(amount), 0, stddev_pop(amount)) AS stddev_amount,
+            min(seen) AS first_seen, max(seen) AS last_seen
+        FROM bought GROUP BY 1
+    ),
+    usual AS (
+        SELECT card_number, country AS usual_country FROM bought WHERE country <> '' GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY card_number ORDER BY count(DISTINCT seen::DATE) DESC, country) = 1
+    )
+    SELECT card_number, coalesce(purchases, 0) AS purchases, mean_amount, stddev_amount, first_seen, last_seen,
+        usual_country, coalesce(p.home_country, usual_country, 'US') AS home_country,
+        CASE WHEN p.home_country IS NOT NULL THEN 'PROFILE' WHEN usual_country IS NOT NULL THEN 'INFERRED'
+             ELSE 'DEFAULT' END AS home_source
+    FROM spending LEFT JOIN usual USING (card_number) FULL JOIN card_profiles p USING (card_number)
+"""

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import to_cents
 from tillwatch.functions.times import HOUR_MS, MINUTE_MS, floor_to
-from tillwatch.operators.joins import every_salt, salt
-from tillwatch.operators.windows import live_window
-from tillwatch.rules.base import Rule, worst_severity
+from tillwatch.rules.base import MERGED, Rule, worst_severity
 
 _CANDIDATE_COLUMNS = ("card_number", "transaction_id", "amount", "merchant_name", "country")
 
@@ -23,8 +21,7 @@ _WINDOWS_PER_BLOCK = 48
 class AmountAnomalyRule(Rule):
     """Alerts on an amount above both `min_amount` and `factor` times its card's mean in a sliding window.
 
-    The amount is part of its own mean, and it alerts once in every window in which it stands out. A stream
-    releases `slides_per_report` windows at a time: more than one finds the same alerts later and with less state.
+    The amount is part of its own mean, and it alerts once in every window in which it stands out.
     """
 
     factor: float = 3.0
@@ -32,7 +29,6 @@ class AmountAnomalyRule(Rule):
     min_amount: float = 500.0
     window_ms: int = HOUR_MS
     slide_ms: int = 5 * MINUTE_MS
-    slides_per_report: int = 1
 
     alert_type = "AMOUNT_ANOMALY"
     fields = (
@@ -55,11 +51,24 @@ class AmountAnomalyRule(Rule):
     def __post_init__(self) -> None:
         if self.slide_ms <= 0 or self.window_ms % self.slide_ms:
             raise ValueError("window_ms must be a multiple of slide_ms")
-        if self.slides_per_report < 1:
-            raise ValueError("slides_per_report must be at least 1")
+
+    @property
+    def period_ms(self) -> int:
+        return self.slide_ms
+
+    def last_ms(self) -> Column:
+        return F.col("window_end") - 1
+
+    def still_needed(self, events: DataFrame, settled_ms: int) -> DataFrame:
+        """Of the windows that are open: each large amount once, and all others as one row for each card and pane."""
+        first_start = settled_ms - settled_ms % self.slide_ms + self.slide_ms - self.window_ms
+        recent = events.where(F.col("event_time") >= first_start)
+        panes = recent.where(~self._is_large()).groupBy("card_number", floor_to("event_time", self.slide_ms))
+        merged = panes.agg(F.sum("amount"), _event_count()).toDF("card_number", "event_time", "amount", MERGED)
+        return recent.where(self._is_large()).unionByName(merged, allowMissingColumns=True)
 
     def find(self, events: DataFrame) -> DataFrame:
-        candidates = self._live_candidates(events) if events.isStreaming else self._stored_candidates(events)
+        candidates = self._candidates(events if MERGED in events.columns else events.withColumn(MERGED, F.lit(None)))
         amount, mean = F.col("amount"), F.col("mean")
         return candidates.where(self._stands_out(amount)).withColumns(
             {
@@ -74,6 +83,9 @@ class AmountAnomalyRule(Rule):
             }
         )
 
+    def _is_large(self) -> Column:
+        return F.isnull(MERGED) & (F.col("amount") > self.min_amount)
+
     def _stands_out(self, amount: Column) -> Column:
         has_company = F.col("transactions_in_window") >= 2
         return has_company & (amount > self.min_amount) & (amount > F.col("mean") * self.factor)
@@ -83,7 +95,7 @@ class AmountAnomalyRule(Rule):
         mean = to_cents("spent") / F.col("transactions_in_window")
         return windows.withColumn("mean", mean).where(self._stands_out(F.col("largest")))
 
-    def _stored_candidates(self, events: DataFrame) -> DataFrame:
+    def _candidates(self, events: DataFrame) -> DataFrame:
         """The large amounts, each beside the windows in which it may stand out.
 
         Events are totalled once per card and pane, a pane being one slide long. Windows are put together only
@@ -91,10 +103,12 @@ class AmountAnomalyRule(Rule):
         """
         paned = events.withColumn("pane", floor_to("event_time", self.slide_ms))
         panes = paned.groupBy("card_number", "pane").agg(
-            F.count("*").alias("rows"), F.sum("amount").alias("spent"), F.max("amount").alias("largest")
+            _event_count().alias("rows"),
+            F.sum("amount").alias("spent"),
+            F.max(F.when(self._is_large(), F.col("amount"))).alias("largest"),
         )
         windows = self._alerting(self._windows_around(panes))
-        candidates = paned.where(F.col("amount") > self.min_amount).select(*_CANDIDATE_COLUMNS, "pane")
+        candidates = paned.where(self._is_large()).select(*_CANDIDATE_COLUMNS, "pane")
         # A large amount meets its own few windows. Adaptive execution splits a pane that has very many of them.
         return candidates.join(windows, ["card_number", "pane"])
 
@@ -120,34 +134,9 @@ class AmountAnomalyRule(Rule):
             )
         )
 
-    def _live_candidates(self, events: DataFrame) -> DataFrame:
-        """Hold back the large amounts until their windows close and their totals are known.
 
-        A window's state is three numbers, never its events. The held amounts are salted, and only the rare window
-        that alerts is sent to every salt.
-        """
-        reach = self.window_ms - self.slide_ms
-        report_ms = self.slide_ms * self.slides_per_report
-        rows = events.select(*_CANDIDATE_COLUMNS, "event_time", live_window("event_ts", reach + report_ms, report_ms))
-        starts = [F.unix_millis("window.start") + offset for offset in range(0, report_ms, self.slide_ms)]
-        reports = rows.groupBy("card_number", "window").agg(F.array(*map(self._totals_from, starts)).alias("totals"))
-        windows = self._alerting(reports.select("card_number", "window", F.inline("totals")))
-        held = rows.where(F.col("amount") > self.min_amount).withColumn("salt", salt("transaction_id"))
-        joined = held.join(windows.withColumn("salt", every_salt()), ["card_number", "window", "salt"])
-        return joined.where(self._is_in_window(F.col("window_start"))).drop("window")
-
-    def _is_in_window(self, start: Column) -> Column:
-        return F.col("event_time").between(start, start + (self.window_ms - 1))
-
-    def _totals_from(self, start: Column) -> Column:
-        """Aggregate: the totals of the window that begins at `start`."""
-        amount = F.when(self._is_in_window(start), F.col("amount"))
-        return F.struct(
-            start.alias("window_start"),
-            F.count(amount).alias("transactions_in_window"),
-            F.sum(amount).alias("spent"),
-            F.max(amount).alias("largest"),
-        )
+def _event_count() -> Column:
+    return F.sum(F.coalesce(MERGED, F.lit(1)))
 
 
 def _array_sum(values: Column, kind: str) -> Column:

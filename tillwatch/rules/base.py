@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.cards import mask_4_4
 from tillwatch.functions.columns import json_object
-from tillwatch.functions.times import now_ms
+from tillwatch.functions.times import HOUR_MS, now_ms
 
 BLOCK_CARD = "BLOCK_CARD_IMMEDIATELY"
 FLAG_CARD = "FLAG_FOR_REVIEW"
 
+# Among the events that a stream holds: null for an event itself, else the number of events that the row sums up.
+MERGED = "merged_events"
+
 COMMON_COLUMNS = (
     "alert_type",
     "severity",
@@ -33,7 +36,8 @@ COMMON_COLUMNS = (
 class Rule(ABC):
     """A pattern in one card's events. To add a rule, subclass this and list it beside the others.
 
-    Events are transactions that have a card, a country, an amount and an event time.
+    Events are transactions that have a card, a country, an amount and an event time. To run on a stream, `find` is
+    given each micro-batch as a table, together with the events that `still_needed` has held back.
     """
 
     alert_type: ClassVar[str]
@@ -49,6 +53,19 @@ class Rule(ABC):
         - `is_critical`, and `must_block` if the card is to be stopped at once.
         """
 
+    @property
+    def period_ms(self) -> int:
+        """Alerts become final only when time reaches a multiple of this."""
+        return 1
+
+    def last_ms(self) -> Column:
+        """The latest event time that can change an occurrence."""
+        return F.col("window_end")
+
+    def still_needed(self, events: DataFrame, settled_ms: int) -> DataFrame:
+        """What `find` needs of `events` for occurrences that last to `settled_ms` or beyond; by default an hour."""
+        return events.where(F.col("event_time") >= settled_ms - HOUR_MS)
+
     def detect(self, events: DataFrame) -> DataFrame:
         """The alerts, with `COMMON_COLUMNS` and `fields`. `card_number` is masked; `full_card` is not."""
         return self.find(events).withColumns(
@@ -65,6 +82,11 @@ class Rule(ABC):
         """The alerts as they may be shown: just `fields`."""
         return self.detect(events).select(*self.fields)
 
+    def payload(self, also_publish: Sequence[str] = ()) -> Column:
+        """An alert as JSON: the rule's own fields, the common columns named in `also_publish`, and `detected_at`."""
+        fields = dict.fromkeys([*self.fields, *also_publish])
+        return json_object(*fields, now_ms().alias("detected_at")).alias("payload")
+
 
 def severity(is_critical: Column) -> Column:
     """CRITICAL or HIGH."""
@@ -81,14 +103,7 @@ def all_alerts(events: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rule.detect(events).select(*COMMON_COLUMNS) for rule in rules))
 
 
-def alert_feed(events: DataFrame, rules: Iterable[Rule], also_publish: Sequence[str] = ()) -> DataFrame:
-    """Every rule's alerts, without full card numbers, each with a JSON `payload`.
-
-    The payload holds the rule's own fields, the common columns named in `also_publish`, and `detected_at`.
-    """
-
-    def encoded(rule: Rule) -> DataFrame:
-        payload = json_object(*dict.fromkeys([*rule.fields, *also_publish]), now_ms().alias("detected_at"))
-        return rule.detect(events).select(*COMMON_COLUMNS, payload.alias("payload"))
-
-    return reduce(DataFrame.unionByName, map(encoded, rules)).drop("full_card")
+def alert_feed(events: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Every rule's alerts, without full card numbers, each with its JSON `payload`."""
+    encoded = (rule.detect(events).select(*COMMON_COLUMNS, rule.payload()) for rule in rules)
+    return reduce(DataFrame.unionByName, encoded).drop("full_card")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,28 +9,22 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MINUTE_MS
 from tillwatch.operators.ordering import Sequences
-from tillwatch.operators.windows import live_window
+from tillwatch.operators.summaries import last_per_key
 from tillwatch.rules.base import Rule
 
 # A card's events are in this order. The last two apply to events that came as messages.
 _ORDER = ("event_time", "transaction_id", "partition_id", "msg_offset")
 _DETAILS = ("country", "city", "amount", "txn_timestamp")
 
-# On a stream, no more of a card's events are ever held together than fall into one slice of time.
-_SLICE_MS = 100
-
 
 @dataclass(frozen=True)
 class GeoHopRule(Rule):
     """Alerts on consecutive events in different countries less than `within_ms` apart.
 
-    Pairs may overlap. An event with an empty country pairs with nothing but still separates its neighbours. A
-    stream releases its alerts every `report_ms` of event time: a longer period finds the same alerts later and
-    with less state.
+    Pairs may overlap. An event with an empty country pairs with nothing but still separates its neighbours.
     """
 
     within_ms: int = 10 * MINUTE_MS
-    report_ms: int = MINUTE_MS
 
     alert_type = "GEO_HOPPING"
     fields = (
@@ -52,13 +45,14 @@ class GeoHopRule(Rule):
         "reason",
     )
 
-    def __post_init__(self) -> None:
-        if self.report_ms <= 0 or self.report_ms % _SLICE_MS:
-            raise ValueError(f"report_ms must be a positive multiple of {_SLICE_MS}")
+    def still_needed(self, events: DataFrame, settled_ms: int) -> DataFrame:
+        """The events that are not settled, and each card's last one before them for as long as it can still pair."""
+        time = F.col("event_time")
+        recent = events.where(time.between(settled_ms - self.within_ms + 1, settled_ms - 1))
+        return events.where(time >= settled_ms).unionByName(last_per_key(recent, ["card_number"], _order_of(events)))
 
     def find(self, events: DataFrame) -> DataFrame:
-        order = [name for name in _ORDER if name in events.columns]
-        hops = self._live_hops(events, order) if events.isStreaming else self._stored_hops(events, order)
+        hops = self._hops(events, _order_of(events))
         reason = f"Card used in %s and %s within {self.within_ms / MINUTE_MS:g} minutes — impossible travel"
         return hops.select(
             "card_number",
@@ -78,59 +72,15 @@ class GeoHopRule(Rule):
         moved = (first.country != second.country) & (first.country != "") & (second.country != "")
         return moved & (second.event_time - first.event_time < self.within_ms)
 
-    def _stored_hops(self, events: DataFrame, order: list[str]) -> DataFrame:
+    def _hops(self, events: DataFrame, order: list[str]) -> DataFrame:
         stops = events.select("card_number", *order, *_DETAILS)
         linked = Sequences.of(stops, ["card_number"], order).with_previous(*_DETAILS).rows()
         pairs = linked.withColumns({"first": F.col("previous"), "second": F.struct(*order, *_DETAILS)})
         return pairs.where(self._is_hop(F.col("first"), F.col("second")))
 
-    def _live_hops(self, events: DataFrame, order: list[str]) -> DataFrame:
-        """Find the hops inside each closed slice, then those from the end of one slice to the start of the next."""
-        slices = events.groupBy("card_number", live_window("event_ts", _SLICE_MS)).agg(
-            F.sort_array(F.collect_set(F.struct(*order, *_DETAILS))).alias("events")
-        )
-        summaries = slices.select(
-            "card_number",
-            F.col("window").alias("slice"),
-            F.struct(F.get("events", 0).alias("opening"), F.element_at("events", -1).alias("closing")).alias("ends"),
-            self._hops(F.col("events"), F.slice("events", 2, F.size("events"))).alias("inside"),
-        )
-        reports = self._reports(summaries)
-        closings = F.concat(F.array("closing_before"), F.col("ends.closing"))
-        across = self._hops(closings, F.col("ends.opening"))
-        return reports.select("card_number", F.inline(F.concat("inside", across)))
-
-    def _reports(self, summaries: DataFrame) -> DataFrame:
-        """Per card and reporting period: the `ends` of its slices in order, and the last event before them.
-
-        A period's window reaches back as far as a hop can. Hops `inside` a slice are final already; each slice's
-        pass through in a `lane` of their own, so that a busy card's never gather in one group.
-        """
-        reach_ms = math.ceil(self.within_ms / self.report_ms) * self.report_ms
-        spread = summaries.select(
-            "card_number",
-            "ends",
-            "inside",
-            F.unix_millis("slice.start").alias("slice_ms"),
-            live_window("slice", reach_ms + self.report_ms, self.report_ms),
-        )
-        is_due = F.col("slice_ms") >= F.unix_millis("window.start") + reach_ms
-        lanes = F.when(is_due & (F.size("inside") > 0), F.array(F.lit(None), "slice_ms"))
-        shared = F.col("lane").isNull()
-        return (
-            spread.withColumn("lane", F.explode_outer(lanes))
-            .groupBy("card_number", "window", "lane")
-            .agg(
-                F.max(F.when(~is_due, F.col("ends.closing"))).alias("closing_before"),
-                F.sort_array(F.collect_list(F.when(is_due & shared, F.col("ends")))).alias("ends"),
-                F.flatten(F.collect_list(F.when(~shared, F.col("inside")))).alias("inside"),
-            )
-        )
 
-    def _hops(self, firsts: Column, seconds: Column) -> Column:
-        """Pair two arrays of events by position and keep the pairs that are hops."""
-        pairs = F.zip_with(firsts, seconds, lambda one, other: F.struct(one.alias("first"), other.alias("second")))
-        return F.filter(pairs, lambda pair: self._is_hop(pair["first"], pair["second"]))
+def _order_of(events: DataFrame) -> list[str]:
+    return [name for name in _ORDER if name in events.columns]
 
 
 def _side(side: str) -> list[Column]:

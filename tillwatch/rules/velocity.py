@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import total
@@ -36,6 +36,16 @@ class VelocityRule(Rule):
         "threshold",
     )
 
+    @property
+    def period_ms(self) -> int:
+        return self.window_ms
+
+    def last_ms(self) -> Column:
+        return F.col("window_end") - 1
+
+    def still_needed(self, events: DataFrame, settled_ms: int) -> DataFrame:
+        return events.where(F.col("event_time") >= settled_ms - settled_ms % self.window_ms)
+
     def find(self, events: DataFrame) -> DataFrame:
         # Totalling per merchant first counts merchants exactly, a missing one included, without holding a set.
         per_merchant = events.groupBy("card_number", tumbling_window(events, self.window_ms), "merchant_id").agg(

@@ -8,12 +8,14 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from contextlib import nullcontext
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, MINUTE_MS
+from tillwatch.operators.dashboards import stored_overview
 from tillwatch.operators.decoding import of_topics
 from tillwatch.operators.enrichment import Lookups, RiskTables
 from tillwatch.plans import AREAS, all_plans, plans_of
@@ -22,14 +24,16 @@ from tillwatch.schemas import ENRICHED_TOPIC
 from tillwatch.session import build_session
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.topics import KAFKA_SCHEME, open_topic
-from tillwatch.storage.documents import DocumentStore
-from tillwatch.storage.lookups import stored_blocklist, stored_registry
+from tillwatch.storage.documents import VIEWS, DocumentStore
+from tillwatch.storage.lookups import BUCKETS, stored_blocklist, stored_registry
+from tillwatch.storage.quarantine import Quarantine
 from tillwatch.storage.table import Table
 from tillwatch.storage.upkeep import Lifecycle, MessageArchive
+from tillwatch.streaming.clock import PartitionClock
 from tillwatch.streaming.detection import DetectionService
 from tillwatch.streaming.enrichment import EnrichmentService, dead_letter_log
 from tillwatch.streaming.health import HealthRecorder
-from tillwatch.streaming.job import Stage, StreamJob
+from tillwatch.streaming.job import Stage, StreamJob, storing_stage
 from tillwatch.streaming.system import FraudSystem
 
 _TOPIC = f"a folder, or {KAFKA_SCHEME}host:port/topic"
@@ -70,28 +74,37 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the fraud rules and the country totals on the enriched topic."""
     enriched = of_topics(_input(spark, args), args.topic)
     outputs = open_topic(spark, args.alerts), open_topic(spark, args.aggregates)
-    _serve(spark, args, DetectionService(enriched, *outputs, args.work, _rules(args), args.lateness_ms).tiers())
+    _serve(spark, args, DetectionService(enriched, *outputs, args.work, _rules(args), _clock(args)).tiers())
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the downstream topics as documents."""
     store = DocumentStore(spark, args.store, keep_all_alerts=not args.replace_alerts)
-    _serve(spark, args, [[Stage("indexing", _input(spark, args), store.index_micro_batch)]])
+    _serve(spark, args, [[storing_stage("indexing", _input(spark, args), store.index_micro_batch)]])
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run screening, detection and indexing together; the documents go to WORK/store."""
-    _serve(spark, args, FraudSystem(_input(spark, args), _lookups(spark, args), args.work, _rules(args)).tiers())
+    system = FraudSystem(_input(spark, args), _lookups(spark, args), args.work, _rules(args), _clock(args))
+    _serve(spark, args, system.tiers())
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a copy of every message of some topics."""
-    _serve(spark, args, [[Stage("archiving", _input(spark, args), MessageArchive(spark, args.archive).append)]])
+    archive = MessageArchive(spark, args.archive)
+    _serve(spark, args, [[storing_stage("archiving", _input(spark, args), archive.append)]])
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a batch of writes into a stored lookup table."""
-    _LOOKUP_TABLES[args.lookup](spark, args.table).upsert(spark.read.parquet(args.writes))
+    _LOOKUP_TABLES[args.lookup](spark, args.table, args.buckets).upsert(spark.read.parquet(args.writes))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the dead letters not tried before, screen them again, and publish those recovered."""
+    quarantine = Quarantine(spark, args.quarantine)
+    quarantine.add(dead_letter_log(spark, args.dead).read())
+    quarantine.replay(_lookups(spark, args)(), open_topic(spark, args.enriched), open_topic(spark, args.blocked))
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +130,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _overview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the overview panels from a document store, opening only the days that they cover."""
+    documents = DocumentStore(spark, args.store).view(VIEWS["transactions"])
+    _deliver(stored_overview(documents, args.now or datetime.now(UTC), timedelta(minutes=args.minutes)), args.output)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -143,15 +162,20 @@ def _rules(args: argparse.Namespace) -> list[Rule]:
     ]
 
 
+def _clock(args: argparse.Namespace) -> PartitionClock:
+    return PartitionClock(args.partitions, None if args.max_lag_ms < 0 else args.max_lag_ms, args.lateness_ms)
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace, tiers: list[list[Stage]]) -> None:
     job = StreamJob(f"{args.work}/checkpoints", tiers, interval_seconds=args.interval)
-    if args.until != "stopped":
-        job.drain(final=args.until == "end")
-        return
-    stop = threading.Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stop.set())
-    job.run(stop, HealthRecorder(spark, args.metrics).record if args.metrics else None)
+    with HealthRecorder(spark, args.metrics).recording(job) if args.metrics else nullcontext():
+        if args.until != "stopped":
+            job.drain(final=args.until == "end")
+            return
+        stop = threading.Event()
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: stop.set())
+        job.run(stop)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,16 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=all_plans(), metavar="NAME", help="one of the names that `list` prints")
     report.add_argument("--data", required=True, help="the folder of input tables")
 
-    enrich = command(_enrich, _service_options, _lookup_options)
-    enrich.add_argument("--enriched", required=True, help=_TOPIC)
-    enrich.add_argument("--blocked", required=True, help=_TOPIC)
-    enrich.add_argument("--dead", required=True, help="the folder for messages that cannot be screened")
+    command(_enrich, _service_options, _lookup_options, _screening_outputs)
 
     detect = command(_detect, _service_options, _rule_options)
     detect.add_argument("--topic", default=ENRICHED_TOPIC, help="the name of the enriched topic")
     detect.add_argument("--alerts", required=True, help=_TOPIC)
     detect.add_argument("--aggregates", required=True, help=_TOPIC)
-    detect.add_argument("--lateness-ms", type=int, default=ALLOWED_LATENESS_MS)
 
     index = command(_index, _service_options)
     index.add_argument("--store", required=True, help="the folder of the document store")
@@ -194,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("lookup", choices=_LOOKUP_TABLES)
     load.add_argument("--writes", required=True, help="a Parquet file or folder")
     load.add_argument("--table", required=True, help="the folder of the stored table")
+    load.add_argument("--buckets", type=int, default=BUCKETS, help="for a new table: one for every million keys")
+
+    recover = command(_recover, _lookup_options, _screening_outputs)
+    recover.add_argument("--quarantine", required=True, help="the folder of the table that records each outcome")
 
     maintain = command(_maintain)
     maintain.add_argument("--store", help="the folder of a document store")
@@ -203,6 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, _output_options)
     query.add_argument("statement")
     query.add_argument("--store", required=True, help="the folder of the document store")
+
+    panels = command(_overview, _output_options)
+    panels.add_argument("--store", required=True, help="the folder of the document store")
+    panels.add_argument("--minutes", type=int, default=60)
+    panels.add_argument("--now", type=datetime.fromisoformat, help="the end of the period, with its UTC offset")
     return parser
 
 
@@ -223,6 +252,12 @@ def _service_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _screening_outputs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--enriched", required=True, help=_TOPIC)
+    parser.add_argument("--blocked", required=True, help=_TOPIC)
+    parser.add_argument("--dead", required=True, help="the folder of messages that cannot be screened")
+
+
 def _lookup_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of lookup tables")
     parser.add_argument("--blocklist", help="a table made by `load`, to use in place of the one in DATA")
@@ -234,3 +269,11 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--hop-minutes", type=int, default=GeoHopRule.within_ms // MINUTE_MS)
     parser.add_argument("--anomaly-factor", type=float, default=AmountAnomalyRule.factor)
     parser.add_argument("--anomaly-min-amount", type=float, default=AmountAnomalyRule.min_amount)
+    parser.add_argument("--lateness-ms", type=int, default=ALLOWED_LATENESS_MS)
+    parser.add_argument("--partitions", type=int, nargs="+", help="those to wait for; by default the ones heard")
+    parser.add_argument(
+        "--max-lag-ms",
+        type=int,
+        default=PartitionClock.max_lag_ms,
+        help="how far behind the fastest a partition is still waited for; -1 for no limit",
+    )

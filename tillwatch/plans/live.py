@@ -5,40 +5,47 @@ Where a query has event-time windows, rows that arrived over five seconds after
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.cards import mask_4_4
-from tillwatch.functions.times import MINUTE_MS
 from tillwatch.operators.aggregates import country_windows, status_windows
 from tillwatch.operators.decoding import of_topics, published_transactions
 from tillwatch.operators.enrichment import EVENT_COLUMNS, LOOKUPS_AT_ARRIVAL, lookups_at_arrival, not_blocked, with_risk
-from tillwatch.operators.sizing import estimated_bytes
-from tillwatch.rules import AmountAnomalyRule, GeoHopRule, VelocityRule
+from tillwatch.rules import AmountAnomalyRule, GeoHopRule, Rule, VelocityRule
 from tillwatch.schemas import ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, ddl
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.topics import partitions_of
 from tillwatch.storage.scratch import scratch_path
 from tillwatch.storage.table import BatchId, Table
 from tillwatch.streaming.clock import on_time_events, with_arrival_clock
 from tillwatch.streaming.counters import CardCounters
 from tillwatch.streaming.dedup import UniqueAlerts, unique_transactions
+from tillwatch.streaming.detection import LiveRule
 from tillwatch.streaming.follow_up import spending_after_alerts
 from tillwatch.streaming.job import Stage, StreamJob
+from tillwatch.streaming.partition_windows import PartitionWindows, timed_messages
 from tillwatch.streaming.replay import Replay, replay_through
 
-_BACKFILL_BYTES = 16 * 2**20
 
-
-def _is_backfill(data: Dataset) -> bool:
-    """Whether the history is so large that it pays to release the same alerts in longer periods, with less state."""
-    return estimated_bytes(data.transactions()) > _BACKFILL_BYTES
+def _screened(data: Dataset, columns: Sequence[str]) -> DataFrame:
+    """What screening would pass on to the rules: some columns of the transactions whose card is not blocked."""
+    return not_blocked(data.transactions().select("received_at", *EVENT_COLUMNS, *columns), data.blocklist())
 
 
 def _replay_events(data: Dataset, columns: Sequence[str], query: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Play the transactions through `query`, which sees those that are on time, complete and not blocked."""
-    rows = data.transactions().select("received_at", *EVENT_COLUMNS, *columns)
-    return replay_through(rows, lambda arrivals: query(not_blocked(on_time_events(arrivals), data.blocklist())))
+    return replay_through(_screened(data, columns), lambda arrivals: query(on_time_events(arrivals)))
+
+
+def _replay_rule(data: Dataset, rule: Rule, needed: Sequence[str], shown: Sequence[str]) -> DataFrame:
+    """Play the transactions through a rule, and return the `shown` columns of the alerts that it wrote."""
+    replay = Replay(_screened(data, needed))
+    live = LiveRule(replay.stream(), rule, replay.folder, shown)
+    replay.play(live.tiers())
+    return live.alerts.read()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +56,17 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_geo_hop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-hop alerts from the live stream, with each card's events put in order of event time first."""
-    data = Dataset(spark, data_dir)
-    rule = GeoHopRule(report_ms=10 * MINUTE_MS) if _is_backfill(data) else GeoHopRule()
     pair = ("second_transaction_id", "first_transaction_id")
     alert = ("alert_type", "severity", "card_number", "first_country", "second_country", "time_between_ms")
-    return _replay_events(
-        data,
-        ["transaction_id", "city", "txn_timestamp"],
-        lambda events: rule.detect(events).select(*pair, *alert, "recommended_action"),
-    )
+    needed, shown = ("transaction_id", "city", "txn_timestamp"), (*pair, *alert, "recommended_action")
+    return _replay_rule(Dataset(spark, data_dir), GeoHopRule(), needed, shown)
 
 
 def stream_amount_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount-anomaly alerts from the live stream, as each sliding hour closes."""
-    data = Dataset(spark, data_dir)
-    rule = AmountAnomalyRule(slides_per_report=12) if _is_backfill(data) else AmountAnomalyRule()
-    alerts = _replay_events(data, ["transaction_id", "merchant_name"], rule.alerts)
-    return alerts.drop("threshold_factor", "merchant", "country", "recommended_action")
+    left_out = ("threshold_factor", "merchant", "country", "recommended_action")
+    shown = [name for name in AmountAnomalyRule.fields if name not in left_out]
+    return _replay_rule(Dataset(spark, data_dir), AmountAnomalyRule(), ("transaction_id", "merchant_name"), shown)
 
 
 def stream_country_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,15 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_through(messages, lambda stream: status_windows(published_transactions(with_arrival_clock(stream))))
 
 
+def stream_partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each minute only when the slowest partition has passed it, and count the messages kept and dropped."""
+    messages = of_topics(Dataset(spark, data_dir).topic_messages(), ENRICHED_TOPIC)
+    replay, partitions = Replay(messages), partitions_of(timed_messages(messages).where("skipped IS NULL"))
+    windows = PartitionWindows(replay.stream(), replay.folder, partitions)
+    replay.play(windows.tiers())
+    return windows.report()
+
+
 def stream_card_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """A transaction counter per card that expires after five minutes, or after two idle ones."""
     replay = Replay(Dataset(spark, data_dir).transactions().select("transaction_id", "card_number", "received_at"))
@@ -106,7 +116,7 @@ def stream_transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of alerts without resent and re-raised ones. Different alerts of the same millisecond all stay."""
     replay = Replay(of_topics(Dataset(spark, data_dir).topic_messages(), ALERT_TOPIC))
-    unique = UniqueAlerts(spark, f"{replay.folder}/alerts")
+    unique = UniqueAlerts(spark, f"{replay.folder}/alerts", key=secrets.token_hex())
     replay.play([[Stage("alerts", replay.stream(), unique.add)]])
     fields = ("alert_type", "severity", "card_number", "window_start", "second_time", "detected_at")
     return unique.table.read().select("partition_id", "msg_offset", *fields)

@@ -101,3 +101,28 @@ STREAM_LIVE_LOOKUPS = """
     LEFT JOIN card_blocklist ON entry_id = last_entry
     LEFT JOIN merchant_registry ON version_id = if(last_entry IS NULL, last_version, NULL)
 """
+
+STREAM_PARTITION_WATERMARKS = f"""
+    WITH timed AS (
+        SELECT *, {sql.aligned(60000)} AS window_start, {sql.utc("received_at")} AS arrival
+        FROM {sql.PUBLISHED} WHERE topic = 'transactions.enriched' AND event_time IS NOT NULL
+    ),
+    passes AS (
+        SELECT w.window_start, partition_id, min(arrival) FILTER (event_time >= w.window_start + 65000) AS passed
+        FROM (SELECT DISTINCT window_start FROM timed) w, timed GROUP BY 1, 2
+    ),
+    closings AS (
+        SELECT window_start, min(passed) AS first_pass, if(count(passed) = count(*), max(passed), NULL) AS closed_at,
+            if(count(passed) = count(*), first(partition_id ORDER BY passed DESC, partition_id), NULL) AS waited_for
+        FROM passes GROUP BY 1
+    ),
+    judged AS (
+        SELECT *, coalesce(arrival <= closed_at, true) AS kept,
+            count(*) FILTER (kept AND {sql.COMPLETE}) OVER (PARTITION BY window_start, card_number) AS uses
+        FROM timed JOIN closings USING (window_start)
+    )
+    SELECT window_start, closed_at, waited_for, count(*) FILTER (kept) AS accepted,
+        count(*) FILTER (NOT kept) AS dropped, count(*) FILTER (kept AND arrival > first_pass) AS rescued,
+        count(DISTINCT card_number) FILTER (uses > 5) AS bursts
+    FROM judged GROUP BY 1, 2, 3
+"""

@@ -2,35 +2,60 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.decoding import decode, of_topics, published_aggregates, published_alerts, value_of
+from tillwatch.operators.metrics import RECORD_COUNTERS, firing_periods
 from tillwatch.operators.screening import BLOCKED, DEAD, ENRICHED
 from tillwatch.schemas import BLOCKED_TOPIC, ENRICHED_TOPIC, ENRICHMENT, POSITION
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.topics import FolderTopic
+from tillwatch.sources.topics import FolderTopic, partitions_of
 from tillwatch.storage.documents import ALERT_INDEX, DocumentStore
-from tillwatch.storage.scratch import scratch_path
+from tillwatch.storage.scratch import materialize, scratch_path
+from tillwatch.streaming.clock import PartitionClock
 from tillwatch.streaming.detection import DetectionService
 from tillwatch.streaming.enrichment import EnrichmentService, dead_letter_log
+from tillwatch.streaming.health import HealthRecorder
 from tillwatch.streaming.job import Stage, StreamJob
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.system import FraudSystem
+from tillwatch.streaming.timing import CheckTimer, ReleaseTimer, publishing_times
+
+log = logging.getLogger(__name__)
+
+# Timings say more when they come from several micro-batches, since the first also compiles the code.
+_TIMED_BATCHES = 4
+
+
+def _screening(data: Dataset, raw: DataFrame, folder: str, timer: CheckTimer | None = None) -> EnrichmentService:
+    enriched, blocked = (FolderTopic(data.spark, f"{folder}/{name}") for name in ("enriched", "blocked"))
+    return EnrichmentService(raw, data.lookups, enriched, blocked, dead_letter_log(data.spark, f"{folder}/dead"), timer)
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return of_topics(Dataset(spark, data_dir).topic_messages(), ENRICHED_TOPIC)
+
+
+def _detection(replay: Replay) -> DetectionService:
+    """The detection service on a replay, waiting for every partition that it holds."""
+    alerts, aggregates = (FolderTopic(replay.log.spark, f"{replay.folder}/{name}") for name in ("alerts", "aggregates"))
+    clock = PartitionClock(partitions_of(replay.log.read()), max_lag_ms=None)
+    return DetectionService(replay.stream(), alerts, aggregates, replay.folder, clock=clock)
 
 
 def enrichment_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen and score the raw topic as a stream; show where each message was published, and with what."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "enrichment")
-    enriched, blocked = FolderTopic(spark, f"{folder}/enriched"), FolderTopic(spark, f"{folder}/blocked")
-    dead = dead_letter_log(spark, f"{folder}/dead")
-    service = EnrichmentService(data.stream("raw_messages"), data.lookups, enriched, blocked, dead)
+    service = _screening(data, data.stream("raw_messages"), folder)
     StreamJob(f"{folder}/checkpoints", service.tiers()).drain()
 
     details = ("block_reason", "block_severity", "risk_score", "risk_level", "country_risk_tier")
     record = {name: ENRICHMENT[name] for name in details}
     shown = {"transaction_id": "string", "masked_card": "string", "enrichment": record}
-    published = decode(enriched.read().union(blocked.read()), shown).select(
+    published = decode(service.enriched.read().union(service.blocked.read()), shown).select(
         "partition_id",
         "msg_offset",
         F.when(F.col("topic") == BLOCKED_TOPIC, BLOCKED).otherwise(ENRICHED).alias("route"),
@@ -38,18 +63,26 @@ def enrichment_service(spark: SparkSession, data_dir: str) -> DataFrame:
         "body.masked_card",
         "body.enrichment.*",
     )
-    dropped = dead.read().select("partition_id", "msg_offset", F.lit(DEAD).alias("route"))
+    dropped = service.dead.read().select("partition_id", "msg_offset", F.lit(DEAD).alias("route"))
     return published.unionByName(dropped, allowMissingColumns=True)
 
 
+def lookup_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the raw topic as a stream and time each micro-batch's blocklist check against a target of 5 ms."""
+    data = Dataset(spark, data_dir)
+    replay = Replay(data.raw_messages(), _TIMED_BATCHES)
+    timer = CheckTimer(spark, f"{replay.folder}/timings")
+    replay.play(_screening(data, replay.stream(), replay.folder, timer).tiers())
+    return timer.report()
+
+
 def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three rules and the country totals together on the enriched stream; list all that they published."""
-    replay = Replay(of_topics(Dataset(spark, data_dir).topic_messages(), ENRICHED_TOPIC))
-    alerts = FolderTopic(spark, f"{replay.folder}/alerts")
-    aggregates = FolderTopic(spark, f"{replay.folder}/aggregates")
-    replay.play(DetectionService(replay.stream(), alerts, aggregates, replay.folder).tiers())
+    replay = Replay(_enriched(spark, data_dir))
+    service = _detection(replay)
+    replay.play(service.tiers())
 
-    raised = published_alerts(alerts.read()).selectExpr(
+    raised = published_alerts(service.alerts.read()).selectExpr(
         "alert_type AS kind",
         "card_number AS subject",
         "window_start AS start_ms",
@@ -58,7 +91,7 @@ def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(total_amount, transaction_amount, second_amount) AS amount",
         "severity",
     )
-    totals = published_aggregates(aggregates.read()).selectExpr(
+    totals = published_aggregates(service.aggregates.read()).selectExpr(
         "aggregation_type AS kind",
         "country AS subject",
         "window_start AS start_ms",
@@ -70,9 +103,42 @@ def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return raised.unionByName(totals, allowMissingColumns=True)
 
 
-def index_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the four downstream topics into the document store; show what became of each message."""
-    folder = scratch_path(spark, "shipper")
+def prompt_alert_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run detection, publishing each alert as soon as no partition can change it, and show how long each waited."""
+    enriched = _enriched(spark, data_dir)
+    replay = Replay(enriched, _TIMED_BATCHES)
+    service = _detection(replay)
+    timer = ReleaseTimer(spark, f"{replay.folder}/timings", service.clock.partitions)
+    service.live.listeners.append(timer)
+    replay.play(service.tiers())
+    waits = materialize(timer.waits(service.alerts, enriched), "waits")
+    for rule in publishing_times(waits).collect():
+        log.info("%s was published after %d ms in the median and %d ms at most, %.2f of it in two seconds", *rule)
+    return waits
+
+
+def job_health_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run detection while it records its own health; show the range of each metric and the final record counts."""
+    replay = Replay(_enriched(spark, data_dir))
+    health = HealthRecorder(spark, f"{replay.folder}/health")
+    replay.play(_detection(replay).tiers(), health)
+    samples = health.samples()
+    for rule, periods in firing_periods(samples).groupBy("rule").count().collect():
+        log.warning("the health rule %s fired %d times", rule, periods)
+    return samples.groupBy("metric").agg(
+        F.count("*").alias("samples"),
+        F.min("reading").alias("min_reading"),
+        F.max("reading").alias("max_reading"),
+        F.when(F.col("metric").isin(*RECORD_COUNTERS), F.max_by("reading", "ts").cast("bigint")).alias("total"),
+    )
+
+
+def index_shipper(spark: SparkSession, data_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Stream the four downstream topics into the document store; show what became of each message.
+
+    A further run with the same `work_folder` resumes with the files added since.
+    """
+    folder = work_folder or scratch_path(spark, "shipper")
     store = DocumentStore(spark, f"{folder}/store")
     messages = Dataset(spark, data_dir).stream("topic_messages")
     StreamJob(f"{folder}/checkpoints", [[Stage("indexing", messages, store.index_micro_batch)]]).drain()

@@ -47,6 +47,25 @@ FRAUD_DETECTION_JOB = f"""
     {_FINDINGS_IN_LIVE}
 """
 
+INDEX_SHIPPER = f"""
+    SELECT topic, partition_id, msg_offset, coalesce(status, 'REJECTED') AS status, doc_time, index_name, document_id,
+        card_number
+    FROM topic_messages LEFT JOIN {sql.DOCUMENTS} USING (topic, partition_id, msg_offset)
+"""
+
+# The columns of `prompt_alert_release` that are not measured.
+ALERT_SETTLING_TIMES = f"""
+    WITH alerts AS (SELECT kind, subject, start_ms, end_ms FROM ({FRAUD_DETECTION_JOB}) WHERE severity IS NOT NULL),
+    enriched AS (FROM topic_messages WHERE topic = 'transactions.enriched'),
+    passes AS (
+        SELECT end_ms, min({sql.utc("received_at")}) FILTER (epoch_us(received_at) > (end_ms + 5000) * 1000) AS passed
+        FROM (SELECT DISTINCT end_ms FROM alerts), enriched GROUP BY end_ms, partition_id
+    ),
+    settled AS (SELECT end_ms, if(count(passed) = count(*), max(passed), NULL) AS settled_at FROM passes GROUP BY 1)
+    SELECT alerts.*, settled_at, epoch_us(settled_at) // 1000 - end_ms AS wait_ms
+    FROM alerts JOIN settled USING (end_ms)
+"""
+
 END_TO_END_RUN = f"""
     WITH routed AS {_ROUTED},
     live AS (FROM routed WHERE route = 'ENRICHED' AND valid AND {sql.COMPLETE} AND NOT {sql.LATE}),

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.schemas import MESSAGE, ddl
-from tillwatch.storage.files import Files
+from tillwatch.schemas import ARRIVAL, MESSAGE, ddl
+from tillwatch.sources.dataset import MICRO_BATCH_BYTES
+from tillwatch.storage.files import Files, OwnFolder
 from tillwatch.storage.table import BatchId
 
 KAFKA_SCHEME = "kafka://"
+# The most messages that a stream takes from Kafka in one micro-batch.
+MICRO_BATCH_MESSAGES = 50_000_000
 
 # `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -30,17 +36,22 @@ class Topic(Protocol):
 
 
 class FolderLog:
-    """Rows that arrive in a folder, one subfolder of Parquet files for each batch.
+    """Rows that arrive in a folder as Parquet files, exactly once on any file system that renames atomically.
 
-    A batch is written out of sight and then renamed, so readers see it whole and exactly once on any file system
-    that renames folders atomically.
+    A batch is written out of sight and made final by one rename. Its files then appear in the order of their rows,
+    which is the order in which a stream takes them, so working off a backlog in limited micro-batches keeps sorted
+    rows sorted. A stream lists the folder on every trigger. To keep that one short call, files lie side by side,
+    an empty batch adds none, and those that this object published are removed after `retention`, if one is given.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, retention: timedelta | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self._files = Files(spark, path)
+        self._retention = retention
+        self._expiring: deque[tuple[float, OwnFolder]] = deque()
+        self._stamp_ms = 0
         if not self._files.exists(self.path):
             self._files.make_folder(self.path)
 
@@ -48,40 +59,60 @@ class FolderLog:
         """Everything published so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """The rows as they arrive, in whole batches."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+    def stream(self, files: int | None = None) -> DataFrame:
+        """The rows as they arrive, at most `MICRO_BATCH_BYTES`, or else so many `files`, at a time."""
+        limit = ("maxFilesPerTrigger", files) if files else ("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return self.spark.readStream.schema(self.schema).option(*limit).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, rows: DataFrame, batch: BatchId) -> None:
         """Add a batch, unless it is already there."""
         # A repeated batch is computed all the same: a stateful stream saves its state only if its rows are read.
-        draft = self._files.new_folder(f"{self.path}/_draft-")
-        rows.write.parquet(draft.path)
-        try:
-            self.adopt(draft.path, batch)
-        except FileExistsError:
+        draft, tally = self._files.new_folder(f"{self.path}/_batches/draft-"), Observation()
+        rows.observe(tally, F.count("*").alias("rows")).write.parquet(draft.path)
+        is_new = tally.get["rows"] > 0 and not self.holds(batch)
+        if is_new:
+            self._files.move(draft.path, self._folder_of(batch))
+        else:
             draft.remove()
-
-    def adopt(self, folder: str, batch: BatchId) -> None:
-        """Add a batch that is already written to `folder` on the same file system."""
-        self._files.move(folder, self._folder_of(batch))
+        released = self._release(batch)
+        if is_new and self._retention is not None:
+            self._expire_later([*released, self._folder_of(batch)])
 
     def holds(self, batch: BatchId) -> bool:
-        """Whether a batch has been added."""
+        """Whether a batch with any rows has been added."""
         return self._files.exists(self._folder_of(batch))
 
     def _folder_of(self, batch: BatchId) -> str:
-        return f"{self.path}/{batch.stream}-{batch.number:012d}"
+        return f"{self.path}/_batches/{batch.stream}-{batch.number:012d}"
+
+    def _release(self, batch: BatchId) -> list[str]:
+        """Bring the files of a final batch into sight, or those that an interrupted run left behind."""
+        folder, released = self._folder_of(batch), []
+        for name in sorted(self._files.names_in(folder), key=lambda name: (len(name), name)):
+            self._stamp_ms = max(self._stamp_ms + 1, time.time_ns() // 10**6)
+            self._files.set_time(f"{folder}/{name}", self._stamp_ms)
+            released.append(f"{self.path}/{name}")
+            self._files.move(f"{folder}/{name}", released[-1])
+        return released
+
+    def _expire_later(self, own_paths: list[str]) -> None:
+        now = time.monotonic()
+        while self._expiring and self._expiring[0][0] < now:
+            self._expiring.popleft()[1].remove()
+        due = now + self._retention.total_seconds()
+        self._expiring.extend((due, OwnFolder(self._files, path)) for path in own_paths)
 
 
 class FolderTopic(FolderLog):
     """A topic in a folder. Messages that have no position yet get one, and an arrival time, when published."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ddl(MESSAGE))
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta | None = None):
+        super().__init__(spark, path, ddl(MESSAGE), retention)
 
     def publish(self, rows: DataFrame, batch: BatchId) -> None:
-        if "msg_offset" not in rows.columns:
+        if "msg_offset" in rows.columns:
+            rows = in_arrival_order(rows.select(*MESSAGE))
+        else:
             rows = rows.withColumns(
                 {
                     "partition_id": F.spark_partition_id(),
@@ -91,6 +122,11 @@ class FolderTopic(FolderLog):
             )
         super().publish(rows.select(*MESSAGE), batch)
 
+    @staticmethod
+    def batch_number() -> Column:
+        """The number of the batch in which a message was given its position."""
+        return F.expr(f"msg_offset div {_ROWS_PER_TASK}")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -106,12 +142,25 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = reader.option("maxOffsetsPerTrigger", MICRO_BATCH_MESSAGES)
         return from_kafka(reader.load(subscribe=self.name, startingOffsets=self.starting_offsets))
 
     def publish(self, rows: DataFrame, batch: BatchId) -> None:
         to_kafka(rows).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
 
 
+def in_arrival_order(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal rows to tasks so that each has later arrivals than the one before. A busy instant is shared by several."""
+    order = list(ARRIVAL) if set(ARRIVAL) <= set(rows.columns) else ["received_at", "_origin"]
+    spread = rows.withColumn("_origin", F.spark_partition_id())
+    return spread.repartitionByRange(*([tasks] if tasks else []), *order).drop("_origin")
+
+
+def partitions_of(messages: DataFrame) -> list[int]:
+    """The numbers of the partitions that hold any of some stored messages."""
+    return sorted(row.partition_id for row in messages.select("partition_id").distinct().collect())
+
+
 def as_messages(rows: DataFrame, topic: str) -> DataFrame:
     """Address rows that have a `payload` to `topic`, without a key."""
     return rows.withColumns({"topic": F.lit(topic), "msg_key": F.lit(None).cast("string")})

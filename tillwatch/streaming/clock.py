@@ -5,33 +5,79 @@ depend on how micro-batches are cut. The watermark accordingly follows the time
 passed a window's end by the allowed lateness, no row that is on time can still belong to it. A terminal whose
 clock runs fast cannot close anyone's window early, as it could with a watermark on event time.
 
-Streams must come in order of arrival from one micro-batch to the next; within one, order does not matter.
+Each partition must come in order of arrival from one micro-batch to the next; within one, order does not matter.
+`PartitionClock` waits for the slowest of them. Spark's own watermark, which `with_arrival_clock` sets, follows the
+fastest, and so suits a single ordered log. With either, what is left out is counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, present
-from tillwatch.functions.times import ALLOWED_LATENESS_MS, is_late
+from tillwatch.functions.times import ALLOWED_LATENESS_MS, SECOND_MS, is_late
 from tillwatch.operators.enrichment import EVENT_COLUMNS
 from tillwatch.sources.topics import FolderLog
 from tillwatch.storage.table import BatchId
+from tillwatch.streaming.progress import FOREVER_MS, Progress
 
 # Close to the greatest time that a timestamp can hold.
 END_OF_TIME_MS = 9 * 10**15
 
 
+@dataclass(frozen=True)
+class PartitionClock:
+    """Settles time `lateness_ms` behind the arrivals of the slowest partition.
+
+    It waits for all of `partitions` and for any other that has been heard. If they are not named, one more is
+    expected during the first `max_lag_ms`. No partition holds time back further than that behind the fastest, so
+    that an idle one cannot stop the alerts; with None, any may.
+    """
+
+    partitions: Sequence[int] | None = None
+    max_lag_ms: int | None = 30 * SECOND_MS
+    lateness_ms: int = ALLOWED_LATENESS_MS
+
+    def __post_init__(self) -> None:
+        if self.partitions is None and self.max_lag_ms is None:
+            raise ValueError("partitions must be named to be waited for without limit")
+
+    def hearing(self, progress: Progress, partition: int, first_ms: int, last_ms: int) -> Progress:
+        """`progress` after arrivals on a partition."""
+        first = first_ms if progress.first_arrival_ms is None else min(first_ms, progress.first_arrival_ms)
+        last = {str(partition): max(last_ms, progress.last_arrivals_ms.get(str(partition), last_ms))}
+        return replace(progress, first_arrival_ms=first, last_arrivals_ms=progress.last_arrivals_ms | last)
+
+    def settled_ms(self, progress: Progress) -> int:
+        """The event time before which every row that is on time has come."""
+        if not progress.last_arrivals_ms:
+            return progress.settled_ms
+        arrivals = dict.fromkeys(map(str, self.partitions or ()), -FOREVER_MS) | progress.last_arrivals_ms
+        now = min(arrivals.values())
+        if self.max_lag_ms is not None:
+            at_least = max(arrivals.values()) - self.max_lag_ms
+            expects_more = self.partitions is None and at_least < progress.first_arrival_ms
+            now = at_least if expects_more else max(now, at_least)
+        return max(progress.settled_ms, now - self.lateness_ms)
+
+
+# The clock of rows without a `partition_id`.
+ONE_PARTITION = PartitionClock(partitions=(0,))
+
+
 class ArrivalLog(FolderLog):
     """A log whose batches follow each other in order of `received_at`."""
 
     _END = BatchId("end", 0)
 
-    def adopt(self, folder: str, batch: BatchId) -> None:
+    def publish(self, rows: DataFrame, batch: BatchId) -> None:
         if self.holds(self._END) and not self.holds(batch):
             raise RuntimeError(f"{self.path} was declared complete; further rows would all be too late")
-        super().adopt(folder, batch)
+        super().publish(rows, batch)
 
     def close(self) -> None:
         """Declare the log complete with an empty row at the end of time, which closes every window that reads it."""
@@ -42,13 +88,15 @@ class ArrivalLog(FolderLog):
         self.publish(blank.unionByName(last_tick, allowMissingColumns=True), self._END)
 
 
-def with_arrival_clock(arrivals: DataFrame, delay_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+def with_arrival_clock(arrivals: DataFrame, delay_ms: int = ALLOWED_LATENESS_MS, **counted: Column) -> DataFrame:
     """Watermark a stream `delay_ms` behind its latest `received_at`.
 
-    Arrivals are counted in the query's progress. No filter is moved below that count, so every row advances the
-    clock, also one that is dropped later on.
+    The rows that are `received`, and those that meet each of `counted`, are counted in the query's progress. No
+    filter is moved below that count, so every row advances the clock, also one that is dropped later on.
     """
-    return arrivals.withWatermark("received_at", f"{delay_ms} milliseconds").observe("arrivals", F.count("*"))
+    is_real = F.unix_millis("received_at") < END_OF_TIME_MS
+    counts = (F.count_if(is_real & met).alias(name) for name, met in {"received": F.lit(True), **counted}.items())
+    return arrivals.withWatermark("received_at", f"{delay_ms} milliseconds").observe("arrivals", *counts)
 
 
 def on_clock(epoch_ms: ColumnOrName, stream: DataFrame, clock: str = "event_ts") -> Column:
@@ -56,13 +104,10 @@ def on_clock(epoch_ms: ColumnOrName, stream: DataFrame, clock: str = "event_ts")
     return F.timestamp_millis(epoch_ms).alias("event_ts", metadata=stream.schema[clock].metadata)
 
 
-def is_complete() -> Column:
-    """Whether a row has all that the rules need, with an event time that a timestamp can hold."""
-    return present(*EVENT_COLUMNS) & F.col("event_time").between(-END_OF_TIME_MS, END_OF_TIME_MS)
-
-
 def on_time_events(arrivals: DataFrame, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
     """The complete transactions of a stream that are not late, with `event_ts` to window them by."""
-    clocked = with_arrival_clock(arrivals, lateness_ms)
-    admitted = clocked.where(is_complete() & ~is_late(lateness_ms))
+    complete, late, fits = present(*EVENT_COLUMNS), is_late(lateness_ms), F.col("event_time") < END_OF_TIME_MS // 2
+    skipped = {"incomplete": ~complete, "late": complete & late, "out_of_range": complete & ~fits}
+    clocked = with_arrival_clock(arrivals, lateness_ms, **skipped)
+    admitted = clocked.where(complete & ~late & fits)
     return admitted.select("*", on_clock("event_time", clocked, "received_at")).drop("received_at")

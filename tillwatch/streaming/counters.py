@@ -1,24 +1,28 @@
 """A short-lived transaction counter per card, which ends with age or when the card falls idle.
 
-Where a counter starts depends on where the one before it did, which no window expresses. This is the one place in
-which Python sees rows. Transactions are first merged to one tick per card and instant, so a busy card is bounded
-by the clock and not by its traffic, and state is kept per shard of cards to spare Python a call for each card.
+Idle gaps cut a card's transactions into sessions in the JVM, and the start of a session is one counter. Beyond that,
+where a counter starts depends on where the one before it did, which no window expresses. Only those later instants
+pass through Python, sorted and in Arrow batches of bounded size, with one binary search for each counter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwatch.functions.cards import mask_4_4
+from tillwatch.functions.columns import present
 from tillwatch.functions.times import MINUTE_MS
+from tillwatch.operators.ordering import Sequences
 from tillwatch.schemas import ddl
-from tillwatch.streaming.clock import ArrivalLog, with_arrival_clock
+from tillwatch.sources.topics import FolderLog
+from tillwatch.storage.scratch import materialize
+from tillwatch.streaming.clock import ONE_PARTITION
+from tillwatch.streaming.incremental import Feed, Incremental, Step
 from tillwatch.streaming.job import Stage
 
 _COUNTER = {
@@ -29,88 +33,89 @@ _COUNTER = {
     "transactions": "bigint",
 }
 
-_TICK = {"card_number": "string", "received_at": "timestamp", "first_id": "string", "rows": "bigint"}
-_TALLY = {"card_number": "string", "first_id": "string", "started": "bigint", "last": "bigint", "rows": "bigint"}
 
-
-@dataclass(frozen=True)
-class CardCounters:
+class CardCounters(Feed):
     """Counts `arrivals` per card and writes each counter under `folder` once it has expired.
 
-    `shards` must stay the same for the life of a checkpoint. Allow one for every ten thousand or so live counters.
+    New transactions and held counters are both tallies: `rows` from `started` to `last`, in microseconds.
     """
 
-    arrivals: DataFrame
-    folder: str
-    lifetime_ms: int = 5 * MINUTE_MS
-    idle_ms: int = 2 * MINUTE_MS
-    shards: int = 256
+    name = "counters"
+
+    def __init__(
+        self, arrivals: DataFrame, folder: str, lifetime_ms: int = 5 * MINUTE_MS, idle_ms: int = 2 * MINUTE_MS
+    ):
+        if min(lifetime_ms, idle_ms) <= 0:
+            raise ValueError("lifetime_ms and idle_ms must be positive")
+        self._lifetime, self._idle = lifetime_ms * 1000, idle_ms * 1000
+        self._expired = FolderLog(arrivals.sparkSession, f"{folder}/counters", ddl(_COUNTER))
+        outputs = {self.name: self._expired.publish}
+        self.live = Incremental(arrivals, _tallies, [self], outputs, f"{folder}/state", ONE_PARTITION)
 
     def tiers(self) -> list[list[Stage]]:
-        ticks = ArrivalLog(self.arrivals.sparkSession, f"{self.folder}/ticks", ddl(_TICK))
-        return [
-            [Stage("ticks", self.arrivals, lambda rows, batch: ticks.publish(_ticks(rows), batch))],
-            [Stage("counters", self._count(ticks.stream()), f"{self.folder}/counters", ticks)],
-        ]
+        return [[self.live.stage(self.name)]]
 
     def expired(self) -> DataFrame:
         """The counters written so far."""
-        return self.arrivals.sparkSession.read.schema(ddl(_COUNTER)).parquet(f"{self.folder}/counters")
-
-    def _count(self, ticks: DataFrame) -> DataFrame:
-        shard = F.pmod(F.xxhash64("card_number"), F.lit(self.shards))
-        tallies = (
-            with_arrival_clock(ticks)
-            .where(F.col("card_number").isNotNull())
-            .withColumns({"shard": shard, "at": F.unix_micros("received_at")})
-            .groupBy("shard")
-            .applyInPandasWithState(
-                _shard_updater(self.lifetime_ms * 1000, self.idle_ms * 1000),
-                outputStructType=ddl(_TALLY),
-                stateStructType=f"live array<struct<{ddl(_TALLY)}>>",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.EventTimeTimeout,
-            )
-        )
+        return self._expired.read()
+
+    def advance(self, rows: DataFrame, step: Step) -> tuple[Mapping[str, DataFrame], DataFrame]:
+        counters = materialize(self._counters(rows), "counters")
+        expiry = F.least(F.col("started") + self._lifetime, F.col("last") + self._idle)
+        is_over = F.lit(True) if step.is_last else expiry <= step.until_ms * 1000
         times = F.timestamp_micros("started"), F.timestamp_micros("last")
-        return tallies.select("first_id", mask_4_4("card_number"), *times, "rows").toDF(*_COUNTER)
-
-
-def _ticks(transactions: DataFrame) -> DataFrame:
-    instants = transactions.groupBy("card_number", "received_at")
-    return instants.agg(F.min("transaction_id").alias("first_id"), F.count("*").alias("rows"))
-
-
-def _shard_updater(lifetime: int, idle: int) -> Callable:
-    """The state function, with times in microseconds. As a closure it needs no copy of this package on executors."""
-    columns = list(_TALLY)
-
-    def expiry(tally: tuple) -> int:
-        _, _, started, last, _ = tally
-        return min(started + lifetime, last + idle)
-
-    def update(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        live = {tally[0]: tuple(tally) for tally in state.get[0]} if state.exists else {}
-        ended = []
-        ticks = () if state.hasTimedOut else pd.concat(batches).sort_values("at").itertuples()
-        for tick in ticks:
-            tally = live.get(tick.card_number)
-            if tally and tick.at < expiry(tally):
-                card, first_id, started, last, rows = tally
-                started, first_id = min((started, first_id), (tick.at, tick.first_id))
-                live[card] = (card, first_id, started, max(last, tick.at), rows + tick.rows)
-            else:
-                ended += [tally] if tally else []
-                live[tick.card_number] = (tick.card_number, tick.first_id, tick.at, tick.at, tick.rows)
-
-        now = state.getCurrentWatermarkMs() * 1000
-        ended += [tally for tally in live.values() if expiry(tally) <= now]
-        if kept := [tally for tally in live.values() if expiry(tally) > now]:
-            state.update((kept,))
-            state.setTimeoutTimestamp(min(map(expiry, kept)) // 1000)
-        else:
-            state.remove()
-        if ended:
-            yield pd.DataFrame(ended, columns=columns)
-
-    return update
+        expired = counters.where(is_over).select("first_id", mask_4_4("card_number"), *times, "rows").toDF(*_COUNTER)
+        return {self.name: expired}, counters.where(~is_over)
+
+    def _counters(self, tallies: DataFrame) -> DataFrame:
+        ticks = tallies.groupBy("card_number", "started").agg(F.min("first_id").alias("first_id"), *_totals())
+        ordered = Sequences.of(ticks, ["card_number"], ["started"]).with_running_max(include_own=False, active="last")
+        opening = F.when(F.isnull("active") | (F.col("started") >= F.col("active") + self._idle), F.col("started"))
+        ticks = materialize(ordered.with_running_max(opened=opening).rows().drop("active"), "ticks")
+
+        is_in_first = F.col("started") < F.col("opened") + self._lifetime
+        later = ticks.where(~is_in_first).repartition("card_number", "opened")
+        later = later.sortWithinPartitions("card_number", "opened", "started")
+        cut = later.mapInArrow(counter_cutter(self._lifetime), later.schema)
+        counters = ticks.where(is_in_first).union(cut).groupBy("card_number", "opened")
+        first_id = F.min_by("first_id", "started").alias("first_id")
+        return counters.agg(first_id, *_totals()).withColumnRenamed("opened", "started")
+
+
+def _totals() -> list[Column]:
+    return [F.max("last").alias("last"), F.sum("rows").alias("rows")]
+
+
+def _tallies(transactions: DataFrame, _settled_ms: int) -> DataFrame:
+    return transactions.select(
+        "card_number",
+        "received_at",
+        F.col("transaction_id").alias("first_id"),
+        *(F.unix_micros("received_at").alias(name) for name in ("started", "last")),
+        F.lit(1).cast("bigint").alias("rows"),
+        F.when(~present("card_number", "received_at"), "incomplete").alias("skipped"),
+    )
+
+
+def counter_cutter(lifetime: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns `opened`, in sorted ticks, from the start of a tick's session into that of its counter.
+
+    As a closure it needs no copy of this package on executors.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        session, opened = None, 0
+        for batch in batches:
+            cards, sessions = batch["card_number"].dictionary_encode(), batch["opened"].to_numpy()
+            times, starts, at = batch["started"].to_numpy(), np.empty(len(batch), np.int64), 0
+            changes = (np.diff(cards.indices.to_numpy()) != 0) | (np.diff(sessions) != 0)
+            for end in [*(np.flatnonzero(changes) + 1), len(batch)]:
+                current = cards[at].as_py(), sessions[at]
+                while at < end:
+                    if current != session or times[at] >= opened + lifetime:
+                        session, opened = current, times[at]
+                    beyond = at + np.searchsorted(times[at:end], opened + lifetime)
+                    starts[at:beyond], at = opened, beyond
+            yield batch.set_column(batch.schema.get_field_index("opened"), "opened", pa.array(starts))
+
+    return cut

@@ -1,39 +1,97 @@
-"""The service that runs the fraud rules and the country totals over the enriched topic."""
+"""The fraud rules and the country totals on live events, and the service that runs them over the enriched topic."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import json_object
+from tillwatch.functions.columns import json_object, present
 from tillwatch.functions.times import ALLOWED_LATENESS_MS, is_late, now_ms
 from tillwatch.operators.aggregates import COUNTRY_WINDOW_MS, country_windows
 from tillwatch.operators.decoding import decode
-from tillwatch.rules import STANDARD_RULES, Rule, alert_feed
-from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, ARRIVAL, SCREENED_PAYLOAD, TABLES, ddl
-from tillwatch.sources.topics import Topic, as_messages
-from tillwatch.storage.table import BatchId
-from tillwatch.streaming.clock import ArrivalLog, is_complete, on_time_events
+from tillwatch.operators.enrichment import EVENT_COLUMNS
+from tillwatch.rules import STANDARD_RULES, Rule
+from tillwatch.rules.base import MERGED
+from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, ARRIVAL, SCREENED_PAYLOAD, TABLES
+from tillwatch.sources.topics import FolderLog, Topic, as_messages
+from tillwatch.streaming.clock import ONE_PARTITION, PartitionClock
+from tillwatch.streaming.incremental import Feed, Incremental, Step
 from tillwatch.streaming.job import Stage
+from tillwatch.streaming.progress import FOREVER_MS
 
-log = logging.getLogger(__name__)
+ALERTS, AGGREGATES = "alerts", "aggregates"
 
-_EVENT = {**TABLES["card_transactions"], "risk_level": "string", "partition_id": "int", "msg_offset": "bigint"}
+
+def admit_events(transactions: DataFrame, settled_ms: int, lateness_ms: int = ALLOWED_LATENESS_MS) -> DataFrame:
+    """Add `skipped`: why the rules cannot use a transaction, or null.
+
+    An `overtaken` one was on time, but was read after the clock had stopped waiting for its partition.
+    """
+    skipped = (
+        F.when(~present(*EVENT_COLUMNS, "received_at"), "incomplete")
+        .when(is_late(lateness_ms), "late")
+        .when(F.col("event_time") > FOREVER_MS // 2, "out_of_range")
+        .when(F.col("event_time") < settled_ms, "overtaken")
+    )
+    return transactions.withColumns({"skipped": skipped, MERGED: F.lit(None).cast("bigint")})
+
+
+class RuleFeed(Feed):
+    """A rule's alerts, as `shape` presents them, each in the step that settles its last millisecond."""
+
+    def __init__(self, name: str, rule: Rule, shape: Callable[[DataFrame], DataFrame]):
+        self.name, self.period_ms, self._rule, self._shape = name, rule.period_ms, rule, shape
+
+    def advance(self, rows: DataFrame, step: Step) -> tuple[Mapping[str, DataFrame], DataFrame]:
+        alerts = self._rule.detect(rows).where(step.settles(self._rule.last_ms()))
+        return {ALERTS: self._shape(alerts)}, self._rule.still_needed(rows, step.until_ms)
+
+
+class CountryFeed(Feed):
+    """The country totals of each window as a message, when the window has closed."""
+
+    name = "countries"
+
+    def __init__(self, window_ms: int):
+        self.period_ms = window_ms
+
+    def advance(self, rows: DataFrame, step: Step) -> tuple[Mapping[str, DataFrame], DataFrame]:
+        is_open = F.col("event_time") >= step.until_ms - step.until_ms % self.period_ms
+        windows = country_windows(rows.where(~is_open), self.period_ms)
+        payloads = windows.select(json_object("*", now_ms().alias("generated_at")).alias("payload"))
+        return {AGGREGATES: as_messages(payloads, AGGREGATE_TOPIC)}, rows.where(is_open)
+
+
+class LiveRule:
+    """One rule over a stream of typed transactions in order of arrival. `alerts` gets `columns` of what it raises."""
+
+    def __init__(self, transactions: DataFrame, rule: Rule, folder: str, columns: Sequence[str] = ("*",)):
+        spark, self._name = transactions.sparkSession, rule.alert_type
+        schema = rule.detect(spark.read.schema(transactions.schema).parquet()).select(*columns).schema
+        self.alerts = FolderLog(spark, f"{folder}/alerts", schema)
+        feed = RuleFeed(self._name, rule, lambda rows: rows.select(*schema.names))
+        outputs = {ALERTS: self.alerts.publish}
+        self.live = Incremental(transactions, admit_events, [feed], outputs, f"{folder}/state", ONE_PARTITION)
+
+    def tiers(self) -> list[list[Stage]]:
+        return [[self.live.stage(ALERTS)]]
+
+    def held(self) -> DataFrame:
+        """The events that the rule still needs."""
+        return self.live.held(self._name)
 
 
 @dataclass(frozen=True)
 class DetectionService:
     """Publishes every rule's alerts to `alerts` and the country windows to `aggregates`, each once, when final.
 
-    The topic is read and decoded once, into typed events under `work_folder`, and each rule reads just its own
-    columns of those. Every alert carries `window_start` and `window_end`; for a hop they are its two event times.
-    `counts` holds the messages received and the ones skipped as undecodable, incomplete or late.
+    The topic is decoded once, and each rule reads just its own columns of that. Every alert carries `window_start`
+    and `window_end`; for a hop they are its two event times. Rules are known by their place in `rules`, so a
+    service that resumes must keep their order.
     """
 
     enriched: DataFrame
@@ -41,40 +99,31 @@ class DetectionService:
     aggregates: Topic
     work_folder: str
     rules: Sequence[Rule] = STANDARD_RULES
-    lateness_ms: int = ALLOWED_LATENESS_MS
+    clock: PartitionClock = PartitionClock()
     country_window_ms: int = COUNTRY_WINDOW_MS
-    counts: Counter[str] = field(default_factory=Counter)
 
     @cached_property
-    def _events(self) -> ArrivalLog:
-        return ArrivalLog(self.enriched.sparkSession, f"{self.work_folder}/events", ddl(_EVENT))
+    def live(self) -> Incremental:
+        """Its `counts` name every message that was skipped: undecodable, or for a reason of `admit_events`."""
+        feeds = [
+            RuleFeed(f"{place}-{rule.alert_type}", rule, partial(_alert_messages, rule))
+            for place, rule in enumerate(self.rules)
+        ]
+        feeds.append(CountryFeed(self.country_window_ms))
+        outputs = {ALERTS: self.alerts.publish, AGGREGATES: self.aggregates.publish}
+        return Incremental(self.enriched, self._admit, feeds, outputs, f"{self.work_folder}/state", self.clock)
 
     def tiers(self) -> list[list[Stage]]:
-        events = on_time_events(self._events.stream(), self.lateness_ms)
-        alerts = alert_feed(events, self.rules, also_publish=["window_start", "window_end"])
-        windows = country_windows(events, self.country_window_ms)
-        aggregates = windows.select(json_object("*", now_ms().alias("generated_at")).alias("payload"))
-        return [
-            [Stage("decoding", self.enriched, self._decode)],
-            [
-                Stage("alerts", as_messages(alerts, ALERT_TOPIC), self.alerts.publish, self._events),
-                Stage("aggregates", as_messages(aggregates, AGGREGATE_TOPIC), self.aggregates.publish, self._events),
-            ],
-        ]
+        return [[self.live.stage("detection")]]
 
-    def _decode(self, messages: DataFrame, batch: BatchId) -> None:
-        """Pass every message on, since each moves the clock; one that is not valid goes as a row of nulls."""
-        valid = F.col("valid")
-        bodies = decode(messages, SCREENED_PAYLOAD).withColumn("body", F.when(valid, F.col("body")))
-        events = bodies.select(*ARRIVAL, valid, "body.*", "body.enrichment.risk_level")
-        tally = Observation()
-        counted = events.observe(
-            tally,
-            F.count("*").alias("received"),
-            F.count_if(~valid).alias("undecodable"),
-            F.count_if(valid & ~is_complete()).alias("incomplete"),
-            F.count_if(is_complete() & is_late(self.lateness_ms)).alias("late"),
+    def _admit(self, messages: DataFrame, settled_ms: int) -> DataFrame:
+        bodies = decode(messages, SCREENED_PAYLOAD).select(*ARRIVAL, "valid", "body.*", "body.enrichment.risk_level")
+        typed = bodies.withColumnRenamed("timestamp", "txn_timestamp").select(
+            *TABLES["card_transactions"], "risk_level", "partition_id", "msg_offset", "valid"
         )
-        self._events.publish(counted.withColumnRenamed("timestamp", "txn_timestamp").select(*_EVENT), batch)
-        self.counts.update(tally.get)
-        log.info("messages so far: %s", dict(self.counts))
+        skipped = F.when(F.col("valid"), F.col("skipped")).otherwise("undecodable")
+        return admit_events(typed, settled_ms, self.clock.lateness_ms).withColumn("skipped", skipped).drop("valid")
+
+
+def _alert_messages(rule: Rule, alerts: DataFrame) -> DataFrame:
+    return as_messages(alerts.select(rule.payload(["window_start", "window_end"])), ALERT_TOPIC)

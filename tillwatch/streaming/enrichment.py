@@ -5,19 +5,21 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.enrichment import Lookups
+from tillwatch.operators.enrichment import Lookups, with_block_entry
 from tillwatch.operators.screening import BLOCKED, DEAD, ENRICHED, routed_messages
 from tillwatch.schemas import BLOCKED_TOPIC, ENRICHED_TOPIC, MESSAGE, ddl
 from tillwatch.session import cached, side_by_side
 from tillwatch.sources.topics import FolderLog, Topic
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.job import Stage
+from tillwatch.streaming.progress import SavedProgress
+from tillwatch.streaming.timing import CheckTimer
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +33,7 @@ def dead_letter_log(spark: SparkSession, path: str) -> FolderLog:
 class EnrichmentService:
     """Sends each raw message, under its own key, to `enriched`, `blocked` or `dead`.
 
-    `lookups` is called for every micro-batch, so a newly blocked card is declined without a restart. `counts`
-    holds the messages of each route since the service was made.
+    `lookups` is called for every micro-batch, so a newly blocked card is declined without a restart.
     """
 
     raw: DataFrame
@@ -40,17 +41,32 @@ class EnrichmentService:
     enriched: Topic
     blocked: Topic
     dead: FolderLog
-    counts: Counter[str] = field(default_factory=Counter)
+    timer: CheckTimer | None = None
+
+    @cached_property
+    def _saved(self) -> SavedProgress:
+        return SavedProgress(self.raw.sparkSession, f"{self.dead.path}/_progress")
+
+    @property
+    def counts(self) -> Counter[str]:
+        """The messages of each route over all runs. They are kept beside the dead letters."""
+        return Counter(self._saved.latest.counts)
 
     def tiers(self) -> list[list[Stage]]:
-        return [[Stage("screening", self.raw, self._screen)]]
+        return [[Stage("screening", self.raw, self._screen, records=self._records)]]
+
+    def _records(self) -> tuple[int, int]:
+        return self.counts.total(), self.counts[ENRICHED] + self.counts[BLOCKED]
 
     def _screen(self, messages: DataFrame, batch: BatchId) -> None:
         def publish(route: str, output: Topic, topic: str | None) -> None:
             rows = routed.where(F.col("route") == route).drop("route")
             output.publish(rows.withColumn("topic", F.lit(topic)) if topic else rows, batch)
 
-        with cached(routed_messages(messages, self.lookups())) as routed:
+        if self._saved.latest.includes(batch):
+            return
+        check = partial(self.timer.check, batch) if self.timer else with_block_entry
+        with cached(routed_messages(messages, self.lookups(), check)) as routed:
             per_route = dict(routed.groupBy("route").count().collect())
             side_by_side(
                 messages.sparkSession,
@@ -58,6 +74,6 @@ class EnrichmentService:
                 partial(publish, BLOCKED, self.blocked, BLOCKED_TOPIC),
                 partial(publish, DEAD, self.dead, None),
             )
-        self.counts.update(per_route)
-        processed = self.counts[ENRICHED] + self.counts[BLOCKED]
+        self._saved.save(self._saved.latest.following(batch).counting(per_route))
+        _, processed = self._records()
         log.info("processed %d, blocked %d, dead %d", processed, self.counts[BLOCKED], self.counts[DEAD])

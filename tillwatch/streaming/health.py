@@ -1,67 +1,98 @@
-"""Health samples of the running services, in the shape that `operators.metrics` reads."""
+"""Health samples of a running job, in the shape that `operators.metrics` reads. No port is opened for them."""
 
 from __future__ import annotations
 
-import json
+import logging
+import threading
 import time
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schemas import TABLES, ddl
+from tillwatch.storage.files import Files
+from tillwatch.streaming.job import Stage, StreamJob
 
+log = logging.getLogger(__name__)
 
+
+@dataclass(frozen=True)
 class HealthRecorder:
-    """Appends a set of readings for each query to the Parquet folder `path`, at most every `every_seconds`.
+    """Appends the readings of each stage of a job to the Parquet folder `path`.
 
-    A query that is down is recorded at once. Counters start from 0 with each recorder, which reads as a reset.
-    Every micro-batch ends in a checkpoint, so the checkpoint gauges hold the last batch's duration and state size.
-    Heap, processor, output and failed-checkpoint readings are not taken; they must come from cluster monitoring.
+    Every micro-batch ends by saving progress, so the checkpoint readings are the last batch's duration, the bytes
+    that a restart would resume from, and the batches that failed. Heap and processor are those of the JVM that
+    runs the queries. A stage is `up` unless its last attempt failed and no batch has succeeded since.
     """
 
-    def __init__(self, spark: SparkSession, path: str, every_seconds: float = 15):
-        self.spark = spark
-        self.path = path
-        self.every_seconds = every_seconds
-        self._due = 0.0
-        self._runs: dict[str, dict[str, float]] = {}
-        self._last_batch: dict[str, int] = {}
-        self._records: Counter[str] = Counter()
-
-    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
-        """Take the readings of `queries`, by name, if they are due."""
-        now = time.monotonic()
-        if now < self._due and all(query.isActive for query in queries.values()):
-            return
-        self._due = now + self.every_seconds
-        host, taken_at = self.spark.sparkContext.appName, datetime.now(UTC)
+    spark: SparkSession
+    path: str
+    every_seconds: float = 15
+
+    @contextmanager
+    def recording(self, job: StreamJob) -> Iterator[None]:
+        """Record every so often while the block runs, also while the job is failing, and once when it ends."""
+        stop = threading.Event()
+
+        def keep_recording() -> None:
+            while not stop.wait(self.every_seconds):
+                try:
+                    self.record(job)
+                except Py4JJavaError:
+                    log.exception("health readings could not be stored")
+
+        # Processor load is measured from one reading to the next.
+        self._machine_readings()
+        recorder = threading.Thread(target=keep_recording, name="health", daemon=True)
+        recorder.start()
+        try:
+            yield
+        finally:
+            stop.set()
+            recorder.join()
+            self.record(job)
+
+    def record(self, job: StreamJob) -> None:
+        """Store one set of readings for each stage that has started."""
+        host, taken_at, machine = self.spark.sparkContext.appName, datetime.now(UTC), self._machine_readings()
         samples = [
-            (metric, name, host, "", taken_at, float(reading))
-            for name, query in queries.items()
-            for metric, reading in self._readings(name, query, now).items()
+            (metric, stage.name, host, "", taken_at, float(reading))
+            for stage in job.stages()
+            if job.status[stage.name].query
+            for metric, reading in (machine | self._stage_readings(job, stage)).items()
+            if reading is not None and reading >= 0
         ]
         rows = self.spark.createDataFrame(samples, ddl(TABLES["metric_samples"]))
         rows.hint("rebalance").write.mode("append").parquet(self.path)
 
-    def _readings(self, name: str, query: StreamingQuery, now: float) -> dict[str, float]:
-        runs = self._runs.setdefault(name, {})
-        started = runs.setdefault(query.runId, now)
-        reports = (json.loads(progress.json) for progress in query.recentProgress)
-        batches = [report for report in reports if "addBatch" in report["durationMs"]]
-        for batch in batches:
-            if batch["batchId"] > self._last_batch.get(name, -1):
-                self._last_batch[name] = batch["batchId"]
-                self._records[name] += batch["numInputRows"]
-        readings = {
-            "up": query.isActive,
-            "job_uptime_ms": (now - started) * 1000 if query.isActive else 0,
-            "job_restarts": len(runs) - 1,
-            "records_in": self._records[name],
+    def samples(self) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES["metric_samples"])).parquet(self.path)
+
+    def _machine_readings(self) -> dict[str, float]:
+        jvm = self.spark._jvm
+        beans = jvm.java.lang.management.ManagementFactory
+        heap = beans.getMemoryMXBean().getHeapMemoryUsage()
+        # The bean's own class is hidden, so the method is taken from its public interface.
+        system = jvm.java.lang.Class.forName("com.sun.management.OperatingSystemMXBean")
+        load = system.getMethod("getProcessCpuLoad", None).invoke(beans.getOperatingSystemMXBean(), None)
+        return {"heap_used_bytes": heap.getUsed(), "heap_max_bytes": heap.getMax(), "cpu_load": load}
+
+    def _stage_readings(self, job: StreamJob, stage: Stage) -> dict[str, float | None]:
+        status = job.status[stage.name]
+        status.catch_up()
+        records_in, records_out = stage.records() if stage.records else map(status.totals.get, ("read", "written"))
+        folders = filter(None, (f"{job.checkpoint}/{stage.name}", stage.state))
+        return {
+            "up": not status.is_failing,
+            "job_uptime_ms": 0 if status.is_failing else (time.monotonic() - status.started) * 1000,
+            "job_restarts": status.restarts,
+            "failed_checkpoints": status.failures,
+            "checkpoint_duration_ms": status.last_batch_ms,
+            "checkpoint_size_bytes": sum(Files(self.spark, folder).bytes_in(folder) for folder in folders),
+            "records_in": records_in,
+            "records_out": records_out,
         }
-        if batches:
-            readings["checkpoint_duration_ms"] = batches[-1]["durationMs"]["triggerExecution"]
-            readings["checkpoint_size_bytes"] = sum(state["memoryUsedBytes"] for state in batches[-1]["stateOperators"])
-        return readings

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from time import sleep
+from time import monotonic, sleep
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import temporary_settings
+from tillwatch.storage.scratch import short_lived_scratch
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.clock import ArrivalLog
 
 log = logging.getLogger(__name__)
 
-Watcher = Callable[[Mapping[str, StreamingQuery]], None]
+# Stages that only store documents gather this much input at a time, to write fewer and larger files.
+STORING_INTERVAL_SECONDS = 30
 
 # State lives on the executors' disks and only its changes are checkpointed, unless the session names a provider.
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -36,7 +42,9 @@ class Stage:
     """One streaming query.
 
     `sink` is a folder for Spark's own Parquet sink, or a function that stores a micro-batch and tolerates being
-    given the same one again. `clock` is the log whose arrivals close the query's windows, if it has any.
+    given the same one again. At the end of the input, windows are closed by closing the log `clock` beforehand or
+    by calling `finish` afterwards. A sink that keeps its own totals gives them, in and out, as `records`, and one
+    that keeps its own state names the folder as `state`.
     """
 
     name: str
@@ -44,14 +52,19 @@ class Stage:
     sink: str | Callable[[DataFrame, BatchId], object]
     clock: ArrivalLog | None = None
     output_mode: str = "append"
+    finish: Callable[[], None] | None = None
+    records: Callable[[], tuple[int, int]] | None = None
+    state: str | None = None
+    least_interval_seconds: float = 0
 
-    def start(self, checkpoint: str, settings: Mapping[str, str], **trigger: object) -> StreamingQuery:
+    def start(self, checkpoint: str, **trigger: object) -> StreamingQuery:
         spark = self.rows.sparkSession
         state_settings = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_SETTINGS
-        writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        rows = self.rows.observe("output", F.count("*").alias("written")) if isinstance(self.sink, str) else self.rows
+        writer = rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{checkpoint}/{self.name}")
         # A query takes its own copy of the settings when it starts.
-        with temporary_settings(spark, {**state_settings, **settings}):
+        with temporary_settings(spark, state_settings):
             if isinstance(self.sink, str):
                 return writer.format("parquet").start(self.sink)
             return writer.foreachBatch(self._store).start()
@@ -59,7 +72,61 @@ class Stage:
     def _store(self, rows: DataFrame, number: int) -> None:
         # A query keeps its id across restarts, and gets a new one when its batches start from 0 again.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.sink(rows, BatchId(f"{self.name}-{query_id}", number))
+        with short_lived_scratch():
+            self.sink(rows, BatchId(f"{self.name}-{query_id}", number))
+
+
+def storing_stage(name: str, rows: DataFrame, store: Callable[[DataFrame, BatchId], object]) -> Stage:
+    """A stage that no alert waits for."""
+    return Stage(name, rows, store, least_interval_seconds=STORING_INTERVAL_SECONDS)
+
+
+@dataclass
+class StageStatus:
+    """How a stage has fared since its job was made.
+
+    `totals` has the rows `read` and `written`, the counts that the query observes, and the groups of rows that
+    Spark's watermark had `overtaken` and dropped.
+    """
+
+    query: StreamingQuery | None = None
+    started: float = 0
+    restarts: int = 0
+    failures: int = 0
+    is_failing: bool = False
+    last_batch_ms: int | None = None
+    totals: Counter[str] = field(default_factory=Counter)
+    _last_batch: int = -1
+    _lock: threading.Lock = field(default_factory=threading.Lock)
+
+    def starting(self, query: StreamingQuery) -> None:
+        self.started, self.restarts = monotonic(), self.restarts + self.is_failing
+        self.query = query
+
+    def stop(self) -> None:
+        self.query.stop()
+        self.catch_up()
+        self.is_failing = self.query.exception() is not None
+        self.failures += self.is_failing
+
+    def catch_up(self) -> None:
+        """Take in the batches that have ended since the last call."""
+        with self._lock:
+            for progress in self.query._jsq.recentProgress():
+                if progress.batchId() > self._last_batch:
+                    self._add(json.loads(progress.json()))
+
+    def _add(self, batch: dict) -> None:
+        if "addBatch" not in batch["durationMs"]:
+            return
+        self._last_batch, self.last_batch_ms = batch["batchId"], batch["durationMs"]["triggerExecution"]
+        self.is_failing = False
+        self.totals["read"] += batch["numInputRows"]
+        for counts in batch.get("observedMetrics", {}).values():
+            self.totals.update({name: count for name, count in counts.items() if isinstance(count, int)})
+        if dropped := sum(state["numRowsDroppedByWatermark"] for state in batch["stateOperators"]):
+            self.totals["overtaken"] += dropped
+            log.warning("batch %d: the watermark had overtaken %d groups of rows", batch["batchId"], dropped)
 
 
 @dataclass(frozen=True)
@@ -68,10 +135,13 @@ class StreamJob:
 
     checkpoint: str
     tiers: Sequence[Sequence[Stage]]
-    interval_seconds: float = 30
+    interval_seconds: float = 1
     retries: int = 10
     retry_pause_seconds: float = 15
-    settings: Mapping[str, str] = field(default_factory=dict)
+    status: dict[str, StageStatus] = field(default_factory=lambda: defaultdict(StageStatus), init=False)
+
+    def stages(self) -> list[Stage]:
+        return [stage for tier in self.tiers for stage in tier]
 
     def drain(self, final: bool = False) -> None:
         """Process all the input there is and stop. With `final`, no more will come and every window is closed."""
@@ -79,46 +149,49 @@ class StreamJob:
             for clock in {stage.clock for stage in tier if final and stage.clock}:
                 clock.close()
             self._with_retries(lambda stages=tier: self._run_available(stages))
+            for finish in (stage.finish for stage in tier if final and stage.finish):
+                self._with_retries(finish)
 
-    def run(self, stop: threading.Event, watcher: Watcher | None = None) -> None:
-        """Process input as it comes, saving progress every interval, until `stop` is set; then finish what came.
-
-        `watcher` is shown the queries about once a second.
-        """
-        self._with_retries(lambda: self._run_until(stop, watcher))
+    def run(self, stop: threading.Event) -> None:
+        """Look for input every interval, saving progress after each batch, until `stop` is set; then finish it."""
+        self._with_retries(lambda: self._run_until(stop))
         self.drain()
 
     def _run_available(self, stages: Sequence[Stage]) -> None:
-        with self._started(stages, availableNow=True) as queries:
-            for query in queries.values():
-                query.awaitTermination()
-
-    def _run_until(self, stop: threading.Event, watcher: Watcher | None) -> None:
-        stages = [stage for tier in self.tiers for stage in tier]
-        with self._started(stages, processingTime=f"{self.interval_seconds} seconds") as queries:
-            while not stop.wait(min(1.0, self.interval_seconds)):
-                failures = [failure for query in queries.values() if (failure := query.exception())]
-                if watcher:
-                    watcher(queries)
-                if failures:
-                    raise failures[0]
+        with self._started(stages, lambda _: {"availableNow": True}) as running:
+            for status in running:
+                while not status.query.awaitTermination(5):
+                    status.catch_up()
+
+    def _run_until(self, stop: threading.Event) -> None:
+        def trigger(stage: Stage) -> dict[str, str]:
+            return {"processingTime": f"{max(self.interval_seconds, stage.least_interval_seconds)} seconds"}
+
+        with self._started(self.stages(), trigger) as running:
+            while not stop.wait(1):
+                for status in running:
+                    status.catch_up()
+                    if failure := status.query.exception():
+                        raise failure
 
     @contextmanager
-    def _started(self, stages: Sequence[Stage], **trigger: object) -> Iterator[dict[str, StreamingQuery]]:
-        queries = {}
+    def _started(self, stages: Sequence[Stage], trigger: Callable[[Stage], dict]) -> Iterator[list[StageStatus]]:
+        running = {}
         try:
             for stage in stages:
-                queries[stage.name] = stage.start(self.checkpoint, self.settings, **trigger)
-            yield queries
+                self.status[stage.name].starting(stage.start(self.checkpoint, **trigger(stage)))
+                running[stage.name] = self.status[stage.name]
+            yield list(running.values())
         finally:
-            for query in queries.values():
-                query.stop()
+            for name, status in running.items():
+                status.stop()
+                log.info("%s stopped after %s", name, dict(status.totals))
 
     def _with_retries(self, attempt: Callable[[], None]) -> None:
         for failures in range(1, self.retries + 1):
             try:
                 return attempt()
-            except StreamingQueryException:
+            except (StreamingQueryException, Py4JJavaError, OSError):
                 log.exception("a query failed; retry %d of %d follows", failures, self.retries)
                 sleep(self.retry_pause_seconds)
         return attempt()

@@ -4,86 +4,55 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import replace
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillwatch.operators.projections import with_place_in
-from tillwatch.operators.sizing import estimated_bytes, spread
+from tillwatch.operators.sizing import estimated_bytes
 from tillwatch.schemas import ddl
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.dataset import MICRO_BATCH_BYTES
-from tillwatch.storage.files import Files
+from tillwatch.sources.topics import in_arrival_order
 from tillwatch.storage.scratch import scratch_folder, scratch_path
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.clock import ArrivalLog
+from tillwatch.streaming.health import HealthRecorder
 from tillwatch.streaming.job import Stage, StreamJob
 
-MAX_PERIODS = 10_000
-_MIN_BYTES_PER_TASK = 256 * 2**10
-
-
-def with_period(rows: DataFrame, time: str, periods: int) -> DataFrame:
-    """Add `period`: numbers from 0 that cut `rows` into successive stretches of `time` of about equally many rows."""
-    micros = F.unix_micros(time).cast("double").alias("micros")
-    fractions = [number / periods for number in range(1, periods)]
-    starts = rows.select(micros).approxQuantile("micros", fractions, 0.1 / periods)
-    return with_place_in(rows, "period", F.lit(starts), micros, len(starts))
-
-
-def _replay_settings(spark: SparkSession, size: int) -> dict[str, str]:
-    return {
-        # Adaptive execution leaves stateful queries alone, so their tasks are fitted to the history here.
-        "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), size // _MIN_BYTES_PER_TASK + 1)),
-        # A second file beside each checkpoint file guards against decay that a replay does not live to see.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    }
-
 
 class Replay:
-    """Stored rows as a stream. They come in `periods` micro-batches; by default enough to bound each one's size."""
+    """Stored rows as a stream of about `batches` micro-batches, or of as many more as bound each one's size.
+
+    The rows are copied once, sorted by arrival. The job then runs through them without a stop, with the same
+    settings as a live service.
+    """
 
-    def __init__(self, rows: DataFrame, periods: int | None = None):
-        spark, size = rows.sparkSession, estimated_bytes(rows)
-        self._rows = rows
-        self._periods = periods or min(max(2, math.ceil(size / MICRO_BATCH_BYTES)), MAX_PERIODS)
-        self._settings = _replay_settings(spark, size)
+    def __init__(self, rows: DataFrame, batches: int = 2):
+        spark = rows.sparkSession
         self._copy = scratch_folder(spark, "replay-input")
-        self.log = ArrivalLog(spark, f"{self._copy.path}/released", rows.schema)
         self.folder = scratch_path(spark, "replay")
+        self.log = ArrivalLog(spark, f"{self._copy.path}/log", rows.schema)
+        # One file short of whole batches, so that the mark that closes the log travels with the last rows.
+        files = batches * max(2, shuffle_partitions(spark) // batches) - 1
+        self.log.publish(in_arrival_order(rows, files), BatchId("history", 0))
+        stored = self.log.read()
+        batches = max(batches, math.ceil(estimated_bytes(stored) / MICRO_BATCH_BYTES))
+        self._files_per_batch = len(stored.inputFiles()) // batches + 1
 
     def stream(self) -> DataFrame:
-        return self.log.stream()
+        return self.log.stream(self._files_per_batch)
 
-    def play(self, tiers: list[list[Stage]]) -> None:
-        """Release one period after the other. The job stops after each and resumes from its checkpoint."""
-        job = StreamJob(f"{self.folder}/checkpoints", tiers, settings=self._settings)
-        # Windows that a period closes are written along with the next one, not in a batch of their own.
-        midway = replace(job, settings={**self._settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-        folders = self._write_periods()
-        for number, folder in enumerate(folders, start=1):
-            self.log.adopt(folder, BatchId("period", number))
-            if number < len(folders):
-                midway.drain()
-        job.drain(final=True)
+    def play(self, tiers: list[list[Stage]], health: HealthRecorder | None = None) -> None:
+        """Run a job to the end of the history, closing every window, and free the copy."""
+        job = StreamJob(f"{self.folder}/checkpoints", tiers)
+        with health.recording(job) if health else nullcontext():
+            job.drain(final=True)
         self._copy.remove()
 
-    def _write_periods(self) -> list[str]:
-        """Copy the rows into one folder for each period, and return the folders in order."""
-        spark, held = self.log.spark, f"{self._copy.path}/held"
-        numbered = with_period(self._rows, "received_at", self._periods)
-        # About one file for each core and period, however the stored rows are laid out.
-        lane = F.spark_partition_id() % spark.sparkContext.defaultParallelism
-        gathered = numbered.withColumn("lane", lane).hint("rebalance", "period", "lane").drop("lane")
-        spread(gathered).write.partitionBy("period").parquet(held)
-        names = sorted(Files(spark, held).names_in(held), key=lambda name: int(name.removeprefix("period=")))
-        return [f"{held}/{name}" for name in names]
-
 
-def replay_through(rows: DataFrame, query: Callable[[DataFrame], DataFrame], periods: int | None = None) -> DataFrame:
+def replay_through(rows: DataFrame, query: Callable[[DataFrame], DataFrame], batches: int = 2) -> DataFrame:
     """All that a streaming `query` writes when `rows` are played through it to their end."""
-    replay = Replay(rows, periods)
+    replay = Replay(rows, batches)
     results, output = query(replay.stream()), f"{replay.folder}/results"
     replay.play([[Stage("results", results, output, replay.log)]])
     return rows.sparkSession.read.schema(ddl(dict(results.dtypes))).parquet(output)

@@ -17,30 +17,40 @@ from tillwatch.schemas import AGGREGATE_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, PA
 from tillwatch.sources.topics import FolderTopic
 from tillwatch.storage.documents import DocumentStore
 from tillwatch.storage.table import BatchId
+from tillwatch.storage.upkeep import RETENTION
+from tillwatch.streaming.clock import PartitionClock
 from tillwatch.streaming.detection import DetectionService
 from tillwatch.streaming.enrichment import EnrichmentService, dead_letter_log
-from tillwatch.streaming.job import Stage
+from tillwatch.streaming.job import Stage, storing_stage
 
 
 class FraudSystem:
-    """The three services, passing messages through topics under `folder` and ending in `folder`/store."""
+    """The three services, passing messages through topics under `folder` and ending in `folder`/store.
+
+    A run removes the messages that it has passed on once their topic's retention is over.
+    """
 
     def __init__(
-        self, raw: DataFrame, lookups: Callable[[], Lookups], folder: str, rules: Sequence[Rule] = STANDARD_RULES
+        self,
+        raw: DataFrame,
+        lookups: Callable[[], Lookups],
+        folder: str,
+        rules: Sequence[Rule] = STANDARD_RULES,
+        clock: PartitionClock = PartitionClock(),
     ):
         spark = raw.sparkSession
-        self.topics = [FolderTopic(spark, f"{folder}/topics/{name}") for name in PAYLOADS]
+        self.topics = [FolderTopic(spark, f"{folder}/topics/{name}", RETENTION[name]) for name in PAYLOADS]
         enriched, blocked, alerts, aggregates = self.topics
         dead = dead_letter_log(spark, f"{folder}/topics/dead")
         self.enrichment = EnrichmentService(raw, lookups, enriched, blocked, dead)
-        self.detection = DetectionService(enriched.stream(), alerts, aggregates, f"{folder}/detection", rules)
+        self.detection = DetectionService(enriched.stream(), alerts, aggregates, f"{folder}/detection", rules, clock)
         self.store = DocumentStore(spark, f"{folder}/store", keep_all_alerts=True)
 
     def tiers(self) -> list[list[Stage]]:
         published = reduce(DataFrame.union, (topic.stream() for topic in self.topics))
         storing = [
-            Stage("indexing", published, self.store.index_micro_batch),
-            Stage("quarantining", self.enrichment.dead.stream(), self._quarantine),
+            storing_stage("indexing", published, self.store.index_micro_batch),
+            storing_stage("quarantining", self.enrichment.dead.stream(), self._quarantine),
         ]
         return [*self.enrichment.tiers(), *self.detection.tiers(), storing]
 

@@ -23,6 +23,7 @@ def test_a_report_is_written_whole(spark, data_root, tmp_path):
 
 def test_the_services_chain_from_raw_messages_to_a_query(spark, tmp_path, capsys):
     purchases = [txn(0), txn(1), txn(2), txn(3, card_number=STOLEN)]
+    purchases.append(txn(4, card_number="other", amount="9.50"))
     write_tables(tmp_path, {"raw_messages": [message(payload_of(row), 5) for row in purchases]})
     pq.write_table(arrow_table("card_blocklist", [block(STOLEN)]), tmp_path / "writes.parquet")
 
@@ -34,6 +35,7 @@ def test_the_services_chain_from_raw_messages_to_a_query(spark, tmp_path, capsys
         "enrich --input @raw_messages.parquet --data @ --blocklist @blocklist --work @enrich --until caught-up"
         " --enriched @enriched --blocked @blocked --dead @dead"
     )
+    run("recover --data @ --dead @dead --quarantine @quarantine --enriched @enriched --blocked @blocked")
     run(
         "detect --input @enriched --alerts @alerts --aggregates @totals --work @detect --until end"
         " --velocity-threshold 2"
@@ -43,9 +45,12 @@ def test_the_services_chain_from_raw_messages_to_a_query(spark, tmp_path, capsys
     counts = "(SELECT count(*) FROM transactions) AS seen, (SELECT count(*) FROM blocked_transactions) AS blocked"
     run("query --store @store --output @answer", f"SELECT card_number, transaction_count, {counts} FROM fraud_alerts")
     assert pq.read_table(tmp_path / "answer").to_pylist() == [
-        {"card_number": MASKED, "transaction_count": 3, "seen": 4, "blocked": 1}
+        {"card_number": MASKED, "transaction_count": 3, "seen": 5, "blocked": 1}
     ]
 
+    run("overview --store @store --now 2025-03-01T12:30:00Z --output @panels")
+    assert sorted(pq.read_table(tmp_path / "panels")["documents"].to_pylist()) == [4, 5, 5]
+
     run("maintain --store @store --archive @archive --today 2025-04-01")
     unused = [line.removeprefix(f"{tmp_path}/").partition("/data/")[0] for line in capsys.readouterr().out.splitlines()]
     assert unused == ["store/enriched", "store/blocked", "archive"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -46,7 +47,15 @@ def test_result_when_no_lookup_is_small_enough_to_broadcast(spark, awkward, no_b
 
 @pytest.mark.parametrize(
     "name",
-    ["headline_totals", "index_document_counts", "rule_backtest", "velocity_threshold_sweep", "stream_velocity_alerts"],
+    [
+        *("headline_totals", "index_document_counts", "rule_backtest", "velocity_threshold_sweep"),
+        *("stream_velocity_alerts", "fraud_detection_job", "stream_partition_watermarks", "card_profile_refresh"),
+    ],
 )
 def test_result_on_empty_tables(spark, tmp_path, name):
     check(spark, write_tables(tmp_path, {}), name)
+
+
+def test_every_plan_without_a_statement_is_called_by_another_test():
+    others = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in all_plans().keys() - STATEMENTS.keys() if f".{name}" not in others] == []

@@ -13,25 +13,37 @@ from tests.compare import assert_rows, run_sql
 from tillwatch.operators.aggregates import country_windows
 from tillwatch.plans import detection, detection_sql
 from tillwatch.rules import STANDARD_RULES, AmountAnomalyRule, GeoHopRule, Rule, VelocityRule, alert_feed
+from tillwatch.sources.dataset import Dataset
 from tillwatch.streaming.clock import on_time_events
-from tillwatch.streaming.replay import replay_through
+from tillwatch.streaming.detection import LiveRule
+from tillwatch.streaming.replay import Replay, replay_through
 
 
-@pytest.fixture(params=["stored", "live"])
-def run(request, spark):
-    """Apply a query to rows: at once, or as a stream that is stopped and resumed on the way."""
-    if request.param == "stored":
-        return lambda query, rows: query(transactions(spark, rows))
-    return lambda query, rows: replay_through(transactions(spark, rows), lambda live: query(on_time_events(live)), 3)
+def run(spark, mode, query, rows):
+    """Apply a query to rows: at once, or as a stream of several batches in Spark's own windows."""
+    if mode == "stored":
+        return query(transactions(spark, rows))
+    return replay_through(transactions(spark, rows), lambda live: query(on_time_events(live)), 3)
 
 
-def test_velocity(run):
+def detect(spark, mode, rule, rows):
+    """A rule's alerts, as `run` gives them or from a stream of several batches with events held in between."""
+    if mode != "incremental":
+        return run(spark, mode, rule.detect, rows)
+    replay = Replay(transactions(spark, rows), 4)
+    live = LiveRule(replay.stream(), rule, replay.folder)
+    replay.play(live.tiers())
+    return live.alerts.read()
+
+
+@pytest.mark.parametrize("mode", ["stored", "windowed", "incremental"])
+def test_velocity(spark, mode):
     rows = [txn(second * 1000, card_number=f"{count} uses") for count in (5, 6, 10, 11) for second in range(count)]
     rows += [txn(ms, card_number="straddles") for ms in [59_999] * 3 + [60_000] * 3]
     rows += [txn(card_number="merchants", merchant_id=name) for name in ("a", "a", "b", None, None, "")]
     shown = ("full_card", "severity", "recommended_action", "unique_merchants", "total_amount")
     assert_rows(
-        run(VelocityRule().detect, rows).select(*shown),
+        detect(spark, mode, VelocityRule(), rows).select(*shown),
         [
             ("6 uses", "HIGH", "FLAG_FOR_REVIEW", 1, 60.0),
             ("10 uses", "HIGH", "FLAG_FOR_REVIEW", 1, 100.0),
@@ -41,8 +53,8 @@ def test_velocity(run):
     )
 
 
-@pytest.mark.parametrize("report_ms", [60_000, 600_000])
-def test_geo_hops(run, report_ms):
+@pytest.mark.parametrize("mode", ["stored", "incremental"])
+def test_geo_hops(spark, mode):
     journeys = {
         "just in": [("US", 59_999), ("FR", 659_998)],
         "just out": [("US", 0), ("FR", 600_000)],
@@ -55,7 +67,7 @@ def test_geo_hops(run, report_ms):
         txn(28_000, card_number="overtaken", country="BR", received_at=instant(33_000)),
         *[txn(30_000, card_number="overtaken", country="JP")] * 3,
     ]
-    hops = run(GeoHopRule(report_ms=report_ms).detect, rows)
+    hops = detect(spark, mode, GeoHopRule(), rows)
     assert_rows(
         hops.select("full_card", "first_country", "second_country", "time_between_ms"),
         [
@@ -69,8 +81,8 @@ def test_geo_hops(run, report_ms):
     )
 
 
-@pytest.mark.parametrize("slides_per_report", [1, 12])
-def test_amount_anomalies(run, slides_per_report):
+@pytest.mark.parametrize("mode", ["stored", "incremental"])
+def test_amount_anomalies(spark, mode):
     spending = {
         "three can never alert": [10, 10, 100_000],
         "four": [10] * 3 + [10_000],
@@ -82,7 +94,7 @@ def test_amount_anomalies(run, slides_per_report):
     rows = [txn(card_number=card, amount=amount) for card, amounts in spending.items() for amount in amounts]
     # The small purchases share just one window with the large one, across midnight.
     rows += [txn(-3_300_000, card_number="apart")] * 3 + [txn(299_999, card_number="apart", amount=10_000)]
-    alerts = run(AmountAnomalyRule(slides_per_report=slides_per_report).detect, rows)
+    alerts = detect(spark, mode, AmountAnomalyRule(), rows)
     assert_rows(
         alerts.groupBy("full_card", "severity", "rolling_average", "anomaly_factor").count(),
         [
@@ -95,9 +107,10 @@ def test_amount_anomalies(run, slides_per_report):
     )
 
 
-def test_country_windows(run):
+@pytest.mark.parametrize("mode", ["stored", "windowed"])
+def test_country_windows(spark, mode):
     rows = [txn(0), txn(1000, amount=20.0, risk_flag="HIGH"), txn(299_999, amount=30.01, card_number="other")]
-    totals = run(lambda events: country_windows(events.withColumnRenamed("risk_flag", "risk_level")), rows)
+    totals = run(spark, mode, lambda events: country_windows(events.withColumnRenamed("risk_flag", "risk_level")), rows)
     assert_rows(totals, [("COUNTRY_5MIN", "US", T0, T0 + 300_000, 3, 60.01, 20.0, 30.01, 2, 1, 33.33)])
 
 
@@ -133,10 +146,16 @@ def test_a_further_rule_joins_the_feed(spark):
     assert alert.payload.startswith(f'{{"alert_type":"CASH","card_number":"{MASKED}","city":null,"detected_at":')
 
 
+def test_a_further_rule_runs_on_a_stream_and_raises_each_alert_once(spark):
+    rows = [txn(minute * 60_000, channel="ATM") for minute in range(8)]
+    assert detect(spark, "incremental", CashRule(), rows).count() == 8
+
+
+def test_the_rules_share_one_scan_of_the_transactions(spark, awkward):
+    feed = alert_feed(Dataset(spark, str(awkward)).shared_events(), STANDARD_RULES)
+    assert not any("card_transactions" in path or "card_blocklist" in path for path in feed.inputFiles())
+
+
 def test_settings_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="multiple of slide_ms"):
         AmountAnomalyRule(slide_ms=7 * 60_000)
-    with pytest.raises(ValueError, match="slides_per_report"):
-        AmountAnomalyRule(slides_per_report=0)
-    with pytest.raises(ValueError, match="report_ms"):
-        GeoHopRule(report_ms=150)

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from tests.builders import CARD, T0, block, frame, instant, merchant, message, messages, payload_of, transactions, txn
 from tests.compare import assert_rows, tuples
+from tillwatch.operators.dashboards import stored_overview
 from tillwatch.rules import GeoHopRule
 from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC
+from tillwatch.session import side_by_side
+from tillwatch.sources.topics import FolderTopic
 from tillwatch.storage import lookups, scratch
 from tillwatch.storage.documents import DocumentStore
 from tillwatch.storage.files import Files
+from tillwatch.storage.profiles import CardProfiles
+from tillwatch.storage.quarantine import Quarantine
 from tillwatch.storage.table import BatchId, ClosedPartitionError, Table
 from tillwatch.storage.upkeep import Lifecycle, MessageArchive
 
@@ -58,6 +65,16 @@ def test_a_micro_batch_is_appended_once_also_after_a_restart(spark, table):
     assert_rows(table.read().select("key"), [("a",), ("b",)])
 
 
+def test_a_commit_names_only_its_own_folders_and_the_table_still_reopens(spark, table, monkeypatch):
+    monkeypatch.setattr("tillwatch.storage.table._VERSIONS_PER_SUMMARY", 3)
+    for age in range(4):
+        table.append(aged(spark, ("a", age, age)))
+    table.drop(table.partitions()[-1:])
+    versions = [json.loads(path.read_text()) for path in sorted(Path(table.path).glob("versions/*.json"))]
+    assert [len(version["folders"]) for version in versions] == [1, 1, 3, 1, 0]
+    assert_rows(Table(spark, table.path, ["day"]).read().select("value"), [(1,), (2,), (3,)])
+
+
 def test_rows_of_another_type_are_refused(spark, table):
     table.append(aged(spark, ("a", 1, 0)))
     with pytest.raises(TypeError, match="value:int"):
@@ -170,6 +187,98 @@ def test_refreshing_rates_keeps_the_other_fields_and_can_be_repeated(spark, tmp_
         assert_rows(rates, [("shop", 0.05, True), ("new", 0.1, None)])
 
 
+def test_refreshed_rates_outlast_old_writes_and_yield_to_a_later_one(spark, tmp_path):
+    stored = lookups.stored_registry(spark, str(tmp_path))
+    stored.upsert(frame(spark, "merchant_registry", [merchant("shop", 2, fraud_rate=0.5)]))
+    counts = spark.createDataFrame([("shop", 20, 1)], ["merchant_id", "labelled", "positives"])
+    lookups.refresh_fraud_rates(stored, counts)
+    for version, wanted in ((2, (0.05, 1)), (1, (0.05, 2)), (3, (0.5, 3))):
+        stored.upsert(frame(spark, "merchant_registry", [merchant("shop", version, fraud_rate=0.5)]))
+        assert_rows(stored.read().select("fraud_rate", "versions"), [wanted])
+
+
+def test_a_small_batch_opens_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    many = frame(spark, "card_blocklist", [block(str(number), number) for number in range(500)])
+    lookups.stored_blocklist(spark, str(tmp_path), buckets=20).upsert(many)
+    opened, scan = set(), Table._scan
+
+    def noting_scan(table, folders):
+        opened.update(folder.rpartition("/")[2] for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", noting_scan)
+    reopened = lookups.stored_blocklist(spark, str(tmp_path))
+    reopened.upsert(frame(spark, "card_blocklist", [block("7", 999)]))
+    assert len(opened) == 1
+    assert_rows(reopened.read().groupBy("writes").count(), [(1, 499), (2, 1)])
+    assert len(opened) == 20
+
+
+def test_profiles_take_days_in_any_order_twice_or_interrupted(spark, tmp_path, interrupt):
+    days = [[txn(0, amount=2.0)] * 2, [txn(DAY_MS, amount=4.0, country="XR")], [txn(2 * DAY_MS, amount=9.0)]]
+    profiles = CardProfiles(spark, str(tmp_path))
+    profiles.load_days(transactions(spark, days[2]))
+    interrupt("versions")
+    with pytest.raises(InterruptedError):
+        profiles.load_days(transactions(spark, days[0]))
+    for load in (days[0] + days[2], days[1], days[1]):
+        CardProfiles(spark, str(tmp_path)).load_days(transactions(spark, load))
+    shown = profiles.read().drop("first_seen", "last_seen")
+    assert_rows(shown, [(CARD, 3, 5.0, (26 / 3) ** 0.5, "US", "US", "INFERRED")])
+
+
+def test_an_interrupted_or_repeated_replay_publishes_each_letter_once(spark, tmp_path, interrupt):
+    enriched, blocked = FolderTopic(spark, f"{tmp_path}/enriched"), FolderTopic(spark, f"{tmp_path}/blocked")
+    sent = message(payload_of(txn(amount="12.50")), msg_offset=7)
+    letters = messages(spark, [sent]).withColumn("reason", F.lit("BAD_AMOUNT"))
+    quarantine = Quarantine(spark, f"{tmp_path}/quarantine")
+    quarantine.add(letters)
+    interrupt("000000000003.json")
+    with pytest.raises(InterruptedError):
+        quarantine.replay(builders.lookups(spark), enriched, blocked)
+    for _ in range(2):
+        quarantine.add(letters)
+        quarantine.replay(builders.lookups(spark), enriched, blocked)
+    (published,) = (json.loads(row.payload) for row in enriched.read().collect())
+    assert published["amount"] == 12.5 and published["replayed_from"]["msg_offset"] == 7
+    assert_rows(quarantine.table.read().select("payload", "outcome"), [(sent["payload"], "ENRICHED")])
+
+
+def test_digits_that_the_mask_hides_leave_no_trace_in_the_alert_tables(spark, tmp_path):
+    def stored(card):
+        store = DocumentStore(spark, f"{tmp_path}/{card}")
+        alert = {"alert_type": "GEO_HOPPING", "detected_at": T0, "card_number": card}
+        store.index(messages(spark, [message(alert, topic=ALERT_TOPIC, msg_offset=1)]))
+        return [table.read().collect() for table in store.alerts.tables()]
+
+    assert stored("9900001111110001") == stored("9900002222220001")
+
+
+def test_table_and_quarantine_share_one_decoding_and_kept_alerts_are_just_appended(spark, tmp_path, monkeypatch):
+    store, sources, append = DocumentStore(spark, str(tmp_path), keep_all_alerts=True), {}, Table.append
+
+    def noting_append(table, rows, batch=None):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources[Path(table.path).name] = [leaves.apply(at).nodeName() for at in range(leaves.size())]
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", noting_append)
+    sent = [message({"alert_type": "GEO_HOPPING", "detected_at": T0}, topic=ALERT_TOPIC) for _ in range(2)]
+    for _ in range(2):
+        store.index(messages(spark, sent), BatchId("stream", 0))
+    assert {name: read.count("InMemoryRelation") for name, read in sources.items()} == {"current": 1, "quarantine": 1}
+    assert_rows(store.alerts.read().select("writes"), [(1,), (1,)])
+
+
+def test_the_overview_opens_only_the_days_that_it_shows(spark, tmp_path):
+    store, times = DocumentStore(spark, str(tmp_path)), ("2025-03-01T12:00:00Z", "2025-03-02T12:00:00Z")
+    store.index(messages(spark, [message(payload_of(txn(txn_timestamp=at)), topic=ENRICHED_TOPIC) for at in times]))
+    for path in tmp_path.rglob("day=2025-03-01/*.parquet"):
+        path.write_text("spoiled on purpose: reading this day would fail")
+    panels = stored_overview(store.view("transactions-*"), now=instant(1.5 * DAY_MS))
+    assert_rows(panels, [("volume", "2025-03-02 12:00", 1), ("country", "US", 1)])
+
+
 def test_the_document_store_takes_a_batch_once_and_holds_no_full_card(spark, tmp_path):
     purchase, alert = payload_of(txn()), {"alert_type": "GEO_HOPPING", "detected_at": T0, "card_number": CARD}
     sent = [
@@ -202,6 +311,13 @@ def test_a_document_for_a_closed_day_is_quarantined(spark, tmp_path):
     assert_rows(store.quarantine.read().select("reason"), [("DAY_CLOSED",)])
 
 
+def test_short_lived_scratch_goes_with_its_block_also_when_made_on_another_thread(spark):
+    lasting = scratch.materialize(spark.range(1)).inputFiles()
+    with scratch.short_lived_scratch():
+        (brief,) = side_by_side(spark, lambda: scratch.materialize(spark.range(1)).inputFiles())
+    assert [Path(files[0].removeprefix("file:")).exists() for files in (lasting, brief)] == [True, False]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}.get)
     assert scratch.scratch_path(spark, "test").startswith(f"{tmp_path}/")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 import threading
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,22 +31,28 @@ from tests.builders import (
     transactions,
     txn,
 )
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tillwatch.operators.aggregates import country_windows
 from tillwatch.operators.enrichment import not_blocked
-from tillwatch.operators.metrics import gauges_per_minute
-from tillwatch.plans import estimates, learning, live, live_sql
+from tillwatch.operators.metrics import HEALTH_RULES, firing_periods, gauges_per_minute, rates_per_minute
+from tillwatch.plans import estimates, learning, live, live_sql, services, services_sql
 from tillwatch.rules import AmountAnomalyRule, GeoHopRule, VelocityRule
-from tillwatch.schemas import ENRICHED_TOPIC, TABLES, ddl
+from tillwatch.schemas import AGGREGATE_TOPIC, ALERT_TOPIC, BLOCKED_TOPIC, ENRICHED_TOPIC, TABLES, ddl
+from tillwatch.session import temporary_settings
 from tillwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tillwatch.storage.files import Files
 from tillwatch.storage.table import BatchId
-from tillwatch.streaming.clock import ArrivalLog, on_time_events
+from tillwatch.streaming import counters as counting
+from tillwatch.streaming.clock import ArrivalLog, PartitionClock, on_time_events
 from tillwatch.streaming.counters import CardCounters
 from tillwatch.streaming.dedup import unique_transactions
-from tillwatch.streaming.detection import DetectionService
+from tillwatch.streaming.detection import DetectionService, LiveRule
 from tillwatch.streaming.enrichment import EnrichmentService, dead_letter_log
+from tillwatch.streaming.follow_up import spending_after_alerts
 from tillwatch.streaming.health import HealthRecorder
 from tillwatch.streaming.job import Stage, StreamJob
-from tillwatch.streaming.replay import replay_through
+from tillwatch.streaming.partition_windows import PartitionWindows
+from tillwatch.streaming.replay import Replay
 
 
 class Feed:
@@ -57,6 +67,13 @@ class Feed:
         stage = Stage("query", query(self.log.stream()), f"{self.folder}/results", self.log)
         return StreamJob(f"{self.folder}/checkpoints", [[stage]])
 
+    def through(self, rule, *rows):
+        """Send rows to a rule that starts anew from what it has saved, and return it."""
+        self.send(*rows)
+        running = LiveRule(self.log.stream(), rule, str(self.folder))
+        StreamJob(f"{self.folder}/checkpoints", running.tiers()).drain()
+        return running
+
     def send(self, *rows):
         self.sent += 1
         self.log.publish(transactions(self.spark, rows), BatchId("test", self.sent))
@@ -113,19 +130,84 @@ def test_copies_on_both_sides_of_a_restart_give_one_row_and_ids_expire(feed):
 def test_hops_do_not_depend_on_where_batches_are_cut(spark, awkward):
     blocklist = spark.read.parquet(f"{awkward}/card_blocklist.parquet")
     rows = spark.read.parquet(f"{awkward}/card_transactions.parquet")
-    hops = replay_through(rows, lambda stream: GeoHopRule().detect(not_blocked(on_time_events(stream), blocklist)), 7)
+    replay = Replay(not_blocked(rows, blocklist), 7)
+    running = LiveRule(replay.stream(), GeoHopRule(), replay.folder)
+    replay.play(running.tiers())
+    hops = running.alerts.read()
     ends = "first_transaction_id, second_transaction_id"
     statement = f"SELECT {ends} FROM ({live_sql.STREAM_GEO_HOP_ALERTS})"
     assert_matches_sql(hops.select(*ends.split(", ")), awkward, statement)
 
 
-def test_an_anomaly_is_written_as_each_of_its_windows_closes(feed):
-    job = feed.job(lambda stream: AmountAnomalyRule().alerts(on_time_events(stream)))
-    feed.send(txn(0), txn(1), txn(2), txn(3, amount=9000.0), txn(605_000, card_number="other"))
+def test_a_hop_is_written_the_moment_it_is_final_and_its_card_is_then_forgotten(feed):
+    rule, tick = GeoHopRule(), {"card_number": None}
+    assert feed.through(rule, txn(0), txn(500), txn(1000, country="JP"), txn(6000, **tick)).alerts.read().isEmpty()
+    running = feed.through(rule, txn(6001, **tick))
+    assert_rows(running.alerts.read().select("time_between_ms"), [(500,)])
+    assert_rows(running.held().select("country"), [("JP",)])
+    running = feed.through(rule, txn(606_000, **tick))
+    assert running.alerts.read().count() == 1 and running.held().isEmpty()
+
+
+def test_an_anomaly_is_written_as_each_of_its_windows_closes_and_is_held_once(feed):
+    rule = AmountAnomalyRule()
+    running = feed.through(rule, txn(0), txn(1), txn(2), txn(3, amount=9000.0), txn(605_000, card_number=None))
+    assert_rows(running.alerts.read().select("window_end"), [(T0 + 300_000,), (T0 + 600_000,)])
+    assert_rows(running.held().select("amount", "merged_events"), [(30.0, 3), (9000.0, None)])
+    running = feed.through(rule, txn(3_605_000, card_number=None))
+    assert_rows(running.alerts.read().select("rolling_average"), [(2257.5,)] * 12)
+    assert running.held().isEmpty()
+
+
+def test_small_amounts_that_are_held_as_one_do_not_pass_for_a_large_one(feed):
+    rule = AmountAnomalyRule()
+    feed.through(rule, *(txn(ms, amount=400.0) for ms in range(9)), txn(305_000, card_number=None))
+    assert feed.through(rule, txn(3_605_000, card_number=None)).alerts.read().isEmpty()
+
+
+def test_country_windows_keep_nothing_once_closed_and_count_what_they_leave_out(feed):
+    job = feed.job(lambda stream: country_windows(on_time_events(stream).withColumnRenamed("risk_flag", "risk_level")))
+    feed.send(txn(0), txn(0, received_at=instant(5001)), txn(event_time=2**63 - 1), txn(305_000, card_number=None))
     job.drain()
-    assert_rows(feed.results().select("window_end"), [(T0 + 300_000,), (T0 + 600_000,)])
-    job.drain(final=True)
-    assert feed.results().count() == 12
+    feed.send(txn(1))
+    job.drain()
+    assert feed.results().count() == 1 and feed.state_rows(0) + feed.state_rows(1) == 0
+    left_out = ("late", "incomplete", "out_of_range", "overtaken")
+    assert [job.status["query"].totals[name] for name in ("received", *left_out)] == [5, 1, 1, 1, 1]
+
+
+def test_spending_after_an_alert_keeps_nothing_once_written(feed):
+    job = feed.job(lambda stream: spending_after_alerts(on_time_events(stream)))
+    feed.send(*[txn(0)] * 6, txn(60_000), txn(665_000, card_number=None))
+    job.drain()
+    assert_rows(feed.results().select("later_transactions"), [(1,)])
+    operators = feed.spark.read.format("state-metadata").load(f"{feed.folder}/checkpoints/query")
+    aggregates = operators.where("operatorName = 'stateStoreSave'").select("operatorId").collect()
+    assert [feed.state_rows(operator) for (operator,) in aggregates] == [0] * 4
+
+
+def test_a_topic_finishes_an_interrupted_batch_and_stays_short(spark, tmp_path, monkeypatch):
+    def interrupted(*_):
+        raise InterruptedError
+
+    topic = FolderTopic(spark, str(tmp_path), retention=timedelta(0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "set_time", interrupted)
+        FolderTopic(spark, str(tmp_path)).publish(messages(spark, [message("earlier run")]), BatchId("test", 0))
+    for number, payloads in enumerate([["repeated"], ["expires"], ["latest"], []]):
+        topic.publish(messages(spark, map(message, payloads)), BatchId("test", number))
+    assert_rows(topic.read().select("payload"), [("earlier run",), ("latest",)])
+    assert len(Files(spark, topic.path).names_in(topic.path)) == 2
+
+
+def test_a_backlog_is_worked_off_in_limited_batches_in_order_of_arrival(spark, tmp_path):
+    topic, seen = FolderTopic(spark, f"{tmp_path}/topic"), []
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        topic.publish(messages(spark, [message("", ms * 7 % 100) for ms in range(100)]), BatchId("test", 0))
+    stage = Stage("limited", topic.stream(files=1), lambda rows, _: seen.append(sorted(rows.toPandas().received_at)))
+    StreamJob(f"{tmp_path}/checkpoints", [[stage]]).drain()
+    arrivals = [arrival for batch in seen for arrival in batch]
+    assert len(seen) == 4 and len(arrivals) == 100 and arrivals == sorted(arrivals)
 
 
 def test_a_closed_log_refuses_rows_instead_of_dropping_them(feed):
@@ -136,7 +218,7 @@ def test_a_closed_log_refuses_rows_instead_of_dropping_them(feed):
 
 
 def test_counters_expire_by_age_and_by_idleness(feed):
-    counters = CardCounters(feed.log.stream(), str(feed.folder), shards=2)
+    counters = CardCounters(feed.log.stream(), str(feed.folder))
     job = StreamJob(f"{feed.folder}/checkpoints", counters.tiers())
     feed.send(txn(0, transaction_id="b"))
     job.drain()
@@ -152,16 +234,36 @@ def test_counters_expire_by_age_and_by_idleness(feed):
             ("d", MASKED, plain(420_000), plain(420_000), 1),
         ],
     )
-    assert feed.state_rows(stage="counters") == 0
+    assert counters.live.held(counters.name).isEmpty()
+
+
+def test_a_card_with_a_third_of_the_rows_reaches_python_in_bounded_batches(spark, monkeypatch):
+    make_cutter = counting.counter_cutter
+
+    def checking_cutter(lifetime):
+        cut = make_cutter(lifetime)
+
+        def checked(batch):
+            assert len(batch) <= 10_000 and set(batch["card_number"].to_pylist()) == {"pooled"}
+            return batch
+
+        return lambda batches: cut(map(checked, batches))
+
+    monkeypatch.setattr(counting, "counter_cutter", checking_cutter)
+    card, arrival = "IF(id % 3 = 0, 'pooled', string(id)) card_number", "timestamp_seconds(id) received_at"
+    replay = Replay(spark.range(150_000).selectExpr("string(id) transaction_id", card, arrival))
+    counters = CardCounters(replay.stream(), replay.folder)
+    replay.play(counters.tiers())
+    assert_rows(counters.expired().groupBy("transactions").count(), [(1, 100_000), (100, 500)])
 
 
 def test_screening_survives_a_failure_and_sees_a_newly_blocked_card(spark, tmp_path, retry_pauses, caplog):
     raw, enriched = FolderTopic(spark, f"{tmp_path}/raw"), FolderTopic(spark, f"{tmp_path}/enriched")
     blocked, dead = FailsOnce(spark, f"{tmp_path}/blocked"), dead_letter_log(spark, f"{tmp_path}/dead")
     blocks = [block(STOLEN)]
-    service = EnrichmentService(raw.stream(), lambda: lookups(spark, blocks), enriched, blocked, dead)
     caplog.set_level("INFO", "tillwatch")
     for number in range(2):
+        service = EnrichmentService(raw.stream(), lambda: lookups(spark, blocks), enriched, blocked, dead)
         sent = [message(payload_of(txn(card_number=card)), msg_key=card) for card in (CARD, STOLEN)]
         raw.publish(messages(spark, [*sent, message("timed out")]), BatchId("test", number))
         StreamJob(f"{tmp_path}/checkpoints", service.tiers()).drain()
@@ -183,13 +285,68 @@ def test_detection_survives_a_failure_and_counts_what_it_skips(spark, tmp_path,
     enriched.publish(messages(spark, sent), BatchId("test", 0))
     StreamJob(f"{tmp_path}/checkpoints", service.tiers()).drain(final=True)
     assert retry_pauses == [15]
-    assert service.counts == {"received": 7, "undecodable": 1, "incomplete": 1, "late": 1}
+    skipped = {"undecodable": 1, "incomplete": 1, "late": 1}
+    assert service.live.counts == {"received": 7, **skipped, "alerts": 2, "aggregates": 1}
     raised = [json.loads(row.payload) for row in alerts.read().collect()]
     assert [set(alert) for alert in raised] == [{*VelocityRule.fields, "detected_at"}] * 2
     (totals,) = (json.loads(row.payload) for row in aggregates.read().collect())
     assert totals["transaction_count"] == 4 and totals["generated_at"] > T0
 
 
+def on_partition(partition, ms, **changes):
+    return message(payload_of(txn(ms)), ms, ENRICHED_TOPIC, partition_id=partition) | changes
+
+
+@pytest.mark.parametrize(
+    ("clock", "counts"),
+    [
+        (PartitionClock(), {"alerts": 1}),
+        (PartitionClock([0, 1], max_lag_ms=None), {"alerts": 1}),
+        (PartitionClock([0, 1], max_lag_ms=500), {"overtaken": 8}),
+    ],
+)
+def test_a_lagging_partition_is_waited_for_or_else_counted_across_restarts(spark, tmp_path, clock, counts):
+    enriched, *outputs = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("enriched", "alerts", "aggregates"))
+    burst = [on_partition(1, 59_000) for _ in range(8)]
+    for number, sent in enumerate([[on_partition(0, 66_000)], [*burst, on_partition(1, 99_000)]]):
+        enriched.publish(messages(spark, sent), BatchId("test", number))
+        service = DetectionService(enriched.stream(), *outputs, str(tmp_path), [VelocityRule()], clock)
+        StreamJob(f"{tmp_path}/checkpoints", service.tiers()).drain()
+    assert +service.live.counts == {"received": 10, **counts}
+
+
+def test_windows_wait_for_a_partition_that_is_read_behind(spark, tmp_path):
+    enriched = FolderTopic(spark, f"{tmp_path}/enriched")
+
+    def straggler(partition, arrival_ms):
+        return on_partition(partition, 59_999, received_at=instant(arrival_ms))
+
+    ahead = [on_partition(0, 65_000), straggler(0, 70_000), straggler(0, 70_000.001), message("{", 71_000)]
+    behind = [*(straggler(1, 65_000 + ms) for ms in range(5)), on_partition(1, 70_000)]
+    for number, (sent, published) in enumerate([(ahead, 0), (behind, 1), ([straggler(1, 80_000)], 2)]):
+        enriched.publish(messages(spark, sent), BatchId("test", number))
+        windows = PartitionWindows(enriched.stream(), str(tmp_path), [0, 1])
+        StreamJob(f"{tmp_path}/checkpoints", windows.tiers()).drain()
+        assert windows.figures.read().count() == published
+    assert_rows(windows.report(), [(T0, plain(70_000), 1, 6, 2, 5, 1)])
+    assert windows.live.held(windows.name).count() == 2 and windows.live.counts["undecodable"] == 1
+
+
+def test_alerts_are_written_in_the_batch_that_settles_them(spark, awkward):
+    waits = services.prompt_alert_release(spark, str(awkward))
+    assert_matches_sql(waits.drop("batches_late", "publish_ms"), awkward, services_sql.ALERT_SETTLING_TIMES)
+    measured = waits.selectExpr("settled_at IS NULL", "batches_late", "publish_ms > 0").distinct()
+    assert_rows(measured, [(False, 0, True), (True, None, None)])
+
+
+def test_blocklist_checks_are_timed_for_every_message(spark, awkward):
+    batches = services.lookup_latency(spark, str(awkward)).collect()
+    assert len(batches) > 1 and sum(batch.messages for batch in batches) == 500
+    for batch in batches:
+        assert batch.check_ms > 0 and batch.shared_ms == batch.check_ms / batch.messages
+        assert (batch.meets_target, batch.shared_meets_target) == (batch.check_ms < 5, batch.shared_ms < 5)
+
+
 def add_file(folder, table, rows):
     """Let one of the input tables in `folder` grow by a file."""
     (folder / f"{table}.parquet").mkdir(exist_ok=True)
@@ -205,6 +362,36 @@ def test_resumed_lookups_see_new_writes_and_leave_earlier_rows_alone(spark, tmp_
     assert_rows(checked.select("entry_id", "version_id"), [(None, 1)] * 3 + [(7, None)])
 
 
+def test_the_resumed_shipper_stores_overwrites_and_rejects(spark, tmp_path):
+    alert = {"alert_type": "GEO_HOPPING", "detected_at": 77, "card_number": CARD}
+    first_run = [
+        message(payload_of(txn(txn_timestamp="2025-03-01T23:30:00-02:00")), 1, ENRICHED_TOPIC, msg_offset=1),
+        message(payload_of(txn(txn_timestamp="noon", card_number=None)), 2, BLOCKED_TOPIC, msg_offset=2),
+        message(alert, 3, ALERT_TOPIC, msg_offset=3),
+        message({"country": "US"}, 4, AGGREGATE_TOPIC, msg_offset=4),
+    ]
+    second_run = [
+        message(alert | {"card_number": STOLEN}, 5, ALERT_TOPIC, msg_offset=5),
+        message(alert | {"severity": 1}, 6, ALERT_TOPIC, msg_offset=6),
+        message(alert | {"alert_type": None}, 7, ALERT_TOPIC, msg_offset=7),
+        message(alert, 8, "elsewhere", msg_offset=8),
+    ]
+    for sent in (first_run, second_run):
+        add_file(tmp_path, "topic_messages", sent)
+        shipped = services.index_shipper(spark, str(tmp_path), f"{tmp_path}/work")
+    assert_rows(
+        shipped.drop("topic", "partition_id"),
+        [
+            (1, "STORED", plain(25.5 * 3_600_000), "transactions-2025.03.02", None, "990000XXXXXX0001"),
+            (2, "STORED", plain(2), "transactions-blocked-2025.03.01", None, None),
+            (3, "OVERWRITTEN", plain(3), "fraud-alerts", "77-GEO_HOPPING", "990000XXXXXX0001"),
+            (4, "STORED", plain(4), "transaction-aggregations-2025.03.01", None, None),
+            (5, "STORED", plain(5), "fraud-alerts", "77-GEO_HOPPING", "990000XXXXXX9999"),
+            *((offset, "REJECTED", None, None, None, None) for offset in (6, 7, 8)),
+        ],
+    )
+
+
 def test_resumed_heavy_hitters_count_no_row_twice(spark, tmp_path):
     for _ in range(2):
         add_file(tmp_path, "card_transactions", [txn(card_number=None)] * 5)
@@ -223,36 +410,57 @@ def test_resumed_scoring_keeps_its_model(spark, tmp_path):
     assert first == second
 
 
-def test_a_job_gives_up_after_ten_retries(feed, retry_pauses):
+def test_a_job_gives_up_after_ten_retries_and_its_own_readings_raise_the_alarm(spark, feed, retry_pauses, monkeypatch):
     def refuse(rows, batch):
         raise ConnectionError("made up for the test")
 
+    def pause(seconds):
+        retry_pauses.append(seconds)
+        if len(retry_pauses) % 5 == 1:
+            recorder.record(job)
+
     feed.send(txn())
-    with pytest.raises(StreamingQueryException):
-        StreamJob(f"{feed.folder}/checkpoints", [[Stage("doomed", feed.log.stream(), refuse)]]).drain()
+    job = StreamJob(f"{feed.folder}/checkpoints", [[Stage("doomed", feed.log.stream(), refuse)]])
+    recorder = HealthRecorder(spark, f"{feed.folder}/health")
+    monkeypatch.setattr("tillwatch.streaming.job.sleep", pause)
+    with pytest.raises(StreamingQueryException), recorder.recording(job):
+        job.drain()
     assert retry_pauses == [15] * 10
+    assert (job.status["doomed"].failures, job.status["doomed"].restarts) == (11, 10)
+    fired = firing_periods(recorder.samples(), [replace(rule, hold=timedelta(0)) for rule in HEALTH_RULES])
+    assert {"checkpoints_failing", "job_down", "job_restarted", "service_down"} <= {row.rule for row in fired.collect()}
 
 
 def test_a_running_job_records_its_health_and_finishes_its_input_when_stopped(spark, feed):
-    stop, recorder = threading.Event(), HealthRecorder(spark, f"{feed.folder}/health", every_seconds=0)
-    settings = spark.conf.getAll
-
-    def watch(queries):
-        has_started = bool(queries["query"].recentProgress)
-        recorder.record(queries)
-        if has_started:
-            feed.send(txn(1))
-            stop.set()
-
+    stop, recorder = threading.Event(), HealthRecorder(spark, f"{feed.folder}/health", every_seconds=0.2)
+    job, settings = feed.job(lambda stream: stream), spark.conf.getAll
     feed.send(txn(0))
-    feed.job(lambda stream: stream).run(stop, watch)
+    with recorder.recording(job), ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, stop)
+        while not (job.status["query"].totals["read"] or running.done()):
+            time.sleep(0.1)
+        feed.send(txn(1))
+        stop.set()
+        running.result()
     assert feed.results().count() == 2
     assert not spark.streams.active
     assert spark.conf.getAll == settings
-    samples = spark.read.parquet(recorder.path)
-    minutes = gauges_per_minute(samples, ["up", "records_in", "job_restarts"])
+    minutes = gauges_per_minute(recorder.samples(), ["up", "job_restarts"])
     panels = minutes.groupBy("job", "metric").max("max_reading")
-    assert_rows(panels, [("query", "up", 1.0), ("query", "records_in", 1.0), ("query", "job_restarts", 0.0)])
+    assert_rows(panels, [("query", "up", 1.0), ("query", "job_restarts", 0.0)])
+    totals = rates_per_minute(recorder.samples()).groupBy("metric").max("total")
+    assert_rows(totals, [("records_in", 2.0), ("records_out", 2.0)])
+
+
+def test_detection_records_every_reading_that_its_rules_and_panels_need(spark, awkward):
+    rows = {row.metric: row for row in services.job_health_readings(spark, str(awkward)).collect()}
+    enriched = f"FROM topic_messages WHERE topic = '{ENRICHED_TOPIC}'"
+    totals = [len(run_sql(awkward, statement)) for statement in (enriched, services_sql.FRAUD_DETECTION_JOB)]
+    assert [rows.pop(name).total for name in ("records_in", "records_out")] == totals
+    assert len(rows) == 9 and all(row.total is None and row.min_reading >= 0 for row in rows.values())
+    assert [rows.pop(name).max_reading for name in ("up", "job_restarts", "failed_checkpoints")] == [1, 0, 0]
+    assert rows.pop("cpu_load").max_reading <= 1 and all(row.max_reading > 0 for row in rows.values())
+    assert rows["heap_used_bytes"].max_reading <= rows["heap_max_bytes"].max_reading
 
 
 def test_kafka_records_map_to_messages_and_back(spark):

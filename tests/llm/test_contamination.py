@@ -41,7 +41,8 @@ def test_sliding_fingerprints_are_weighted_majorities(size):
     signs = 2 * np.unpackbits(text.hashes().view(np.uint8)).reshape(-1, 64).astype(int) - 1
     starts = np.arange(0, 1700, 37)
     majorities = [weights[at : at + size] @ signs[at : at + size] > 0 for at in starts]
-    assert (SimHashes(text, size).of_windows(starts, size) == np.packbits(majorities).view(np.uint64)).all()
+    fingerprints = SimHashes(text.hashes(), text.lengths, size).of_windows(starts, size)
+    assert (fingerprints == np.packbits(majorities).view(np.uint64)).all()
 
 
 def test_exact_copies_are_found_at_every_length_and_alignment(spark):

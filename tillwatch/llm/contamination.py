@@ -27,6 +27,7 @@ from tillwatch.operators.joins import lookup
 _MATCHES = "array<struct<begin long, end long, item_id long, similarity double>>"
 _MATCH = pa.struct({"begin": pa.int64(), "end": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64()})
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
+_WORDS_AT_ONCE = 2**13
 # Short words are the frequent ones in every language, and say least about where a text comes from.
 _WEIGHT_BY_BYTES = (0, 1, 1, 1, 2, 2, 3)
 # Punctuation and spaces beyond ASCII, such as curly quotes and dashes.
@@ -65,7 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     def leaks_of(shard: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        return over_texts(_ItemIndex(chosen.toArrow(), matching).search, valid_text(), _MATCHES, slice_bytes=2**16)
+        return over_texts(_ItemIndex(chosen.toArrow(), matching).search, valid_text(), _MATCHES)
 
     if shards == 1:
         return docs.withColumn("leaks", leaks_of(0))
@@ -116,10 +117,10 @@ class SimHashes:
     The 64 counters lie side by side in a few 64-bit numbers. Carries between them cancel in the difference.
     """
 
-    def __init__(self, words: Words, longest_window: int):
-        weights = np.take(_WEIGHT_BY_BYTES, words.lengths, mode="clip")
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, longest_window: int):
+        weights = np.take(_WEIGHT_BY_BYTES, lengths, mode="clip")
         self._counter = np.min_scalar_type(longest_window * max(_WEIGHT_BY_BYTES))
-        bits = np.unpackbits(words.hashes().view(np.uint8)).reshape(-1, 64).astype(self._counter, copy=False)
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(self._counter, copy=False)
         votes = bits.view(np.uint64) * weights.view(np.uint64)[:, None]
         self._votes = np.zeros((len(votes) + 1, votes.shape[1]), np.uint64)
         np.cumsum(votes, axis=0, out=self._votes[1:])
@@ -155,7 +156,7 @@ class _ItemIndex:
         self._shingles = [self._weighted(words.spelled(*firsts[item : item + 2])) for item in range(len(items))]
         sizes = np.array([_window_size(length) * (length >= matching.min_words) for length in self._lengths], int)
         self._longest = int(sizes.max(initial=1))
-        fingerprints, self._by_size = SimHashes(words, self._longest), {}
+        fingerprints, self._by_size = SimHashes(words.hashes(), words.lengths, self._longest), {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             counts = np.where(sizes == size, words.counts - size + 1, 0)
             item, offset = owners_of(counts), ranges(0, counts)
@@ -182,13 +183,16 @@ class _ItemIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Each text and item with a close window, and the word at which the item would start."""
-        fingerprints, firsts = SimHashes(words, self._longest), offsets_of(words.counts)
-        for size, (index, items, offsets) in self._by_size.items():
-            counts = np.maximum((words.counts - size) // _step(size) + 1, 0)
-            text = owners_of(counts)
-            starts = firsts[text] + _step(size) * ranges(0, counts)
-            asked, found = index.within_radius(fingerprints.of_windows(starts, size))
-            yield from map(tuple, np.column_stack([text[asked], items[found], starts[asked] - offsets[found]]).tolist())
+        hashes, texts, places = words.hashes(), owners_of(words.counts), ranges(0, words.counts)
+        remaining = words.counts[texts] - places
+        for first in range(0, len(hashes), _WORDS_AT_ONCE):
+            own, reach = slice(first, first + _WORDS_AT_ONCE), slice(first, first + _WORDS_AT_ONCE + self._longest)
+            fingerprints = SimHashes(hashes[reach], words.lengths[reach], self._longest)
+            for size, (index, items, offsets) in self._by_size.items():
+                starts = np.flatnonzero((places[own] % _step(size) == 0) & (remaining[own] >= size))
+                asked, found = index.within_radius(fingerprints.of_windows(starts, size))
+                at = first + starts[asked]
+                yield from map(tuple, np.column_stack([texts[at], items[found], at - offsets[found]]).tolist())
 
     def _weighted(self, words: list[bytes]) -> Counter:
         """The shingles of some words. Each occurrence weighs as many bytes as it has."""

@@ -81,7 +81,7 @@ def fit_language_model(
 ) -> LanguageModel | None:
     """Train on `text` and `lang`. Rows without a language or a letter are ignored; if all are, there is no model.
 
-    The driver sees one excerpt of 1,024 characters from each of at most `max_examples` distinct texts, shared
+    Training takes one excerpt of 1,024 characters from each of at most `max_examples` distinct texts, shared
     equally among the languages. Raise `filters_per_width` and `steps` to tell many languages apart.
     """
     labelled = docs.where(F.col("lang").isNotNull())

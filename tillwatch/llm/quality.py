@@ -71,7 +71,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DecisionList:
     """Learn rules for rejection from `labels` (`doc_id`, and `quality` of 0 or 1; others are ignored).
 
-    At most `max_examples` labelled documents are used, and only their statistics reach the driver. Those that
+    At most `max_examples` labelled documents are used, and only their statistics are collected. Those that
     the fixed rules reject teach nothing. Without examples of both kinds the list is empty.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")

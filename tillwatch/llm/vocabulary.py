@@ -46,7 +46,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> bytes:
-    """The content of a `.json` or `.model` file, to be sent to the tasks. Only the driver needs the file."""
+    """The content of a `.json` or `.model` file, to be sent to the tasks. Executors need no copy of it."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
     return Path(path).read_bytes()

@@ -44,6 +44,8 @@ PAGES = {
     "long thread": f"""<div class="main-nav">{MENU}</div><article class="post tag-social">{STORY}</article>
         <div class="post-comments">{f"<div><p>{OTHER}</p></div>" * 30}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Imprint</a> <a href='/'>Privacy</a></table>",
+    "cues only": f"""<div>This site uses cookies. {prose(9, 20)}</div><div>{MENU}</div><div>{STORY}</div>
+        <div><h3>3 Comments</h3>{f"<div><p>{prose(8, 20)}</p></div>" * 3}</div><div>Copyright 2025 Site</div>""",
     "no names": f"<div><div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div></div><div>© Site</div>",
 }
 
@@ -70,6 +72,18 @@ def test_hand_written_layouts(spark):
     assert dict(zip(PAGES, extracted(spark, list(PAGES.values())), strict=True)) == dict.fromkeys(PAGES, story)
 
 
+def test_short_linked_and_missing_main_text(spark):
+    cases = {
+        "just text": "just text",
+        "<html><body><p>Hello</p></body></html>": "Hello",
+        f"<nav>{MENU}</nav><article><p>A<p>B</article><footer>C</footer>": "A\n\nB",
+        f"<nav>{MENU}</nav><main><p>{ONE}<p><a href='/'>A whole link</a></main>": f"{ONE}\n\nA whole link",
+        "<article>A<figure><figcaption>B</figcaption></figure><ul><li>C</ul></article>": "A\n\nB\n\nC",
+        f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
+    }
+    assert extracted(spark, list(cases)) == list(cases.values())
+
+
 def test_generated_layouts_that_the_model_never_saw(spark):
     sources, wanted = zip(*map(example_page, range(10_000, 10_300)), strict=True)
     assert np.mean(np.array(extracted(spark, sources), object) == np.array(wanted, object)) >= 0.9

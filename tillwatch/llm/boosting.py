@@ -32,7 +32,7 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 5, rate: float = 0.4) -> BoostedTrees:
+def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 6, rate: float = 0.4) -> BoostedTrees:
     """Newton boosting of the logistic loss, with splits searched on histograms of quantile bins."""
     cuts = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
     bins = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, rows.T, strict=True)])

@@ -40,6 +40,9 @@ FURNITURE_WORDS = _names(
     """
 )
 HEADER_WORDS = _names("head header")
+# Words with which furniture often announces itself where no attribute does.
+CUE_WORDS = _names("© advertisement comments cookies copyright newsletter related replies share sponsored subscribe")
+_OPENING = re.compile("[a-z]+|©")
 
 # What a node's own tag and attributes say about it, each as one bit.
 MARKS = ("prose", "heading", "title", "listing", "article", "main", "content", "header", "furniture", "furniture_word")
@@ -231,7 +234,12 @@ class Forest:
         has_title_child = np.bincount(parents, marks["title"] * ~in_furniture, len(chars)) > 0
         in_content = self.on_path((marks["main"] | marks["content"]) * ~in_furniture) > 0
 
-        attributes = [*marks.values(), self.on_path(suspect), self.on_path(marks["listing"]) > 0]
+        has_cue = np.array([not CUE_WORDS.isdisjoint(_OPENING.findall(text[:32].lower())) for text in self.texts])
+        leaves = np.append(np.flatnonzero(self.chars), 0)
+        announced = has_cue[leaves[np.searchsorted(leaves[:-1], np.arange(len(chars)))]] & (titles + articles == 0)
+
+        attributes = [announced, self.on_path(announced) > 0, *marks.values(), self.on_path(suspect)]
+        attributes += [self.on_path(marks["listing"]) > 0, self.in_subtree(suspect)[root] > 0]
         places = [in_furniture, in_article, in_header, in_content, self.depths, (before - before[root]) / chars[root]]
         landmarks = [
             self.in_subtree(in_article)[root] > 0,

@@ -1,7 +1,7 @@
 """Page layouts with known main text, from which the extractor learns when no labelled pages are at hand.
 
-The words are random, so only structure can be learned: semantic tags, telling class names or neither, with articles
-from one line to many screens, and furniture around and inside them.
+The words are random but for a few cues, so structure is what is learned: semantic tags, telling class names or
+neither, with articles from one line to many screens, and furniture around and inside them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import string
 from random import Random
 
-from tillwatch.llm.dom import CONTENT_WORDS, FURNITURE_WORDS, HEADER_WORDS
+from tillwatch.llm.dom import CONTENT_WORDS, CUE_WORDS, FURNITURE_WORDS, HEADER_WORDS
 
 
 def example_page(seed: int) -> tuple[str, str]:
@@ -26,11 +26,17 @@ class _Layout:
 
     def page(self) -> str:
         pick = self._random.choice
+        if self._chance(0.08):
+            return self._wrapped("".join(self._fragment() for _ in range(pick([1, 1, 2, 4]))))
+        if self._style != "bare" and self._chance(0.15):
+            above = self._some(self._menu, self._notice, chance=0.4) + self._some(self._article)
+            return above + self._some(self._comments, self._sidebar, self._footer, chance=0.4)
         logo = self._leaf(pick(["div", "p", "h2", "h2", "h1"]), 4, linked=self._style == "bare" or self._chance(0.5))
         header = self._box(logo + self._some(self._links, lambda: self._leaf("p", 8)), "header", HEADER_WORDS)
         top = self._some(self._notice, lambda: header, self._menu, self._notice)
         left = self._some(self._sidebar, self._menu, chance=0.2)
-        column = self._some(self._menu, self._notice, chance=0.2) + self._article() + self._some(self._comments)
+        articles = "".join(self._article() for _ in range(1 if self._style == "bare" else pick([1] * 15 + [2])))
+        column = self._some(self._menu, self._notice, chance=0.2) + articles + self._some(self._comments)
         if self._chance(0.5):
             column = self._box(column, "main", CONTENT_WORDS)
         middle = self._wrapped(left + column + self._some(self._sidebar, self._notice))
@@ -59,10 +65,15 @@ class _Layout:
             return inner
         return self._box(inner, self._random.choice(["article"] * 4 + ["main", "div"]), CONTENT_WORDS)
 
+    def _fragment(self) -> str:
+        """A block of a page that is nothing but its text."""
+        tag = self._random.choice(["p", "p", "div", "h1", "span"])
+        return self._main(tag, self._random.choice([3, 80])) + "<hr>" + self._some(self._aside_in_text, chance=0.2)
+
     def _aside_in_text(self) -> str:
         """What an article holds besides paragraphs."""
         count = self._random.randint(1, 4)
-        match self._random.choice(["heading", "heading", "list", "table", "quote", "code"]):
+        match self._random.choice(["heading", "heading", "list", "table", "quote", "figure", "run", "code"]):
             case "heading":
                 return self._main("h2", 6)
             case "list":
@@ -72,14 +83,21 @@ class _Layout:
                 return f"<table>{''.join(rows)}</table>"
             case "quote":
                 return f"<blockquote>{self._main('p', 30)}</blockquote>"
+            case "figure":
+                return f"<figure><img>{self._main('figcaption', 10)}</figure>"
+            case "run":
+                return f"<hr>{self._main('span', 40)}<hr>"
         return self._main("pre", 20)
 
     def _main(self, tag: str, longest: int) -> str:
-        words = self._words(longest).split()
+        words = self._cued(self._words(longest), 0.02).split()
         self.main_blocks.append(" ".join(words))
         for at in range(3, len(words), self._random.choice([6, 20, 1000, 1000])) if self._chance(0.4) else ():
             words[at] = self._random.choice(['<a href="/">{}</a>', "<b>{}</b>"]).format(words[at])
-        return f"<{tag}>{self._some(lambda: '<b>', chance=0.1)}{' '.join(words)}</{tag}>"
+        inner = self._some(lambda: "<b>", chance=0.1) + " ".join(words)
+        if self._style != "bare" and self._chance(0.04):
+            inner = f'<a href="/">{inner}</a>'
+        return f"<{tag}>{inner}</{tag}>"
 
     def _menu(self) -> str:
         return self._box(self._links(), "nav", FURNITURE_WORDS)
@@ -91,7 +109,7 @@ class _Layout:
         return f"<ul>{''.join(self._leaf('li', 4, linked=True) for _ in range(count))}</ul>"
 
     def _notice(self) -> str:
-        text = self._leaf(self._random.choice(["p", "span", "span"]), 15 if self._style == "bare" else 50)
+        text = self._leaf(self._random.choice(["p", "span", "span"]), 15 if self._style == "bare" else 50, cue=0.5)
         link = self._some(lambda: self._leaf("span", 3, linked=True))
         return self._box(text + link, self._random.choice(["div", "div", "aside", "form"]), FURNITURE_WORDS)
 
@@ -100,7 +118,7 @@ class _Layout:
             return self._box(self._leaf("h3", 8, linked=True) + self._leaf("p", 25), "article", CONTENT_WORDS)
 
         parts = self._some(self._links, teaser, teaser, lambda: self._leaf("p", 25 if self._style == "bare" else 120))
-        return self._box(self._leaf("h3", 3) + parts, "aside", FURNITURE_WORDS)
+        return self._box(self._leaf("h3", 3, cue=0.5) + parts, "aside", FURNITURE_WORDS)
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -110,10 +128,10 @@ class _Layout:
             return self._box(inner, self._random.choice(["div", "article"]), FURNITURE_WORDS)
 
         thread = "".join(comment() for _ in range(self._random.randint(1, 5)))
-        return self._box(self._some(lambda: self._leaf("h2", 3)) + thread, "div", FURNITURE_WORDS)
+        return self._box(self._some(lambda: self._leaf("h2", 3, cue=0.7)) + thread, "div", FURNITURE_WORDS)
 
     def _footer(self) -> str:
-        text = self._leaf(self._random.choice(["p", "span"]), 15 if self._style == "bare" else 60)
+        text = self._leaf(self._random.choice(["p", "span"]), 15 if self._style == "bare" else 60, cue=0.5)
         return self._box(text + self._some(self._links), "footer", FURNITURE_WORDS)
 
     def _box(self, inner: str, tag: str, names: frozenset[str]) -> str:
@@ -128,10 +146,13 @@ class _Layout:
         depth = self._random.choice([0, 0, 0, 1, 2, 4])
         return "<div>" * depth + inner + "</div>" * depth
 
-    def _leaf(self, tag: str, longest: int, linked: bool = False) -> str:
-        words = self._words(longest)
+    def _leaf(self, tag: str, longest: int, linked: bool = False, cue: float = 0) -> str:
+        words = self._cued(self._words(longest), cue)
         return f'<{tag}><a href="/">{words}</a></{tag}>' if linked else f"<{tag}>{words}</{tag}>"
 
+    def _cued(self, words: str, probability: float) -> str:
+        return self._some(lambda: f"{self._random.choice(sorted(CUE_WORDS))} ", chance=probability) + words
+
     def _words(self, longest: int) -> str:
         word = "".join(self._random.choices(string.ascii_lowercase, k=self._random.randint(2, 8)))
         return " ".join([word] * self._random.randint(1, longest))

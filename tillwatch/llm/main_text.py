@@ -43,7 +43,7 @@ def fit_extractor(pages: DataFrame, max_pages: int = 1000) -> BoostedTrees:
 
 
 @cache
-def general_model(pages: int = 600) -> BoostedTrees:
+def general_model(pages: int = 1000) -> BoostedTrees:
     """A model for pages of any site, learned from so many generated layouts."""
     return _fit([example_page(seed) for seed in range(pages)])
 

@@ -73,9 +73,9 @@ def test_report_flags_the_documents_that_quote_an_item_and_no_clean_ones(spark,
     assert 0 < sum(row.contaminated for row in rows) < 0.1 * len(rows)
 
 
-@pytest.mark.parametrize("shard_bytes", [2**18, 400])
-def test_odd_tables(spark, shard_bytes):
-    matching = Matching(shard_bytes=shard_bytes)
+@pytest.mark.parametrize("index_bytes", [2**26, 60_000])
+def test_odd_tables(spark, index_bytes):
+    matching = Matching(index_bytes=index_bytes)
     items = benchmark(spark, [prose(1, 20), prose(1, 20), prose(1, 20), prose(2, 30), None, "x"], [7, 7, None, 8, 9, 9])
     leaky = f"{prose(1, 20)} {prose(3, 20_000)} {prose(2, 30)}"
     docs = with_clashing_columns(documents(spark, [leaky, leaky, *ODD_TEXTS], [1, 1, *[None] * len(ODD_TEXTS)]))

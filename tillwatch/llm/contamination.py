@@ -38,22 +38,27 @@ _WIDE_SEPARATORS = r"[\x{A0}\x{A1}\x{AB}\x{BB}\x{BF}\x{2000}-\x{206F}\x{3000}-\x
 class Matching:
     """A window holds an item if the weighted Jaccard index of their shingles reaches `threshold`.
 
-    Only windows within `radius` bits of the item are verified. The work grows with the number of items; a radius
-    of 7 or 3 cuts it about 8 or 140 times and still finds all exact copies. Items of fewer than `min_words` words
-    are no evidence of a leak and are not looked for. The corpus is read once for each `shard_bytes` of items,
-    whose index is a hundred times that size and goes to every task.
+    Only windows within `radius` bits of the item are verified. Items of fewer than `min_words` words are no
+    evidence of a leak and are not looked for. An index of at most `index_bytes` goes to every task, and the corpus
+    is read once for each that the benchmark needs. By default one holds 60,000 words. A radius of 7 or 3 fits
+    seven or thirty times as many in less time, and still finds all exact copies.
     """
 
     threshold: float = 0.5
     shingle_words: int = 2
     radius: int = 11
     min_words: int = 5
-    shard_bytes: int = 2**18
+    index_bytes: int = 2**26
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.shingle_words <= self.min_words and 0 <= self.radius < 16):
             raise ValueError("threshold must be a share, shingle_words 1 to min_words, and radius 0 to 15")
 
+    @property
+    def bytes_per_word(self) -> int:
+        """The most that a word of a benchmark adds to an index. There is at most one window for two words."""
+        return _BLOCKS * len(_flips(self.radius)) * np.dtype(np.int32).itemsize // 2 + 32
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `leaks`: where `text` holds an item of `benchmark` (integer `item_id`, `text`), in text order.
@@ -62,7 +67,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     for one item the most similar counts, then the first. Repeated items count once, and null texts not at all.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
-    shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // matching.shard_bytes + 1
+    words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[\s\p{Z}\p{P}\p{Punct}]+")) + 1)).first()[0] or 0
+    shards = words * matching.bytes_per_word // matching.index_bytes + 1
 
     def leaks_of(shard: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
@@ -86,12 +92,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return searched.where("size(leaks) = 0").select("row.*")
 
 
+def _flips(radius: int) -> np.ndarray:
+    """The ways in which the closest block of two fingerprints within the radius can differ."""
+    return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+
+
 class HammingIndex:
     """Finds all fingerprints within a radius. Two that close differ by `radius // 4` bits at most in some block."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        flips = _flips(radius)
         slots = (self._slots(fingerprints)[:, None] ^ flips).ravel()
         self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.int32)
         self._starts = offsets_of(np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)).astype(np.int32)
@@ -151,9 +162,9 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching, self._item_ids = matching, items["item_id"].to_pylist()
-        words = _words(items["text"].combine_chunks())
-        firsts, self._lengths = offsets_of(words.counts), words.counts.tolist()
-        self._shingles = [self._weighted(words.spelled(*firsts[item : item + 2])) for item in range(len(items))]
+        self._words = words = _words(items["text"].combine_chunks())
+        self._firsts = firsts = offsets_of(words.counts)
+        self._lengths = words.counts.tolist()
         sizes = np.array([_window_size(length) * (length >= matching.min_words) for length in self._lengths], int)
         self._longest = int(sizes.max(initial=1))
         fingerprints, self._by_size = SimHashes(words.hashes(), words.lengths, self._longest), {}
@@ -168,7 +179,8 @@ class _ItemIndex:
         firsts, verified = offsets_of(words.counts).tolist(), []
         for text, item, start in set(self._candidates(words)):
             begin, end = max(start, firsts[text]), min(start + self._lengths[item], firsts[text + 1])
-            window, wanted = self._weighted(words.spelled(begin, end)), self._shingles[item]
+            window = self._weighted(words.spelled(begin, end))
+            wanted = self._weighted(self._words.spelled(*self._firsts[item : item + 2]))
             common = sum(min(window[shingle], wanted[shingle]) for shingle in window.keys() & wanted.keys())
             similarity = common / (window.total() + wanted.total() - common)
             if similarity >= self._matching.threshold:

@@ -46,13 +46,16 @@ def test_report_agrees_with_comparing_all_pairs(spark, data_root):
     assert by_id(near_duplicate_report(spark, f"{data_root}/sf0.01")) == classes_of_all_pairs(texts)
 
 
-def test_large_groups_chains_and_the_threshold_itself_in_small_tiles(spark):
+def test_large_groups_chains_repeated_rows_and_the_threshold_itself_in_small_tiles(spark):
     random = Random(0)
     group = [edited(words(1, 200), random, random.randint(0, 4)) for _ in range(120)]
     chain = [" ".join(words(2, 400)[at : at + 104]) for at in random.sample(range(0, 300, 10), 30)]
     at_threshold = [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
     texts = [*group, *chain, *at_threshold, *ODD_TEXTS * 2, "A b", "a  B", prose(5, 30_000), prose(5, 29_000)]
-    assert by_id(near_duplicate_classes(documents(spark, texts), block_nodes=16)) == classes_of_all_pairs(texts)
+    ids = [*range(len(texts)), *range(0, 150, 7)]
+    texts = [texts[doc_id] for doc_id in ids]
+    wanted = sorted((ids[at], *figures) for at, *figures in classes_of_all_pairs(texts))
+    assert by_id(near_duplicate_classes(documents(spark, texts, ids), block_nodes=16)) == wanted
 
 
 def test_dropping_finds_every_class_without_pairing_all_blocks_of_a_large_group(spark, monkeypatch):

@@ -175,7 +175,8 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """For each linked `node` of each tile, its `links` there and the `root` of its class there."""
     seats = tiles.select("tile", F.inline("members")).join(texts.select("key", "text"), "key")
     member = F.struct("seat", "node", "copies", "text")
-    filled = seats.groupBy("tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    # Repeated rows share their key, and so fill a seat more than once.
+    filled = seats.groupBy("tile").agg(F.sort_array(F.collect_set(member)).alias("members"))
     verify = arrow_function(partial(_verify_tiles, similarity), "array<struct<node long, root long, links long>>")
     links = verify(F.col("members.node"), F.col("members.copies"), F.col("members.text"), "pairs")
     return filled.join(tiles.select("tile", "pairs"), "tile").select(F.inline_outer(links)).where("links > 0")

@@ -36,6 +36,8 @@ _SPANS = "array<struct<begin long, end long>>"
 _ANCHORS = "array<struct<token long, begin long, lead long, end long, repeats_until long>>"
 # A bucket gives spans (`end` is set) and passages to compare across its boundaries (`passage` is set).
 _FINDINGS = "key binary, begin long, end long, lead long, passage binary"
+# So few passages of one token are no burden to the task that gets them all.
+_SMALL_GROUP = 200
 _WINDOWS_AT_ONCE = 2**15
 _HASH_BASE = 0x9E3779B97F4A7C15
 
@@ -135,27 +137,31 @@ def _shared_passages(texts: DataFrame, anchors: DataFrame) -> DataFrame:
 def _matching_spans(passages: DataFrame, sizes: _Sizes, bucket_rows: int) -> Iterator[DataFrame]:
     """Sort in ranges, in alternating directions, until what lies on boundaries can be settled token by token.
 
-    That is when it fits one bucket, or when a pass in each direction no longer halves it. By then a token has only
-    the distinct passages left that agree with a splitter at both ends, however often they occur.
+    That is when every token has few passages left, or when a pass in each direction no longer halves the most. By
+    then a token has only the distinct passages that agree with a splitter at both ends, however often they occur.
     """
     cores = passages.sparkSession.sparkContext.defaultParallelism
-    counts = []
-    while count := passages.count():
-        is_last = bool(counts) and count <= bucket_rows or len(counts) > 1 and count > counts[-2] / 2
+    suffix = F.expr("substring(passage, int(lead) + 1)")
+    token = F.xxhash64(F.substring(suffix, 1, sizes.token))
+    count = passages.count()
+    largest = [count]
+    while count:
+        passes = len(largest) - 1
+        is_last = passes > 0 and largest[-1] <= _SMALL_GROUP or passes > 2 and largest[-1] > largest[-3] / 2
         buckets = max(cores, -(-count // bucket_rows))
-        leading = F.expr(f"substring(passage, int(lead) + 1, {sizes.token if is_last else sizes.window})")
         if is_last:
-            dealt = passages.repartition(buckets, leading)
+            dealt = passages.repartition(buckets, token)
         else:
             spread = passages.withColumn("origin", F.spark_partition_id())
-            dealt = spread.repartitionByRange(buckets, leading, "key", "origin").drop("origin")
-        search = partial(_search_bucket, sizes, backwards=len(counts) % 2 == 1, has_boundaries=not is_last)
+            dealt = spread.repartitionByRange(buckets, suffix, "key", "origin").drop("origin")
+        search = partial(_search_bucket, sizes, backwards=passes % 2 == 1, has_boundaries=not is_last)
         findings = checkpointed(map_partitions(dealt, search, _FINDINGS), "findings")
         yield findings.where("end IS NOT NULL").select("key", "begin", "end")
         if is_last:
             return
-        counts.append(count)
         passages = findings.where("lead IS NOT NULL").drop("end")
+        count, most = passages.groupBy(token).count().agg(F.sum("count"), F.max("count")).first()
+        largest.append(most)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -186,14 +186,9 @@ def test_spending_after_an_alert_keeps_nothing_once_written(feed):
     assert [feed.state_rows(operator) for (operator,) in aggregates] == [0] * 4
 
 
-def test_a_topic_finishes_an_interrupted_batch_and_stays_short(spark, tmp_path, monkeypatch):
-    def interrupted(*_):
-        raise InterruptedError
-
+def test_a_topic_stays_short_and_removes_only_what_it_published(spark, tmp_path):
+    FolderTopic(spark, str(tmp_path)).publish(messages(spark, [message("earlier run")]), BatchId("test", 0))
     topic = FolderTopic(spark, str(tmp_path), retention=timedelta(0))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Files, "set_time", interrupted)
-        FolderTopic(spark, str(tmp_path)).publish(messages(spark, [message("earlier run")]), BatchId("test", 0))
     for number, payloads in enumerate([["repeated"], ["expires"], ["latest"], []]):
         topic.publish(messages(spark, map(message, payloads)), BatchId("test", number))
     assert_rows(topic.read().select("payload"), [("earlier run",), ("latest",)])

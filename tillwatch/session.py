@@ -23,6 +23,8 @@ SETTINGS = {
     # The services together generate more classes than the default cache of 100 holds, and would compile them
     # again for every micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A month of daily folders is listed faster directly than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

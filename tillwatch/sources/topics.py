@@ -36,12 +36,14 @@ class Topic(Protocol):
 
 
 class FolderLog:
-    """Rows that arrive in a folder as Parquet files, exactly once on any file system that renames atomically.
+    """Rows that arrive in a folder, each batch as one Parquet file or, if large, one subfolder of them.
 
-    A batch is written out of sight and made final by one rename. Its files then appear in the order of their rows,
-    which is the order in which a stream takes them, so working off a backlog in limited micro-batches keeps sorted
-    rows sorted. A stream lists the folder on every trigger. To keep that one short call, files lie side by side,
-    an empty batch adds none, and those that this object published are removed after `retention`, if one is given.
+    A batch is written out of sight and then renamed, so readers see it whole and exactly once on any file system
+    that renames atomically. Its files are dated in the order of their rows, which is the order in which a stream
+    takes them, so working off a backlog in limited micro-batches keeps sorted rows sorted.
+
+    A stream lists the folder on every trigger. To keep that short, an empty batch adds nothing, and the batches
+    that this object published are removed after `retention`, if one is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, retention: timedelta | None = None):
@@ -67,40 +69,33 @@ class FolderLog:
     def publish(self, rows: DataFrame, batch: BatchId) -> None:
         """Add a batch, unless it is already there."""
         # A repeated batch is computed all the same: a stateful stream saves its state only if its rows are read.
-        draft, tally = self._files.new_folder(f"{self.path}/_batches/draft-"), Observation()
+        draft, tally = self._files.new_folder(f"{self.path}/_draft-"), Observation()
         rows.observe(tally, F.count("*").alias("rows")).write.parquet(draft.path)
-        is_new = tally.get["rows"] > 0 and not self.holds(batch)
-        if is_new:
-            self._files.move(draft.path, self._folder_of(batch))
-        else:
-            draft.remove()
-        released = self._release(batch)
-        if is_new and self._retention is not None:
-            self._expire_later([*released, self._folder_of(batch)])
+        if tally.get["rows"] and not self.holds(batch):
+            files = self._dated_files(draft.path)
+            self._files.move(files[0] if len(files) == 1 else draft.path, self._path_of(batch))
+            self._expire_later(OwnFolder(self._files, self._path_of(batch)))
+        draft.remove()
 
     def holds(self, batch: BatchId) -> bool:
         """Whether a batch with any rows has been added."""
-        return self._files.exists(self._folder_of(batch))
+        return self._files.exists(self._path_of(batch))
 
-    def _folder_of(self, batch: BatchId) -> str:
-        return f"{self.path}/_batches/{batch.stream}-{batch.number:012d}"
+    def _path_of(self, batch: BatchId) -> str:
+        return f"{self.path}/{batch.stream}-{batch.number:012d}.parquet"
 
-    def _release(self, batch: BatchId) -> list[str]:
-        """Bring the files of a final batch into sight, or those that an interrupted run left behind."""
-        folder, released = self._folder_of(batch), []
-        for name in sorted(self._files.names_in(folder), key=lambda name: (len(name), name)):
+    def _dated_files(self, folder: str) -> list[str]:
+        names = sorted(self._files.names_in(folder), key=lambda name: (len(name), name))
+        for name in names:
             self._stamp_ms = max(self._stamp_ms + 1, time.time_ns() // 10**6)
             self._files.set_time(f"{folder}/{name}", self._stamp_ms)
-            released.append(f"{self.path}/{name}")
-            self._files.move(f"{folder}/{name}", released[-1])
-        return released
+        return [f"{folder}/{name}" for name in names]
 
-    def _expire_later(self, own_paths: list[str]) -> None:
-        now = time.monotonic()
-        while self._expiring and self._expiring[0][0] < now:
+    def _expire_later(self, published: OwnFolder) -> None:
+        while self._expiring and self._expiring[0][0] < time.monotonic():
             self._expiring.popleft()[1].remove()
-        due = now + self._retention.total_seconds()
-        self._expiring.extend((due, OwnFolder(self._files, path)) for path in own_paths)
+        if self._retention is not None:
+            self._expiring.append((time.monotonic() + self._retention.total_seconds(), published))
 
 
 class FolderTopic(FolderLog):

@@ -19,6 +19,9 @@ from tillwatch.streaming.clock import ArrivalLog
 from tillwatch.streaming.health import HealthRecorder
 from tillwatch.streaming.job import Stage, StreamJob
 
+# A micro-batch is made of whole files, so the copy needs more of them as the history grows.
+_INPUT_FILES_PER_FILE = 8
+
 
 class Replay:
     """Stored rows as a stream of about `batches` micro-batches, or of as many more as bound each one's size.
@@ -32,8 +35,9 @@ class Replay:
         self._copy = scratch_folder(spark, "replay-input")
         self.folder = scratch_path(spark, "replay")
         self.log = ArrivalLog(spark, f"{self._copy.path}/log", rows.schema)
+        tasks = max(shuffle_partitions(spark), len(rows.inputFiles()) // _INPUT_FILES_PER_FILE)
         # One file short of whole batches, so that the mark that closes the log travels with the last rows.
-        files = batches * max(2, shuffle_partitions(spark) // batches) - 1
+        files = batches * max(2, tasks // batches) - 1
         self.log.publish(in_arrival_order(rows, files), BatchId("history", 0))
         stored = self.log.read()
         batches = max(batches, math.ceil(estimated_bytes(stored) / MICRO_BATCH_BYTES))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.enrichment import EVENT_COLUMNS, Lookups, RiskTables, detectable
+from tillwatch.operators.sizing import spread
 from tillwatch.schemas import TABLES, ddl
 from tillwatch.storage.scratch import materialize
 
@@ -42,7 +43,7 @@ class Dataset:
     def shared_events(self, *columns: str) -> DataFrame:
         """`events`, screened once for several rules, with the columns that the standard ones read and `columns`."""
         shown = ("transaction_id", "merchant_id", "merchant_name", "city", "txn_timestamp")
-        return materialize(self.events().select(*EVENT_COLUMNS, *shown, *columns), "events")
+        return materialize(spread(self.events().select(*EVENT_COLUMNS, *shown, *columns)), "events")
 
     def raw_messages(self) -> DataFrame:
         return self.read("raw_messages")

@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.cards import mask_4_4
 from tillwatch.functions.columns import present
-from tillwatch.functions.times import MINUTE_MS
-from tillwatch.operators.ordering import Sequences
+from tillwatch.functions.times import MINUTE_MS, floor_to
+from tillwatch.operators.joins import lookup
 from tillwatch.schemas import ddl
 from tillwatch.sources.topics import FolderLog
 from tillwatch.storage.scratch import materialize
@@ -68,22 +68,30 @@ class CardCounters(Feed):
         return {self.name: expired}, counters.where(~is_over)
 
     def _counters(self, tallies: DataFrame) -> DataFrame:
-        ticks = tallies.groupBy("card_number", "started").agg(F.min("first_id").alias("first_id"), *_totals())
-        ordered = Sequences.of(ticks, ["card_number"], ["started"]).with_running_max(include_own=False, active="last")
-        opening = F.when(F.isnull("active") | (F.col("started") >= F.col("active") + self._idle), F.col("started"))
-        ticks = materialize(ordered.with_running_max(opened=opening).rows().drop("active"), "ticks")
-
-        is_in_first = F.col("started") < F.col("opened") + self._lifetime
-        later = ticks.where(~is_in_first).repartition("card_number", "opened")
-        later = later.sortWithinPartitions("card_number", "opened", "started")
-        cut = later.mapInArrow(counter_cutter(self._lifetime), later.schema)
-        counters = ticks.where(is_in_first).union(cut).groupBy("card_number", "opened")
-        first_id = F.min_by("first_id", "started").alias("first_id")
-        return counters.agg(first_id, *_totals()).withColumnRenamed("opened", "started")
-
-
-def _totals() -> list[Column]:
-    return [F.max("last").alias("last"), F.sum("rows").alias("rows")]
+        """A slice of time as long as the idle gap cannot hold such a gap, so sessions are found on merged slices."""
+        sliced = tallies.withColumn("slice", floor_to("started", self._idle))
+        in_order = Window.partitionBy("card_number").orderBy("slice")
+        active = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opening = F.when(active.isNull() | (F.col("started") >= active + self._idle), F.col("started"))
+        slices = _merged(sliced, "slice").withColumn("opened", opening)
+        slices = materialize(slices.withColumn("opened", F.max("opened").over(in_order)), "slices")
+
+        is_in_first = F.col("last") < F.col("opened") + self._lifetime
+        overhanging = slices.where(~is_in_first).select("card_number", "slice", "opened")
+        later = lookup(sliced, overhanging, ["card_number", "slice"], "inner").withColumn("slice", F.col("started"))
+        ticks = _merged(later, "opened", "slice").repartition("card_number", "opened")
+        ticks = ticks.sortWithinPartitions("card_number", "opened", "started")
+        cut = ticks.mapInArrow(counter_cutter(self._lifetime), ticks.schema)
+        return _merged(slices.where(is_in_first).unionByName(cut), "opened").drop("opened")
+
+
+def _merged(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy("card_number", *keys).agg(
+        F.min(F.struct("started", "first_id"))["first_id"].alias("first_id"),
+        F.min("started").alias("started"),
+        F.max("last").alias("last"),
+        F.sum("rows").alias("rows"),
+    )
 
 
 def _tallies(transactions: DataFrame, _settled_ms: int) -> DataFrame:
@@ -110,10 +118,11 @@ def counter_cutter(lifetime: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             times, starts, at = batch["started"].to_numpy(), np.empty(len(batch), np.int64), 0
             changes = (np.diff(cards.indices.to_numpy()) != 0) | (np.diff(sessions) != 0)
             for end in [*(np.flatnonzero(changes) + 1), len(batch)]:
-                current = cards[at].as_py(), sessions[at]
+                if (current := (cards[at].as_py(), sessions[at])) != session:
+                    session, opened = current, sessions[at]
                 while at < end:
-                    if current != session or times[at] >= opened + lifetime:
-                        session, opened = current, times[at]
+                    if times[at] >= opened + lifetime:
+                        opened = times[at]
                     beyond = at + np.searchsorted(times[at:end], opened + lifetime)
                     starts[at:beyond], at = opened, beyond
             yield batch.set_column(batch.schema.get_field_index("opened"), "opened", pa.array(starts))

@@ -16,6 +16,7 @@ from tillwatch.storage.scratch import materialize
 
 # Text handled at once inside a task. It bounds working memory and keeps the arrays in the processor's cache.
 SLICE_BYTES = 2**18
+_FILTER_WORDS = 2**21
 
 
 def _let_workers_import_library() -> None:
@@ -79,6 +80,19 @@ def document_key() -> Column:
     return F.coalesce(F.unhex(F.md5(identity)), F.lit(b""))
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose `key` is in `wanted`, and some others, so that a join need not shuffle every text.
+
+    The Bloom filter that is broadcast has two million words at most. It passes few others for up to twenty million
+    keys, and more and more of them beyond.
+    """
+    word = F.xxhash64("key").bitwiseAND(_FILTER_WORDS - 1).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(key, {probe}) & 63)" for probe in range(3)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    asked = rows.withColumn("word", word).join(F.broadcast(words), "word")
+    return asked.where(bits.bitwiseAND(F.bitwise_not("bits")) == 0).select(*rows.columns)
+
+
 def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` written to the cluster's shared folder. The shuffle files behind them are freed at once."""
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

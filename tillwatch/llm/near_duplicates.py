@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import lists, records
-from tillwatch.llm.frames import arrow_function, checkpointed, document_key, over_texts, valid_text
+from tillwatch.llm.frames import arrow_function, checkpointed, document_key, over_texts, probably_among, valid_text
 from tillwatch.llm.minhash import SKETCH, Similarity
 from tillwatch.operators.graphs import connected_components
 from tillwatch.operators.joins import lookup
@@ -173,7 +173,8 @@ def _pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
 def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked `node` of each tile, its `links` there and the `root` of its class there."""
-    seats = tiles.select("tile", F.inline("members")).join(texts.select("key", "text"), "key")
+    seats = tiles.select("tile", F.inline("members"))
+    seats = seats.join(probably_among(texts.select("key", "text"), seats), "key")
     member = F.struct("seat", "node", "copies", "text")
     # Repeated rows share their key, and so fill a seat more than once.
     filled = seats.groupBy("tile").agg(F.sort_array(F.collect_set(member)).alias("members"))

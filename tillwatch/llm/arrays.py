@@ -94,8 +94,9 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 class ByteReader:
     """Reads up to eight bytes at many places at once, each as one little-endian number."""
 
-    def __init__(self, data: bytes):
-        self._numbers = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    def __init__(self, data: bytes | memoryview):
+        padded = np.concatenate([memoryview(data), np.zeros(8, np.uint8)])
+        self._numbers = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
 
     def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self._numbers[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]

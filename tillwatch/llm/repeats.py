@@ -244,13 +244,12 @@ def _search_bucket(
     """The repeated span of each passage of a bucket, and the parts of passages that could match beyond it."""
     if not (batches := list(batches)):
         return
-    bucket = pa.concat_batches(batches)
+    bucket = pa.concat_batches([batch.drop_columns("passage") for batch in batches])
+    spellings = pc.dictionary_encode(pa.chunked_array([batch["passage"] for batch in batches])).combine_chunks()
     batches.clear()
-    leads, spellings = bucket["lead"].to_numpy(), pc.dictionary_encode(bucket["passage"])
-    kinds = spellings.indices.to_numpy().astype(np.int64) * sizes.window + leads
+    kinds = spellings.indices.to_numpy().astype(np.int64) * sizes.window + bucket["lead"].to_numpy()
     kinds, examples, kind_of, copies = np.unique(kinds, return_index=True, return_inverse=True, return_counts=True)
     data, offsets = flatten(spellings.dictionary)
-    data = bytes(data)
     spelling, leads = np.divmod(kinds, sizes.window)
     starts, lengths = offsets[spelling], np.diff(offsets)[spelling]
     ahead = SortedStrings(data, starts + leads, lengths - leads)
@@ -269,15 +268,11 @@ def _search_bucket(
     yield from _findings(spans.group_by(spans.column_names, use_threads=False).aggregate([]))
 
     if has_boundaries:
-        open_lengths = leads + ahead.match_with_ends()
-        # Passages that are equal once cut have just matched each other, so one can stand for them all.
-        turned = {
-            (data[starts[kind] : starts[kind] + open_lengths[kind]][::-1], leads[kind]): kind
-            for kind in np.flatnonzero(open_lengths >= sizes.window)
-        }
-        chosen = np.array(list(turned.values()))
+        open_lengths = leads + ahead.match_with_ends().max(axis=0)
+        chosen = _outermost(ahead, behind, leads, open_lengths >= sizes.window)
         keys, places = located(examples[chosen], 0, open_lengths[chosen])
-        turned_leads, passages = (open_lengths - leads - sizes.token)[chosen], [passage for passage, _ in turned]
+        turned_leads = (open_lengths - leads - sizes.token)[chosen]
+        passages = [bytes(data[starts[kind] : starts[kind] + open_lengths[kind]])[::-1] for kind in chosen]
         yield from _findings(pa.table({"key": keys, "begin": places, "lead": turned_leads, "passage": passages}))
 
 
@@ -302,6 +297,26 @@ def _repeated_parts(
     return begins, ends
 
 
+def _outermost(ahead: SortedStrings, behind: SortedStrings, leads: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """The open passages that, once cut to what they share with an end of the bucket, lie within no other.
+
+    The others have just matched those, and whatever matches them beyond the bucket matches those too. Leads that
+    continue a given one follow it in `behind`, so going backwards a stack holds the longest suffix among them.
+    """
+    reach, order = ahead.match_with_ends().T.tolist(), behind.order[is_open[behind.order]]
+    with_next = np.minimum.reduceat(behind.shared, behind.ranks[order] + 1)
+    chosen, groups = [], []
+    for passage, shared in zip(order[::-1].tolist(), with_next[::-1].tolist(), strict=True):
+        longest = [0, 0]
+        while groups and groups[-1][0] >= shared:
+            longest = list(map(max, longest, groups.pop()[1]))
+        side = int(reach[passage][1] > reach[passage][0])
+        if shared < leads[passage] or longest[side] < reach[passage][side]:
+            chosen.append(passage)
+        groups += [(shared, longest), (np.inf, reach[passage])]
+    return np.array(chosen)
+
+
 def _findings(columns: pa.Table) -> list[pa.RecordBatch]:
     kinds = {"key": pa.binary(), "begin": pa.int64(), "end": pa.int64(), "lead": pa.int64(), "passage": pa.binary()}
     return pa.concat_tables([pa.schema(kinds).empty_table(), columns], promote_options="default").to_batches()

@@ -17,7 +17,7 @@ class SortedStrings:
     r - 1 and r, and 0 before the first and after the last.
     """
 
-    def __init__(self, data: bytes, starts: np.ndarray, lengths: np.ndarray):
+    def __init__(self, data: bytes | memoryview, starts: np.ndarray, lengths: np.ndarray):
         self._reader, self._starts, self._lengths = ByteReader(data), starts, lengths
         self.order = self._multikey_quicksort()
         self.ranks = np.argsort(self.order)
@@ -28,11 +28,11 @@ class SortedStrings:
         return np.maximum(self.shared[:-1], self.shared[1:])[self.ranks]
 
     def match_with_ends(self) -> np.ndarray:
-        """For each string, the longest prefix that the first or the last string has too."""
+        """For each string, the prefix that it shares with the first string and, in a second row, the last."""
         first, last = self._lengths[self.order[[0, -1]]]
         with_first = np.minimum.accumulate(np.concatenate([[first], self.shared[1:-1]]))
         with_last = np.minimum.accumulate(np.concatenate([[last], self.shared[-2:0:-1]]))[::-1]
-        return np.maximum(with_first, with_last)[self.ranks]
+        return np.stack([with_first, with_last])[:, self.ranks]
 
     def classes(self, length: int, strings: np.ndarray) -> np.ndarray:
         """Numbers that are equal for those of `strings` that begin with the same `length` bytes."""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import flatten, lists, records
-from tillwatch.llm.frames import checkpointed, document_key, free_name, map_partitions, over_texts
+from tillwatch.llm.frames import checkpointed, document_key, free_name, map_partitions, over_texts, probably_among
 from tillwatch.llm.suffix_sort import SortedStrings
 from tillwatch.operators.joins import lookup
 
@@ -127,11 +127,13 @@ def _shared_passages(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     shared = checkpointed(anchors.groupBy("token").count().where("count > 1").select("token"), "tokens")
     wanted = lookup(anchors, shared, ["token"], "left_semi")
     places = wanted.groupBy("key").agg(F.collect_set(F.struct("begin", "lead", "end")).alias("places"))
+    places = checkpointed(places, "places")
 
     def cut_out(place: Column) -> Column:
         return place.withField("passage", _between(F.col("bytes"), place["begin"], place["end"])).dropFields("end")
 
-    return checkpointed(texts.join(places, "key").select("key", F.inline(F.transform("places", cut_out))), "suffixes")
+    holders = probably_among(texts, places).join(places, "key")
+    return checkpointed(holders.select("key", F.inline(F.transform("places", cut_out))), "suffixes")
 
 
 def _matching_spans(passages: DataFrame, sizes: _Sizes, bucket_rows: int) -> Iterator[DataFrame]:

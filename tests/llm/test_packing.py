@@ -15,6 +15,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, sample_rows, with_clash
 from tillwatch.llm.packing import ShardIndex, assemble_sequences, pack_documents
 from tillwatch.llm.plans import PACKING_TOKENIZER, packing_report
 from tillwatch.llm.vocabulary import tokenizer_path
+from tillwatch.session import shuffle_partitions
 
 
 def pack(docs, **settings):
@@ -42,6 +43,7 @@ def test_report_places_every_id_once_and_fills_the_windows(spark, data_root):
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own[piece.start :][: piece.length]), len(own))
     lengths = list(gapless_totals(pieces, "sequence_id", "offset").values())
     assert max(lengths) == 2048 and np.mean(lengths) > 0.99 * 2048
+    assert set(packing_report(spark, f"{data_root}/sf0.01").collect()) == set(pieces)
 
 
 def test_odd_texts_survive_many_small_shards(spark):
@@ -53,7 +55,8 @@ def test_odd_texts_survive_many_small_shards(spark):
     assert restored == {doc_id: [*ids, 1] for doc_id, ids in enumerate(library_ids(PACKING_TOKENIZER, texts))}
     lengths = gapless_totals(pieces, "sequence_id", "offset")
     last_of_tasks = {sequence for sequence in lengths if sequence + 1 not in lengths}
-    assert {lengths[sequence] for sequence in lengths.keys() - last_of_tasks} == {50} and len(last_of_tasks) == 3
+    assert {lengths[sequence] for sequence in lengths.keys() - last_of_tasks} == {50}
+    assert len(last_of_tasks) <= shuffle_partitions(spark)
 
 
 def test_neighbours_in_a_window_share_their_topic(spark):

@@ -29,8 +29,9 @@ from tillwatch.llm.arrays import (
     ranges,
     text_slices,
 )
-from tillwatch.llm.frames import SLICE_BYTES, map_partitions, over_texts, valid_text
+from tillwatch.llm.frames import SLICE_BYTES, lottery_number, map_partitions, over_texts, valid_text
 from tillwatch.llm.vocabulary import load_vocabulary, read_tokenizer
+from tillwatch.operators.projections import with_place_in
 from tillwatch.session import shuffle_partitions
 
 WINDOW = 2048
@@ -41,6 +42,7 @@ K1, B = 1.2, 0.75
 _PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 # A task leaves one window partly filled, so it should have text for about two hundred.
 _LEAST_BYTES_PER_WINDOW_TOKEN = 512
+_PROBES_PER_TASK = 200
 
 
 def pack_documents(
@@ -55,15 +57,7 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    tasks = min(shuffle_partitions(docs.sparkSession), total // (window * _LEAST_BYTES_PER_WINDOW_TOKEN) + 1)
-    texts = docs.select("doc_id", valid_text().alias("text"), F.spark_partition_id().alias("origin"))
-    shards = (
-        texts.withColumn("topic", over_texts(_least_word_hash, F.col("text"), "long"))
-        .repartitionByRange(tasks, "topic", "doc_id", "origin")
-        .sortWithinPartitions("topic", "doc_id", "text")
-        .select("doc_id", "text")
-    )
+    shards = _by_topic(docs.select("doc_id", valid_text().alias("text")), window * _LEAST_BYTES_PER_WINDOW_TOKEN)
     numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     schema = f"doc_id {dict(shards.dtypes)['doc_id']}, {numbers}, score double, ids binary"
     return map_partitions(shards, partial(_pack, read_tokenizer(tokenizer_path), window, end_id, shard_bytes), schema)
@@ -119,6 +113,26 @@ class ShardIndex:
         return slice(self._term_offsets[document], self._term_offsets[document + 1])
 
 
+def _by_topic(texts: DataFrame, least_bytes: int) -> DataFrame:
+    """Deal texts to tasks in ranges of their least word hash, of about equal bytes. A common hash spans several.
+
+    The ranges come from a sample drawn by hash and not by chance, so the same input is always packed alike.
+    """
+    size = F.octet_length("text") + 1
+    rows, total = texts.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    tasks = min(shuffle_partitions(texts.sparkSession), total // least_bytes + 1)
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    topic = over_texts(_least_word_hash, F.col("text"), "long")
+    place = topic.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id", "origin"), 40)).alias("place")
+
+    probes = texts.where(lottery_number("doc_id", "text", "origin") < tasks * _PROBES_PER_TASK / max(1, rows))
+    weights = probes.select(place, size.alias("size")).groupBy("place").sum("size").toArrow().sort_by("place")
+    places, sizes = (column.to_numpy() for column in weights.columns)
+    cuts = places[np.searchsorted(sizes.cumsum(), np.arange(1, tasks) * sizes.sum() / tasks)] if len(places) else places
+    placed = with_place_in(texts.select("*", place), "task", F.lit(cuts), F.col("place"), len(cuts))
+    return placed.repartitionById(tasks, "task").sortWithinPartitions("place", "text").select("doc_id", "text")
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.utf8_lower(texts), NOT_PUNCTUATION)
     return words.hashes().view(np.int64), words.counts

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -58,14 +59,39 @@ def test_large_groups_chains_repeated_rows_and_the_threshold_itself_in_small_til
     assert by_id(near_duplicate_classes(documents(spark, texts, ids), block_nodes=16)) == wanted
 
 
-def test_dropping_finds_every_class_without_pairing_all_blocks_of_a_large_group(spark, monkeypatch):
-    random, tile_counts, make_tiles = Random(1), [], near_duplicates._tiles
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    """How many tiles of the first band each pass of a join makes."""
+    counts, make_tiles = [], near_duplicates._tiles
 
     def counting_tiles(members):
-        tile_counts.append(make_tiles(members.where("band = 0")).count())
+        counts.append(make_tiles(members.where("band = 0")).count())
         return make_tiles(members)
 
     monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    return counts
+
+
+def test_links_of_a_tight_group_are_counted_exactly_without_pairing_all_its_blocks(spark, tile_counts):
+    random = Random(2)
+    texts = [edited(words(1, 200), random, edits) for edits in [1, 2] * 300 + [3, 4, 5, 9] * 3]
+    texts += texts[::50]
+    assert by_id(near_duplicate_classes(documents(spark, texts), block_nodes=16)) == classes_of_all_pairs(texts)
+    assert sum(tile_counts) < 3 * len(texts) / 16
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1])
+def test_all_texts_close_to_a_centre_are_linked(threshold):
+    random, similarity = Random(3), Similarity(threshold)
+    texts = pa.array([edited(words(1, 184), random, random.randint(0, 9)) for _ in range(200)] + [prose(1, 150), ""])
+    close = texts.filter(similarity.clique(texts)[1])
+    pairs = np.triu(np.ones((len(close), len(close)), bool), 1)
+    assert 1 < len(close) < len(texts) and len(similarity.verified_pairs(close, pairs)[0]) == pairs.sum()
+    assert not similarity.clique(pa.array([prose(1), prose(2)]))[1].any()
+
+
+def test_dropping_finds_every_class_without_pairing_all_blocks_of_a_large_group(spark, tile_counts):
+    random = Random(1)
     outsiders = [edited(words(1, 200), random, 6) for _ in range(10)]
     texts = [*(edited(words(1, 200), random, 1) for _ in range(400)), *outsiders, *(f"{text} x" for text in outsiders)]
     kept = drop_near_duplicates(documents(spark, texts), block_nodes=8).collect()

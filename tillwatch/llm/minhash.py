@@ -133,6 +133,22 @@ class Similarity:
         ones, others = np.nonzero(pairs[rows][:, columns] & (overlaps / unions >= self.threshold))
         return rows[ones], columns[others]
 
+    def clique(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """A digest of the shingles that most of some texts have, and which texts are close to that *centre*.
+
+        Any two texts close to one centre of c shingles are linked. If they lack a and a' of these and add b and b'
+        others, their index is at least (c - a - a') / (c + b + b'), which lies between (c - 2a) / (c + 2b) and the
+        like figure of the other text. A text is close if its own figure reaches the threshold.
+        """
+        sets = self.shingle_sets(texts)
+        sizes = np.array([len(shingles) for shingles in sets])
+        shingles, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_central = 2 * holders > len(sets)
+        centre, shared = shingles[is_central], np.bincount(owners_of(sizes), is_central[numbers], len(sets))
+        lacking, added = len(centre) - shared, sizes - shared
+        at_worst = (len(centre) - 2 * lacking) / np.maximum(len(centre) + 2 * added, 1)
+        return xxhash.xxh3_128_digest(centre), at_worst >= self.threshold
+
 
 def _odd_numbers(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)

@@ -7,7 +7,9 @@
 4. The tile verifies those pairs and returns one row for each node, never one for each pair: its links there and
    one node that it is connected to. Connected components join the tiles' classes.
 
-Counting links takes every tile of a bucket. Classes alone do not, and cost a group of near copies linear work.
+A large group of near copies does not take every tile of its buckets. Where links are counted, the texts close to
+the group's centre are proven to be a clique, and only the others are compared. Where classes are enough, nodes that
+are already connected are not compared.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import lists, records
@@ -29,6 +31,8 @@ BLOCK_NODES = 2048
 # A text counts as one node for every so many of its shingles, so that a block is bounded in bytes as well.
 _SHINGLES_PER_NODE = 512
 _BUCKET = ("value", "band")
+_SEAT = (*_BUCKET, "node", "block")
+_CLIQUE_MEMBERS = "array<struct<node long, copies long, centre binary>>"
 
 
 def near_duplicate_classes(
@@ -70,8 +74,14 @@ class _SelfJoin:
         self._entries = self._nodes.select("node", load, F.posexplode("signature").alias("band", "value"))
 
     def all_links(self) -> DataFrame:
-        """Every block of a bucket against every other."""
-        return self._links(self._members_of(self._buckets).withColumn("partners", F.col("blocks")))
+        """Every block of a bucket against every other, except that the links within a clique are only counted."""
+        large = self._buckets.where("blocks > 1")
+        whole = self._members_of(self._buckets.where("blocks = 1")).selectExpr(*_SEAT, "1 AS partners")
+        if large.isEmpty():
+            return self._links(whole)
+        cliques = self._cliques(large)
+        roots = cliques.selectExpr("node", "root AS component")
+        return self._links(whole.union(self._around_cores(large, roots)), roots).union(cliques)
 
     def components(self) -> DataFrame:
         """The components that `all_links` would give, without comparing nodes already known to be connected.
@@ -83,25 +93,12 @@ class _SelfJoin:
         components, large = _components(links), self._buckets.where("blocks > 1")
         if large.isEmpty():
             return components
-        members = self._members_of(large).join(components, "node", "left")
-        members = checkpointed(members.withColumn("component", F.coalesce("component", "node")), "members")
-        parts = members.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
-        cores = parts.groupBy(*_BUCKET).agg(
-            F.max(F.struct("load", "component"))["component"].alias("core"),
-            F.ceil((F.sum("load") - F.max("load")) / self._block_nodes).alias("outer_blocks"),
-        )
-        dealt = lookup(members, cores.where("outer_blocks > 0"), _BUCKET, "inner").selectExpr(
-            *_BUCKET,
-            "node",
-            "IF(component = core, outer_blocks + block, pmod(xxhash64(node), outer_blocks)) AS block",
-            "IF(component = core, outer_blocks, outer_blocks + blocks) AS partners",
-        )
-        return _components(links.union(self._links(dealt)))
+        return _components(links.union(self._links(self._around_cores(large, components))))
 
     def classes(self, components: DataFrame) -> DataFrame:
         """Each row's `key` and `doc_id` with its class, its node's `copies`, and what else `components` holds."""
-        placed = self._nodes.select("node", "digest", "first", "copies").join(components, "node", "left")
-        placed = checkpointed(placed.withColumn("component", F.coalesce("component", "node")), "placed")
+        nodes = self._nodes.select("node", "digest", "first", "copies")
+        placed = checkpointed(_with_component(nodes, components), "placed")
         classes = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("members"))
         described = lookup(placed.drop("node", "first"), classes, ["component"])
         return lookup(self._sketches.select("key", "doc_id", "digest"), described, ["digest"]).selectExpr(
@@ -114,18 +111,65 @@ class _SelfJoin:
     @cached_property
     def _buckets(self) -> DataFrame:
         """The buckets of two nodes or more, with the number of `blocks` that each is cut into."""
-        sizes = self._entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), F.sum("load").alias("load"))
-        blocks = F.least("nodes", F.ceil(F.col("load") / self._block_nodes)).alias("blocks")
-        return checkpointed(sizes.where("nodes > 1").select(*_BUCKET, blocks), "buckets")
+        sizes = self._entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), self._blocks_needed())
+        return checkpointed(sizes.where("nodes > 1").drop("nodes"), "buckets")
 
     def _members_of(self, buckets: DataFrame) -> DataFrame:
-        return lookup(self._entries, buckets, _BUCKET, "inner").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+        return _in_blocks(self._entries, buckets)
+
+    def _cliques(self, buckets: DataFrame) -> DataFrame:
+        """Nodes of `buckets` that are all linked to each other, each with its `links` and the least as its `root`.
 
-    def _links(self, members: DataFrame) -> DataFrame:
-        tiles = _pruned(_tiles(members), self._nodes, self._similarity)
+        A node is tried once, in the largest of its buckets. Every block there finds a centre of its own, and the
+        blocks of one group of copies all arrive at the same one without hearing of each other.
+        """
+        largest = self._members_of(buckets).groupBy("node", "load").agg(F.max(F.struct("blocks", *_BUCKET)).alias("at"))
+        homes = largest.select("node", "load", "at.*").drop("blocks")
+        homes = checkpointed(homes.join(self._nodes.select("node", "copies", "first.key"), "node"), "homes")
+        seats = _in_blocks(homes, homes.groupBy(*_BUCKET).agg(self._blocks_needed()))
+        seats = seats.join(probably_among(self._texts.select("key", "text"), homes), "key")
+        blocks = seats.groupBy(*_BUCKET, "block").agg(F.collect_set(F.struct("node", "copies", "text")).alias("all"))
+        find = arrow_function(partial(_find_cliques, self._similarity), _CLIQUE_MEMBERS)
+        close = checkpointed(blocks.select(F.inline_outer(find("all"))).where("node IS NOT NULL"), "close")
+        totals = close.groupBy("centre").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        counted = lookup(close, totals, ["centre"], "inner").selectExpr("node", "root", "rows - copies AS links")
+        return checkpointed(counted.where("links > 0"), "cliques")
+
+    def _around_cores(self, buckets: DataFrame, components: DataFrame) -> DataFrame:
+        """The members of `buckets`, dealt so that all meet but those of each one's largest component, its *core*."""
+        members = checkpointed(_with_component(self._members_of(buckets), components), "members")
+        parts = members.groupBy(*_BUCKET, "component").agg(F.sum("load").alias("load"))
+        cores = parts.groupBy(*_BUCKET).agg(
+            F.max(F.struct("load", "component"))["component"].alias("core"),
+            F.ceil((F.sum("load") - F.max("load")) / self._block_nodes).alias("outer_blocks"),
+        )
+        return lookup(members, cores.where("outer_blocks > 0"), _BUCKET, "inner").selectExpr(
+            *_BUCKET,
+            "node",
+            "IF(component = core, outer_blocks + block, pmod(xxhash64(node), outer_blocks)) AS block",
+            "IF(component = core, outer_blocks, outer_blocks + blocks) AS partners",
+        )
+
+    def _blocks_needed(self) -> Column:
+        return F.least(F.count("*"), F.ceil(F.sum("load") / self._block_nodes)).alias("blocks")
+
+    def _links(self, members: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """The links that `members` find in their tiles, without those inside one of the `settled` components."""
+        alone = self._nodes.withColumn("component", F.col("node"))
+        nodes = alone if settled is None else _with_component(self._nodes, settled)
+        tiles = _pruned(_tiles(members), nodes, self._similarity)
         return checkpointed(_verified(tiles, self._texts, self._similarity), "links")
 
 
+def _in_blocks(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    return lookup(entries, buckets, _BUCKET, "inner").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add `component`. A node that is in none of `components` is its own."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.selectExpr("node AS a", "root AS b"))
 
@@ -163,11 +207,12 @@ def _pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     name = F.unhex(F.md5(F.to_json(F.struct("members", "split"))))
     seats = tiles.select(name.alias("tile"), "*").select("tile", "split", "band", F.posexplode("members"))
     seats = seats.toDF("tile", "split", "band", "seat", "node").join(nodes, "node")
-    member = F.struct("seat", "node", "copies", F.col("first.key").alias("key"), "signature")
+    member = F.struct("seat", "node", "copies", F.col("first.key").alias("key"), "signature", "component")
     tiles = seats.groupBy("tile", "split", "band").agg(F.sort_array(F.collect_list(member)).alias("members"))
     prune = arrow_function(partial(_prune_tiles, similarity), "seats array<long>, pairs binary")
-    tiles = tiles.withColumn("left", prune(F.col("members.signature"), "split", "band"))
-    members = F.transform("left.seats", lambda seat: F.get("members", seat.cast("int")).dropFields("signature"))
+    tiles = tiles.withColumn("left", prune(F.col("members.signature"), F.col("members.component"), "split", "band"))
+    seated = F.transform("left.seats", lambda seat: F.get("members", seat.cast("int")))
+    members = F.transform(seated, lambda member: member.dropFields("signature", "component"))
     return checkpointed(tiles.select("tile", "left.pairs", members.alias("members")), "tiles")
 
 
@@ -183,12 +228,24 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return filled.join(tiles.select("tile", "pairs"), "tile").select(F.inline_outer(links)).where("links > 0")
 
 
-def _prune_tiles(similarity: Similarity, signatures: pa.Array, splits: pa.Array, bands: pa.Array) -> pa.StructArray:
+def _find_cliques(similarity: Similarity, blocks: pa.Array) -> pa.ListArray:
+    found = []
+    for block in blocks:
+        nodes, copies, texts = block.values.flatten()
+        centre, is_close = similarity.clique(texts)
+        found.append(records(node=nodes, copies=copies, centre=pa.repeat(centre, len(nodes))).filter(is_close))
+    return lists(pa.concat_arrays(found), np.array([*map(len, found)]))
+
+
+def _prune_tiles(
+    similarity: Similarity, signatures: pa.Array, components: pa.Array, splits: pa.Array, bands: pa.Array
+) -> pa.StructArray:
     stacked = signatures.flatten().flatten().to_numpy().reshape(-1, similarity.bands)
     tiles = np.split(stacked, np.cumsum(signatures.value_lengths().to_numpy())[:-1])
     seats, pairs = [], []
-    for tile, split, band in zip(tiles, splits.to_pylist(), bands.to_pylist(), strict=True):
-        plausible = similarity.plausible_pairs(tile, split, band)
+    for tile, known, split, band in zip(tiles, components, splits.to_pylist(), bands.to_pylist(), strict=True):
+        component = known.values.to_numpy()
+        plausible = similarity.plausible_pairs(tile, split, band) & (component[:, None] != component)
         seats.append(np.flatnonzero(plausible.any(axis=0) | plausible.any(axis=1)))
         pairs.append(np.packbits(plausible[seats[-1]][:, seats[-1]]).tobytes())
     return records(seats=lists(np.concatenate(seats), np.array([*map(len, seats)])), pairs=pa.array(pairs, pa.binary()))

@@ -59,6 +59,16 @@ def test_odd_texts_survive_many_small_shards(spark):
     assert len(last_of_tasks) <= shuffle_partitions(spark)
 
 
+def test_tasks_grow_in_number_with_the_text_and_share_a_hot_topic(spark):
+    texts = [prose(seed if seed % 3 else 0) for seed in range(900)]
+    tokens = Counter()
+    for piece in pack(documents(spark, texts), window=32, task_bytes=50_000).collect():
+        tokens[piece.sequence_id >> 32] += piece.length
+    assert len(tokens) == sum(len(text) + 1 for text in texts) // 50_000 + 1 > shuffle_partitions(spark)
+    assert tokens.total() == sum(len(ids) + 1 for ids in library_ids(PACKING_TOKENIZER, texts))
+    assert max(tokens.values()) < 1.2 * tokens.total() / len(tokens)
+
+
 def test_neighbours_in_a_window_share_their_topic(spark):
     random = Random(0)
     texts = [" ".join(random.sample(words(number % 10, 200), 30)) for number in range(300)]

@@ -43,10 +43,17 @@ _PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 # A task leaves one window partly filled, so it should have text for about two hundred.
 _LEAST_BYTES_PER_WINDOW_TOKEN = 512
 _PROBES_PER_TASK = 200
+# The cuts between tasks are part of the plan, and the probes that place them are collected, at 16 bytes each.
+_MOST_TASKS, _MOST_PROBES = 50_000, 2_000_000
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = 1, shard_bytes: int = 10 * 2**20
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = WINDOW,
+    end_id: int = 1,
+    shard_bytes: int = 10 * 2**20,
+    task_bytes: int = 2**28,
 ) -> DataFrame:
     """One row for each piece of a document in a window; every id of every input row lies in exactly one piece.
 
@@ -54,10 +61,13 @@ def pack_documents(
     `start` (the document's ids before the piece), `length`, `doc_tokens`, `sequence_id`, `offset` (gapless from 0),
     `score` (BM25 against the seed; null for a seed) and `ids` (little-endian, 32 bits each). Other input columns
     are left out. All windows are full but the last of each task. Equal scores go to the document first in the shard.
+
+    There are more tasks than the session's shuffle partitions where each would else get over `task_bytes` of text.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
-    shards = _by_topic(docs.select("doc_id", valid_text().alias("text")), window * _LEAST_BYTES_PER_WINDOW_TOKEN)
+    if min(window, shard_bytes, task_bytes) < 1:
+        raise ValueError("window, shard_bytes and task_bytes must be positive")
+    texts = docs.select("doc_id", valid_text().alias("text"))
+    shards = _by_topic(texts, window * _LEAST_BYTES_PER_WINDOW_TOKEN, task_bytes)
     numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     schema = f"doc_id {dict(shards.dtypes)['doc_id']}, {numbers}, score double, ids binary"
     return map_partitions(shards, partial(_pack, read_tokenizer(tokenizer_path), window, end_id, shard_bytes), schema)
@@ -113,19 +123,21 @@ class ShardIndex:
         return slice(self._term_offsets[document], self._term_offsets[document + 1])
 
 
-def _by_topic(texts: DataFrame, least_bytes: int) -> DataFrame:
+def _by_topic(texts: DataFrame, least_bytes: int, most_bytes: int) -> DataFrame:
     """Deal texts to tasks in ranges of their least word hash, of about equal bytes. A common hash spans several.
 
     The ranges come from a sample drawn by hash and not by chance, so the same input is always packed alike.
     """
     size = F.octet_length("text") + 1
     rows, total = texts.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    tasks = min(shuffle_partitions(texts.sparkSession), total // least_bytes + 1)
+    wanted = max(shuffle_partitions(texts.sparkSession), total // most_bytes + 1)
+    tasks = min(wanted, total // least_bytes + 1, _MOST_TASKS)
     texts = texts.withColumn("origin", F.spark_partition_id())
     topic = over_texts(_least_word_hash, F.col("text"), "long")
     place = topic.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id", "origin"), 40)).alias("place")
 
-    probes = texts.where(lottery_number("doc_id", "text", "origin") < tasks * _PROBES_PER_TASK / max(1, rows))
+    share = min(tasks * _PROBES_PER_TASK, _MOST_PROBES) / max(1, rows)
+    probes = texts.where(lottery_number("doc_id", "text", "origin") < share)
     weights = probes.select(place, size.alias("size")).groupBy("place").sum("size").toArrow().sort_by("place")
     places, sizes = (column.to_numpy() for column in weights.columns)
     cuts = places[np.searchsorted(sizes.cumsum(), np.arange(1, tasks) * sizes.sum() / tasks)] if len(places) else places

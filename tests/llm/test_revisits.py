@@ -40,6 +40,12 @@ def test_canonical_urls(spark):
         "<https://a.example:443/Path?b=2&utm_source=x&&a=1#f>": "https://a.example/Path?a=1&b=2",
         " https://a.example:80/?gclid=1 ": "https://a.example:80/",
         "http://[::1]:8080/x@y": "http://[::1]:8080/x@y",
+        "http://a.example:/%7eme/%c3%a9%2f%41?q=%3d%62&%75tm_term=x": "http://a.example/~me/%C3%A9%2FA?q=%3Db",
+        "http://a.example/100%/%zz/%2541%": "http://a.example/100%/%zz/%2541%",
+        "http://a.example/a/./b/c/../../d?e=/../f": "http://a.example/a/d?e=/../f",
+        "http://a.example/../a//b/%2E%2e": "http://a.example/a//",
+        "http://a.example/a/.": "http://a.example/a/",
+        "http://a.example/.a/.../b..": "http://a.example/.a/.../b..",
         "dns:a.example": None,
         "": None,
         None: None,

@@ -35,7 +35,10 @@ PROTECTED_HEADERS = (
 )
 # Query parameters that only track the visitor.
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
-_DEFAULT_PORT = "^(http:.*):80$|^(https:.*):443$"
+_DEFAULT_PORT = "^(http:.*):80$|^(https:.*):443$|:$"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# Characters that mean the same escaped or not.
+_UNRESERVED = "[A-Za-z0-9._~-]"
 _URL = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s>]+)([^?#>]*?)(?:\?([^#>]*?))?(?:#.*)?>?\s*$"
 
 
@@ -43,13 +46,37 @@ def canonical_url(url: Column) -> Column:
     """One spelling of an address; null if it is none.
 
     Scheme and host are in lower case. Credentials, default port, fragment and tracking parameters go, and the
-    other parameters are sorted.
+    other parameters are sorted. Escapes and the segments `.` and `..` are normalised as in RFC 3986, 6.2.2.
     """
     scheme, authority, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), authority)), _DEFAULT_PORT, "$1$2")
+    path, query = _without_dot_segments(_plainly_escaped(F.regexp_replace(path, "^$", "/"))), _plainly_escaped(query)
     parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?")
-    return F.when(scheme != "", F.concat(origin, F.regexp_replace(path, "^$", "/"), query))
+    return F.when(scheme != "", F.concat(origin, path, query))
+
+
+def _plainly_escaped(text: Column) -> Column:
+    """`text` with needless percent escapes decoded, and the others in upper case."""
+
+    def respelt(part: Column) -> Column:
+        digits = F.upper(F.substring(part, 2, 2))
+        character = F.char(F.conv(digits, 16, 10).cast("int"))
+        opening = F.when(character.rlike(_UNRESERVED), character).otherwise(F.concat(F.lit("%"), digits))
+        return F.when(part.rlike(f"^{_ESCAPE}"), F.overlay(part, opening, 1, 3)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), respelt), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An absolute path with `.` and `..` followed. None leads above the root."""
+
+    def walked(so_far: Column, segment: Column) -> Column:
+        parent = F.regexp_replace(so_far, r"/[^/]*\z", "")
+        return F.when(segment == "/..", parent).when(segment == "/.", so_far).otherwise(F.concat(so_far, segment))
+
+    stretches = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), r"(?=/\.\.?/)|(?<=/\.|/\.\.)(?=/)")
+    return F.aggregate(stretches, F.lit(""), walked)
 
 
 def resolve_revisits(records: DataFrame, revisits_per_task: int = 10_000) -> DataFrame:

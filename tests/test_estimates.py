@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillwatch.operators.sketches import CardFilter, heavy_hitters
+from tillwatch.operators.sketches import PERCENTILES, CardFilter, amount_percentiles, heavy_hitters
 from tillwatch.plans import estimates
 from tillwatch.sources.topics import FolderLog
 from tillwatch.storage.table import BatchId
@@ -55,6 +55,13 @@ def test_percentiles_are_close_in_rank(spark, folder):
             assert amounts[low - 1] <= estimate <= amounts[high - 1]
 
 
+def test_percentiles_of_one_large_group_stay_close_when_many_sketches_are_merged(spark):
+    rows = spark.range(3_000_000, numPartitions=40)
+    (row,) = amount_percentiles(rows.selectExpr("'ATM' merchant_category", "'US' country", "1D * id amount")).collect()
+    assert (row.transactions, row.max_amount) == (3_000_000, 2_999_999)
+    assert {name: row[name] / 3_000_000 for name in PERCENTILES} == pytest.approx(PERCENTILES, abs=0.001)
+
+
 def test_heavy_hitters_miss_nothing_large_and_show_nothing_small(spark, folder):
     rows, result = stored(folder), estimates.stream_heavy_hitters(spark, folder).collect()
     for kind, name in (("card", "card_number"), ("merchant", "merchant_id")):

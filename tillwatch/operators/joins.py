@@ -46,6 +46,11 @@ def every_salt() -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
 
 
+def with_lane(rows: DataFrame) -> DataFrame:
+    """Add `_lane`, in which the tasks' sketches are merged first: one task could not take in those of a large scan."""
+    return rows.withColumn("_lane", F.spark_partition_id() % _SKETCH_LANES)
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     salted = facts.withColumn("_salt", salt(*facts.columns))
     return salted.join(table.withColumn("_salt", every_salt()), [*keys, "_salt"], how).drop("_salt")
@@ -63,12 +68,9 @@ def _split_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold an outsized share of `facts`, from one pass with sketches of fixed size.
-
-    The tasks' sketches are merged in many lanes, since one task could not take in those of a very large scan.
-    """
+    """The hashes of the keys that hold an outsized share of `facts`, from one pass with sketches of fixed size."""
     frequent = F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
-    lanes = facts.withColumn("_lane", F.spark_partition_id() % _SKETCH_LANES).groupBy("_lane")
+    lanes = with_lane(facts).groupBy("_lane")
     counts = lanes.agg(frequent.alias("top"), F.count("*").alias("lane_rows")).select("lane_rows", F.inline("top"))
     outsized = counts.where(F.col("count") * MAX_HOT_KEYS > F.col("lane_rows"))
     hottest = outsized.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))

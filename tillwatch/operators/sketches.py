@@ -12,7 +12,7 @@ from tillwatch.functions.cards import mask_6_4
 from tillwatch.functions.columns import present
 from tillwatch.functions.times import utc_day
 from tillwatch.operators.enrichment import UNKNOWN, with_blocked
-from tillwatch.operators.joins import lookup
+from tillwatch.operators.joins import lookup, with_lane
 from tillwatch.storage.files import Files
 
 # 2^14 registers estimate a distinct count to about 0.8%.
@@ -46,18 +46,22 @@ def unique_cards(sketches: DataFrame) -> DataFrame:
 
 
 def amount_percentiles(transactions: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimated `PERCENTILES` and the exact maximum of amounts per merchant category and country."""
+    """Estimated `PERCENTILES` and the exact maximum of amounts per merchant category and country.
+
+    KLL sketches are merged in two steps, so that no task receives a group's sketch from every task of the scan.
+    """
     keys = ["merchant_category", "country"]
-    estimates = F.percentile_approx("amount", list(PERCENTILES.values()), math.ceil(1 / rank_error))
-    return (
-        transactions.where(present("amount"))
-        .fillna(UNKNOWN, keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("transactions"),
-            *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
-            F.max("amount").alias("max_amount"),
-        )
+    amounts = with_lane(transactions.where(present("amount")).fillna(UNKNOWN, keys))
+    lanes = amounts.groupBy(*keys, "_lane").agg(
+        F.count("*").alias("transactions"),
+        F.kll_sketch_agg_double("amount", math.ceil(3 / rank_error)).alias("sketch"),
+        F.max("amount").alias("max_amount"),
+    )
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(PERCENTILES.values())))
+    return lanes.groupBy(*keys).agg(
+        F.sum("transactions").alias("transactions"),
+        *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)),
+        F.max("max_amount").alias("max_amount"),
     )
 
 

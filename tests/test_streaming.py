@@ -176,6 +176,14 @@ def test_country_windows_keep_nothing_once_closed_and_count_what_they_leave_out(
     assert [job.status["query"].totals[name] for name in ("received", *left_out)] == [5, 1, 1, 1, 1]
 
 
+def test_a_new_job_on_the_same_checkpoint_goes_on_counting_what_is_left_out(feed):
+    for rows in ([txn(0), txn(0, received_at=instant(5001))], [txn(1, received_at=instant(9000))], []):
+        job = feed.job(on_time_events)
+        feed.send(*rows)
+        job.drain()
+    assert +job.status["query"].totals == {"read": 3, "received": 3, "late": 2, "written": 1}
+
+
 def test_spending_after_an_alert_keeps_nothing_once_written(feed):
     job = feed.job(lambda stream: spending_after_alerts(on_time_events(stream)))
     feed.send(*[txn(0)] * 6, txn(60_000), txn(665_000, card_number=None))

@@ -7,7 +7,7 @@ import logging
 import threading
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from time import monotonic, sleep
 
@@ -21,6 +21,7 @@ from tillwatch.session import temporary_settings
 from tillwatch.storage.scratch import short_lived_scratch
 from tillwatch.storage.table import BatchId
 from tillwatch.streaming.clock import ArrivalLog
+from tillwatch.streaming.progress import Progress, SavedProgress
 
 log = logging.getLogger(__name__)
 
@@ -83,11 +84,7 @@ def storing_stage(name: str, rows: DataFrame, store: Callable[[DataFrame, BatchI
 
 @dataclass
 class StageStatus:
-    """How a stage has fared since its job was made.
-
-    `totals` has the rows `read` and `written`, the counts that the query observes, and the groups of rows that
-    Spark's watermark had `overtaken` and dropped.
-    """
+    """How a stage has fared since its job was made, and its totals since its checkpoint was begun."""
 
     query: StreamingQuery | None = None
     started: float = 0
@@ -95,11 +92,21 @@ class StageStatus:
     failures: int = 0
     is_failing: bool = False
     last_batch_ms: int | None = None
-    totals: Counter[str] = field(default_factory=Counter)
-    _last_batch: int = -1
+    _saved: SavedProgress | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock)
 
-    def starting(self, query: StreamingQuery) -> None:
+    @property
+    def totals(self) -> Counter[str]:
+        """The rows `read` and `written`, the query's own counts, and the groups of rows `overtaken` by the watermark.
+
+        They are saved beside the checkpoint. A killed process misses the batches of its last seconds, and none is
+        ever counted twice.
+        """
+        return Counter(self._saved.latest.counts if self._saved else {})
+
+    def start(self, stage: Stage, checkpoint: str, **trigger: object) -> None:
+        self._saved = self._saved or SavedProgress(stage.rows.sparkSession, f"{checkpoint}/{stage.name}-totals")
+        query = stage.start(checkpoint, **trigger)
         self.started, self.restarts = monotonic(), self.restarts + self.is_failing
         self.query = query
 
@@ -112,21 +119,24 @@ class StageStatus:
     def catch_up(self) -> None:
         """Take in the batches that have ended since the last call."""
         with self._lock:
-            for progress in self.query._jsq.recentProgress():
-                if progress.batchId() > self._last_batch:
-                    self._add(json.loads(progress.json()))
-
-    def _add(self, batch: dict) -> None:
+            progress, query_id = self._saved.latest, self.query.id
+            for report in self.query._jsq.recentProgress():
+                if not progress.includes(BatchId(query_id, report.batchId())):
+                    progress = self._add(progress, json.loads(report.json()))
+            if progress is not self._saved.latest:
+                self._saved.save(progress)
+
+    def _add(self, progress: Progress, batch: dict) -> Progress:
         if "addBatch" not in batch["durationMs"]:
-            return
-        self._last_batch, self.last_batch_ms = batch["batchId"], batch["durationMs"]["triggerExecution"]
-        self.is_failing = False
-        self.totals["read"] += batch["numInputRows"]
+            return progress
+        self.last_batch_ms, self.is_failing = batch["durationMs"]["triggerExecution"], False
+        totals = Counter(read=batch["numInputRows"])
         for counts in batch.get("observedMetrics", {}).values():
-            self.totals.update({name: count for name, count in counts.items() if isinstance(count, int)})
+            totals.update({name: count for name, count in counts.items() if isinstance(count, int)})
         if dropped := sum(state["numRowsDroppedByWatermark"] for state in batch["stateOperators"]):
-            self.totals["overtaken"] += dropped
+            totals["overtaken"] += dropped
             log.warning("batch %d: the watermark had overtaken %d groups of rows", batch["batchId"], dropped)
+        return progress.following(BatchId(batch["id"], batch["batchId"])).counting(totals)
 
 
 @dataclass(frozen=True)
@@ -176,16 +186,15 @@ class StreamJob:
 
     @contextmanager
     def _started(self, stages: Sequence[Stage], trigger: Callable[[Stage], dict]) -> Iterator[list[StageStatus]]:
-        running = {}
-        try:
+        with ExitStack() as running:
             for stage in stages:
-                self.status[stage.name].starting(stage.start(self.checkpoint, **trigger(stage)))
-                running[stage.name] = self.status[stage.name]
-            yield list(running.values())
-        finally:
-            for name, status in running.items():
-                status.stop()
-                log.info("%s stopped after %s", name, dict(status.totals))
+                self.status[stage.name].start(stage, self.checkpoint, **trigger(stage))
+                running.callback(self._stop, stage.name)
+            yield [self.status[stage.name] for stage in stages]
+
+    def _stop(self, name: str) -> None:
+        self.status[name].stop()
+        log.info("%s stopped after %s", name, dict(self.status[name].totals))
 
     def _with_retries(self, attempt: Callable[[], None]) -> None:
         for failures in range(1, self.retries + 1):

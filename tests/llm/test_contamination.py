@@ -19,19 +19,22 @@ from tests.llm.texts import (
 from tillwatch.llm.arrays import Words
 from tillwatch.llm.contamination import HammingIndex, Matching, SimHashes, drop_contaminated, find_contamination
 from tillwatch.llm.plans import contamination_report
+from tillwatch.operators.sizing import needs_shuffle
 
 
 def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).toDF("item_id", "text")
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8, 11])
-def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
+@pytest.mark.parametrize("expanded", [True, False])
+@pytest.mark.parametrize("radius", [0, 3, 8, 11, 15])
+def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius, expanded):
     random = Random(radius)
     stored = np.array([random.getrandbits(64) for _ in range(400)], np.uint64)
     queries = stored ^ np.array([sum(1 << bit for bit in random.sample(range(64), at % 14)) for at in range(400)], "u8")
     wanted = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).within_radius(queries), strict=True)) == set(zip(*wanted, strict=True))
+    found = HammingIndex(stored, radius, expanded).within_radius(queries)
+    assert set(zip(*found, strict=True)) == set(zip(*wanted, strict=True))
 
 
 @pytest.mark.parametrize("size", [12, 85, 300])
@@ -53,6 +56,14 @@ def test_exact_copies_are_found_at_every_length_and_alignment(spark):
     assert [row.leaks for row in rows] == [[(at, at + len(items[item].split()), item, 1.0)] for item, at in places]
 
 
+def test_a_benchmark_of_many_words_takes_one_scan_and_no_join(spark):
+    items = [prose(seed, 20 + seed % 60) for seed in range(5000)]
+    texts = [f"{prose(10_000, at % 17)} {item}" for at, item in enumerate(items[::7])]
+    searched = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert [[leak.item_id for leak in row.leaks] for row in by_id(searched)] == [[at] for at in range(0, 5000, 7)]
+    assert not searched.inputFiles() and not needs_shuffle(searched)
+
+
 def test_disguised_copies_are_found_and_shuffled_words_are_not(spark):
     item = words(1, 45)
     changed = [" ".join([*item[:at], *new, *item[at + 1 :]]) for at in range(45) for new in ([], ["other", "words"])]
@@ -73,7 +84,7 @@ def test_report_flags_the_documents_that_quote_an_item_and_no_clean_ones(spark,
     assert 0 < sum(row.contaminated for row in rows) < 0.1 * len(rows)
 
 
-@pytest.mark.parametrize("index_bytes", [2**26, 60_000])
+@pytest.mark.parametrize("index_bytes", [2**26, 60_000, 2_500])
 def test_odd_tables(spark, index_bytes):
     matching = Matching(index_bytes=index_bytes)
     items = benchmark(spark, [prose(1, 20), prose(1, 20), prose(1, 20), prose(2, 30), None, "x"], [7, 7, None, 8, 9, 9])

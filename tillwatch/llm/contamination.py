@@ -28,6 +28,9 @@ _MATCHES = "array<struct<begin long, end long, item_id long, similarity double>>
 _MATCH = pa.struct({"begin": pa.int64(), "end": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64()})
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _WORDS_AT_ONCE = 2**13
+_PROBES_AT_ONCE = 2**15
+# What a word of a benchmark adds to an index, apart from the tables of blocks.
+_BYTES_PER_WORD = 32
 # Short words are the frequent ones in every language, and say least about where a text comes from.
 _WEIGHT_BY_BYTES = (0, 1, 1, 1, 2, 2, 3)
 # Punctuation and spaces beyond ASCII, such as curly quotes and dashes.
@@ -40,8 +43,8 @@ class Matching:
 
     Only windows within `radius` bits of the item are verified. Items of fewer than `min_words` words are no
     evidence of a leak and are not looked for. An index of at most `index_bytes` goes to every task, and the corpus
-    is read once for each that the benchmark needs. By default one holds 60,000 words. A radius of 7 or 3 fits
-    seven or thirty times as many in less time, and still finds all exact copies.
+    is read once for each that the benchmark needs. By default one holds 1.7 million words. A radius of 7 or 3
+    searches a large benchmark much faster, and still finds all exact copies.
     """
 
     threshold: float = 0.5
@@ -54,11 +57,6 @@ class Matching:
         if not (0 < self.threshold <= 1 and 0 < self.shingle_words <= self.min_words and 0 <= self.radius < 16):
             raise ValueError("threshold must be a share, shingle_words 1 to min_words, and radius 0 to 15")
 
-    @property
-    def bytes_per_word(self) -> int:
-        """The most that a word of a benchmark adds to an index. There is at most one window for two words."""
-        return _BLOCKS * len(_flips(self.radius)) * np.dtype(np.int32).itemsize // 2 + 32
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `leaks`: where `text` holds an item of `benchmark` (integer `item_id`, `text`), in text order.
@@ -68,7 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[\s\p{Z}\p{P}\p{Punct}]+")) + 1)).first()[0] or 0
-    shards = words * matching.bytes_per_word // matching.index_bytes + 1
+    shards = _index_bytes(words) // matching.index_bytes + 1
 
     def leaks_of(shard: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
@@ -97,29 +95,43 @@ def _flips(radius: int) -> np.ndarray:
     return np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
 
 
+def _index_bytes(words: int, entries_per_block: int = 1) -> int:
+    """The most that an index of so many words takes. There is at most one window for two words."""
+    return words * (_BLOCKS * entries_per_block * np.dtype(np.int32).itemsize // 2 + _BYTES_PER_WORD)
+
+
 class HammingIndex:
-    """Finds all fingerprints within a radius. Two that close differ by `radius // 4` bits at most in some block."""
+    """Finds all fingerprints within a radius. Two that close differ by `radius // 4` bits at most in some block.
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
+    An `expanded` index files each block under all those variants, so a query looks in one place for each block.
+    Otherwise the query tries the variants, and the index stays small. Both find the same.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int, expanded: bool = True):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = _flips(radius)
-        slots = (self._slots(fingerprints)[:, None] ^ flips).ravel()
+        flips, self._query_flips = (_flips(radius), _flips(0)) if expanded else (_flips(0), _flips(radius))
+        slots = self._slots(fingerprints, flips)
         self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.int32)
         self._starts = offsets_of(np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)).astype(np.int32)
 
     def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of queries and of fingerprints that are close; a pair may come once for each block."""
-        slots = self._slots(queries)
-        starts = self._starts[slots]
-        sizes = self._starts[slots + 1] - starts
-        filled = np.flatnonzero(sizes > 0)
-        asked, found = np.repeat(filled // _BLOCKS, sizes[filled]), self._entries[ranges(starts[filled], sizes[filled])]
-        close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
-        return asked[close], found[close]
+        probes, pairs = _BLOCKS * len(self._query_flips), [np.empty((2, 0), np.int64)]
+        for first in range(0, len(queries), at_once := _PROBES_AT_ONCE // probes):
+            slots = self._slots(queries[first : first + at_once], self._query_flips)
+            starts = self._starts.take(slots)
+            sizes = self._starts[1:].take(slots) - starts
+            filled = np.flatnonzero(sizes > 0)
+            asked = np.repeat(first + filled // probes, sizes[filled])
+            found = self._entries.take(ranges(starts[filled], sizes[filled]))
+            close = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found)) <= self._radius
+            pairs.append([asked[close], found[close]])
+        return tuple(np.concatenate(pairs, axis=1))
 
     @staticmethod
-    def _slots(fingerprints: np.ndarray) -> np.ndarray:
-        return (fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + _BLOCK_VALUES * np.arange(_BLOCKS)).ravel()
+    def _slots(fingerprints: np.ndarray, flips: np.ndarray) -> np.ndarray:
+        blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + _BLOCK_VALUES * np.arange(_BLOCKS)
+        return (blocks.reshape(-1, 1) ^ flips).ravel()
 
 
 class SimHashes:
@@ -147,6 +159,14 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " "), NOT_PUNCTUATION)
 
 
+def _stretches(words: Words, longest_window: int) -> Iterator[tuple[slice, SimHashes]]:
+    """Runs of a bounded number of words, each with the fingerprints of the windows that start in it."""
+    hashes = words.hashes()
+    for first in range(0, len(hashes), _WORDS_AT_ONCE):
+        reach = slice(first, first + _WORDS_AT_ONCE + longest_window)
+        yield slice(first, first + _WORDS_AT_ONCE), SimHashes(hashes[reach], words.lengths[reach], longest_window)
+
+
 def _step(size: int) -> int:
     return max(1, size // 4)
 
@@ -163,16 +183,20 @@ class _ItemIndex:
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching, self._item_ids = matching, items["item_id"].to_pylist()
         self._words = words = _words(items["text"].combine_chunks())
-        self._firsts = firsts = offsets_of(words.counts)
+        self._firsts = offsets_of(words.counts)
         self._lengths = words.counts.tolist()
         sizes = np.array([_window_size(length) * (length >= matching.min_words) for length in self._lengths], int)
         self._longest = int(sizes.max(initial=1))
-        fingerprints, self._by_size = SimHashes(words.hashes(), words.lengths, self._longest), {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            counts = np.where(sizes == size, words.counts - size + 1, 0)
-            item, offset = owners_of(counts), ranges(0, counts)
-            index = HammingIndex(fingerprints.of_windows(firsts[item] + offset, size), matching.radius)
-            self._by_size[size] = index, item, offset
+        item, offset = owners_of(words.counts), ranges(0, words.counts)
+        size_at = sizes[item] * (offset + sizes[item] <= words.counts[item])
+        windows = {size: [] for size in np.unique(sizes[sizes > 0]).tolist()}
+        for own, fingerprints in _stretches(words, self._longest):
+            for size, parts in windows.items():
+                parts.append(fingerprints.of_windows(np.flatnonzero(size_at[own] == size), size))
+        has_room, self._by_size = _index_bytes(len(item), len(_flips(matching.radius))) <= matching.index_bytes, {}
+        for size, parts in windows.items():
+            index = HammingIndex(np.concatenate(parts), matching.radius, expanded=has_room)
+            self._by_size[size] = index, item[size_at == size], offset[size_at == size]
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
@@ -195,15 +219,13 @@ class _ItemIndex:
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Each text and item with a close window, and the word at which the item would start."""
-        hashes, texts, places = words.hashes(), owners_of(words.counts), ranges(0, words.counts)
+        texts, places = owners_of(words.counts), ranges(0, words.counts)
         remaining = words.counts[texts] - places
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            own, reach = slice(first, first + _WORDS_AT_ONCE), slice(first, first + _WORDS_AT_ONCE + self._longest)
-            fingerprints = SimHashes(hashes[reach], words.lengths[reach], self._longest)
+        for own, fingerprints in _stretches(words, self._longest):
             for size, (index, items, offsets) in self._by_size.items():
                 starts = np.flatnonzero((places[own] % _step(size) == 0) & (remaining[own] >= size))
                 asked, found = index.within_radius(fingerprints.of_windows(starts, size))
-                at = first + starts[asked]
+                at = own.start + starts[asked]
                 yield from map(tuple, np.column_stack([texts[at], items[found], at - offsets[found]]).tolist())
 
     def _weighted(self, words: list[bytes]) -> Counter:

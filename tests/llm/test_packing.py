@@ -12,6 +12,7 @@ import pytest
 
 from tests.llm.test_tokens import library_ids
 from tests.llm.texts import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words
+from tillwatch.llm import packing
 from tillwatch.llm.packing import ShardIndex, assemble_sequences, pack_documents
 from tillwatch.llm.plans import PACKING_TOKENIZER, packing_report
 from tillwatch.llm.vocabulary import tokenizer_path
@@ -32,6 +33,18 @@ def gapless_totals(pieces: list, group: str, place: str) -> dict:
     return {name: sum(piece.length for piece in members) for name, members in groups.items()}
 
 
+def bm25(docs: list[list[str]]) -> np.ndarray:
+    """The score of every document (column) for all the terms of every seed (row), by brute force."""
+    holders, mean = Counter(word for doc in docs for word in set(doc)), np.mean([len(doc) for doc in docs])
+    rarity = {word: math.log(1 + (len(docs) - count + 0.5) / (count + 0.5)) for word, count in holders.items()}
+
+    def score(seed: set[str], doc: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * doc.total() / mean)
+        return sum(rarity[word] * doc[word] * 2.2 / (doc[word] + damping) for word in seed & doc.keys())
+
+    return np.array([[score(set(seed), Counter(doc)) for doc in docs] for seed in docs])
+
+
 def test_report_places_every_id_once_and_fills_the_windows(spark, data_root):
     docs = sample_rows(data_root, "documents")
     encoded = library_ids(PACKING_TOKENIZER, [doc["text"] for doc in docs])
@@ -76,6 +89,35 @@ def test_neighbours_in_a_window_share_their_topic(spark):
     assert np.mean([one.doc_id % 10 == other.doc_id % 10 for one, other in pairwise(pieces)]) > 0.9
 
 
+def test_a_seed_ranks_the_documents_of_all_shards_by_the_statistics_of_the_corpus(spark):
+    random = Random(2)
+    docs = [["shared", *random.choices(words(0, 60), k=random.randint(5, 25))] for _ in range(80)]
+    pieces = pack(documents(spark, list(map(" ".join, docs))), window=10**5, shard_bytes=500).collect()
+    seed, *others = sorted(pieces, key=lambda piece: piece.offset)
+    wanted, scores = bm25(docs)[seed.doc_id], [piece.score for piece in others]
+    assert scores == pytest.approx([wanted[piece.doc_id] for piece in others], rel=1e-5)
+    assert len(scores) == 79 and scores == sorted(scores, reverse=True)
+
+
+def test_seeds_that_compete_for_few_hits_still_get_their_best_unused_neighbours(spark, monkeypatch):
+    random, placed, place = Random(3), [], packing._Layout._place
+    docs = [random.choices(words(0, 40), k=random.randint(0, 20)) for _ in range(45)] + [words(0, 8)] * 15
+
+    def recorded(layout, line, document, score):
+        placed.append((line.seed, document, score, layout._left > 0))
+        place(layout, line, document, score)
+
+    monkeypatch.setattr(packing._Layout, "_place", recorded)
+    monkeypatch.setattr(packing, "spread", lambda rows: rows)
+    monkeypatch.setattr(packing, "_USUAL_HITS", 1)
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 20)
+    pack(documents(spark, list(map(" ".join, docs))), window=40, shard_bytes=500)
+    wanted, found = bm25(docs), [step for step in placed if not np.isnan(step[2])]
+    assert len(found) > 40 and {step[1] for step in placed} == set(range(60))
+    for seed, document, score, unused in found:
+        assert [wanted[seed, document], wanted[seed, unused].max()] == pytest.approx([score, score], rel=1e-5)
+
+
 def test_index_ranks_unused_documents_by_bm25():
     random = Random(1)
     docs = [random.choices(words(0, 25), k=random.randint(0, 12)) for _ in range(60)]

@@ -52,6 +52,11 @@ def dense_ids(values: np.ndarray) -> np.ndarray:
     return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into runs of about equal total size, none more than one row above `limit`."""
     offsets = offsets_of(sizes)

@@ -1,50 +1,47 @@
 """Packs documents into training windows so that those in one window are about the same things.
 
-Documents are range-partitioned by a MinHash of their words, which makes shards of even size and tends to put
-similar documents in one. Each shard has its own BM25 inverted index. A seed document opens a window and its best
-unused neighbours fill it; the one that overflows is cut, and seeds the next window.
+A seed document opens a window and its best unused BM25 neighbours in the whole corpus fill it; the one that
+overflows is cut, and seeds the next window. Many such lines of windows grow side by side, so that one pass over the
+index answers a block of seeds. Texts, ids and the index stay on the cluster. Places are handed out centrally, from
+the sizes of the documents and the hits alone.
 """
 
 from __future__ import annotations
 
+import pickle
+from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import (
-    NOT_PUNCTUATION,
-    Words,
-    binaries,
-    byte_lengths,
-    dense_ids,
-    even_slices,
-    offsets_of,
-    owners_of,
-    ranges,
-    text_slices,
-)
-from tillwatch.llm.frames import SLICE_BYTES, lottery_number, map_partitions, over_texts, valid_text
+from tillwatch.llm.arrays import binaries, byte_lengths, even_slices, lists, narrowed, offsets_of, ranges
+from tillwatch.llm.frames import checkpointed, map_partitions, valid_text
+from tillwatch.llm.retrieval import CorpusIndex, ShardIndex
 from tillwatch.llm.vocabulary import load_vocabulary, read_tokenizer
-from tillwatch.operators.projections import with_place_in
-from tillwatch.session import shuffle_partitions
+from tillwatch.operators.sizing import spread
+from tillwatch.session import temporary_settings
 
 WINDOW = 2048
-QUERY_TERMS = 32
-# BM25's usual saturation of term frequency and weight of document length.
-K1, B = 1.2, 0.75
 
 _PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset")
-# A task leaves one window partly filled, so it should have text for about two hundred.
-_LEAST_BYTES_PER_WINDOW_TOKEN = 512
-_PROBES_PER_TASK = 200
-# The cuts between tasks are part of the plan, and the probes that place them are collected, at 16 bytes each.
-_MOST_TASKS, _MOST_PROBES = 50_000, 2_000_000
+# A shard is one row of several megabytes, and Parquet would buffer a hundred before it looks at their size.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(2**24),
+}
+# These bound the memory of one pass. A seed that does not fit in, or needs more hits, is asked in the next.
+_SEEDS_AT_ONCE, _SEED_TOKENS_AT_ONCE = 2**12, 2**24
+_USUAL_HITS, _FURTHER_HITS = 2**18, 2**20
+_SPARE_SEEDS = 128
+_WINDOWS_PER_LINE = 12
 
 
 def pack_documents(
@@ -59,18 +56,32 @@ def pack_documents(
 
     A document is the ids of its `text` and then `end_id`, so an empty one still has a piece. Columns: `doc_id`,
     `start` (the document's ids before the piece), `length`, `doc_tokens`, `sequence_id`, `offset` (gapless from 0),
-    `score` (BM25 against the seed; null for a seed) and `ids` (little-endian, 32 bits each). Other input columns
-    are left out. All windows are full but the last of each task. Equal scores go to the document first in the shard.
+    `score` (BM25 against the seed that found the document; null if none did) and `ids` (little-endian, 32 bits
+    each). Other input columns are left out. All windows are full but the last: what overflows the end of a line
+    stays unused, for another seed to find. Equal scores go to the document that was read first.
 
-    There are more tasks than the session's shuffle partitions where each would else get over `task_bytes` of text.
+    The index is kept in shards of `shard_bytes` of text. Every seed asks them all, so the work grows with the square
+    of the corpus. The upper half of `sequence_id` deals the windows into even runs, one for each `task_bytes` of text.
     """
     if min(window, shard_bytes, task_bytes) < 1:
         raise ValueError("window, shard_bytes and task_bytes must be positive")
-    texts = docs.select("doc_id", valid_text().alias("text"))
-    shards = _by_topic(texts, window * _LEAST_BYTES_PER_WINDOW_TOKEN, task_bytes)
-    numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
-    schema = f"doc_id {dict(shards.dtypes)['doc_id']}, {numbers}, score double, ids binary"
-    return map_partitions(shards, partial(_pack, read_tokenizer(tokenizer_path), window, end_id, shard_bytes), schema)
+    texts = spread(docs.select("doc_id", valid_text().alias("text")))
+    id_type, numbers = dict(texts.dtypes)["doc_id"], ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
+    schema = f"doc_id {id_type}, {numbers}, score double, ids binary"
+    stored = f"shard long, bytes long, words long, sizes array<long>, doc_id array<{id_type}>, ids binary, index binary"
+    prepare = partial(_shards, read_tokenizer(tokenizer_path), end_id, shard_bytes)
+    with temporary_settings(docs.sparkSession, _LARGE_ROWS):
+        shards = checkpointed(map_partitions(texts, prepare, stored), "shards")
+
+    totals = shards.select("shard", "bytes", "words", "sizes").toArrow().sort_by("shard")
+    if not len(totals):
+        return docs.sparkSession.createDataFrame([], schema)
+    offsets = offsets_of(pc.list_value_length(totals["sizes"]).to_numpy())
+    firsts = dict(zip(totals["shard"].to_pylist(), offsets[:-1].tolist(), strict=True))
+    layout = _Layout(pc.list_flatten(totals["sizes"]).to_numpy(), window)
+    layout.fill(CorpusIndex(shards, firsts, pc.sum(totals["words"]).as_py()))
+    plan = docs.sparkSession.sparkContext.broadcast(layout.pieces(pc.sum(totals["bytes"]).as_py() // task_bytes + 1))
+    return map_partitions(shards.select("shard", "sizes", "doc_id", "ids"), partial(_cut, firsts, plan), schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -83,121 +94,138 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return sequences.withColumn("ids", F.concat("ids", padding))
 
 
-class ShardIndex:
-    """A BM25 inverted index over some texts that returns only those not yet used."""
-
-    def __init__(self, texts: pa.Array):
-        hashes, lengths = map(np.concatenate, zip(*map(_terms, text_slices(texts, SLICE_BYTES)), strict=True))
-        entries, frequencies = np.unique(owners_of(lengths) << 32 | dense_ids(hashes), return_counts=True)
-        documents, self._terms = (entries >> 32).astype(np.int32), entries.astype(np.int32)
-        self._term_offsets = np.searchsorted(documents, np.arange(len(texts) + 1))
-        self._sizes = np.bincount(self._terms)
-        rarity = np.log1p((len(texts) - self._sizes + 0.5) / (self._sizes + 0.5)).astype(np.float32)
-        damping = (K1 * (1 - B + B * lengths / (lengths.mean() or 1))).astype(np.float32)
-        frequencies = frequencies.astype(np.float32)
-        self._weights = rarity[self._terms] * frequencies * (K1 + 1) / (frequencies + damping[documents])
-
-        by_term = np.sort(entries << 32 | np.arange(len(entries))).astype(np.int32)
-        self._postings, self._posting_weights = documents[by_term], self._weights[by_term]
-        self._posting_starts = offsets_of(self._sizes)
-        self._unused_with = self._sizes.copy()
-        self.unused = np.ones(len(texts), bool)
-
-    def use(self, document: int) -> None:
-        self.unused[document] = False
-        self._unused_with[self._terms[self._entries(document)]] -= 1
-
-    def neighbours(self, seed: int) -> Iterator[tuple[int, float]]:
-        """Unused documents with their scores, best first, for the seed's weightiest terms that any of them has."""
-        terms, weights = self._terms[self._entries(seed)], self._weights[self._entries(seed)]
-        shared = np.flatnonzero(self._unused_with[terms] > 0)
-        query = terms[shared[np.argsort(-weights[shared], kind="stable")[:QUERY_TERMS]]]
-        postings = ranges(self._posting_starts[query], self._sizes[query])
-        postings = postings[self.unused[self._postings[postings]]]
-        scores = np.bincount(self._postings[postings], self._posting_weights[postings], minlength=1)
-        while scores[best := int(scores.argmax())] > 0:
-            yield best, float(scores[best])
-            scores[best] = 0
-
-    def _entries(self, document: int) -> slice:
-        return slice(self._term_offsets[document], self._term_offsets[document + 1])
-
-
-def _by_topic(texts: DataFrame, least_bytes: int, most_bytes: int) -> DataFrame:
-    """Deal texts to tasks in ranges of their least word hash, of about equal bytes. A common hash spans several.
-
-    The ranges come from a sample drawn by hash and not by chance, so the same input is always packed alike.
-    """
-    size = F.octet_length("text") + 1
-    rows, total = texts.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    wanted = max(shuffle_partitions(texts.sparkSession), total // most_bytes + 1)
-    tasks = min(wanted, total // least_bytes + 1, _MOST_TASKS)
-    texts = texts.withColumn("origin", F.spark_partition_id())
-    topic = over_texts(_least_word_hash, F.col("text"), "long")
-    place = topic.bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id", "origin"), 40)).alias("place")
-
-    share = min(tasks * _PROBES_PER_TASK, _MOST_PROBES) / max(1, rows)
-    probes = texts.where(lottery_number("doc_id", "text", "origin") < share)
-    weights = probes.select(place, size.alias("size")).groupBy("place").sum("size").toArrow().sort_by("place")
-    places, sizes = (column.to_numpy() for column in weights.columns)
-    cuts = places[np.searchsorted(sizes.cumsum(), np.arange(1, tasks) * sizes.sum() / tasks)] if len(places) else places
-    placed = with_place_in(texts.select("*", place), "task", F.lit(cuts), F.col("place"), len(cuts))
-    return placed.repartitionById(tasks, "task").sortWithinPartitions("place", "text").select("doc_id", "text")
-
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.utf8_lower(texts), NOT_PUNCTUATION)
-    return words.hashes().view(np.int64), words.counts
-
-
-def _least_word_hash(texts: pa.Array) -> pa.Array:
-    hashes, counts = _terms(texts)
-    least = np.zeros(len(texts), np.int64)
-    least[counts > 0] = np.minimum.reduceat(hashes, offsets_of(counts)[:-1][counts > 0])
-    return pa.array(least)
-
-
-def _retrieval_order(index: ShardIndex, sizes: list[int], filled: int, window: int) -> Iterator[tuple[int, float]]:
-    """Every document of a shard in the order of packing, with its score, after `filled` ids of earlier shards."""
-    for seed in range(len(sizes)):
-        found = [(seed, np.nan)] if index.unused[seed] else []
-        while found:
-            for document, score in found:
-                index.use(document)
-                filled += sizes[document]
-                yield document, score
-            room, last, found = window - filled % window, found[-1][0], []
-            for document, score in index.neighbours(last):
-                found.append((document, score))
-                room -= sizes[document]
-                if room <= 0:
+@dataclass
+class _Line:
+    """Windows that continue each other from number `first`. A seed whose hits were all taken wants `depth` next."""
+
+    first: int
+    window: int = 0
+    offset: int = 0
+    room: int = 0
+    seed: int | None = None
+    depth: int = 0
+
+
+class _Layout:
+    """Gives the ids of numbered documents their places, in exactly as many windows as they need."""
+
+    def __init__(self, sizes: np.ndarray, window: int):
+        self._sizes, self._left, self._window = sizes, sizes.copy(), window
+        self._unopened, self._dead_ends = int(sizes.sum()), 0
+        self._line_of, self._pieces, self._scores = array("q"), array("I"), array("f")
+
+    def fill(self, index: CorpusIndex) -> None:
+        lines, most_lines = [], min(_SEEDS_AT_ONCE, self._unopened // (self._window * _WINDOWS_PER_LINE) + 1)
+        while len(spares := np.flatnonzero(self._left)):
+            if len(spares) > _SEEDS_AT_ONCE:
+                wanted = _SPARE_SEEDS + 4 * self._dead_ends + (most_lines - len(lines) if self._unopened else 0)
+                spares = spares[: min(wanted, _SEEDS_AT_ONCE)]
+            hits, self._dead_ends = self._ask(index, lines, spares), 0
+            fresh = (seed for seed in hits if self._left[seed])
+            for line in lines:
+                self._extend(line, hits, fresh)
+            while self._unopened and len(lines) < most_lines:
+                lines.append(line := _Line(len(self._line_of)))
+                self._open(line)
+                self._extend(line, hits, fresh)
+            lines = [line for line in lines if line.room]
+
+    def pieces(self, runs: int) -> tuple[np.ndarray, ...]:
+        """Document, start, length, sequence, offset and score of all pieces, by document."""
+        documents, starts, lengths, windows, offsets = np.asarray(self._pieces).reshape(-1, 5).T
+        lines = np.asarray(self._line_of)
+        # Only the window opened last can be short, so its line goes to the end.
+        in_order = np.lexsort((lines, lines == lines[-1]))
+        run, sequences = np.arange(len(lines)) * runs // len(lines), np.empty(len(lines), np.int64)
+        sequences[in_order] = run << 32 | ranges(0, np.bincount(run))
+        columns = documents, starts, lengths, sequences[windows], offsets, np.asarray(self._scores)
+        by_document = np.argsort(documents, kind="stable")
+        return tuple(column[by_document] for column in columns)
+
+    def _ask(self, index: CorpusIndex, lines: list[_Line], spares: np.ndarray) -> dict[int, tuple]:
+        """For waiting seeds and then spare ones: the best unused documents, their scores, and whether that is all."""
+        wanted = {line.seed: line.depth for line in lines if line.seed is not None} | dict.fromkeys(spares.tolist(), 0)
+        seeds, depths = np.array(list(wanted.items())).T
+        fits = offsets_of(self._sizes[seeds])[:-1] < _SEED_TOKENS_AT_ONCE
+        seeds, depths = seeds[fits], depths[fits]
+        depths = np.minimum(depths, _FURTHER_HITS // max(1, np.count_nonzero(depths)))
+        depths = np.maximum(depths, _USUAL_HITS // len(seeds) + 1)
+        found = zip(seeds.tolist(), index.neighbours(seeds, depths, self._left > 0), depths, strict=True)
+        return {seed: (documents, scores, len(documents) < depth) for seed, (documents, scores), depth in found}
+
+    def _extend(self, line: _Line, hits: dict[int, tuple], fresh: Iterator[int]) -> None:
+        """Fill windows until the line ends, or until its seed's best unused neighbour is not known."""
+        while line.room:
+            if line.seed is None and (seed := next(fresh, None)) is not None:
+                line.seed = seed
+                self._place(line, seed, np.nan)
+                continue
+            if (seed := line.seed) not in hits:
+                return
+            (documents, scores, is_all), line.depth = hits[seed], 0
+            for at in np.flatnonzero(self._left[documents]):
+                self._place(line, int(documents[at]), scores[at])
+                if line.seed != seed or not line.room:
                     break
-
-
-def _pack(
-    tokenizer: bytes, window: int, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+            else:
+                if not is_all:
+                    line.depth = 8 * len(documents)
+                    return
+                line.seed = None
+                self._dead_ends += 1
+
+    def _place(self, line: _Line, document: int, score: float) -> None:
+        while length := min(int(self._left[document]), line.room):
+            start = self._sizes[document] - self._left[document]
+            self._pieces.extend((document, start, length, line.window, line.offset))
+            self._scores.append(score)
+            self._left[document] -= length
+            line.offset, line.room = line.offset + length, line.room - length
+            if not line.room and self._unopened:
+                line.seed = document
+                self._open(line)
+
+    def _open(self, line: _Line) -> None:
+        line.window, line.offset, line.room = len(self._line_of), 0, min(self._window, self._unopened)
+        self._line_of.append(line.first)
+        self._unopened -= line.room
+
+
+def _shards(
+    tokenizer: bytes, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Lay the documents of a task end to end in retrieval order, and cut that line at every `window` ids."""
-    first_sequence, filled = TaskContext.get().partitionId() << 32, 0
-    for shard in (batch[rows] for batch in batches for rows in even_slices(byte_lengths(batch["text"]), shard_bytes)):
+    """One row for each shard of a task, with the ids of its documents and their index."""
+    parts = (batch[rows] for batch in batches for rows in even_slices(byte_lengths(batch["text"]), shard_bytes))
+    for number, shard in enumerate(parts, TaskContext.get().partitionId() << 32):
         ids, counts = load_vocabulary(tokenizer).encode(shard["text"])
-        sizes, ends = counts + 1, np.cumsum(counts)
-        order = _retrieval_order(ShardIndex(shard["text"]), sizes.tolist(), filled, window)
-        documents, scores = map(np.array, zip(*order, strict=True))
-        each = np.split(np.insert(ids, ends, end_id), np.cumsum(sizes))
-        line = np.concatenate([each[document] for document in documents], dtype="<u4")
-
-        begins = filled + offsets_of(sizes[documents])
-        cuts = np.union1d(begins, np.arange(-(-filled // window) * window, begins[-1], window))
-        rank = np.searchsorted(begins, cuts[:-1], side="right") - 1
-        sequence, offset = np.divmod(cuts[:-1], window)
-        numbers = cuts[:-1] - begins[rank], np.diff(cuts), sizes[documents[rank]], first_sequence + sequence, offset
+        index = ShardIndex(shard["text"])
+        yield pa.record_batch(
+            {
+                "shard": [number],
+                "bytes": [int(byte_lengths(shard["text"]).sum()) + len(shard)],
+                "words": [int(index.lengths.sum())],
+                "sizes": lists(counts.astype(np.int64) + 1, [len(shard)]),
+                "doc_id": lists(shard["doc_id"], [len(shard)]),
+                "ids": [pickle.dumps(narrowed(np.insert(ids, np.cumsum(counts), end_id)))],
+                "index": [pickle.dumps(index)],
+            }
+        )
+
+
+def _cut(firsts: dict[int, int], plan: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the documents of each shard into their planned pieces."""
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        first, sizes = firsts[shard["shard"].as_py()], shard["sizes"].values.to_numpy()
+        *places, scores = plan.value
+        own = slice(*np.searchsorted(places[0], np.uint32([first, first + len(sizes)])))
+        documents, starts, lengths, sequences, offsets = (column[own].astype(np.int64) for column in places)
+        documents -= first
+        ids = pickle.loads(shard["ids"].as_buffer()).astype("<u4")
         yield pa.record_batch(
             {
-                "doc_id": shard["doc_id"].take(documents[rank]),
-                **dict(zip(_PIECE_COLUMNS, numbers, strict=True)),
-                "score": pa.array(scores[rank], from_pandas=True),
-                "ids": binaries(line, line.itemsize * (cuts - filled)),
+                "doc_id": shard["doc_id"].values.take(documents),
+                **dict(zip(_PIECE_COLUMNS, (starts, lengths, sizes[documents], sequences, offsets), strict=True)),
+                "score": pa.array(scores[own].astype(np.float64), from_pandas=True),
+                "ids": binaries(ids, ids.itemsize * offsets_of(lengths)),
             }
         )
-        filled = int(begins[-1])

@@ -56,6 +56,17 @@ def test_exact_copies_are_found_at_every_length_and_alignment(spark):
     assert [row.leaks for row in rows] == [[(at, at + len(items[item].split()), item, 1.0)] for item, at in places]
 
 
+def test_quotes_of_a_part_of_an_item_are_found_at_every_offset(spark):
+    items = [words(1, 59), words(2, 500)]
+    quotes = [(0, 10, 35), (1, 100, 300), (1, 480, 20), *((0, at, 20) for at in range(40))]
+    texts = [
+        " ".join([*words(3, 300 + at % 7), *items[item][at : at + length], *words(4, 300)])
+        for item, at, length in quotes
+    ]
+    rows = by_id(find_contamination(documents(spark, texts), benchmark(spark, list(map(" ".join, items)))))
+    assert [row.leaks[:1] for row in rows] == [[(300 + at % 7, 320 + at % 7, item, 1.0)] for item, at, _ in quotes]
+
+
 def test_a_benchmark_of_many_words_takes_one_scan_and_no_join(spark):
     items = [prose(seed, 20 + seed % 60) for seed in range(5000)]
     texts = [f"{prose(10_000, at % 17)} {item}" for at, item in enumerate(items[::7])]

@@ -6,11 +6,14 @@ radius. The weighted shingles of the whole item then decide. Documents are never
 
 Items share a few window sizes, and a size advances by a quarter of itself. An item is indexed at all its offsets,
 which are at least as many as that step, so an exact copy always yields a window at distance 0.
+
+Every run of `part_words` words of a longer item is searched in the same way, so a quote of part of an item is found
+however long the rest is.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +33,7 @@ _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _WORDS_AT_ONCE = 2**13
 _PROBES_AT_ONCE = 2**15
 # What a word of a benchmark adds to an index, apart from the tables of blocks.
-_BYTES_PER_WORD = 32
+_BYTES_PER_WORD = 56
 # Short words are the frequent ones in every language, and say least about where a text comes from.
 _WEIGHT_BY_BYTES = (0, 1, 1, 1, 2, 2, 3)
 # Punctuation and spaces beyond ASCII, such as curly quotes and dashes.
@@ -42,9 +45,10 @@ class Matching:
     """A window holds an item if the weighted Jaccard index of their shingles reaches `threshold`.
 
     Only windows within `radius` bits of the item are verified. Items of fewer than `min_words` words are no
-    evidence of a leak and are not looked for. An index of at most `index_bytes` goes to every task, and the corpus
-    is read once for each that the benchmark needs. By default one holds 1.7 million words. A radius of 7 or 3
-    searches a large benchmark much faster, and still finds all exact copies.
+    evidence of a leak and are not looked for. Any `part_words` successive words of an item count like an item of
+    their own. An index of at most `index_bytes` goes to every task, and the corpus is read once for each that the
+    benchmark needs. By default one holds 0.8 million words. A radius of 7 or 3 searches a large benchmark much
+    faster, and still finds all exact copies.
     """
 
     threshold: float = 0.5
@@ -52,17 +56,21 @@ class Matching:
     radius: int = 11
     min_words: int = 5
     index_bytes: int = 2**26
+    part_words: int = 20
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.shingle_words <= self.min_words and 0 <= self.radius < 16):
             raise ValueError("threshold must be a share, shingle_words 1 to min_words, and radius 0 to 15")
+        if self.part_words < self.shingle_words:
+            raise ValueError("part_words must be at least shingle_words")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `leaks`: where `text` holds an item of `benchmark` (integer `item_id`, `text`), in text order.
 
     Each has its words `begin` to `end`, counted from 0, the `item_id` and the `similarity`. Of overlapping places
-    for one item the most similar counts, then the first. Repeated items count once, and null texts not at all.
+    for one item a whole copy counts before a part, then the most similar, then the first. The similarity of a part
+    is to that part alone. Repeated items count once, and null texts not at all.
     """
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[\s\p{Z}\p{P}\p{Punct}]+")) + 1)).first()[0] or 0
@@ -96,8 +104,8 @@ def _flips(radius: int) -> np.ndarray:
 
 
 def _index_bytes(words: int, entries_per_block: int = 1) -> int:
-    """The most that an index of so many words takes. There is at most one window for two words."""
-    return words * (_BLOCKS * entries_per_block * np.dtype(np.int32).itemsize // 2 + _BYTES_PER_WORD)
+    """The most that an index of so many words takes. Two words have at most one window, and two more for parts."""
+    return words * (_BLOCKS * entries_per_block * np.dtype(np.int32).itemsize * 3 // 2 + _BYTES_PER_WORD)
 
 
 class HammingIndex:
@@ -186,39 +194,48 @@ class _ItemIndex:
         self._firsts = offsets_of(words.counts)
         self._lengths = words.counts.tolist()
         sizes = np.array([_window_size(length) * (length >= matching.min_words) for length in self._lengths], int)
-        self._longest = int(sizes.max(initial=1))
         item, offset = owners_of(words.counts), ranges(0, words.counts)
-        size_at = sizes[item] * (offset + sizes[item] <= words.counts[item])
-        windows = {size: [] for size in np.unique(sizes[sizes > 0]).tolist()}
+        self._part_size, has_parts = _window_size(matching.part_words), words.counts > matching.part_words
+        indexed = {}
+        for size in sorted({*sizes.tolist(), self._part_size} - {0}):
+            wanted = (sizes == size) | (sizes > 0) & has_parts & (size == self._part_size)
+            if (starts := wanted[item] & (offset + size <= words.counts[item])).any():
+                indexed[size] = starts
+        self._longest, windows = max(indexed, default=1), {size: [] for size in indexed}
         for own, fingerprints in _stretches(words, self._longest):
             for size, parts in windows.items():
-                parts.append(fingerprints.of_windows(np.flatnonzero(size_at[own] == size), size))
+                parts.append(fingerprints.of_windows(np.flatnonzero(indexed[size][own]), size))
         has_room, self._by_size = _index_bytes(len(item), len(_flips(matching.radius))) <= matching.index_bytes, {}
         for size, parts in windows.items():
             index = HammingIndex(np.concatenate(parts), matching.radius, expanded=has_room)
-            self._by_size[size] = index, item[size_at == size], offset[size_at == size]
+            self._by_size[size] = index, item[indexed[size]], offset[indexed[size]]
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        words = _words(texts)
+        words, parts_at, part_words = _words(texts), defaultdict(set), self._matching.part_words
+        for text, item, start, offset, size in set(self._candidates(words)):
+            parts, last = parts_at[text, item, start], self._lengths[item] - part_words
+            if size == self._part_size and last > 0:
+                parts.update(range(max(0, offset + size - part_words), min(offset, last) + 1))
         firsts, verified = offsets_of(words.counts).tolist(), []
-        for text, item, start in set(self._candidates(words)):
-            begin, end = max(start, firsts[text]), min(start + self._lengths[item], firsts[text + 1])
-            window = self._weighted(words.spelled(begin, end))
-            wanted = self._weighted(self._words.spelled(*self._firsts[item : item + 2]))
-            common = sum(min(window[shingle], wanted[shingle]) for shingle in window.keys() & wanted.keys())
-            similarity = common / (window.total() + wanted.total() - common)
-            if similarity >= self._matching.threshold:
-                verified.append((-similarity, begin, end, text, item))
+        for (text, item, start), parts in parts_at.items():
+            spelled = self._words.spelled(*self._firsts[item : item + 2])
+            for skip, length in [(0, len(spelled)), *((skip, part_words) for skip in parts)]:
+                begin, end = max(start + skip, firsts[text]), min(start + skip + length, firsts[text + 1])
+                similarity = self._similarity(words.spelled(begin, end), spelled[skip : skip + length])
+                if similarity >= self._matching.threshold:
+                    verified.append((-length, -similarity, begin, end, text, item))
+                    if length == len(spelled):
+                        break
         leaks, taken = [[] for _ in range(len(texts))], set()
-        for negated, begin, end, text, item in sorted(verified):
+        for _, negated, begin, end, text, item in sorted(verified):
             if taken.isdisjoint(claim := [(item, word) for word in range(begin, end)]):
                 taken.update(claim)
                 leaks[text].append((begin - firsts[text], end - firsts[text], self._item_ids[item], -negated))
         in_order = [sorted(found, key=lambda leak: (*leak[:2], leak[2] is not None, leak[2] or 0)) for found in leaks]
         return pa.array(in_order, pa.list_(_MATCH))
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Each text and item with a close window, and the word at which the item would start."""
+    def _candidates(self, words: Words) -> Iterator[tuple[int, ...]]:
+        """For each close window: text, item, the word at which the item would start, offset in the item, size."""
         texts, places = owners_of(words.counts), ranges(0, words.counts)
         remaining = words.counts[texts] - places
         for own, fingerprints in _stretches(words, self._longest):
@@ -226,7 +243,13 @@ class _ItemIndex:
                 starts = np.flatnonzero((places[own] % _step(size) == 0) & (remaining[own] >= size))
                 asked, found = index.within_radius(fingerprints.of_windows(starts, size))
                 at = own.start + starts[asked]
-                yield from map(tuple, np.column_stack([texts[at], items[found], at - offsets[found]]).tolist())
+                columns = texts[at], items[found], at - offsets[found], offsets[found], np.full(len(at), size)
+                yield from map(tuple, np.column_stack(columns).tolist())
+
+    def _similarity(self, found: list[bytes], quoted: list[bytes]) -> float:
+        window, wanted = self._weighted(found), self._weighted(quoted)
+        common = sum(min(window[shingle], wanted[shingle]) for shingle in window.keys() & wanted.keys())
+        return common / (window.total() + wanted.total() - common)
 
     def _weighted(self, words: list[bytes]) -> Counter:
         """The shingles of some words. Each occurrence weighs as many bytes as it has."""

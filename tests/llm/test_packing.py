@@ -118,6 +118,13 @@ def test_seeds_that_compete_for_few_hits_still_get_their_best_unused_neighbours(
         assert [wanted[seed, document], wanted[seed, unused].max()] == pytest.approx([score, score], rel=1e-5)
 
 
+def test_every_term_of_a_long_seed_scores():
+    docs = [words(0, 300), *(words(0, 300)[at : at + 5] for at in range(0, 300, 5))]
+    index = ShardIndex(pa.array(map(" ".join, docs)))
+    index.use(0)
+    assert dict(index.neighbours(0)) == pytest.approx(dict(enumerate(bm25(docs)[0, 1:], 1)), rel=1e-5)
+
+
 def test_index_ranks_unused_documents_by_bm25():
     random = Random(1)
     docs = [random.choices(words(0, 25), k=random.randint(0, 12)) for _ in range(60)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,7 +11,9 @@ import pytest
 from tests.llm.test_packing import bm25
 from tests.llm.texts import words
 from tillwatch.llm import retrieval
-from tillwatch.llm.retrieval import CorpusIndex, ShardIndex
+from tillwatch.llm.retrieval import LARGE_ROWS, CorpusIndex, ShardIndex
+from tillwatch.session import temporary_settings
+from tillwatch.storage.scratch import save
 
 SHARES = [1 / rank for rank in range(1, 1001)]
 DOCS = [Random(at).choices(words(0, 1000), SHARES, k=at % 41) if at % 6 else words(1, 9) for at in range(300)]
@@ -60,3 +63,67 @@ def test_an_index_that_shrinks_keeps_the_statistics_of_the_whole_corpus(index):
         index.keep(numbers < end)
         assert index._shards.count() == -(-end // 3)
         assert_exact(index, numbers[:10], (numbers >= 10) & (numbers < end))
+
+
+def test_seeds_skip_documents_of_other_vocabularies_and_lose_no_hit(monkeypatch):
+    random, vocabularies = Random(0), [[*words(seed, 999), "shared"][::-1] for seed in range(3)]
+    docs = [random.choices(vocabularies[at % 3], SHARES, k=at % 89) for at in range(6000)]
+    for at in range(0, len(docs), 500):
+        docs[at + 5] = docs[at + 50][:10] + docs[at + 51][:10]
+    seeds, texts = np.arange(300), pa.array(map(" ".join, docs))
+    whole, depths = ShardIndex(texts), np.where(seeds % 50, 1 + seeds % 7, len(docs))
+    asked = retrieval._by_term(*whole.terms_of(seeds))
+    asked = asked.append_column("holders", pa.array(whole.holders[np.searchsorted(whole.terms, asked["term"])]))
+    queries = retrieval.Queries.of(asked, depths, len(docs), whole.lengths.sum())
+    scored, offer, search = [], retrieval._Search._offer, retrieval._Search(queries)
+
+    def recorded(*arguments):
+        scored.append(arguments[-1].size)
+        offer(*arguments)
+
+    monkeypatch.setattr(retrieval._Search, "_offer", recorded)
+    for first in range(len(seeds), len(docs), 1000):
+        search.add(ShardIndex(texts[first : first + 1000]), first)
+    hits = search.best()
+    assert sum(scored) < 0.7 * len(seeds) * (len(docs) - len(seeds))
+
+    counts, terms = list(map(Counter, docs)), sorted(set().union(*docs))
+    held = np.array([[doc.get(term, 0) for term in terms] for doc in counts])
+    holders, lengths = np.count_nonzero(held, axis=0), held.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(docs) - holders + 0.5) / (holders + 0.5))
+    wanted = (held[seeds] > 0) @ (rarity * held * 2.2 / (held + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+    for seed, own in zip(queries.numbers, hits, strict=True):
+        found, scores = retrieval._unpacked(np.sort(own.values))
+        best = sorted(filter(None, wanted[seed, len(seeds) :]), reverse=True)[: depths[seed]]
+        assert scores.tolist() == pytest.approx(best, rel=1e-5)
+        assert wanted[seed, found].tolist() == pytest.approx(best, rel=1e-5) and len(set(found)) == len(found)
+
+
+def test_a_shard_may_hold_more_terms_than_sixteen_bits_can_number():
+    docs = [[f"w{number}" for number in range(0, 140_000, step)] for step in (3, 1, 5, 7000)] + [[]]
+    index, wanted = ShardIndex(pa.array(map(" ".join, docs))), bm25(docs)[0]
+    index.use(0)
+    assert dict(index.neighbours(0)) == pytest.approx({at: wanted[at] for at in (1, 2, 3)}, rel=1e-3)
+    before = index.terms_of(np.array([0, 2]))
+    index.keep(np.arange(len(docs)) != 1)
+    assert all(map(np.array_equal, index.terms_of(np.array([0, 2])), before))
+
+
+def test_no_task_is_left_with_only_the_empty_ends_of_files(spark, tmp_path, monkeypatch):
+    cores, shard = spark.sparkContext.defaultParallelism, pickle.dumps(ShardIndex(pa.array(["one two"])))
+    rows = [(number, shard, Random(number).randbytes(1_100_000)) for number in range(2 * cores)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(rows, cores), "shard long, index binary, ids binary")
+    with temporary_settings(spark, LARGE_ROWS):
+        shards = save(rows, f"{tmp_path}/shards")
+    loads, search = spark.sparkContext.accumulator(0), retrieval._search
+
+    def recorded(firsts, block, batches):
+        batches = list(batches)
+        loads.add(int(any(map(len, batches))))
+        return search(firsts, block, iter(batches))
+
+    monkeypatch.setattr(retrieval, "_search", recorded)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        index = CorpusIndex(shards, {number: number for number in range(2 * cores)}, 4 * cores, np.full(2 * cores, 2))
+        ((found, _),) = index.neighbours(np.array([0]), np.array([2 * cores]), np.ones(2 * cores, bool))
+    assert found.tolist() == [*range(2 * cores)] and loads.value == cores

@@ -70,14 +70,26 @@ def test_report_at_the_production_length(spark, tmp_path):
         f"{prose(5, 12_000)}+{prose(6)}-{prose(7, 9000)}*{prose(6)}/" + "the " * 150 + "of " * 133,
     ]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    wanted = []
+    wanted, shorter = [], repeats_by_counting(texts, 99)
     for doc_id, (text, runs) in enumerate(zip(texts, repeats_by_counting(texts, 400), strict=True)):
         data = (text or "").encode()
         kept = b"".join(data[left[1] : right[0]] for left, right in pairwise([(0, 0), *runs, (len(data), 0)]))
-        wanted.append((doc_id, len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+        repeated = [data[begin:end] for begin, end in shorter[doc_id]]
+        in_passages = sum(len(run) for run in repeated if len(run) >= 400 or len(run.split()) >= 50)
+        removal = len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()
+        wanted.append((doc_id, *removal, in_passages > 0, in_passages))
     assert by_id(repeat_report(spark, str(tmp_path))) == wanted
 
 
+def test_report_shows_a_passage_of_fifty_words_that_is_too_short_to_be_removed(spark, tmp_path):
+    passage, phrase = prose(10, 50), prose(11, 49)
+    texts = [f"{prose(at)}{at}{part}{at}{prose(at + 4)}" for at, part in enumerate([passage, passage, phrase, phrase])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(repeat_report(spark, str(tmp_path)))
+    found = [(row.n_removed, row.has_repeated_passage, row.n_passage_bytes) for row in rows]
+    assert found == [(0, True, len(passage))] * 2 + [(0, False, 0)] * 2
+
+
 def test_removal_keeps_characters_whole_and_copes_with_odd_rows(spark):
     texts = [f"é{prose(1)}é", f"©{prose(1)}è", prose(2), prose(2), prose(3), None, prose(4)]
     rows = remove_repeats(with_clashing_columns(documents(spark, texts, [0, 1, 2, 2, 2, 3, None]))).collect()

@@ -12,11 +12,12 @@ import pytest
 
 from tests.llm.test_tokens import library_ids
 from tests.llm.texts import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words
-from tillwatch.llm import packing
+from tillwatch.llm import packing, retrieval
+from tillwatch.llm.frames import map_partitions
 from tillwatch.llm.packing import ShardIndex, assemble_sequences, pack_documents
 from tillwatch.llm.plans import PACKING_TOKENIZER, packing_report
 from tillwatch.llm.vocabulary import tokenizer_path
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import shuffle_partitions, temporary_settings
 
 
 def pack(docs, **settings):
@@ -118,6 +119,26 @@ def test_seeds_that_compete_for_few_hits_still_get_their_best_unused_neighbours(
         assert [wanted[seed, document], wanted[seed, unused].max()] == pytest.approx([score, score], rel=1e-5)
 
 
+def test_no_task_sends_results_while_it_has_unread_input(spark, monkeypatch):
+    def watched(rows, function, schema):
+        def checked(batches):
+            for result in function(batches):
+                if next(batches, None) is not None:
+                    raise RuntimeError("a result went out ahead of unread input")
+                yield result
+
+        return map_partitions(rows.coalesce(2), checked, schema)
+
+    monkeypatch.setattr(packing, "map_partitions", watched)
+    monkeypatch.setattr(retrieval, "map_partitions", watched)
+    monkeypatch.setattr(packing, "_SEEDS_AT_ONCE", 20)
+    texts = [" ".join(Random(seed).choices(words(0, 40), k=10)) for seed in range(50)]
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        pieces = pack(documents(spark, texts), window=400, shard_bytes=500).collect()
+    sizes = [len(ids) + 1 for ids in library_ids(PACKING_TOKENIZER, texts)]
+    assert gapless_totals(pieces, "doc_id", "start") == dict(enumerate(sizes))
+
+
 def test_every_term_of_a_long_seed_scores():
     docs = [words(0, 300), *(words(0, 300)[at : at + 5] for at in range(0, 300, 5))]
     index = ShardIndex(pa.array(map(" ".join, docs)))

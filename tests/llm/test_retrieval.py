@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.test_packing import bm25
 from tests.llm.texts import words
@@ -127,3 +128,48 @@ def test_no_task_is_left_with_only_the_empty_ends_of_files(spark, tmp_path, monk
         index = CorpusIndex(shards, {number: number for number in range(2 * cores)}, 4 * cores, np.full(2 * cores, 2))
         ((found, _),) = index.neighbours(np.array([0]), np.array([2 * cores]), np.ones(2 * cores, bool))
     assert found.tolist() == [*range(2 * cores)] and loads.value == cores
+
+
+def test_tasks_get_equally_many_shards_however_unevenly_those_were_made(spark, tmp_path):
+    cores, shard = spark.sparkContext.defaultParallelism, pickle.dumps(ShardIndex(pa.array(["one two"])))
+    numbers = spark.range(2 * cores, numPartitions=1).union(spark.range(2 * cores, 3 * cores))
+    with temporary_settings(spark, retrieval._SHARD_BY_SHARD):
+        shards = save(numbers.select(F.col("id").alias("shard"), F.lit(shard).alias("index")), f"{tmp_path}/a b")
+    index = CorpusIndex(shards, {number: number for number in range(3 * cores)}, 6 * cores, np.full(3 * cores, 2))
+    with temporary_settings(spark, index._even_splits()):
+        loads = Counter(index._dealt().select(F.spark_partition_id()).collect())
+    assert list(loads.values()) == [3] * cores
+
+
+def test_a_pass_shuffles_the_statistics_in_few_rows_that_hold_every_shared_term(spark, index):
+    holders = Counter(word for doc in DOCS for word in set(doc))
+    rows = index._holders.collect()
+    assert 1 < len(rows) <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(term.holders for row in rows for term in row.terms) == sorted(n for n in holders.values() if n > 1)
+
+
+def test_a_large_corpus_puts_fewer_terms_in_the_product_and_loses_no_hit(index, monkeypatch):
+    cells, of = [], retrieval.Queries.of
+
+    def recorded(*arguments):
+        queries = of(*arguments)
+        cells.append(sum(group.marks.size for group in queries.groups))
+        return queries
+
+    monkeypatch.setattr(retrieval.Queries, "of", recorded)
+    monkeypatch.setattr(retrieval, "_GROUPS", 1)
+    unused = np.arange(len(DOCS)) % 11 == 0
+    for many in (len(DOCS) + 1, len(DOCS)):
+        monkeypatch.setattr(retrieval, "_MANY_DOCUMENTS", many)
+        assert_exact(index, np.flatnonzero(~unused), unused)
+    assert cells[1] < cells[0]
+
+
+def test_frequent_words_score_in_full_and_widen_no_other_frequency():
+    repetitive = [["one"] * count + ["two"] * 300 for count in (254, 255, 256, 70_000)]
+    docs = [["one", "two"], ["other"] * 400, *repetitive, *DOCS[:60]]
+    index, wanted = ShardIndex(pa.array(map(" ".join, docs))), bm25(docs)[0]
+    index.use(np.array([0, 1]))
+    index.keep(np.arange(len(docs)) != 1)
+    assert dict(index.neighbours(0)) == pytest.approx({at: wanted[at] for at in (2, 3, 4, 5)}, rel=1e-6)
+    assert index._frequencies.itemsize == 1

@@ -22,7 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import lists, records
-from tillwatch.llm.frames import arrow_function, checkpointed, document_key, over_texts, probably_among, valid_text
+from tillwatch.llm.frames import (
+    arrow_function,
+    checkpointed,
+    document_key,
+    never_broadcast,
+    over_texts,
+    probably_among,
+    valid_text,
+)
 from tillwatch.llm.minhash import SKETCH, Similarity
 from tillwatch.operators.graphs import connected_components
 from tillwatch.operators.joins import lookup
@@ -58,7 +66,7 @@ def drop_near_duplicates(
     leaders = join.classes(join.components()).where("is_leader").select("key")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
-    return once.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    return once.join(never_broadcast(leaders.distinct()), "key", "left_semi").select("row.*")
 
 
 class _SelfJoin:
@@ -127,7 +135,7 @@ class _SelfJoin:
         homes = largest.select("node", "load", "at.*").drop("blocks")
         homes = checkpointed(homes.join(self._nodes.select("node", "copies", "first.key"), "node"), "homes")
         seats = _in_blocks(homes, homes.groupBy(*_BUCKET).agg(self._blocks_needed()))
-        seats = seats.join(probably_among(self._texts.select("key", "text"), homes), "key")
+        seats = never_broadcast(seats).join(probably_among(self._texts.select("key", "text"), homes), "key")
         blocks = seats.groupBy(*_BUCKET, "block").agg(F.collect_set(F.struct("node", "copies", "text")).alias("all"))
         find = arrow_function(partial(_find_cliques, self._similarity), _CLIQUE_MEMBERS)
         close = checkpointed(blocks.select(F.inline_outer(find("all"))).where("node IS NOT NULL"), "close")
@@ -219,13 +227,14 @@ def _pruned(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each linked `node` of each tile, its `links` there and the `root` of its class there."""
     seats = tiles.select("tile", F.inline("members"))
-    seats = seats.join(probably_among(texts.select("key", "text"), seats), "key")
+    seats = never_broadcast(seats).join(probably_among(texts.select("key", "text"), seats), "key")
     member = F.struct("seat", "node", "copies", "text")
     # Repeated rows share their key, and so fill a seat more than once.
     filled = seats.groupBy("tile").agg(F.sort_array(F.collect_set(member)).alias("members"))
     verify = arrow_function(partial(_verify_tiles, similarity), "array<struct<node long, root long, links long>>")
     links = verify(F.col("members.node"), F.col("members.copies"), F.col("members.text"), "pairs")
-    return filled.join(tiles.select("tile", "pairs"), "tile").select(F.inline_outer(links)).where("links > 0")
+    paired = filled.join(never_broadcast(tiles.select("tile", "pairs")), "tile")
+    return paired.select(F.inline_outer(links)).where("links > 0")
 
 
 def _find_cliques(similarity: Similarity, blocks: pa.Array) -> pa.ListArray:

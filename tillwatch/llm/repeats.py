@@ -26,7 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import flatten, lists, records
-from tillwatch.llm.frames import checkpointed, document_key, free_name, map_partitions, over_texts, probably_among
+from tillwatch.llm.frames import (
+    checkpointed,
+    document_key,
+    free_name,
+    map_partitions,
+    never_broadcast,
+    over_texts,
+    probably_among,
+)
 from tillwatch.llm.suffix_sort import SortedStrings
 from tillwatch.operators.joins import lookup
 from tillwatch.storage.scratch import save, scratch_path, short_lived_scratch
@@ -171,7 +179,7 @@ def _shared_passages(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     def cut_out(place: Column) -> Column:
         return place.withField("passage", _between(F.col("bytes"), place["begin"], place["end"])).dropFields("end")
 
-    holders = probably_among(texts, places).join(places, "key")
+    holders = probably_among(texts, places).join(never_broadcast(places), "key")
     return checkpointed(holders.select("key", F.inline(F.transform("places", cut_out))), "suffixes")
 
 

stream_card_counter: stop re-reading counters that are already final

Symptom: The query read 12.4 rows for each transaction.
Evidence: Each batch was read again to be counted, and all slices were merged, written and read twice more, though 91% were finished counters. The few slices to take apart were sized as the whole table, so their join rescanned and shuffled the batch.
Fix: Count a batch while storing it, publish lone expired slices directly, and merge and look up only the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 660 s, shuffle 2.91 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.58 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1860 -> 1362 s, shuffle 17.49 -> 10.61 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 21.35 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 519 -> 572 s, shuffle 2.91 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.58 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -32,6 +32,7 @@ _COUNTER = {
     "last_at": "timestamp",
     "transactions": "bigint",
 }
+_INCOMPLETE = "incomplete"
 
 
 class CardCounters(Feed):
@@ -50,7 +51,7 @@ class CardCounters(Feed):
         self._lifetime, self._idle = lifetime_ms * 1000, idle_ms * 1000
         self._expired = FolderLog(arrivals.sparkSession, f"{folder}/counters", ddl(_COUNTER))
         outputs = {self.name: self._expired.publish}
-        self.live = Incremental(arrivals, _tallies, [self], outputs, f"{folder}/state", ONE_PARTITION)
+        self.live = Incremental(arrivals, _tallies, [self], outputs, f"{folder}/state", ONE_PARTITION, [_INCOMPLETE])
 
     def tiers(self) -> list[list[Stage]]:
         return [[self.live.stage(self.name)]]
@@ -60,29 +61,47 @@ class CardCounters(Feed):
         return self._expired.read()
 
     def advance(self, rows: DataFrame, step: Step) -> tuple[Mapping[str, DataFrame], DataFrame]:
-        counters = materialize(self._counters(rows), "counters")
+        """A slice that is a whole counter and has expired is published as it is. Only the others are merged further."""
         expiry = F.least(F.col("started") + self._lifetime, F.col("last") + self._idle)
         is_over = F.lit(True) if step.is_last else expiry <= step.until_ms * 1000
+        sliced = rows.withColumn("slice", floor_to("started", self._idle))
+        slices = materialize(self._slices(sliced), "slices")
+        is_done = F.col("is_alone") & self._is_in_first() & is_over
+        counters = materialize(self._counters(materialize(slices.where(~is_done), "unfinished"), sliced), "counters")
+
+        over = slices.where(is_done).select(*counters.columns).unionByName(counters.where(is_over))
         times = F.timestamp_micros("started"), F.timestamp_micros("last")
-        expired = counters.where(is_over).select("first_id", mask_4_4("card_number"), *times, "rows").toDF(*_COUNTER)
+        expired = over.select("first_id", mask_4_4("card_number"), *times, "rows").toDF(*_COUNTER)
         return {self.name: expired}, counters.where(~is_over)
 
-    def _counters(self, tallies: DataFrame) -> DataFrame:
-        """A slice of time as long as the idle gap cannot hold such a gap, so sessions are found on merged slices."""
-        sliced = tallies.withColumn("slice", floor_to("started", self._idle))
+    def _slices(self, sliced: DataFrame) -> DataFrame:
+        """Each card's merged slices, with when their session was `opened` and whether a slice `is_alone` in it.
+
+        A slice of time as long as the idle gap cannot hold such a gap, so sessions are found on merged slices.
+        """
         in_order = Window.partitionBy("card_number").orderBy("slice")
         active = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(active.isNull() | (F.col("started") >= active + self._idle), F.col("started"))
-        slices = _merged(sliced, "slice").withColumn("opened", opening)
-        slices = materialize(slices.withColumn("opened", F.max("opened").over(in_order)), "slices")
-
-        is_in_first = F.col("last") < F.col("opened") + self._lifetime
-        overhanging = slices.where(~is_in_first).select("card_number", "slice", "opened")
-        later = lookup(sliced, overhanging, ["card_number", "slice"], "inner").withColumn("slice", F.col("started"))
-        ticks = _merged(later, "opened", "slice").repartition("card_number", "opened")
-        ticks = ticks.sortWithinPartitions("card_number", "opened", "started")
+        following = F.lead("started").over(in_order)
+        opens = active.isNull() | (F.col("started") >= active + self._idle)
+        closes = following.isNull() | (following >= F.col("last") + self._idle)
+        marks = {"opened": F.when(opens, F.col("started")), "is_alone": opens & closes}
+        return _merged(sliced, "slice").withColumns(marks).withColumn("opened", F.max("opened").over(in_order))
+
+    def _is_in_first(self) -> Column:
+        """Whether a slice lies wholly within the first counter of its session."""
+        return F.col("last") < F.col("opened") + self._lifetime
+
+    def _counters(self, slices: DataFrame, sliced: DataFrame) -> DataFrame:
+        """The counters of the sessions in `slices`. A slice in which one may begin is taken apart into its ticks."""
+        overhanging, is_one_tick = slices.where(~self._is_in_first()), F.col("started") == F.col("last")
+        # Spark takes a filtered table to be as large as the whole. Once written, its true size decides the join.
+        divisible = materialize(overhanging.where(~is_one_tick).select("card_number", "slice", "opened"), "divisible")
+        divided = lookup(sliced, divisible, ["card_number", "slice"], "inner")
+        later = divided.unionByName(overhanging.where(is_one_tick), allowMissingColumns=True)
+        ticks = _merged(later.withColumn("slice", F.col("started")), "opened", "slice")
+        ticks = ticks.repartition("card_number", "opened").sortWithinPartitions("card_number", "opened", "started")
         cut = ticks.mapInArrow(counter_cutter(self._lifetime), ticks.schema)
-        return _merged(slices.where(is_in_first).unionByName(cut), "opened").drop("opened")
+        return _merged(slices.where(self._is_in_first()).drop("is_alone").unionByName(cut), "opened").drop("opened")
 
 
 def _merged(tallies: DataFrame, *keys: str) -> DataFrame:
@@ -101,7 +120,7 @@ def _tallies(transactions: DataFrame, _settled_ms: int) -> DataFrame:
         F.col("transaction_id").alias("first_id"),
         *(F.unix_micros("received_at").alias(name) for name in ("started", "last")),
         F.lit(1).cast("bigint").alias("rows"),
-        F.when(~present("card_number", "received_at"), "incomplete").alias("skipped"),
+        F.when(~present("card_number", "received_at"), _INCOMPLETE).alias("skipped"),
     )
 
 

@@ -80,6 +80,9 @@ class Incremental:
     `admit(rows, settled_ms)` shapes a micro-batch. It must keep every row with its `received_at`, which moves the
     clock, and add `skipped`: null, or the name under which the row is counted instead of used. `outputs` must
     read the rows that they are given, and tolerate being given the same batch again.
+
+    If `reasons` lists every name that `skipped` can hold, rows without a `partition_id` are counted while they are
+    stored. Otherwise they are read once more for that.
     """
 
     def __init__(
@@ -90,13 +93,14 @@ class Incremental:
         outputs: Mapping[str, Publisher],
         folder: str,
         clock: PartitionClock,
+        reasons: Sequence[str] | None = None,
     ):
         if len({feed.name for feed in feeds}) < len(feeds):
             raise ValueError("each feed needs a name of its own")
         self._source, self._admit, self._feeds, self._outputs = source, admit, feeds, outputs
         self._spark, self._folder, self._clock = source.sparkSession, folder, clock
         self._files = Files(self._spark, folder)
-        self._schema = admit(source, 0).schema
+        self._schema, self._reasons = admit(source, 0).schema, reasons
         self._saved = SavedProgress(self._spark, f"{folder}/progress")
         self._own: dict[str, OwnFolder] = {}
         self.listeners: list[Callable[[StepReport], None]] = []
@@ -122,10 +126,7 @@ class Incremental:
             raise RuntimeError(f"{self._folder} was declared complete; further rows would all be too late")
         if before.includes(batch):
             return
-        fresh = self._write(self._admit(rows, before.settled_ms))
-        partition = F.col("partition_id") if "partition_id" in self._schema.names else F.lit(0)
-        groups = self._read([fresh]).groupBy(partition.alias("partition"), "skipped")
-        tallies = groups.agg(F.count("*"), ceil_ms(F.min("received_at")), ceil_ms(F.max("received_at"))).collect()
+        fresh, tallies = self._write_tallied(self._admit(rows, before.settled_ms))
         after = before.following(batch)
         for number, skipped, count, first_ms, last_ms in tallies:
             after = after.counting({"received": count} | ({skipped: count} if skipped else {}))
@@ -170,6 +171,19 @@ class Incremental:
             self._own.pop(name).remove()
         log.info("rows so far: %s", after.counts)
 
+    def _write_tallied(self, rows: DataFrame) -> tuple[str, list[tuple]]:
+        """Store new rows and tally them by partition and `skipped`: how many, and their first and last arrival."""
+        has_partitions = "partition_id" in self._schema.names
+        if has_partitions or self._reasons is None:
+            name, partition = self._write(rows), F.col("partition_id") if has_partitions else F.lit(0)
+            groups = self._read([name]).groupBy(partition.alias("partition"), "skipped")
+            return name, groups.agg(*_tally(F.lit(True))).collect()
+        seen = {reason: Observation() for reason in (None, *self._reasons)}
+        for reason, tally in seen.items():
+            rows = rows.observe(tally, *_tally(F.col("skipped").eqNullSafe(reason)))
+        name = self._write(rows)
+        return name, [(0, reason, *tally.get.values()) for reason, tally in seen.items() if tally.get["rows"]]
+
     def _write(self, rows: DataFrame) -> str:
         target = self._files.new_folder(f"{self._folder}/rows/")
         name = target.path.rpartition("/")[2]
@@ -181,5 +195,11 @@ class Incremental:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/rows/{name}" for name in names))
 
 
+def _tally(is_counted: Column) -> list[Column]:
+    arrival = F.when(is_counted, F.col("received_at"))
+    first, last = ceil_ms(F.min(arrival)), ceil_ms(F.max(arrival))
+    return [F.count_if(is_counted).alias("rows"), first.alias("first_ms"), last.alias("last_ms")]
+
+
 def _now_ms() -> int:
     return time.time_ns() // 10**6

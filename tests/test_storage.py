@@ -270,6 +270,22 @@ def test_table_and_quarantine_share_one_decoding_and_kept_alerts_are_just_append
     assert_rows(store.alerts.read().select("writes"), [(1,), (1,)])
 
 
+def test_the_quarantine_waits_for_the_topics_to_be_decoded(spark, tmp_path, monkeypatch):
+    store, batch, was_stored = DocumentStore(spark, str(tmp_path)), BatchId("stream", 0), []
+    append = store.quarantine.append
+
+    def noting_append(*arguments):
+        was_stored.append(store.daily[ENRICHED_TOPIC].holds(batch))
+        return append(*arguments)
+
+    monkeypatch.setattr(store.quarantine, "append", noting_append)
+    sent = [message(payload, topic=ENRICHED_TOPIC) for payload in (payload_of(txn()), None, "")]
+    store.index(messages(spark, sent * 2), batch)
+    assert was_stored == [True]
+    assert store.daily[ENRICHED_TOPIC].read().count() == 2
+    assert_rows(store.quarantine.read().select("reason"), [("NOT_AN_OBJECT",)] * 4)
+
+
 def test_the_overview_opens_only_the_days_that_it_shows(spark, tmp_path):
     store, times = DocumentStore(spark, str(tmp_path)), ("2025-03-01T12:00:00Z", "2025-03-02T12:00:00Z")
     store.index(messages(spark, [message(payload_of(txn(txn_timestamp=at)), topic=ENRICHED_TOPIC) for at in times]))

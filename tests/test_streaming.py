@@ -279,6 +279,18 @@ def test_screening_survives_a_failure_and_sees_a_newly_blocked_card(spark, tmp_p
     assert CARD not in caplog.text
 
 
+def test_detection_stores_a_batch_in_its_order_with_copies_and_broken_messages(spark, tmp_path):
+    enriched, *outputs = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("enriched", "alerts", "aggregates"))
+    sent = [message(payload_of(txn(ms)), ms) for ms in range(20)]
+    sent += [sent[-1], message(None, 20), message("", 21), message(payload_of(txn(22, card_number=None)), 22)]
+    pq.write_table(arrow_table("raw_messages", sent), f"{enriched.path}/sent.parquet")
+    service = DetectionService(enriched.stream(), *outputs, str(tmp_path), [], PartitionClock([0, 1], max_lag_ms=None))
+    StreamJob(f"{tmp_path}/checkpoints", service.tiers(), retries=0).drain()
+    (stored,) = (pq.read_table(path).to_pydict() for path in tmp_path.glob("state/rows/*/*.parquet"))
+    assert stored["msg_offset"] == [one["msg_offset"] for one in sent]
+    assert stored["skipped"] == [*[None] * 21, "undecodable", "undecodable", "incomplete"]
+
+
 def test_detection_survives_a_failure_and_counts_what_it_skips(spark, tmp_path, retry_pauses):
     enriched, alerts = FolderTopic(spark, f"{tmp_path}/enriched"), FailsOnce(spark, f"{tmp_path}/alerts")
     aggregates = FolderTopic(spark, f"{tmp_path}/aggregates")

@@ -80,7 +80,9 @@ class DocumentStore:
                 judged = kept.enter_context(cached(self._judged(of_topics(messages, topic), topic)))
                 rejected.append(documents.rejected_messages(judged, F.col("objection")))
                 writes.append(partial(self._store, topic, judged.where("objection IS NULL"), batch))
-            side_by_side(self.spark, *writes, partial(self.quarantine.append, reduce(DataFrame.union, rejected), batch))
+            side_by_side(self.spark, *writes)
+            # Only now are the caches full. A job that ran beside those that fill them would decode the topics again.
+            self.quarantine.append(reduce(DataFrame.union, rejected), batch)
 
     def index_micro_batch(self, messages: DataFrame, batch: BatchId) -> None:
         """`index` as the sink of a stream: the messages are fetched once for all the tables."""

@@ -111,19 +111,25 @@ class DetectionService:
         ]
         feeds.append(CountryFeed(self.country_window_ms))
         outputs = {ALERTS: self.alerts.publish, AGGREGATES: self.aggregates.publish}
-        return Incremental(self.enriched, self._admit, feeds, outputs, f"{self.work_folder}/state", self.clock)
+        # Decoded as a stream, a batch is not dealt out anew and so is stored in its order of arrival. The scans for
+        # the latest events, which each feed holds on to, then skip most of it.
+        typed = _typed_messages(self.enriched)
+        return Incremental(typed, self._admit, feeds, outputs, f"{self.work_folder}/state", self.clock)
 
     def tiers(self) -> list[list[Stage]]:
         return [[self.live.stage("detection")]]
 
-    def _admit(self, messages: DataFrame, settled_ms: int) -> DataFrame:
-        bodies = decode(messages, SCREENED_PAYLOAD).select(*ARRIVAL, "valid", "body.*", "body.enrichment.risk_level")
-        typed = bodies.withColumnRenamed("timestamp", "txn_timestamp").select(
-            *TABLES["card_transactions"], "risk_level", "partition_id", "msg_offset", "valid"
-        )
+    def _admit(self, typed: DataFrame, settled_ms: int) -> DataFrame:
         skipped = F.when(F.col("valid"), F.col("skipped")).otherwise("undecodable")
         return admit_events(typed, settled_ms, self.clock.lateness_ms).withColumn("skipped", skipped).drop("valid")
 
 
+def _typed_messages(messages: DataFrame) -> DataFrame:
+    bodies = decode(messages, SCREENED_PAYLOAD).select(*ARRIVAL, "valid", "body.*", "body.enrichment.risk_level")
+    return bodies.withColumnRenamed("timestamp", "txn_timestamp").select(
+        *TABLES["card_transactions"], "risk_level", "partition_id", "msg_offset", "valid"
+    )
+
+
 def _alert_messages(rule: Rule, alerts: DataFrame) -> DataFrame:
     return as_messages(alerts.select(rule.payload(["window_start", "window_end"])), ALERT_TOPIC)

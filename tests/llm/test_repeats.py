@@ -5,13 +5,15 @@ import os
 from collections import Counter
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tillwatch.llm import repeats
 from tillwatch.llm.plans import repeat_report
-from tillwatch.llm.repeats import find_repeats, remove_repeats
+from tillwatch.llm.repeats import find_passages, find_repeats, remove_repeats
 from tillwatch.llm.suffix_sort import SortedStrings
 
 
@@ -90,6 +92,26 @@ def test_report_shows_a_passage_of_fifty_words_that_is_too_short_to_be_removed(s
     assert found == [(0, True, len(passage))] * 2 + [(0, False, 0)] * 2
 
 
+def test_only_texts_with_runs_are_searched_again_or_joined_and_anchors_carry_no_key(spark, monkeypatch):
+    spies = {name: Mock(wraps=getattr(repeats, name)) for name in ("_runs", "_with_runs", "lookup")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(repeats, name, spy)
+    find_passages(documents(spark, [prose(1), prose(1), prose(2, 30), prose(2, 30), prose(3), None]))
+    given = {name: spy.call_args.args[0] for name, spy in spies.items()}
+    assert [row.doc_id for row in by_id(given["_runs"])] == [0, 1]
+    assert [row.doc_id for row in by_id(given["_with_runs"])] == [0, 1, 2, 3]
+    assert {kind for _, kind in given["lookup"].dtypes} == {"bigint"}
+
+
+def test_passages_of_repeated_rows_and_of_null_or_repeated_ids(spark):
+    texts = [*[prose(1) + " no" * 300] * 3, prose(2), prose(3), f"{prose(3)}!", None, None, "", "short", "short"]
+    ids = [0, 0, 0, 0, None, None, None, 1, 2, 3, 3]
+    rows = find_passages(with_clashing_columns(documents(spark, texts, ids))).collect()
+    wanted = zip(ids, texts, *(map(tuple, repeats_by_counting(texts, length)) for length in (400, 99)), strict=True)
+    assert Counter((*row[:2], tuple(row.repeats), tuple(row.passages)) for row in rows) == Counter(wanted)
+    assert keeps_clashing_columns(rows)
+
+
 def test_removal_keeps_characters_whole_and_copes_with_odd_rows(spark):
     texts = [f"é{prose(1)}é", f"©{prose(1)}è", prose(2), prose(2), prose(3), None, prose(4)]
     rows = remove_repeats(with_clashing_columns(documents(spark, texts, [0, 1, 2, 2, 2, 3, None]))).collect()
@@ -99,3 +121,4 @@ def test_removal_keeps_characters_whole_and_copes_with_odd_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert find_passages(documents(spark, [])).collect() == []
